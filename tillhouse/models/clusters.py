@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, small_table
 from tillhouse.reports.segmentation import customer_measures
-from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.sources.store import Snapshot
+from tillhouse.warehouse.star import derive_from
 
 SCALING = "cluster_scaling"
 CENTRES = "cluster_centres"
@@ -22,8 +22,8 @@ def cluster_customers(
     spark: SparkSession, warehouse_dir: str, model_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
     """Save the scaling and the k-means centres, and return each buying customer's cluster."""
-    load = Load(spark, model_dir, f"{clusters}-clusters", Snapshot(spark, warehouse_dir).all_folders())
-    customers = materialize(customer_measures(Warehouse.open(spark, warehouse_dir)))
+    load, warehouse = derive_from(spark, warehouse_dir, model_dir, f"{clusters}-clusters")
+    customers = materialize(customer_measures(warehouse))
     scaling = load.write(SCALING, lambda: _fit_scaling(customers))
     load.write(CENTRES, lambda: _fit_centres(customers, _standardised(scaling), clusters))
     load.commit()

@@ -14,8 +14,8 @@ from tillhouse.functions.amounts import SALES_TOTAL, or_zero
 from tillhouse.models import logistic
 from tillhouse.operators.frames import materialize
 from tillhouse.reports.measures import of_known_customers
-from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.sources.store import Snapshot
+from tillhouse.warehouse.star import Warehouse, derive_from
 
 HORIZON_MONTHS = 12
 CHURN_MODEL = "churn_model"
@@ -31,8 +31,8 @@ def predict_customer_churn(
     spark: SparkSession, warehouse_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Save a churn model and return its predictions for the last year beside what happened."""
-    load = Load(spark, model_dir, "churn-model", Snapshot(spark, warehouse_dir).all_folders())
-    training, test = _training_and_test(Warehouse.open(spark, warehouse_dir))
+    load, warehouse = derive_from(spark, warehouse_dir, model_dir, "churn-model")
+    training, test = _training_and_test(warehouse)
     load.write(CHURN_MODEL, lambda: train_churn(training))
     load.commit()
     probability = churn_probability(load).alias("churn_probability")
@@ -43,8 +43,8 @@ def predict_customer_value(
     spark: SparkSession, warehouse_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Save a spending model and return its predictions for the last year beside what happened."""
-    load = Load(spark, model_dir, "value-model", Snapshot(spark, warehouse_dir).all_folders())
-    training, test = _training_and_test(Warehouse.open(spark, warehouse_dir))
+    load, warehouse = derive_from(spark, warehouse_dir, model_dir, "value-model")
+    training, test = _training_and_test(warehouse)
     load.write(CHURN_MODEL, lambda: train_churn(training))
     load.write(VALUE_MODEL, lambda: train_value(training, churn_probability(load)))
     load.commit()

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup, star_totals
 from tillhouse.reports.products import margin_moments
 from tillhouse.session import together
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.warehouse.star import Warehouse, derive_from
 
 LOSS_MODEL = "loss_model"
 LINE_MEANS = "line_means"
@@ -51,8 +51,7 @@ def predict_loss_lines(
     spark: SparkSession, warehouse_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Learn from the earlier years which lines lose money, save that, and score the latest year."""
-    load = Load(spark, model_dir, "loss-model", Snapshot(spark, warehouse_dir).all_folders())
-    warehouse = Warehouse.open(spark, warehouse_dir)
+    load, warehouse = derive_from(spark, warehouse_dir, model_dir, "loss-model")
     lines = warehouse.fact.where((F.col("sales") > 0) & F.isnotnull("profit"))
     lines = lines.withColumn("is_loss", F.col("profit") < 0)
     (new_year,) = lines.agg(F.trunc(F.max("order_date"), "year")).first()

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import materialize, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_positions
-from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.warehouse.star import Warehouse, derive_from
 
 RECOMMENDATIONS = "recommendations"
 # Everybody's mix weighs as much in a customer's taste as this many products of its own.
@@ -33,8 +32,7 @@ def recommend_products(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None = None, offers: int = 10
 ) -> DataFrame:
     """Write and return, for each customer, the ``offers`` best products that it has not bought."""
-    load = Load(spark, output_dir, f"{offers}-offers", Snapshot(spark, warehouse_dir).all_folders())
-    warehouse = Warehouse.open(spark, warehouse_dir)
+    load, warehouse = derive_from(spark, warehouse_dir, output_dir, f"{offers}-offers")
     written = load.write(RECOMMENDATIONS, lambda: recommendations(warehouse, offers))
     load.commit()
     return written

@@ -18,6 +18,7 @@ from tillhouse.warehouse.fact import fact_lines, rejected_lines, with_fact_keys,
 from tillhouse.warehouse.staging import stage
 from tillhouse.warehouse.star import STREAMED_FACT, WITHDRAWN_MESSAGES, Warehouse
 
+SALES_REPORT = "market_category_sales"
 # How the build's summary calls each table that it writes.
 SUMMARY_NAMES = {
     steps.STAGING: "staging",
@@ -46,11 +47,11 @@ def build_warehouse(
         lambda: _build_star(load, staged, match_region),
         lambda: steps.write_report(load, "date_range", date_range, staged),
     )
-    sizes, _ = together(
-        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.check_constraints(load, fact)
+    sizes, broken = together(
+        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_constraints(load, fact)
     )
-    steps.reconcile(load, sizes[steps.STAGING], kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED])
-    load.commit()
+    parts = {"kept": sizes["wh_fact"], "rejected": sizes[steps.REJECTED]}
+    steps.commit_unless(load, broken + steps.unaccounted_lines(load, sizes[steps.STAGING], **parts))
     summary = [(SUMMARY_NAMES[name], size) for name, size in sizes.items()]
     return small_table(spark, summary, "table_name string, row_count bigint")
 
@@ -113,12 +114,12 @@ def export_file_to_report(
     load = Load(spark, warehouse_dir, "export-to-report", export_paths(Snapshot(spark, source_dir)))
     staged = steps.stage_records(load, read_export(spark, source_dir))
     together(spark, lambda: _build_star(load, staged), lambda: steps.profile_staging(load, staged))
-    report, _ = together(
+    report, unaccounted = together(
         spark,
-        lambda: load.write("market_category_sales", lambda: market_category_sales(Warehouse.at(load))),
-        lambda: _reconcile(load, staged),
+        lambda: load.write(SALES_REPORT, lambda: market_category_sales(Warehouse.at(load))),
+        lambda: _unaccounted_lines(load, staged),
     )
-    load.commit()
+    steps.commit_unless(load, unaccounted)
     return report
 
 
@@ -144,8 +145,7 @@ def _build_unstaged(
     staged = stage(read_order_lines(spark, source_dir))
     load = _begin(spark, source_dir, warehouse_dir, job)
     _build_star(load, staged, match_region)
-    _reconcile(load, staged)
-    load.commit()
+    steps.commit_unless(load, _unaccounted_lines(load, staged))
     return Warehouse.at(load)
 
 
@@ -166,8 +166,8 @@ def _build_star(load: Load, staged: DataFrame, match_region: bool = True) -> Dat
     return written
 
 
-def _reconcile(load: Load, staged: DataFrame) -> None:
+def _unaccounted_lines(load: Load, staged: DataFrame) -> list[str]:
     total, sizes = together(
         load.spark, staged.count, lambda: load.row_counts(["wh_fact", steps.REJECTED])
     )
-    steps.reconcile(load, total, kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED])
+    return steps.unaccounted_lines(load, total, kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED])

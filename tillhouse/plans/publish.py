@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.frames import small_table
 from tillhouse.reports import customers, dashboards, markets, products, segmentation, shipping
 from tillhouse.session import together
-from tillhouse.sources.schemas import WAREHOUSE_TABLES
-from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.warehouse.star import derive_from
 
 FACT_BY_YEAR = "fact_by_year"
 STANDARD_REPORTS = (
@@ -39,7 +37,7 @@ def publish_reports(
 
     A restart computes only the missing reports, unless the warehouse has changed meanwhile.
     """
-    load, warehouse = _begin(spark, warehouse_dir, output_dir, "reports", *WAREHOUSE_TABLES)
+    load, warehouse = derive_from(spark, warehouse_dir, output_dir, "reports")
     reports = {report.__name__: partial(report, warehouse) for report in STANDARD_REPORTS}
     together(spark, *(partial(load.write, name, rows) for name, rows in reports.items()))
     sizes = load.row_counts(reports)
@@ -56,7 +54,7 @@ def publish_fact_by_year(
     no longer has lines in it.
     """
     job = "fact-by-year" if year is None else f"fact-of-{year}"
-    load, warehouse = _begin(spark, warehouse_dir, output_dir, job, "wh_fact")
+    load, warehouse = derive_from(spark, warehouse_dir, output_dir, job)
     if year is None:
         load.write(FACT_BY_YEAR, lambda: warehouse.lines, partition_by="order_year")
     elif FACT_BY_YEAR in load.tables:
@@ -69,16 +67,7 @@ def publish_fact_by_year(
 
 def star_extract(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the fact with all its dimensions as one wide table for reporting tools."""
-    load, warehouse = _begin(spark, warehouse_dir, output_dir, "extract", *WAREHOUSE_TABLES)
+    load, warehouse = derive_from(spark, warehouse_dir, output_dir, "extract")
     extract = load.write("star_extract", lambda: dashboards.wide_lines(warehouse))
     load.commit()
     return extract
-
-
-def _begin(
-    spark: SparkSession, warehouse_dir: str, output_dir: str | None, job: str, *tables: str
-) -> tuple[Load, Warehouse]:
-    """A load that belongs to the current state of the warehouse's named tables, and that state."""
-    state = Snapshot(spark, warehouse_dir)
-    inputs = [folder for name in {*tables, *state.tables} for folder in state.folders(name)]
-    return Load(spark, output_dir, job, sorted(inputs)), Warehouse.at(state)

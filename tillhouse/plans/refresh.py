@@ -47,13 +47,13 @@ def refresh_warehouse(
     job = "refresh" if match_region else "refresh-any-region"
     load, standing = _begin(spark, source_dir, warehouse_dir, job, WAREHOUSE_TABLES)
     inserted = _load_batch(load, standing, staged, match_region)
-    summary, *_ = together(
+    summary, broken, unaccounted = together(
         spark,
         lambda: _summary(load, standing),
-        lambda: steps.check_constraints(load, inserted),
-        lambda: _reconcile(load, staged, inserted),
+        lambda: steps.broken_constraints(load, inserted),
+        lambda: _unaccounted_lines(load, staged, inserted),
     )
-    load.commit()
+    steps.commit_unless(load, broken + unaccounted)
     return summary
 
 
@@ -66,8 +66,7 @@ def append_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     staged = stage(read_order_lines(spark, source_dir))
     load, standing = _begin(spark, source_dir, warehouse_dir, "append", WAREHOUSE_TABLES)
     inserted = _load_batch(load, standing, staged, match_region=True)
-    _reconcile(load, staged, inserted)
-    load.commit()
+    steps.commit_unless(load, _unaccounted_lines(load, staged, inserted))
     return with_natural_keys(inserted, Warehouse.at(load))
 
 
@@ -143,14 +142,14 @@ def _load_batch(load: Load, standing: Warehouse, staged: DataFrame, match_region
     return inserted
 
 
-def _reconcile(load: Load, staged: DataFrame, inserted: DataFrame) -> None:
+def _unaccounted_lines(load: Load, staged: DataFrame, inserted: DataFrame) -> list[str]:
     total, added, others = together(
         load.spark,
         staged.count,
         inserted.count,
         lambda: load.row_counts([ALREADY_LOADED, steps.REJECTED]),
     )
-    steps.reconcile(load, total, inserted=added, **others)
+    return steps.unaccounted_lines(load, total, inserted=added, **others)
 
 
 def _summary(load: Load, standing: Warehouse) -> DataFrame:

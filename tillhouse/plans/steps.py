@@ -118,8 +118,8 @@ def merge_batch(
     )
 
 
-def check_constraints(load: Load, lines: DataFrame) -> None:
-    """Stop the load unless the written dimensions and these fact lines meet their constraints."""
+def broken_constraints(load: Load, lines: DataFrame) -> list[str]:
+    """The unique, not-null and foreign keys that the written dimensions or these lines break."""
     warehouse = Warehouse.at(load)
     tables = {name: warehouse.read(name) for name in (*(d.table for d in DIMENSIONS), "wh_date")}
     tables["wh_fact"] = lines
@@ -135,21 +135,23 @@ def check_constraints(load: Load, lines: DataFrame) -> None:
             violations(integrity.foreign_keys(lines, warehouse), "orphan_lines", "foreign_key"),
         ]
     )
-    require(load, [row.finding for row in findings.collect()])
+    return sorted(row.finding for row in findings.collect())
 
 
-def reconcile(load: Load, total: int, **parts: int) -> None:
-    """Stop the load unless the parts account for every line of the input."""
+def unaccounted_lines(load: Load, total: int, **parts: int) -> list[str]:
+    """A finding unless the parts add up to all lines of the input."""
     log.info("%s read %d lines: %s", load.job, total, parts)
-    if sum(parts.values()) != total:
-        require(load, [f"{total} lines were read, but {parts} add up to {sum(parts.values())}"])
+    if sum(parts.values()) == total:
+        return []
+    return [f"{total} lines were read, but {parts} add up to {sum(parts.values())}"]
 
 
-def require(load: Load, problems: list[str]) -> None:
-    """Abandon the load and raise if there are problems."""
-    if problems:
+def commit_unless(load: Load, findings: list[str]) -> None:
+    """Publish the load, or abandon it and raise if its checks found anything."""
+    if findings:
         load.abandon()
-        raise LoadCheckError("; ".join(sorted(problems)))
+        raise LoadCheckError("; ".join(findings))
+    load.commit()
 
 
 def log_row_counts(load: Load, names: Iterable[str]) -> None:

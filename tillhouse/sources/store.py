@@ -58,11 +58,10 @@ class Snapshot:
             return [f"{self.root}/{name}.parquet"]
         return [self._locate(folder) for folder in self.tables[name]["folders"]]
 
-    def all_folders(self) -> list[str]:
-        """The paths of all tables, plain ones included."""
+    def names(self) -> list[str]:
+        """The names of all tables, plain ones included."""
         plain = (name for name in self.files.names(self.root) if name.endswith(".parquet"))
-        names = {*self.tables, *(name.removesuffix(".parquet") for name in plain)}
-        return sorted(folder for name in names for folder in self.folders(name))
+        return sorted({*self.tables, *(name.removesuffix(".parquet") for name in plain)})
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table, with the given columns or else all that it has."""

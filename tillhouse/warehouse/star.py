@@ -108,3 +108,13 @@ def start_warehouse(load: Load, source: Snapshot, names: Iterable[str] = WAREHOU
             for streamed in (STREAMED_FACT, WITHDRAWN_MESSAGES):
                 load.start_from(source, streamed, source.read(streamed).schema)
         load.start_from(source, name, WAREHOUSE_TABLES[name])
+
+
+def derive_from(
+    spark: SparkSession, warehouse_dir: str, output_dir: str | None, job: str
+) -> tuple[Load, Warehouse]:
+    """One state of the warehouse, and a load that resumes only while that state is current."""
+    state = Snapshot(spark, warehouse_dir)
+    names = filter(state.has, (*WAREHOUSE_TABLES, STREAMED_FACT, WITHDRAWN_MESSAGES))
+    inputs = [folder for name in names for folder in state.folders(name)]
+    return Load(spark, output_dir, job, inputs), Warehouse.at(state)
