@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Short jobs on few rows never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the full hour, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -1,37 +1,76 @@
-"""Strict parsing of one CSV record per row.
+"""Strict checking and parsing of one CSV record per row.
 
 Spark's CSV reader repairs stray quotes and short records on its own terms. A load has to
-reject them and say why, so records are taken apart with expressions instead.
+reject them and say why, so records are matched against patterns instead. A sound record costs
+a single match, and only sound records are ever taken apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote at all. The possessive
 # quantifiers keep matching linear and off the stack, however long the field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A-?[0-9]++\z"
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_FIELD_CONTENT = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
+_LARGEST = {IntegerType(): 2**31 - 1, LongType(): 2**63 - 1}
 
 
-def split_record(record: Column) -> Column:
-    """The record's fields, still quoted; null if its quotes are broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), quoted_fields
+def record_fault(record: Column, types: Sequence[DataType]) -> Column:
+    """The first of ``bad_quotes``, ``field_count`` and ``bad_number`` that applies, or null.
+
+    A number is empty or plain digits that fit its type: no blank, plus sign or exponent.
+    """
+
+    def matches(pattern: str) -> Column:
+        return record.rlike(rf"\A{pattern}\z")
+
+    return (
+        F.when(matches(",".join(map(_typed_field, types))), None)
+        .when(~matches(f"{_FIELD}(?:,{_FIELD})*+"), "bad_quotes")
+        .when(~matches(",".join([_FIELD] * len(types))), "field_count")
+        .otherwise("bad_number")
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def split_record(record: Column) -> Column:
+    """The fields of a sound record, without their enclosing quotes."""
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(record.contains('"'), contents).otherwise(F.split(record, ","))
 
 
-def strict_number(text: Column, data_type: str) -> Column:
-    """The number written as plain digits; null for blanks, signs, exponents or overflow."""
-    pattern = _NUMBER if data_type == "double" else _INTEGER
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def field_value(content: Column, data_type: DataType) -> Column:
+    """The value of one element of :func:`split_record`; null if it is empty."""
+    is_text = data_type == StringType()
+    value = F.replace(content, F.lit('""'), F.lit('"')) if is_text else content.cast(data_type)
+    return F.when(content != "", value)
+
+
+def _typed_field(data_type: DataType) -> str:
+    if data_type == StringType():
+        return _FIELD
+    if data_type == DoubleType():
+        number = _DECIMAL
+    else:
+        largest = _LARGEST[data_type]
+        number = f"{_digits_up_to(largest)}|-{_digits_up_to(largest + 1)}"
+    # Atomic, so that a fault further on does not retry other ways to read leading zeros.
+    return f'(?>(?:{number}|"(?:{number})?"|)(?![^,]))'
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for 0 to ``limit``: fewer digits, a smaller digit after a common start, or itself."""
+    text = str(limit)
+    smaller = (
+        f"{text[:at]}[0-{int(digit) - 1}][0-9]{{{len(text) - at - 1}}}"
+        for at, digit in enumerate(text)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(text) - 1}}}|{'|'.join(smaller)}|{text})"

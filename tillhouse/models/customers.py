@@ -124,6 +124,7 @@ def _yearly_sales(line_value: float) -> Column:
 
 def _training_and_test(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The states two years and one year before the last order. Training ends where the test begins."""
-    cutoff = F.add_months(warehouse.last_order_date(), -HORIZON_MONTHS)
+    (last_order_date,) = warehouse.fact.agg(F.max("order_date")).first()
+    cutoff = F.add_months(F.lit(last_order_date).cast("date"), -HORIZON_MONTHS)
     earlier = customer_states(warehouse, F.add_months(cutoff, -HORIZON_MONTHS))
     return materialize(earlier), customer_states(warehouse, cutoff)

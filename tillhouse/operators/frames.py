@@ -54,10 +54,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` stays within ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether ``rows``, or each of so many equal parts, is within the broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * parts
 
 
 def last_key(rows: DataFrame, key: str) -> Column:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import estimated_bytes, is_small, named
 
+# The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+# Key sizes are estimated from enough rows to meet a barely hot key this often.
+HOT_KEY_SIGHTINGS = 200
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 1_024
+SALTS_PER_PARTITION = 16
+MAX_SALTS = 4_096
 
 Key = str | tuple[str, ...]
 
@@ -20,15 +24,18 @@ Key = str | tuple[str, ...]
 def hot_key_test(rows: DataFrame, key: Key) -> Column | None:
     """A condition that holds for the key values with very many rows; None if there are none.
 
-    The answer only chooses between two exact ways to process a key. Beyond the thousand
-    largest keys, each holds less than a thousandth of the rows and takes the ordinary way.
+    The answer is an estimate. It only chooses between two exact ways to process all rows of a
+    key, so no result depends on it. Beyond the thousand largest keys, each holds less than a
+    thousandth of the rows and takes the ordinary way.
     """
     if is_small(rows):
         return None
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(HOT_KEY_SIGHTINGS / threshold, 1.0)
     digest = F.xxhash64(*_columns(key))
-    large = rows.groupBy(digest).count().where(F.col("count") > threshold)
-    digests = [row[0] for row in large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    sightings = rows.select(_columns(key)).sample(fraction, seed=0).groupBy(digest).count()
+    large = sightings.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
+    digests = [row[0] for row in large.limit(MAX_HOT_KEYS).collect()]
     return digest.isin(digests) if digests else None
 
 
@@ -48,7 +55,12 @@ def lookup(
         columns = _columns(key)
         if is_small(table):
             rows = rows.join(F.broadcast(table), columns, how)
-        elif (is_hot := hot_key_test(counted_on, key)) is None:
+            continue
+        if is_small(table, parts=_shuffle_partitions(table)):
+            # Each task's share of the table fits in memory, so the rows need not be sorted.
+            table = table.hint("shuffle_hash")
+        is_hot = hot_key_test(counted_on, key)
+        if is_hot is None:
             rows = rows.join(table, columns, how)
         else:
             rows = _salted_join(rows, table, columns, how, is_hot)
@@ -77,31 +89,39 @@ def star_totals(
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def matching(history: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """The rows of a long ``history`` whose key occurs in a much shorter ``batch``.
+def narrowed(history: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
+    """A part of a long ``history`` that includes every row whose key occurs in ``batch``.
 
-    The batch's range of the first key column reaches the Parquet reader, which skips the row
-    groups outside it, and the history is not shuffled if the batch's keys can be broadcast.
+    Nothing is shuffled. The batch's range of the first key column reaches the Parquet reader,
+    which skips the row groups outside it, and if the batch's keys pass the size check they are
+    broadcast to filter the rest.
     """
+    if is_small(history):
+        return history
     columns = _columns(key)
-    if not is_small(history):
-        lowest, highest = batch.agg(F.min(columns[0]), F.max(columns[0])).first()
-        history = history.where(F.col(columns[0]).between(lowest, highest))
+    lowest, highest = batch.agg(F.min(columns[0]), F.max(columns[0])).first()
+    in_range = history.where(F.col(columns[0]).between(lowest, highest))
     keys = batch.select(columns)
-    return lookup(history, {key: keys if is_small(keys) else keys.distinct()}, "left_semi")
+    return in_range.join(F.broadcast(keys), columns, "left_semi") if is_small(keys) else in_range
 
 
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, columns: list[str], how: str, is_hot: Column
 ) -> DataFrame:
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    # The source partition is the same when a task is retried, and it also parts exact copies.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salts = min(_shuffle_partitions(rows) * SALTS_PER_PARTITION, MAX_SALTS)
+    # A retried task gives each row the same salt. The leading column is a row's id in most
+    # tables, and the source partition also parts exact copies.
+    leading = [name for name in rows.columns if name not in columns][:1]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *leading), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_rows = rows.withColumn("_salt", salt)
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     salted_table = table.withColumn("_salt", every_salt)
     return salted_rows.join(salted_table, [*columns, "_salt"], how).drop("_salt")

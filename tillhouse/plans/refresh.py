@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import last_key, small_table, union_all
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import narrowed
 from tillhouse.plans import steps
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines
@@ -130,8 +130,7 @@ def _load_batch(load: Load, standing: Warehouse, staged: DataFrame, match_region
 
     def insert() -> DataFrame:
         batch = load.write(BATCH_LINES, lambda: fact_lines(screened, staged, Warehouse.at(load)))
-        loaded_keys = standing.fact.select(*LINE_KEY)
-        held = load.write(ALREADY_LOADED, lambda: matching(loaded_keys, batch, LINE_KEY).distinct())
+        held = load.write(ALREADY_LOADED, lambda: _held_keys(batch, standing.fact))
         unseen = batch.join(held, list(LINE_KEY), "left_anti")
         above = last_key(standing.fact, "fact_key")
         return load.append("wh_fact", lambda: with_fact_keys(unseen, above).select(WH_FACT.names))
@@ -142,6 +141,12 @@ def _load_batch(load: Load, standing: Warehouse, staged: DataFrame, match_region
     return inserted
 
 
+def _held_keys(batch: DataFrame, fact: DataFrame) -> DataFrame:
+    """The line keys of the batch that the fact has already."""
+    loaded = narrowed(fact.select(*LINE_KEY), batch, LINE_KEY)
+    return batch.select(*LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
+
+
 def _unaccounted_lines(load: Load, staged: DataFrame, inserted: DataFrame) -> list[str]:
     total, added, others = together(
         load.spark,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,11 +45,10 @@ def stage_lines(load: Load, lines: DataFrame) -> DataFrame:
 
 def stage_records(load: Load, export: DataFrame) -> DataFrame:
     """Write the export's accepted records to staging and the faulty ones to the quarantine."""
-    judged = staging.judge_records(export)
     staged, _ = together(
         load.spark,
-        lambda: load.write(STAGING, lambda: staging.accepted_lines(judged)),
-        lambda: load.write(QUARANTINE, lambda: staging.quarantined_records(judged)),
+        lambda: load.write(STAGING, lambda: staging.accepted_lines(export)),
+        lambda: load.write(QUARANTINE, lambda: staging.quarantined_records(export)),
     )
     return staged
 
@@ -66,7 +65,9 @@ def profile_staging(load: Load, staged: DataFrame) -> None:
     together(load.spark, *steps)
 
 
-def write_report(load: Load, name: str, report, lines: DataFrame) -> None:
+def write_report(
+    load: Load, name: str, report: Callable[[DataFrame], DataFrame], lines: DataFrame
+) -> None:
     """Write a report with a fixed, small number of rows and repeat it in the log."""
     written = load.write(name, lambda: report(lines))
     if log.isEnabledFor(logging.INFO):

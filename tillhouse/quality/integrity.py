@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, named, union_all
 from tillhouse.quality.tallies import count_each, with_every_label
+from tillhouse.session import together
 from tillhouse.sources.schemas import DATES, LINE_KEY, PLACE
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import LOCATION
@@ -98,10 +99,14 @@ def row_reconciliation(staged: DataFrame) -> DataFrame:
 
     It runs the build's own screening, without numbering lines or writing the warehouse.
     """
-    places = materialize(LOCATION.members(staged).select(*PLACE, *LOCATION.attributes))
     names = staged.groupBy("product_id").agg(F.count("product_name").alias("names"))
-    unnamed = materialize(names.where(F.col("names") == 0))
-    screened = screen(staged, places, unnamed, Span.of(staged))
+    places, unnamed, span = together(
+        staged.sparkSession,
+        lambda: materialize(LOCATION.members(staged)),
+        lambda: materialize(names.where(F.col("names") == 0)),
+        lambda: Span.of(staged),
+    )
+    screened = screen(staged, places.select(*PLACE, *LOCATION.attributes), unnamed, span)
     outcomes = {
         "main_dataset": F.lit(True),
         "fact_dataset": F.isnull("reason"),

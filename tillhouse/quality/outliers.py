@@ -59,20 +59,21 @@ def approximate_fences(
 
     An estimate is a value of the group whose rank is off by at most 1 / ``accuracy`` of its size.
     """
-    summaries = {
-        name: F.struct(
+    summaries = (
+        F.struct(
+            F.lit(name).alias("measure"),
             F.count(_measure(name)).alias("value_count"),
             F.percentile_approx(_measure(name), [0.25, 0.75], accuracy).alias("quartiles"),
         )
         for name in AMOUNTS
-    }
-    per_group = lines.groupBy(group).agg(*named(summaries))
-    estimates = per_group.unpivot(group, list(AMOUNTS), "measure", "summary").select(
+    )
+    per_group = lines.groupBy(group).agg(F.array(*summaries).alias("summaries"))
+    estimates = per_group.select(group, F.inline("summaries")).select(
         group,
         "measure",
-        "summary.value_count",
-        F.get("summary.quartiles", 0).alias("q1"),
-        F.get("summary.quartiles", 1).alias("q3"),
+        "value_count",
+        F.get("quartiles", 0).alias("q1"),
+        F.get("quartiles", 1).alias("q3"),
     )
     return with_fences(estimates.where(F.col("value_count") > 0), factor)
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import SALES_TOTAL, or_zero
-from tillhouse.operators.frames import named
+from tillhouse.operators.frames import is_small, materialize, named, union_all
 from tillhouse.operators.joins import lookup, star_totals
 from tillhouse.operators.ordering import fill_gaps
 from tillhouse.reports.measures import in_total_types, money_sums
@@ -47,34 +47,34 @@ def wide_lines(warehouse: Warehouse) -> DataFrame:
 def sales_cube(warehouse: Warehouse) -> DataFrame:
     """Totals and exact distinct orders and customers for every subset of market, category, year.
 
-    ``cube`` with two distinct counts would shuffle 24 copies of each line. Here a line is
-    reduced to its order's and its customer's cell first. The cells of one order or customer,
-    which are few, then meet in one task, where the subtotals are told apart without a shuffle.
+    ``cube`` with two distinct counts would shuffle 24 copies of each line. Here each order and
+    each customer is reduced to the set of cells that it touches, equal sets are counted, and
+    only those are expanded into subtotals.
     """
-    lines = lookup(warehouse.lines, warehouse.attributes("market", "category"))
-    nothing = F.lit(None)
-    as_order = ("order_id", nothing, F.lit(1), "sales", "profit")
-    as_customer = (nothing, "customer_key", nothing, nothing, nothing)
-    holders, measures = ("order_id", "customer_key"), ("line_count", "total_sales", "total_profit")
-    sums = [F.sum(name).alias(name) for name in measures]
-
-    roles = F.stack(F.lit(2), *as_order, *as_customer).alias(*holders, *measures)
-    cells = lines.select(*CUBE_AXES, roles).groupBy(*holders, *CUBE_AXES).agg(*sums)
-    subtotals = (
-        cells.repartition(*holders)
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_AXES.values())))))
-        .withColumns(
-            {
-                axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis))
-                for axis, bit in CUBE_AXES.items()
-            }
-        )
-        .groupBy(*holders, "rolled_up", *CUBE_AXES)
-        .agg(*sums)
+    dimensions = warehouse.attributes("market", "category")
+    lines = lookup(warehouse.lines, dimensions).select(
+        *CUBE_AXES, "order_id", "customer_key", "sales", "profit"
+    )
+    if not all(map(is_small, dimensions.values())):
+        # The lines are read three times, and a join that shuffles them should run once.
+        lines = materialize(lines)
+    cell = F.struct(*CUBE_AXES)
+
+    def distinct(holder: str, name: str) -> DataFrame:
+        touched = lines.groupBy(holder).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        alike = touched.groupBy("cells").agg(F.count("*").alias(name))
+        groups = F.array_distinct(F.flatten(F.transform("cells", _subtotals)))
+        return alike.select(F.inline(groups), name)
+
+    sums = lines.groupBy(*CUBE_AXES).agg(F.count("*").alias("line_count"), *named(money_sums()))
+    parts = (
+        sums.select(F.inline(_subtotals(cell)), "line_count", *money_sums()),
+        distinct("order_id", "order_count"),
+        distinct("customer_key", "customer_count"),
     )
-    line_count, *money = sums
-    counts = (F.count("order_id").alias("order_count"), F.count("customer_key").alias("customer_count"))
-    return in_total_types(subtotals.groupBy("rolled_up", *CUBE_AXES).agg(line_count, *counts, *money))
+    figures = ("line_count", "order_count", "customer_count", *money_sums())
+    groups = union_all(parts).groupBy("rolled_up", *CUBE_AXES)
+    return in_total_types(groups.agg(*(F.sum(name).alias(name) for name in figures)))
 
 
 def daily_country_trend(warehouse: Warehouse, trailing_days: int = 28) -> DataFrame:
@@ -117,3 +117,15 @@ def yearly_control_totals(lines: DataFrame) -> DataFrame:
             *named(money_sums()),
         )
     )
+
+
+def _subtotals(cell: Column) -> Column:
+    """The eight groups of the cube that a cell belongs to."""
+
+    def group(rolled_up: int) -> Column:
+        axes = {
+            axis: F.when(F.lit(rolled_up & bit == 0), cell[axis]) for axis, bit in CUBE_AXES.items()
+        }
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *named(axes))
+
+    return F.array(*map(group, range(2 ** len(CUBE_AXES))))

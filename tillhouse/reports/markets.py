@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import PROFIT_TOTAL, percent
 from tillhouse.functions.dates import season
-from tillhouse.operators.frames import named
+from tillhouse.operators.frames import materialize, named
 from tillhouse.operators.joins import lookup, star_totals
 from tillhouse.reports.measures import (
     in_total_types,
@@ -66,7 +66,7 @@ def country_contribution(warehouse: Warehouse, top: int = 5) -> DataFrame:
     A share is of all years and all lines, also those without a known place. Ranks are dense
     and follow the rounded shares.
     """
-    sums = sales_and_profit(warehouse, "order_year", "country", how="left")
+    sums = materialize(sales_and_profit(warehouse, "order_year", "country", how="left"))
     overall = sums.agg(F.struct(*(F.sum(f"total_{name}").alias(name) for name in _MEASURES)))
     located = sums.withColumn("overall", overall.scalar()).where(F.isnotnull("country"))
     shares = {
@@ -83,18 +83,27 @@ def country_contribution(warehouse: Warehouse, top: int = 5) -> DataFrame:
 
 
 def top_country_subcategories(warehouse: Warehouse, countries: int = 3) -> DataFrame:
-    """The sub-categories of the most profitable countries, ranked by profit within each."""
-    profit = {"total_profit": F.sum("profit")}
-    best_first = F.desc_nulls_first("total_profit")
-    leaders = totals(warehouse, ["country"], profit).orderBy(best_first, "country").limit(countries)
+    """The sub-categories of the most profitable countries, ranked by profit within each.
 
+    Lines of unknown products count for the choice of countries only. The fact is read once.
+    """
     dimensions = warehouse.attributes("country", "sub_category")
-    dimensions["location_key"] = dimensions["location_key"].join(leaders, "country", "left_semi")
-    sums = star_totals(warehouse.fact, dimensions, ["country", "sub_category"], profit)
+    dimensions["product_key"] = dimensions["product_key"].withColumn("is_known", F.lit(True))
+    by, profit = ["country", "sub_category", "is_known"], {"total_profit": F.sum("profit")}
+    cells = star_totals(warehouse.fact, dimensions, by, profit, how="left")
+    sums = materialize(cells.where(F.isnotnull("country")))
+
+    best_first = F.desc_nulls_first("total_profit")
+    per_country = sums.groupBy("country").agg(F.sum("total_profit").alias("total_profit"))
+    leaders = per_country.orderBy(best_first, "country").limit(countries).select("country")
     rank = F.rank().over(Window.partitionBy("country").orderBy(best_first))
-    return sums.withColumns(
-        {"total_profit": F.col("total_profit").cast(PROFIT_TOTAL), "profit_product_rnk": rank}
-    ).orderBy("country", "profit_product_rnk")
+    return (
+        sums.where("is_known")
+        .join(leaders, "country", "left_semi")
+        .select("country", "sub_category", F.col("total_profit").cast(PROFIT_TOTAL))
+        .withColumn("profit_product_rnk", rank)
+        .orderBy("country", "profit_product_rnk")
+    )
 
 
 def top_products_by_market_year(warehouse: Warehouse, top: int = 10) -> DataFrame:

@@ -26,12 +26,11 @@ def stream_export_ingest(
     load = Load(spark, output_dir, "stream-export")
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        judged = staging.judge_records(lines)
         together(
             spark,
-            lambda: load.append(STAGING, lambda: staging.accepted_lines(judged)),
-            lambda: load.append(QUARANTINE, lambda: staging.quarantined_records(judged)),
-            lambda: FILE_TALLY.add(load, staging.file_tally(judged)),
+            lambda: load.append(STAGING, lambda: staging.accepted_lines(lines)),
+            lambda: load.append(QUARANTINE, lambda: staging.quarantined_records(lines)),
+            lambda: FILE_TALLY.add(load, staging.file_tally(lines)),
         )
 
     export = read_stream(Snapshot(spark, source_dir), "export_file", EXPORT_FILE, pace)

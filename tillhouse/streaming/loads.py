@@ -25,7 +25,7 @@ from tillhouse.sources.schemas import (
     columns,
 )
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.streaming.runner import Pace, read_stream, run_stream
+from tillhouse.streaming.runner import Pace, read_feed, run_stream
 from tillhouse.streaming.state import SENDING_ORDER, KeyedTable, LineLog
 from tillhouse.warehouse.calendar import Span, missing_days
 from tillhouse.warehouse.dimensions import DIMENSIONS, PRODUCT, Dimension, DimensionMerge
@@ -87,7 +87,7 @@ def stream_fact_append(
         )
         highest_key = added.agg(F.max("fact_key")).first()[0] or highest_key
 
-    run_stream(read_stream(source, "order_feed", ORDER_FEED, pace), load, apply, pace)
+    run_stream(read_feed(source, FEED_LINES.feed_columns, pace), load, apply, pace)
     return streamed_lines(load).select(
         *LINE_KEY,
         "message_id",
@@ -118,7 +118,7 @@ def stream_product_upsert(
             lambda: PRODUCT_VERSIONS.versions(_newer_products(load, messages), batch_id),
         )
 
-    feed = read_stream(source, "order_feed", ORDER_FEED, pace)
+    feed = read_feed(source, ("product_id", *SENDING_ORDER, *PRODUCT.attributes), pace)
     run_stream(feed.dropna(subset=["product_id", "product_name"]), load, apply, pace)
     return PRODUCT_VERSIONS.current(load).drop("segment", "sent_at")
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StructType, TimestampType
 
 from tillhouse.operators.frames import named, union_all
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.operators.quantiles import quartiles, value_counts, with_fences
-from tillhouse.sources.schemas import AMOUNTS, DATES, INT, LONG, ORDER_FEED, PLACE, TEXT, columns
+from tillhouse.sources.schemas import AMOUNTS, DATES, INT, LINE_KEY, LONG, PLACE, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.streaming.runner import Pace, read_stream, run_stream
+from tillhouse.streaming.runner import Pace, read_feed, run_stream
 from tillhouse.streaming.state import Totals
 from tillhouse.warehouse.star import Warehouse
 
@@ -64,7 +64,8 @@ def stream_quality_monitor(
         F.col("ship_date") < F.col("order_date"),
         F.col("profit") < 0,
     )
-    judged = read_stream(Snapshot(spark, source_dir), "order_feed", ORDER_FEED, pace).select(
+    checked = ("message_id", "sent_at", *KEY_COLUMNS, "quantity", "profit")
+    judged = read_feed(Snapshot(spark, source_dir), checked, pace).select(
         "message_id",
         F.window("sent_at", "1 hour")["start"].alias("window_start"),
         *named(dict(zip(RULES, tests, strict=True))),
@@ -92,7 +93,8 @@ def stream_outlier_alerts(
         outlying = lookup(messages, fences).withColumn("side", side).where(F.isnotnull("side"))
         _append_unseen(load, ALERTS, ALERT_SCHEMA, outlying, among=messages)
 
-    run_stream(read_stream(source, "order_feed", ORDER_FEED, pace), load, apply, pace)
+    feed = read_feed(source, ("message_id", *LINE_KEY, "sub_category", "profit"), pace)
+    run_stream(feed, load, apply, pace)
     return load.read_or_empty(ALERTS, ALERT_SCHEMA)
 
 
@@ -113,7 +115,7 @@ def _append_unseen(
 
     def unseen() -> DataFrame:
         stored = load.read_or_empty(name, schema).select("message_id")
-        seen = matching(stored, rows if among is None else among, "message_id")
+        seen = narrowed(stored, rows if among is None else among, "message_id")
         return rows.select(schema.names).distinct().join(seen, "message_id", "left_anti")
 
     return load.append(name, unseen)

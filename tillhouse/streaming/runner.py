@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.schemas import ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
 
 # A table's appends are rewritten as one folder when there are this many.
@@ -41,6 +42,11 @@ def read_stream(source: Snapshot, name: str, schema: StructType, pace: Pace) ->
     return reader.option("maxBytesPerTrigger", pace.max_bytes).parquet(path)
 
 
+def read_feed(source: Snapshot, names: Iterable[str], pace: Pace) -> DataFrame:
+    """The named columns of the order feed. Spark cannot prune them once a batch is handed over."""
+    return read_stream(source, "order_feed", StructType([ORDER_FEED[name] for name in names]), pace)
+
+
 def run_stream(
     stream: DataFrame, load: Load, apply: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:

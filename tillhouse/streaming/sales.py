@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import PROFIT_TOTAL, SALES_TOTAL, or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import narrowed
 from tillhouse.reports.measures import of_known_customers
-from tillhouse.sources.schemas import DATE, LINE_KEY, LONG, ORDER_FEED, TEXT, columns
+from tillhouse.sources.schemas import DATE, LINE_KEY, LONG, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.streaming.runner import Pace, read_stream, run_stream
+from tillhouse.streaming.runner import Pace, read_feed, run_stream
 from tillhouse.streaming.state import KeyedTable, LineLog, Totals
 from tillhouse.warehouse.star import Warehouse, start_warehouse
 
@@ -59,9 +59,9 @@ def stream_daily_market_sales(
     def apply(messages: DataFrame, batch_id: int) -> None:
         log = MARKET_LINES.read(load)
         changes = MARKET_LINES.advance(load, messages)
-        DAILY_SALES.add(load, _daily_increments(changes, matching(log, changes, "order_id")))
+        DAILY_SALES.add(load, _daily_increments(changes, narrowed(log, changes, "order_id")))
 
-    feed = read_stream(Snapshot(spark, source_dir), "order_feed", ORDER_FEED, pace)
+    feed = read_feed(Snapshot(spark, source_dir), MARKET_LINES.feed_columns, pace)
     run_stream(feed, load, apply, pace)
     return DAILY_SALES.read(load)
 
@@ -86,13 +86,14 @@ def stream_customer_activity(
         changes = CUSTOMER_LINES.advance(load, messages, loaded_keys)
 
         def recounted() -> DataFrame:
-            log = matching(CUSTOMER_LINES.read(load), changes, "customer_id")
-            activity = _activity(log, matching(history, changes, "customer_id"))
-            return ACTIVITY.versions(activity, batch_id)
+            log = narrowed(CUSTOMER_LINES.read(load), changes, "customer_id")
+            activity = _activity(log, narrowed(history, changes, "customer_id"))
+            touched = changes.select("customer_id").distinct()
+            return ACTIVITY.versions(activity.join(touched, "customer_id"), batch_id)
 
         load.append(ACTIVITY.name, recounted)
 
-    run_stream(read_stream(source, "order_feed", ORDER_FEED, pace), load, apply, pace)
+    run_stream(read_feed(source, CUSTOMER_LINES.feed_columns, pace), load, apply, pace)
     return ACTIVITY.current(load).where(F.col("new_lines") > 0)
 
 

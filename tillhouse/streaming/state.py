@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import narrowed
 from tillhouse.sources.schemas import INT, LINE_KEY, LONG, ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
 
@@ -29,10 +29,13 @@ class LineLog:
     name: str
     payload: tuple[str, ...]
 
+    @property
+    def feed_columns(self) -> tuple[str, ...]:
+        return (*LINE_KEY, *SENDING_ORDER, *self.payload)
+
     @property
     def schema(self) -> StructType:
-        kept = StructType([ORDER_FEED[name] for name in (*LINE_KEY, *SENDING_ORDER, *self.payload)])
-        return kept.add("sign", INT)
+        return StructType([ORDER_FEED[name] for name in self.feed_columns]).add("sign", INT)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read_or_empty(self.name, self.schema)
@@ -44,14 +47,14 @@ class LineLog:
             found = self._changes(self.read(load), messages)
             if loaded is None:
                 return found
-            return found.join(matching(loaded, messages, LINE_KEY), list(LINE_KEY), "left_anti")
+            return found.join(narrowed(loaded, messages, LINE_KEY), list(LINE_KEY), "left_anti")
 
         return load.append(self.name, changes)
 
     def _changes(self, log: DataFrame, messages: DataFrame) -> DataFrame:
         message = F.struct(*SENDING_ORDER, *self.payload)
         arrived = messages.select(*LINE_KEY, message.alias("message"))
-        logged = matching(log, messages, LINE_KEY).select(*LINE_KEY, message.alias("logged"))
+        logged = narrowed(log, messages, LINE_KEY).select(*LINE_KEY, message.alias("logged"))
         lines = (
             arrived.unionByName(logged, allowMissingColumns=True)
             .groupBy(*LINE_KEY)
@@ -76,10 +79,10 @@ class KeyedTable:
         return StructType(list(self.schema)).add("batch_id", LONG)
 
     def current(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``."""
+        """The current rows; with ``among``, those whose key does not occur in it may be missing."""
         versions = snapshot.read_or_empty(self.name, self.stored_schema)
         if among is not None:
-            versions = matching(versions, among, self.key)
+            versions = narrowed(versions, among, self.key)
         # Rows that the table started from have no batch id.
         latest = F.max_by(F.struct(*self.schema.names), F.coalesce("batch_id", F.lit(-1)))
         return versions.groupBy(self.key).agg(latest.alias("row")).select("row.*")

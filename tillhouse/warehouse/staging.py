@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import finite
+from tillhouse.functions.amounts import finite, or_zero
 from tillhouse.functions.dates import date_column
-from tillhouse.functions.records import split_record, strict_number, unquote
-from tillhouse.sources.schemas import (
-    AMOUNTS,
-    DATES,
-    EXPORT_FILE,
-    EXPORTER_COLUMNS,
-    ORDER_LINES,
-    STAGING,
-    TEXT,
-)
+from tillhouse.functions.records import field_value, record_fault, split_record
+from tillhouse.sources.schemas import AMOUNTS, DATES, EXPORTER_COLUMNS, ORDER_LINES, STAGING, TEXT
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
 HEADER_START = "row_id,"
 
-_LOADED = [field for field in ORDER_LINES if field.name not in EXPORTER_COLUMNS]
+# The exporter's own columns are dropped, so any text will do in them.
+_FIELD_TYPES = {
+    field.name: TEXT if field.name in EXPORTER_COLUMNS else field.dataType for field in ORDER_LINES
+}
 
 
 def stage(lines: DataFrame) -> DataFrame:
@@ -41,60 +36,38 @@ def stage(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(export: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each export line and a ``verdict`` on it.
-
-    Empty lines and headers are ``skipped``. Any other line is ``accepted`` or gets the first
-    fault that applies: ``bad_quotes``, ``field_count`` or ``bad_number``.
-    """
-    text, fields = F.col("raw_text"), F.col("fields")
-    # A generator keeps filters above it; a projection would be split anew for each field used.
-    split = export.withColumn("fields", F.explode(F.array(split_record(text))))
-    faulty_numbers = (
-        _text_of(field.name).isNotNull() & _value_of(field.name).isNull()
-        for field in _LOADED
-        if field.dataType != TEXT
-    )
-    verdict = (
-        F.when((text == "") | text.startswith(HEADER_START), SKIPPED)
-        .when(fields.isNull(), "bad_quotes")
-        .when(F.size(fields) != len(ORDER_LINES), "field_count")
-        .when(F.greatest(*faulty_numbers), "bad_number")
-        .otherwise(ACCEPTED)
-    )
-    return split.withColumn("verdict", verdict)
-
-
-def accepted_lines(judged: DataFrame) -> DataFrame:
-    """The accepted records of :func:`judge_records` as staging rows."""
-    accepted = judged.where(F.col("verdict") == ACCEPTED)
-    return stage(accepted.select(*(_value_of(field.name).alias(field.name) for field in _LOADED)))
+def accepted_lines(export: DataFrame) -> DataFrame:
+    """The sound records among the lines of the CSV export, as staging rows."""
+    records = export.where(_verdict() == ACCEPTED)
+    split = records.select(split_record(F.col("raw_text")).alias("fields"))
+    return stage(split.select(*(_value(F.col("fields"), name) for name in _FIELD_TYPES)))
 
 
-def quarantined_records(judged: DataFrame) -> DataFrame:
-    """The faulty records of :func:`judge_records`, with their position and reason."""
-    file_name, line_no, raw_text = EXPORT_FILE.names
-    faulty = judged.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
-    return faulty.select(file_name, line_no, F.col("verdict").alias("reason"), raw_text)
+def quarantined_records(export: DataFrame) -> DataFrame:
+    """The faulty records among the lines of the CSV export, with their position and reason."""
+    judged = export.select("file_name", "line_no", _verdict().alias("reason"), "raw_text")
+    return judged.where(~F.col("reason").isin(ACCEPTED, SKIPPED))
 
 
-def file_tally(judged: DataFrame) -> DataFrame:
+def file_tally(export: DataFrame) -> DataFrame:
     """Per file, how many records were accepted, rejected and skipped, and the units accepted."""
     verdict = F.col("verdict")
-    quantity = F.when(verdict == ACCEPTED, _value_of("quantity"))
-    return judged.groupBy("file_name").agg(
+    quantity = F.when(verdict == ACCEPTED, _value(split_record(F.col("raw_text")), "quantity"))
+    per_file = export.withColumn("verdict", _verdict()).groupBy("file_name")
+    return per_file.agg(
         F.count_if(verdict == ACCEPTED).alias("accepted"),
         F.count_if(~verdict.isin(ACCEPTED, SKIPPED)).alias("rejected"),
         F.count_if(verdict == SKIPPED).alias("skipped"),
-        F.sum(F.coalesce(quantity, F.lit(0))).alias("accepted_quantity"),
+        F.sum(or_zero(quantity)).alias("accepted_quantity"),
     )
 
 
-def _text_of(name: str) -> Column:
-    return unquote(F.get("fields", ORDER_LINES.names.index(name)))
+def _verdict() -> Column:
+    """``skipped`` for an empty line or a header, else a record's first fault or ``accepted``."""
+    text = F.col("raw_text")
+    skipped = F.when((text == "") | text.startswith(HEADER_START), SKIPPED)
+    return F.coalesce(skipped, record_fault(text, list(_FIELD_TYPES.values())), F.lit(ACCEPTED))
 
 
-def _value_of(name: str) -> Column:
-    data_type = ORDER_LINES[name].dataType
-    text = _text_of(name)
-    return text if data_type == TEXT else strict_number(text, data_type.simpleString())
+def _value(fields: Column, name: str) -> Column:
+    return field_value(F.get(fields, ORDER_LINES.names.index(name)), _FIELD_TYPES[name]).alias(name)
