@@ -91,6 +91,10 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    return [tuple(record.values()) for record in records(result)]
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Iterable[str] = ()
 ) -> None:
@@ -104,7 +108,7 @@ def assert_same_rows(
             assert all(map(_close, got, wanted)), f"{names}:\n{got}\n{wanted}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, ignore: Iterable[str] = ()) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str, ignore: Iterable[str] = ()) -> None:
     assert_same_rows(result, query(folder, sql), ignore)
 
 

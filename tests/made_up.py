@@ -289,6 +289,8 @@ def _awkward_fact(chance: random.Random) -> list[dict]:
     # The data ends on a leap day, so that twelve months before it does not exist.
     lines.append(fact_line(5000, date(2024, 2, 29), customer_key=999))
     lines.append(fact_line(5001, date(2023, 2, 28), customer_key=3))
+    # A line whose stored columns contradict its dates.
+    lines.append(fact_line(5002, date(2022, 12, 31), order_date_key=20230101, delivery_time=None, location_key=3))
     return lines
 
 

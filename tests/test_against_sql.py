@@ -49,6 +49,9 @@ CHECKS = {
     quality.dq_reused_order_ids: quality_sql.REUSED_ORDER_IDS,
     quality.dq_resent_order_drift: quality_sql.RESENT_ORDER_DRIFT,
     quality.dq_foreign_keys: quality_sql.FOREIGN_KEY_ORPHANS,
+    quality.dq_orphan_lines: quality_sql.ORPHAN_LINES,
+    quality.dq_required_values: quality_sql.REQUIRED_VALUE_NULLS,
+    quality.dq_derived_columns: quality_sql.DERIVED_COLUMN_MISMATCHES,
     quality.dq_unique_keys: quality_sql.UNIQUE_KEY_REPEATS,
     quality.dq_row_reconciliation: quality_sql.ROW_RECONCILIATION,
     quality.product_identity_groups: quality_sql.PRODUCT_IDENTITY_GROUPS,

@@ -70,6 +70,19 @@ def test_export_lines_reach_staging_and_quarantine_once(spark, awkward, tmp_path
     assert_matches_sql(written.read("quarantine"), awkward, QUARANTINED_RECORDS)
 
 
+def test_csv_files_stream_like_their_lines_in_a_table(spark, tmp_path):
+    texts = [made_up.csv_record(made_up.order_line(row)) for row in range(4)]
+    files = {"a.csv": [*texts, "cut short"], "b.csv": ["", '"open', texts[0]]}
+    rows = [line for name, lines in files.items() for line in made_up.export_lines(lines, name)]
+    table, output = made_up.write_tables(tmp_path / "table", {"export_file": rows}), tmp_path / "out"
+    (tmp_path / "export_csv").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "export_csv" / name).write_text("\n".join(lines))
+        tally = stream_export_ingest(spark, str(tmp_path), str(output))
+    assert_matches_sql(tally, table, sql.FILE_TALLY)
+    assert_matches_sql(Snapshot(spark, str(output)).read("quarantine"), table, QUARANTINED_RECORDS)
+
+
 def test_streamed_lines_become_part_of_a_sound_warehouse(spark, awkward, tmp_path):
     added = stream_fact_append(spark, awkward, str(tmp_path), FILE_BY_FILE)
     before, after = Warehouse.open(spark, awkward), Warehouse.open(spark, str(tmp_path))

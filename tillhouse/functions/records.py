@@ -49,7 +49,7 @@ def split_record(record: Column) -> Column:
 def field_value(content: Column, data_type: DataType) -> Column:
     """The value of one element of :func:`split_record`; null if it is empty."""
     is_text = data_type == StringType()
-    value = F.replace(content, F.lit('""'), F.lit('"')) if is_text else content.cast(data_type)
+    value = F.replace(content, F.lit('""'), F.lit('"')) if is_text else content.try_cast(data_type)
     return F.when(content != "", value)
 
 

@@ -7,7 +7,9 @@ purchases, blended with everybody's.
 No customer is scored against the whole catalogue. Within a sub-category the score follows
 popularity, so the best products that a customer lacks lie within as many places of the top as
 it is to be offered plus as many as it owns. The same holds for the overall best-seller list and
-the sub-categories it has never bought from. The result is that of scoring everything.
+the sub-categories it has never bought from. The score at that depth of any one list is a floor
+for all of the customer's offers, which rules out most candidates before they are shuffled.
+The result is that of scoring everything.
 """
 
 from __future__ import annotations
@@ -15,15 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.frames import materialize, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_positions
+from tillhouse.reports.measures import of_known_customers
 from tillhouse.warehouse.star import Warehouse, derive_from
 
 RECOMMENDATIONS = "recommendations"
 # Everybody's mix weighs as much in a customer's taste as this many products of its own.
 PRIOR_PRODUCTS = 20.0
-PLACES_PER_TASK = 10_000
+# Lists are read in stretches of this many places. Few customers need more than the first.
+STRETCH = 200
 
 _WHOLE_RANGE = "*"
 
@@ -48,18 +53,20 @@ def recommendations(warehouse: Warehouse, offers: int = 10) -> DataFrame:
     shelved = lookup(purchases, {"product_key": warehouse.product.select("product_key", shelf)})
     owned = materialize(shelved.select("customer_key", "product_key", "shelf").distinct())
 
-    best_sellers = _best_sellers(owned)
-    places = _places_to_consider(_tastes(owned, best_sellers, warehouse), offers)
-    listed = best_sellers.select("shelf", "position", "product_key", "buyers")
-    candidates = lookup(places, {("shelf", "position"): materialize(listed)})
+    lists = materialize(_best_sellers(owned))
+    tops = materialize(lists.where(F.col("position") <= STRETCH))
+    tastes = materialize(_tastes(owned, _shelves(lists), warehouse.customer, offers))
+    bought = owned.select("customer_key", "product_key", F.lit(True).alias("is_owned"))
     scored = (
-        candidates.join(owned, ["customer_key", "product_key"], "left_anti")
-        .groupBy("customer_key", "customer_id", "product_key")
-        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
+        union_all([_candidates(tastes, tops, lists), bought])
+        .groupBy("customer_key", "product_key")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(F.isnull("is_owned"))
     )
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
-    chosen = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= offers)
-    described = lookup(chosen, warehouse.attributes("product_id", "product_name"))
+    ranked = scored.withColumn("rank", F.row_number().over(best_first))
+    chosen = of_known_customers(ranked.where(F.col("rank") <= offers), warehouse, "customer_id")
+    described = lookup(materialize(chosen), warehouse.attributes("product_id", "product_name"))
     return described.select("customer_id", "rank", "product_id", "product_name", "score")
 
 
@@ -70,37 +77,50 @@ def _best_sellers(owned: DataFrame) -> DataFrame:
     return with_positions(listed, [F.desc("buyers"), "product_key"], within="shelf")
 
 
-def _tastes(owned: DataFrame, best_sellers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Per customer and list, the products ``held`` and the ``weight`` of one buyer in a score."""
-    shelves = materialize(best_sellers.groupBy("shelf", "list_size").agg(F.sum("buyers").alias("sold")))
-    all_sold = shelves.agg(F.max("sold")).scalar()
-    held = owned.groupBy("customer_key", "shelf").agg(F.count("*").alias("held"))
-    whole_range = warehouse.customer.select("customer_key", "customer_id", F.lit(_WHOLE_RANGE).alias("shelf"))
+def _shelves(lists: DataFrame) -> DataFrame:
+    """Per list, its size, the buyers of all its products and those at each of the top places."""
+    at_the_top = F.collect_list(F.when(F.col("position") <= STRETCH, F.col("buyers")))
+    shelves = lists.groupBy("shelf", "list_size").agg(
+        F.sum("buyers").alias("sold"), F.sort_array(at_the_top, asc=False).alias("top_buyers")
+    )
+    return materialize(shelves)
+
+
+def _tastes(owned: DataFrame, shelves: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
+    """Per customer and list: the ``weight`` of a buyer, the ``depth`` to read to, the ``floor``."""
+    per_shelf = owned.groupBy("customer_key", "shelf").agg(F.count("*").alias("held"))
+    whole_range = customers.select("customer_key", F.lit(_WHOLE_RANGE).alias("shelf"))
     # A customer has at most one row per shelf.
     customer = Window.partitionBy("customer_key")
-    lists = union_all([held, whole_range]).withColumns(
-        {
-            "customer_id": F.max("customer_id").over(customer),
-            "all_held": F.coalesce(F.sum("held").over(customer), F.lit(0)),
-        }
-    )
-    sized = lookup(lists.where(F.isnotnull("customer_id")), {"shelf": shelves})
-    own_taste = F.coalesce(F.col("held") / F.col("sold"), F.lit(0.0))
-    weight = (own_taste + PRIOR_PRODUCTS / all_sold) / (F.col("all_held") + PRIOR_PRODUCTS)
-    return sized.select(
+    all_held = or_zero(F.sum("held").over(customer))
+    holdings = union_all([per_shelf, whole_range]).withColumn("all_held", all_held)
+
+    common_taste = PRIOR_PRODUCTS / shelves.agg(F.max("sold")).scalar()
+    weight = (or_zero("held") / F.col("sold") + common_taste) / (F.col("all_held") + PRIOR_PRODUCTS)
+    depth = (F.coalesce("held", "all_held") + offers).cast("int")
+    weighted = lookup(holdings, {"shelf": shelves}).withColumns({"weight": weight, "depth": depth})
+    last_score = F.col("weight") * F.try_element_at("top_buyers", "depth")
+    return weighted.withColumn("last_score", last_score).select(
         "customer_key",
-        "customer_id",
         "shelf",
-        "list_size",
-        F.coalesce("held", "all_held").alias("held"),
-        weight.alias("weight"),
+        "weight",
+        F.least("depth", "list_size").alias("depth"),
+        F.max("last_score").over(customer).alias("floor"),
     )
 
 
-def _places_to_consider(tastes: DataFrame, offers: int) -> DataFrame:
-    """One row per ``position`` of a list that can hold an offer. Long stretches are spread out."""
-    depth = F.least(F.col("held") + offers, "list_size")
-    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_TASK)))
-    stretches = tastes.withColumn("start", starts).repartition("customer_key", "start")
-    positions = F.sequence("start", F.least(F.col("start") + PLACES_PER_TASK - 1, depth))
-    return stretches.select("customer_key", "customer_id", "shelf", "weight", F.explode(positions).alias("position"))
+def _candidates(tastes: DataFrame, tops: DataFrame, lists: DataFrame) -> DataFrame:
+    """The scored products at the places that can hold an offer. Deep reads are spread out."""
+    depth = F.col("depth")
+
+    def scored(stretches: DataFrame, listed: DataFrame) -> DataFrame:
+        positions = F.sequence("start", F.least(F.col("start") + STRETCH - 1, depth))
+        places = stretches.withColumn("position", F.explode(positions))
+        score = F.col("weight") * F.col("buyers")
+        found = lookup(places, {("shelf", "position"): listed}).where(score >= or_zero("floor"))
+        return found.select("customer_key", "product_key", score.alias("score"))
+
+    later_starts = F.explode(F.sequence(F.lit(STRETCH + 1), depth, F.lit(STRETCH)))
+    deep = tastes.where(depth > STRETCH).withColumn("start", later_starts)
+    from_the_top = scored(tastes.withColumn("start", F.lit(1)), tops)
+    return from_the_top.unionByName(scored(deep.repartition("customer_key", "start"), lists))

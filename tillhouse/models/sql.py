@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tillhouse.reports.sql import LINE_MARGINS
+from tillhouse.models.recommend import PRIOR_PRODUCTS
+from tillhouse.reports.sql import LINE_MARGINS, RFM_SEGMENTS_INTENDED
 
 _CUTOFF = "(SELECT (max(order_date) - to_months(12))::DATE FROM wh_fact)"
 
@@ -20,16 +21,30 @@ DISCOUNT_MARGIN_LINES = f"""
     FROM fits
 """
 
-HELD_BACK_CUSTOMER_YEAR = f"""
-    SELECT customer_id, (cutoff - max(order_date) FILTER (order_date <= cutoff))::INTEGER AS recency_days,
-        max(order_date) <= cutoff AS churned,
-        coalesce(sum(sales) FILTER (order_date <= cutoff AND order_date > cutoff - to_months(12)), 0)
-            ::DECIMAL(28,4) AS prior_sales,
-        coalesce(sum(sales) FILTER (order_date > cutoff), 0)::DECIMAL(28,4) AS actual_sales
-    FROM (SELECT *, {_CUTOFF} AS cutoff FROM wh_fact) JOIN wh_customer USING (customer_key)
+CUSTOMER_MEASURES = f"""
+    SELECT customer_id, recency_days, order_count, total_sales FROM ({RFM_SEGMENTS_INTENDED})
+"""
+
+_CUSTOMERS_AT_CUTOFF = f"""
+    (SELECT *, {_CUTOFF} AS cutoff FROM wh_fact) JOIN wh_customer USING (customer_key)
     GROUP BY customer_id, cutoff HAVING min(order_date) <= cutoff
 """
 
+HELD_BACK_CHURN = f"""
+    SELECT customer_id, max(order_date) <= cutoff AS churned,
+        (cutoff - max(order_date) FILTER (order_date <= cutoff))::INTEGER AS recency_days
+    FROM {_CUSTOMERS_AT_CUTOFF}
+"""
+
+HELD_BACK_CUSTOMER_SALES = f"""
+    SELECT customer_id,
+        coalesce(
+            sum(sales) FILTER (order_date <= cutoff AND order_date > cutoff - to_months(12)), 0
+        )::DECIMAL(28,4) AS prior_sales,
+        coalesce(sum(sales) FILTER (order_date > cutoff), 0)::DECIMAL(28,4) AS actual_sales
+    FROM {_CUSTOMERS_AT_CUTOFF}
+"""
+
 HELD_BACK_LINES = """
     SELECT fact_key, profit < 0 AS is_loss FROM wh_fact WHERE sales > 0 AND profit IS NOT NULL
     QUALIFY year(order_date) = max(year(order_date)) OVER ()
@@ -48,3 +63,21 @@ HELD_BACK_MARKET_MONTHS = """
             AS year_before_sales
     FROM lines, tests GROUP BY ALL HAVING min(month) < (SELECT min(sales_month) FROM tests)
 """
+
+# The score of every sold product for every customer that lacks it.
+PRODUCT_SCORES = f"""
+    WITH owned AS (
+        SELECT DISTINCT customer_key, product_id, coalesce(sub_category, '') AS shelf
+        FROM wh_fact JOIN wh_product USING (product_key) WHERE quantity > 0 OR quantity IS NULL
+    ), products AS (
+        SELECT product_id, shelf, count(*) AS buyers, sum(count(*)) OVER () AS all_sold,
+            sum(count(*)) OVER (PARTITION BY shelf) AS sold
+        FROM owned GROUP BY product_id, shelf
+    ), shelves AS (SELECT customer_key, shelf, count(*) AS held FROM owned GROUP BY ALL),
+    totals AS (SELECT customer_key, count(*) AS all_held FROM owned GROUP BY ALL)
+    SELECT customer_id, product_id,
+        (coalesce(held, 0) + {PRIOR_PRODUCTS} * sold / all_sold)
+            / (coalesce(all_held, 0) + {PRIOR_PRODUCTS}) * buyers / sold AS score
+    FROM (FROM wh_customer, products) ANTI JOIN owned USING (customer_key, product_id)
+    LEFT JOIN shelves USING (customer_key, shelf) LEFT JOIN totals USING (customer_key)
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 from tillhouse.session import scratch_path
 from tillhouse.sources.files import Files
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
@@ -46,9 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "work")
     rows.write.parquet(path)
     Files(spark, path).remove_on_exit(path)
+    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes in this block at its end, for jobs that never exit."""
+    written: list[str] = []
+    token = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in written:
+            Files(spark, path).remove_early(path)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, and an overestimate after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

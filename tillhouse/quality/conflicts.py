@@ -9,7 +9,7 @@ from tillhouse.functions.amounts import SALES_TOTAL, finite, or_zero
 from tillhouse.functions.dates import date_column
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, named, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.sources.schemas import AMOUNTS, PLACE
 from tillhouse.warehouse.dimensions import DIMENSIONS, LOCATION
 
@@ -64,7 +64,8 @@ def resent_order_drift(lines: DataFrame, fact: DataFrame) -> DataFrame:
         )
 
     as_stored = lines.withColumn("sales", finite(F.col("sales")).try_cast(AMOUNTS["sales"]))
-    both = totals(fact, "fact").join(totals(as_stored, "batch"), "order_id")
+    loaded = narrowed(fact, lines, "order_id")
+    both = totals(loaded, "fact").join(totals(as_stored, "batch"), "order_id")
     pairs = [(f"fact_{name}", f"batch_{name}") for name in ("lines", "quantity", "sales")]
     differs = F.greatest(*(F.col(loaded) != F.col(resent) for loaded, resent in pairs))
     return both.where(differs).select("order_id", *(name for pair in pairs for name in pair))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, named, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.quality.tallies import count_each, with_every_label
 from tillhouse.session import together
 from tillhouse.sources.schemas import DATES, LINE_KEY, PLACE
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import LOCATION
-from tillhouse.warehouse.fact import REASONS, screen
+from tillhouse.warehouse.fact import REASONS, date_keys, screen
 from tillhouse.warehouse.star import Warehouse
 
 # Each foreign key of the fact, with the table and column that it points to.
@@ -42,23 +43,8 @@ NOT_NULL = {
 
 
 def foreign_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each foreign key, the fact lines and the distinct values without a dimension row.
-
-    The fact is scanned once and counted per value before it meets the dimensions.
-    """
-    used = fact.unpivot([], list(FOREIGN_KEYS), "foreign_key", "value")
-    known = union_all(
-        warehouse.read(table).select(
-            F.lit(name).alias("foreign_key"), F.col(key).alias("value"), F.lit(0).alias("lines")
-        )
-        for name, (table, key) in FOREIGN_KEYS.items()
-    )
-    values = (
-        used.withColumn("lines", F.lit(1))
-        .unionByName(known)
-        .groupBy("foreign_key", "value")
-        .agg(F.sum("lines").alias("lines"), (F.min("lines") == 1).alias("is_orphan"))
-    )
+    """For each foreign key, the fact lines and the distinct values without a dimension row."""
+    values = _key_values(fact, warehouse)
     report = values.groupBy("foreign_key").agg(
         F.sum("lines").alias("line_count"),
         F.sum(F.when(F.col("is_orphan"), F.col("lines"))).alias("orphan_lines"),
@@ -67,6 +53,30 @@ def foreign_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_every_label(report, "foreign_key", list(FOREIGN_KEYS))
 
 
+def orphan_lines(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact lines that point to a missing dimension row, once for each such foreign key.
+
+    Reports drop these lines without a word. They are found by looking up the few orphaned
+    values in the fact, not the fact in the dimensions.
+    """
+    orphans = materialize(_key_values(fact, warehouse).where("is_orphan").select("foreign_key", "value"))
+    shown = ["fact_key", *LINE_KEY, "sales"]
+    pointers = fact.unpivot(shown, list(FOREIGN_KEYS), "foreign_key", "value")
+    found = lookup(pointers, {("foreign_key", "value"): orphans}, "left_semi")
+    return found.select(*shown, "foreign_key", F.col("value").alias("missing_key"))
+
+
+def derived_columns(fact: DataFrame) -> DataFrame:
+    """For each stored column that follows from a line's dates, the lines on which it does not.
+
+    Some reports go by the dates and others by the calendar keys, so they agree only if these do.
+    """
+    expected = {**date_keys(), "delivery_time": F.datediff("ship_date", "order_date")}
+    differs = {name: ~F.col(name).eqNullSafe(value) for name, value in expected.items()}
+    counts = count_each(fact, differs, "column_name", "mismatch_count")
+    return counts.select("column_name", "row_count", "mismatch_count")
+
+
 def unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each declared key of the given tables, the values that repeat and the surplus rows."""
     reports = []
@@ -86,12 +96,12 @@ def unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def required_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of the given tables that must be filled, the rows in which it is not."""
-    return union_all(
-        count_each(
-            table, {column: F.isnull(column) for column in NOT_NULL[name]}, "column_name", "null_count"
-        ).select(F.lit(name).alias("table_name"), "column_name", "null_count")
-        for name, table in tables.items()
-    )
+    reports = []
+    for name, table in tables.items():
+        missing = {column: F.isnull(column) for column in NOT_NULL[name]}
+        counts = count_each(table, missing, "column_name", "null_count")
+        reports.append(counts.withColumn("table_name", F.lit(name)))
+    return union_all(reports).select("table_name", "column_name", "row_count", "null_count")
 
 
 def row_reconciliation(staged: DataFrame) -> DataFrame:
@@ -114,3 +124,22 @@ def row_reconciliation(staged: DataFrame) -> DataFrame:
     }
     counts = count_each(screened, outcomes, "outcome", "lines")
     return counts.select("outcome", F.col("lines").alias("row_count"))
+
+
+def _key_values(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each ``foreign_key`` and ``value``, with its fact ``lines`` and whether it ``is_orphan``.
+
+    The fact is scanned once and counted per value before it meets the dimensions.
+    """
+    used = fact.unpivot([], list(FOREIGN_KEYS), "foreign_key", "value")
+    known = (
+        warehouse.read(table).select(
+            F.lit(name).alias("foreign_key"), F.col(key).alias("value"), F.lit(0).alias("lines")
+        )
+        for name, (table, key) in FOREIGN_KEYS.items()
+    )
+    return (
+        union_all([used.withColumn("lines", F.lit(1)), *known])
+        .groupBy("foreign_key", "value")
+        .agg(F.sum("lines").alias("lines"), (F.min("lines") == 1).alias("is_orphan"))
+    )

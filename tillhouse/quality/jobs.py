@@ -94,6 +94,23 @@ def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.foreign_keys(warehouse.fact, warehouse)
 
 
+def dq_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the fact lines that point to a missing dimension row, so that they can be repaired."""
+    warehouse = Warehouse.open(spark, source_dir)
+    return integrity.orphan_lines(warehouse.fact, warehouse)
+
+
+def dq_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the nulls in every warehouse column that is declared not null."""
+    warehouse = Warehouse.open(spark, source_dir)
+    return integrity.required_values({name: warehouse.read(name) for name in WAREHOUSE_TABLES})
+
+
+def dq_derived_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the fact lines whose calendar keys or delivery time contradict their dates."""
+    return integrity.derived_columns(Warehouse.open(spark, source_dir).fact)
+
+
 def dq_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count repeats of the warehouse's unique keys and of the line key in the feed."""
     warehouse = Warehouse.open(spark, source_dir)

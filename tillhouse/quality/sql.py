@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillhouse.functions.sql import as_printed, day, finite, percent
+from tillhouse.functions.sql import as_printed, day, day_key, finite, percent
 from tillhouse.plans.sql import BATCH, STAGED_LINES
 from tillhouse.sources.schemas import AMOUNTS, DATES, ORDER_LINES
 
@@ -151,17 +151,50 @@ PRODUCT_IDENTITY_GROUPS = """
     FROM reach JOIN names ON names.product_id = other GROUP BY ALL
 """
 
+_FOREIGN_KEYS = (
+    ("location_key", "wh_location", "location_key"),
+    ("product_key", "wh_product", "product_key"),
+    ("customer_key", "wh_customer", "customer_key"),
+    ("order_date_key", "wh_date", "date_key"),
+    ("ship_date_key", "wh_date", "date_key"),
+)
 FOREIGN_KEY_ORPHANS = _each(
     f"""SELECT '{key}' AS foreign_key, (SELECT count(*) FROM wh_fact) AS line_count,
         count(*) AS orphan_lines, count(DISTINCT {key}) AS orphan_keys
     FROM wh_fact WHERE {key} NOT IN (SELECT {target} FROM {table})"""
-    for key, table, target in (
-        ("location_key", "wh_location", "location_key"),
-        ("product_key", "wh_product", "product_key"),
-        ("customer_key", "wh_customer", "customer_key"),
-        ("order_date_key", "wh_date", "date_key"),
-        ("ship_date_key", "wh_date", "date_key"),
-    )
+    for key, table, target in _FOREIGN_KEYS
+)
+
+ORPHAN_LINES = _each(
+    f"""SELECT fact_key, order_id, line_num, sales, '{key}' AS foreign_key, {key} AS missing_key
+    FROM wh_fact WHERE {key} NOT IN (SELECT {target} FROM {table})"""
+    for key, table, target in _FOREIGN_KEYS
+)
+
+REQUIRED_VALUE_NULLS = _each(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_count
+    FROM {table}"""
+    for table, columns in {
+        "wh_location": "location_key market country state city",
+        "wh_product": "product_key product_id product_name",
+        "wh_customer": "customer_key customer_id",
+        "wh_date": "date_key full_date",
+        "wh_fact": """fact_key order_id line_num location_key product_key customer_key
+            order_date_key ship_date_key order_date ship_date""",
+    }.items()
+    for column in columns.split()
+)
+
+DERIVED_COLUMN_MISMATCHES = _each(
+    f"""SELECT '{column}' AS column_name, count(*) AS row_count,
+        count(*) FILTER ({column} IS DISTINCT FROM {value}) AS mismatch_count
+    FROM wh_fact"""
+    for column, value in {
+        "order_date_key": day_key("order_date"),
+        "ship_date_key": day_key("ship_date"),
+        "delivery_time": "ship_date - order_date",
+    }.items()
 )
 
 UNIQUE_KEY_REPEATS = _each(

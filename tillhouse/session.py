@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -58,5 +59,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     If a step fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -60,3 +60,8 @@ class Files:
     def remove_on_exit(self, path: str) -> None:
         """Have the application remove a folder that it wrote when it ends."""
         self._system.deleteOnExit(self._path(path))
+
+    def remove_early(self, path: str) -> None:
+        """Remove now a folder that is due for removal at exit. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(path)):
+            self._system.delete(self._path(path), True)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import row_numbers
+from tillhouse.operators.frames import materialize
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import EXPORT_FILE, ORDER_FEED, ORDER_LINES, require_schema
 from tillhouse.sources.store import Snapshot
 
 CSV_FOLDER = "export_csv"
 
+# The stretch of a text file that one task reads.
+_SPLIT = ("file_name", "split_start")
+
 
 def read_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat table of order lines."""
@@ -30,20 +34,34 @@ def export_paths(source: Snapshot) -> list[str]:
 
 
 def read_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines of the CSV export, each with its file name and line number."""
+    """The lines of the CSV export, with ``file_name`` and ``raw_text``."""
     source = Snapshot(spark, source_dir)
     if source.has("export_file"):
         return require_schema(source.read("export_file"), EXPORT_FILE)
-    return read_text_lines(spark, *export_paths(source))
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line, numbered from 1 in each file however Spark splits it."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("raw_text"),
-    )
-    numbered = row_numbers(lines, "file_name", ["split_start", "read_order"], "line_no")
-    return numbered.select(EXPORT_FILE.names)
+    return as_export_lines(spark.read.text(export_paths(source)))
+
+
+def as_export_lines(text_files: DataFrame) -> DataFrame:
+    """The rows of Spark's text source, batch or stream, with the file and split they came from."""
+    origin = ("_metadata.file_name", "_metadata.file_block_start")
+    return text_files.select(*origin, "value").toDF(*_SPLIT, "raw_text")
+
+
+def numbered_lines(export: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` lines of the export with their ``line_no``, counted from 1 in each file.
+
+    Text files carry no line numbers. One scan keeps the wanted lines and only counts the others
+    per split, so a file is neither sorted nor moved, however large it is.
+    """
+    if "line_no" in export.columns:
+        return export.where(wanted)
+    in_order = export.withColumn("read_order", F.monotonically_increasing_id())
+    kept = in_order.groupBy(*_SPLIT, F.when(wanted, F.struct("read_order", "raw_text")).alias("line"))
+    tallies = materialize(kept.agg(F.count("*").alias("size"), F.min("read_order").alias("first")))
+
+    splits = tallies.groupBy(*_SPLIT).agg(F.sum("size").alias("size"), F.min("first").alias("first"))
+    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*_SPLIT, (so_far - F.col("size") + 1 - F.col("first")).alias("shift"))
+    found = lookup(tallies.where(F.isnotnull("line")), {_SPLIT: materialize(shifts)})
+    line_no = F.col("line.read_order") + F.col("shift")
+    return found.select("file_name", line_no.alias("line_no"), "line.raw_text")

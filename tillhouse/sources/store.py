@@ -17,6 +17,7 @@ import hashlib
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -43,9 +44,8 @@ class Snapshot:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.absolute(str(root))
-        commits = self.files.names(f"{self.root}/_commits")
-        state = self.files.read_json(f"{self.root}/_commits/{commits[-1]}") if commits else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._latest_version()
+        state = self.files.read_json(self._commit_file(self.version)) if self.version else {}
         self.tables: dict[str, dict[str, Any]] = state.get("tables", {})
         self.properties: dict[str, Any] = state.get("properties", {})
 
@@ -89,6 +89,20 @@ class Snapshot:
             unused += [self._locate(folder) for folder in written if folder not in current]
         return unused
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so bisection spares listing a stream's long history."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
@@ -180,8 +194,8 @@ class Load(Snapshot):
     def commit(self, **properties: Any) -> None:
         """Publish everything written so far. The load may then go on to a further commit."""
         self.properties = {**self.properties, **properties}
-        state = {"version": self.version + 1, "tables": self.tables, "properties": self.properties}
-        self.files.create_json(f"{self.root}/_commits/{self.version + 1:08d}.json", state)
+        state = {"tables": self.tables, "properties": self.properties}
+        self.files.create_json(self._commit_file(self.version + 1), state)
         self.version += 1
         log.info("%s committed version %d of %s", self.job, self.version, self.root)
 

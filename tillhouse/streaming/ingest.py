@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.steps import QUARANTINE, STAGING
 from tillhouse.session import together
-from tillhouse.sources.schemas import EXPORT_FILE, LONG, TEXT, columns
+from tillhouse.sources.schemas import LONG, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.streaming.runner import Pace, read_stream, run_stream
+from tillhouse.streaming.runner import Pace, read_export_lines, run_stream
 from tillhouse.streaming.state import Totals
 from tillhouse.warehouse import staging
 
@@ -33,6 +33,5 @@ def stream_export_ingest(
             lambda: FILE_TALLY.add(load, staging.file_tally(lines)),
         )
 
-    export = read_stream(Snapshot(spark, source_dir), "export_file", EXPORT_FILE, pace)
-    run_stream(export, load, apply, pace)
+    run_stream(read_export_lines(Snapshot(spark, source_dir), pace), load, apply, pace)
     return FILE_TALLY.read(load)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import ORDER_FEED
+from tillhouse.operators.frames import short_lived_work
+from tillhouse.sources.inputs import as_export_lines, export_paths
+from tillhouse.sources.schemas import EXPORT_FILE, ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
 
 # A table's appends are rewritten as one folder when there are this many.
@@ -28,23 +31,22 @@ class Pace:
     max_bytes: int = 64 * 2**30
     max_files: int | None = None
 
-
-def read_stream(source: Snapshot, name: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in a plain table of the source folder."""
-    (path,) = source.folders(name)
-    if not source.files.is_folder(path):
-        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
-        folder, _, file_name = path.rpartition("/")
-        path = f"{folder}/{{{file_name}}}"
-    reader = source.spark.readStream.schema(schema)
-    if pace.max_files:
-        return reader.option("maxFilesPerTrigger", pace.max_files).parquet(path)
-    return reader.option("maxBytesPerTrigger", pace.max_bytes).parquet(path)
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        if self.max_files:
+            return spark.readStream.option("maxFilesPerTrigger", self.max_files)
+        return spark.readStream.option("maxBytesPerTrigger", self.max_bytes)
 
 
 def read_feed(source: Snapshot, names: Iterable[str], pace: Pace) -> DataFrame:
     """The named columns of the order feed. Spark cannot prune them once a batch is handed over."""
-    return read_stream(source, "order_feed", StructType([ORDER_FEED[name] for name in names]), pace)
+    return _read_table(source, "order_feed", StructType([ORDER_FEED[name] for name in names]), pace)
+
+
+def read_export_lines(source: Snapshot, pace: Pace) -> DataFrame:
+    """The lines of the CSV export as they arrive, in its table or else as files."""
+    if source.has("export_file"):
+        return _read_table(source, "export_file", EXPORT_FILE, pace)
+    return as_export_lines(pace.reader(source.spark).text(*export_paths(source)))
 
 
 def run_stream(
@@ -60,7 +62,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > load.properties.get(progress, -1):
-            apply(batch, batch_id)
+            with short_lived_work(load.spark):
+                apply(batch, batch_id)
             for name in list(load.tables):
                 load.compact(name, APPENDS_PER_COMPACTION)
             load.commit(**{progress: batch_id})
@@ -76,3 +79,13 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _read_table(source: Snapshot, name: str, schema: StructType, pace: Pace) -> DataFrame:
+    """The Parquet files that arrive in a plain table of the source folder."""
+    (path,) = source.folders(name)
+    if not source.files.is_folder(path):
+        # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
+        folder, _, file_name = path.rpartition("/")
+        path = f"{folder}/{{{file_name}}}"
+    return pace.reader(source.spark).schema(schema).parquet(path)

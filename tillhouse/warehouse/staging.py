@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import finite, or_zero
 from tillhouse.functions.dates import date_column
 from tillhouse.functions.records import field_value, record_fault, split_record
+from tillhouse.sources.inputs import numbered_lines
 from tillhouse.sources.schemas import AMOUNTS, DATES, EXPORTER_COLUMNS, ORDER_LINES, STAGING, TEXT
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
@@ -45,8 +46,8 @@ def accepted_lines(export: DataFrame) -> DataFrame:
 
 def quarantined_records(export: DataFrame) -> DataFrame:
     """The faulty records among the lines of the CSV export, with their position and reason."""
-    judged = export.select("file_name", "line_no", _verdict().alias("reason"), "raw_text")
-    return judged.where(~F.col("reason").isin(ACCEPTED, SKIPPED))
+    faulty = numbered_lines(export, ~_verdict().isin(ACCEPTED, SKIPPED))
+    return faulty.select("file_name", "line_no", _verdict().alias("reason"), "raw_text")
 
 
 def file_tally(export: DataFrame) -> DataFrame:
