@@ -108,7 +108,9 @@ def assert_same_rows(
             assert all(map(_close, got, wanted)), f"{names}:\n{got}\n{wanted}"
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str, ignore: Iterable[str] = ()) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, folder: str, sql: str, ignore: Iterable[str] = ()
+) -> None:
     assert_same_rows(result, query(folder, sql), ignore)
 
 

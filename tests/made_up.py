@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.sources.schemas import EXPORT_FILE, ORDER_FEED, ORDER_LINES, WAREHOUSE_TABLES
+from tillhouse.sources.schemas import DATES, EXPORT_FILE, ORDER_FEED, ORDER_LINES, WAREHOUSE_TABLES
 
 SCHEMAS = {
     "order_lines": ORDER_LINES,
@@ -82,7 +82,12 @@ def product(key: int, **values) -> dict:
 
 
 def customer(key: int, **values) -> dict:
-    return {"customer_key": key, "customer_id": f"C{key}", "customer_name": f"Customer {key}", **values}
+    return {
+        "customer_key": key,
+        "customer_id": f"C{key}",
+        "customer_name": f"Customer {key}",
+        **values,
+    }
 
 
 def calendar_day(day: date) -> dict:
@@ -146,7 +151,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "order_feed": _awkward_feed(chance),
         "wh_fact": _awkward_fact(chance),
         "wh_location": [location(3 * key, **_place(key)) for key in range(9)],
-        "wh_product": [product(2 * key, **_product(key), segment=None if key else "Old") for key in range(14)],
+        "wh_product": [
+            product(2 * key, **_product(key), segment=None if key else "Old") for key in range(14)
+        ],
         "wh_customer": [customer(key - 2, **_customer(key)) for key in range(33)],
         "wh_date": [calendar_day(day) for day in days if day.day != 13],
     }
@@ -234,7 +241,7 @@ def _awkward_lines(chance: random.Random, count: int) -> list[dict]:
             "discount": chance.choice((0.0, 0.0, 0.125, 0.2)),
             "profit": chance.randrange(-3000, 5000) / 1000,
         }
-        for name, odd in {"order_date": _BAD_DATES, "ship_date": _BAD_DATES, **_EDGE_AMOUNTS}.items():
+        for name, odd in {**dict.fromkeys(DATES, _BAD_DATES), **_EDGE_AMOUNTS}.items():
             if chance.random() < 0.04:
                 values[name] = chance.choice(odd + _ODD_DOUBLES if name in _EDGE_AMOUNTS else odd)
         values = {name: None if chance.random() < 0.02 else value for name, value in values.items()}
@@ -250,14 +257,18 @@ def _awkward_export(chance: random.Random) -> list[dict]:
     # Records spoiled on purpose, and sound ones that look spoiled.
     texts += ["", " ", ",".join(ORDER_LINES.names), good + ",", good[:60], good.replace(",", ";")]
     texts += ["," * 26, ",".join(['""'] * 27), '"' + good, good + '"']
-    for name in ('"a""b"', '"a"b', 'a"b', '"a,b"', ' "a"', "a\\", '"a\\"', "a\rb", f'"{"x," * 9000}"'):
-        texts.append(good.replace("Product 1", name))
-    for row_id in ("-0", "007", '"12"', "+1", " 1", "1.0", "9223372036854775807", "9223372036854775808"):
-        texts.append(row_id + good[1:])
+    names = ('"a""b"', '"a"b', 'a"b', '"a,b"', ' "a"', "a\\", '"a\\"', "a\rb", f'"{"x," * 9000}"')
+    texts += [good.replace("Product 1", name) for name in names]
+    row_ids = ("-0", "007", '"12"', "+1", " 1", "1.0", "9223372036854775807", "9223372036854775808")
+    texts += [row_id + good[1:] for row_id in row_ids]
     for numbers in ("2147483648,1", "2.5,1", "1,1.", "1,.5", "1,1e3", '1,"1,5"', "1,-0.50", "1,١"):
         texts.append(good.replace("1,10.0", numbers))
     chance.shuffle(texts)
-    return [*export_lines(texts[:150], "a.csv"), *export_lines(texts[150:], "b.csv"), *export_lines([""], "c.csv")]
+    return [
+        *export_lines(texts[:150], "a.csv"),
+        *export_lines(texts[150:], "b.csv"),
+        *export_lines([""], "c.csv"),
+    ]
 
 
 def _awkward_fact(chance: random.Random) -> list[dict]:
@@ -290,7 +301,11 @@ def _awkward_fact(chance: random.Random) -> list[dict]:
     lines.append(fact_line(5000, date(2024, 2, 29), customer_key=999))
     lines.append(fact_line(5001, date(2023, 2, 28), customer_key=3))
     # A line whose stored columns contradict its dates.
-    lines.append(fact_line(5002, date(2022, 12, 31), order_date_key=20230101, delivery_time=None, location_key=3))
+    lines.append(
+        fact_line(
+            5002, date(2022, 12, 31), order_date_key=20230101, delivery_time=None, location_key=3
+        )
+    )
     return lines
 
 

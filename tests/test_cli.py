@@ -29,7 +29,11 @@ def test_every_job_is_listed_with_a_description(run):
 
 
 def test_a_warehouse_is_built_reported_on_and_queried(run, tmp_path, caplog):
-    lines = [made_up.order_line(1), made_up.order_line(2, sales=5.5), made_up.order_line(3, city=None)]
+    lines = [
+        made_up.order_line(1),
+        made_up.order_line(2, sales=5.5),
+        made_up.order_line(3, city=None),
+    ]
     source = made_up.write_tables(tmp_path / "source", {"order_lines": lines})
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
 
@@ -39,7 +43,7 @@ def test_a_warehouse_is_built_reported_on_and_queried(run, tmp_path, caplog):
     assert "last 24 months" in run("run", "inactive_customers", warehouse, "--set", "months=24")
 
     for _ in range(2):
-        assert run("run", "delivery_time_by_mode", warehouse, "--output", reports, "--show", 0) == ""
+        assert not run("run", "delivery_time_by_mode", warehouse, "--output", reports, "--show", 0)
     assert "/delivery_time_by_mode/00000002-" in run("tables", reports)
     assert "/delivery_time_by_mode/00000001-" in run("tables", reports, "--superseded")
 

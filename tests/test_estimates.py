@@ -16,17 +16,20 @@ from tillhouse.quality.jobs import approx_dominant_values, approx_iqr_fences
 from tillhouse.quality.profile import SKEW_PRONE_COLUMNS, dominant_values
 from tillhouse.reports.jobs import approx_active_customers, approx_rfm_scores
 from tillhouse.reports.segmentation import SCORES
-from tillhouse.reports.sql import RFM_SEGMENTS_INTENDED
+from tillhouse.reports.sql import EXACT_ACTIVE_CUSTOMERS, RFM_SEGMENTS_INTENDED
 from tillhouse.sources.schemas import AMOUNTS
 
 # Only the large sample has enough rows for the sketches to start estimating.
-each_table_set = pytest.mark.parametrize("tables", ["large_sample", "awkward", "empty"], indirect=True)
+each_table_set = pytest.mark.parametrize(
+    "tables", ["large_sample", "awkward", "empty"], indirect=True
+)
 
 
 def assert_dominant(reported: list[tuple], values: list[str | None]) -> None:
     counts = Counter(value for value in values if value is not None)
     size = counts.total()
-    assert {value for value, n in counts.items() if n >= 0.002 * size} <= {row[0] for row in reported}
+    required = {value for value, n in counts.items() if n >= 0.002 * size}
+    assert required <= {value for value, *_ in reported}
     for value, estimate, value_count in reported:
         assert value_count == size and counts[value] >= 0.001 * size
         assert abs(estimate - counts[value]) <= 0.001 * size
@@ -41,7 +44,9 @@ def test_dominant_values(spark, tables):
 
 
 def test_values_on_the_border_are_told_apart_in_a_sea_of_rare_ones(spark):
-    borderline = {f"{kind} {n}": size for kind, size in (("in", 400), ("out", 199)) for n in range(50)}
+    borderline = {
+        f"{kind} {n}": size for kind, size in (("in", 400), ("out", 199)) for n in range(50)
+    }
     values = list(Counter(borderline).elements())
     values += [f"rare {n}" for n in range(200_000 - len(values))]
     random.Random(5).shuffle(values)
@@ -53,12 +58,12 @@ def test_values_on_the_border_are_told_apart_in_a_sea_of_rare_ones(spark):
 def test_fences(spark, tables):
     groups = defaultdict(list)
     for name in AMOUNTS:
-        statement = f"SELECT sub_category, {name} FROM order_lines WHERE isfinite({name}) ORDER BY 2"
+        statement = f"SELECT sub_category, {name} FROM order_lines WHERE isfinite({name})"
         for sub_category, value in tuples(query(tables, statement)):
             groups[sub_category, name].append(value)
 
     for sub_category, name, count, q1, q3, lower, upper in tuples(approx_iqr_fences(spark, tables)):
-        values = groups.pop((sub_category, name))
+        values = sorted(groups.pop((sub_category, name)))
         assert count == len(values) and q1 <= q3
         for share, estimate in ((0.25, q1), (0.75, q3)):
             assert estimate >= values[math.floor((share - 0.01) * (count - 1))]
@@ -69,18 +74,11 @@ def test_fences(spark, tables):
 
 @each_table_set
 def test_active_customers(spark, tables):
-    buyers = defaultdict(list)
-    statement = "SELECT market, order_date, customer_key FROM wh_fact NATURAL JOIN wh_location"
-    for market, day, customer in tuples(query(tables, statement)):
-        buyers[market, day.year * 12 + day.month].append(customer)
-
-    found = tuples(approx_active_customers(spark, tables))
-    assert len(found) == len(buyers)
-    for market, day, lines, in_month, in_year in found:
-        months = [buyers[market, day.year * 12 + day.month - back] for back in range(12)]
-        assert day.day == 1 and lines == len(months[0])
-        assert in_month == pytest.approx(len(set(months[0])), rel=0.05, abs=2)
-        assert in_year == pytest.approx(len(set().union(*months)), rel=0.05, abs=2)
+    estimated = sorted(tuples(approx_active_customers(spark, tables)))
+    counted = sorted(tuples(query(tables, EXACT_ACTIVE_CUSTOMERS)))
+    for estimate, exact in zip(estimated, counted, strict=True):
+        assert estimate[:3] == exact[:3]
+        assert estimate[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 
 
 @each_table_set

@@ -81,8 +81,12 @@ def random_records(count: int) -> set[str]:
     chance = random.Random(3)
 
     def integer(bits: int) -> str:
-        size = 2**bits + chance.randint(-9, 3) * 10 ** chance.choice((0, chance.randrange(bits // 4)))
-        return chance.choice(("", "7", "-0", f"{size}", f"-{size}", f"000{size}", f'"{size}"', '""'))
+        size = 2**bits + chance.randint(-9, 3) * 10 ** chance.choice(
+            (0, chance.randrange(bits // 4))
+        )
+        return chance.choice(
+            ("", "7", "-0", f"{size}", f"-{size}", f"000{size}", f'"{size}"', '""')
+        )
 
     def text() -> str:
         content = "".join(chance.choices('a,"\\ \n\0￿\U0001f600', k=chance.randrange(4)))
@@ -121,7 +125,16 @@ def test_only_a_real_day_in_full_form_is_a_date(spark):
         "1582-10-10": date(1582, 10, 10),
         "9999-12-31x": date(9999, 12, 31),
     }
-    unreadable = ["2023-02-29", "2024-7-4", "2024-07-4 ", " 2024-07-04", "0000-01-01", "2024", "", None]
+    unreadable = [
+        "2023-02-29",
+        "2024-7-4",
+        "2024-07-4 ",
+        " 2024-07-04",
+        "0000-01-01",
+        "2024",
+        "",
+        None,
+    ]
     expected = {**readable, **dict.fromkeys(unreadable)}
     assert evaluate(spark, strict_date(F.col("value")), expected, "string") == expected
 
@@ -141,7 +154,17 @@ def test_seasons_cover_the_twelve_months_only(spark):
 @pytest.mark.parametrize("places", [0, 2, 4])
 def test_a_ratio_is_rounded_once_and_away_from_zero(spark, places):
     # The long ones give quotients a hair below a half, which a second rounding would lift over it.
-    sizes = ("0", "1", "3", "8", "0.0001", "200", "20000", "49999999999999.9999", "10000000000000000")
+    sizes = (
+        "0",
+        "1",
+        "3",
+        "8",
+        "0.0001",
+        "200",
+        "20000",
+        "49999999999999.9999",
+        "10000000000000000",
+    )
     numbers = [sign * Decimal(size) for size in sizes for sign in (1, -1)]
     pairs = small_table(spark, list(product(numbers, numbers)), "a decimal(28,4), b decimal(28,4)")
     quotients = pairs.withColumn("ratio", rounded_ratio(F.col("a"), F.col("b"), places))

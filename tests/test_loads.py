@@ -29,7 +29,9 @@ from tillhouse.sources.store import Snapshot
 from tillhouse.warehouse.dimensions import DIMENSIONS
 from tillhouse.warehouse.star import Warehouse
 
-each_dimension = pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
+each_dimension = pytest.mark.parametrize(
+    "dimension", DIMENSIONS, ids=lambda dimension: dimension.name
+)
 
 
 def column(rows, name: str) -> list:
@@ -43,13 +45,17 @@ def test_a_built_dimension_is_numbered_from_one(spark, awkward, as_on_a_cluster,
 
 
 @each_dimension
-def test_an_upsert_keeps_old_keys_and_is_idempotent(spark, awkward, tmp_path, as_on_a_cluster, dimension):
+def test_an_upsert_keeps_old_keys_and_is_idempotent(
+    spark, awkward, tmp_path, as_on_a_cluster, dimension
+):
     upsert = getattr(refresh, f"upsert_dim_{dimension.name}")
     standing = Warehouse.open(spark, awkward).read(dimension.table)
     merged = upsert(spark, awkward, str(tmp_path))
 
     identity = [dimension.key, *dimension.natural_key]
-    assert_same_rows(merged.where("change <> 'inserted'").select(identity), standing.select(identity))
+    assert_same_rows(
+        merged.where("change <> 'inserted'").select(identity), standing.select(identity)
+    )
     new_keys = column(merged.where("change = 'inserted'"), dimension.key)
     assert len(set(new_keys)) == len(new_keys) and new_keys[0] > column(standing, dimension.key)[-1]
     again = upsert(spark, awkward, str(tmp_path))
@@ -66,12 +72,16 @@ def test_rejected_lines_carry_the_first_reason_that_applies(spark, tmp_path):
         "no_date": {"ship_date": "2024-02-29"},
         "bad_amount": {"profit": 99999999.995},
     }
-    lines = [order_line(0), *(order_line(row, **values) for row, values in enumerate(spoiled.values(), 1))]
+    lines = [
+        order_line(0),
+        *(order_line(row, **values) for row, values in enumerate(spoiled.values(), 1)),
+    ]
     source = made_up.write_tables(tmp_path / "source", {"order_lines": lines})
     build.build_warehouse(spark, source, str(tmp_path / "warehouse"))
 
     written = Snapshot(spark, str(tmp_path / "warehouse"))
-    assert [row["reason"] for row in records(written.read("rejected").orderBy("row_id"))] == list(spoiled)
+    rejected = records(written.read("rejected").orderBy("row_id"))
+    assert [row["reason"] for row in rejected] == list(spoiled)
     assert column(written.read("unreadable_dates"), "order_date") == ["n/a"]
     assert column(written.read("unnamed_products"), "product_id") == ["P2"]
     (conflict,) = records(written.read("location_conflicts"))
@@ -99,7 +109,9 @@ def test_the_calendar_covers_the_oldest_years(spark, tmp_path):
 
 def test_an_input_of_another_shape_is_refused(spark, awkward, tmp_path):
     lines = spark.read.parquet(f"{awkward}/order_lines.parquet")
-    lines.drop("city").withColumn("sales", F.lit("1")).write.parquet(f"{tmp_path}/order_lines.parquet")
+    lines.drop("city").withColumn("sales", F.lit("1")).write.parquet(
+        f"{tmp_path}/order_lines.parquet"
+    )
     with pytest.raises(SchemaError, match="city: .* no such column; sales: expected double"):
         ingest.stage_order_lines(spark, str(tmp_path))
 
@@ -110,15 +122,20 @@ def test_ingest_writes_its_reports(spark, awkward, tmp_path):
     assert_matches_sql(written.read("quarantine"), awkward, sql.QUARANTINED_RECORDS)
     nulls = {row["column_name"]: row["null_count"] for row in records(written.read("null_counts"))}
     assert nulls["order_date"] == staged.where("order_date IS NULL").count()
-    broken = {row["rule"]: row["violation_count"] for row in records(written.read("invalid_entries"))}
+    broken = {
+        row["rule"]: row["violation_count"] for row in records(written.read("invalid_entries"))
+    }
     assert broken["negative_quantity"] == staged.where("quantity < 0").count()
     assert broken["negative_delivery_time"] == staged.where("delivery_time < 0").count()
-    assert written.read("negative_profit").first().loss_line_count == staged.where("profit < 0").count()
+    losses = staged.where("profit < 0").count()
+    assert written.read("negative_profit").first().loss_line_count == losses
     assert written.read("iqr_fences").where("measure = 'quantity'").first().high_outliers > 0
 
 
 def test_csv_files_load_like_their_lines_in_a_table(spark, tmp_path, as_on_a_cluster):
-    texts = [made_up.csv_record(order_line(row))[: 40 if row % 7 == 0 else None] for row in range(90)]
+    texts = [
+        made_up.csv_record(order_line(row))[: 40 if row % 7 == 0 else None] for row in range(90)
+    ]
     files = {"a.csv": texts, "b.csv": ["", *texts[:10]]}
     rows = [line for name, lines in files.items() for line in made_up.export_lines(lines, name)]
     table = made_up.write_tables(tmp_path / "table", {"export_file": rows})
@@ -127,7 +144,9 @@ def test_csv_files_load_like_their_lines_in_a_table(spark, tmp_path, as_on_a_clu
         (tmp_path / "export_csv" / name).write_text("\r\n".join(lines))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_matches_sql(ingest.quarantine_export_lines(spark, str(tmp_path)), table, sql.QUARANTINED_RECORDS)
+        assert_matches_sql(
+            ingest.quarantine_export_lines(spark, str(tmp_path)), table, sql.QUARANTINED_RECORDS
+        )
     assert_matches_sql(ingest.ingest_export_file(spark, str(tmp_path)), table, sql.STAGED_RECORDS)
 
 
@@ -138,14 +157,20 @@ def test_a_stopped_build_resumes_and_a_second_one_replaces_it(spark, awkward, tm
     assert Snapshot(spark, folder).names() == []
 
     with watch_writes() as written:
-        assert_matches_sql(build.build_warehouse(spark, awkward, folder), awkward, sql.BUILT_TABLE_SIZES)
+        assert_matches_sql(
+            build.build_warehouse(spark, awkward, folder), awkward, sql.BUILT_TABLE_SIZES
+        )
     assert "wh_fact" in written and not {"staging", "wh_customer", "rejected"} & set(written)
-    assert_matches_sql(build.build_warehouse(spark, awkward, folder), awkward, sql.BUILT_TABLE_SIZES)
+    assert_matches_sql(
+        build.build_warehouse(spark, awkward, folder), awkward, sql.BUILT_TABLE_SIZES
+    )
 
     built = Snapshot(spark, folder)
     assert_matches_sql(built.read("date_range"), awkward, quality_sql.DATE_RANGE)
     for name, schema in WAREHOUSE_TABLES.items():
-        assert built.read(name).dtypes[: len(schema)] == [(f.name, f.dataType.simpleString()) for f in schema]
+        assert built.read(name).dtypes[: len(schema)] == [
+            (f.name, f.dataType.simpleString()) for f in schema
+        ]
 
 
 def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path):
@@ -153,7 +178,8 @@ def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path):
     with stop_at_commit(), pytest.raises(Stop):
         ingest.stage_order_lines(spark, source, str(tmp_path / "output"))
     made_up.write_file(source, "order_lines", [order_line(2)], part=1)
-    assert column(ingest.stage_order_lines(spark, source, str(tmp_path / "output")), "row_id") == [1, 2]
+    staged = ingest.stage_order_lines(spark, source, str(tmp_path / "output"))
+    assert column(staged, "row_id") == [1, 2]
 
 
 @pytest.mark.parametrize("table", ["wh_product", "batch_lines", "wh_fact"])
@@ -161,7 +187,9 @@ def test_a_stopped_refresh_shows_nothing_and_then_finishes(spark, awkward, tmp_p
     with watch_writes(stop_at=table), pytest.raises(Stop):
         refresh.refresh_warehouse(spark, awkward, str(tmp_path))
     assert Snapshot(spark, str(tmp_path)).names() == []
-    assert_matches_sql(refresh.refresh_warehouse(spark, awkward, str(tmp_path)), awkward, sql.REFRESH_SUMMARY)
+    assert_matches_sql(
+        refresh.refresh_warehouse(spark, awkward, str(tmp_path)), awkward, sql.REFRESH_SUMMARY
+    )
 
 
 def test_a_batch_applied_twice_changes_nothing_more(spark, awkward, tmp_path):
@@ -177,7 +205,9 @@ def test_a_batch_applied_twice_changes_nothing_more(spark, awkward, tmp_path):
 
 def test_a_load_that_breaks_a_constraint_publishes_nothing(spark, tmp_path):
     twins = [made_up.customer(1), made_up.customer(2, customer_id="C1")]
-    source = made_up.write_tables(tmp_path / "source", {"wh_customer": twins, "order_lines": [order_line(1)]})
+    source = made_up.write_tables(
+        tmp_path / "source", {"wh_customer": twins, "order_lines": [order_line(1)]}
+    )
     with pytest.raises(LoadCheckError, match="wh_customer.customer_id"):
         refresh.refresh_warehouse(spark, source, str(tmp_path / "warehouse"))
     assert Snapshot(spark, str(tmp_path / "warehouse")).names() == []
@@ -187,7 +217,9 @@ def test_publishing_finishes_only_the_missing_reports(spark, awkward, tmp_path):
     with watch_writes(stop_at="seasonal_sales"), pytest.raises(Stop):
         publish.publish_reports(spark, awkward, str(tmp_path))
     with watch_writes() as written:
-        assert_matches_sql(publish.publish_reports(spark, awkward, str(tmp_path)), awkward, sql.REPORT_SIZES)
+        assert_matches_sql(
+            publish.publish_reports(spark, awkward, str(tmp_path)), awkward, sql.REPORT_SIZES
+        )
     assert written == ["seasonal_sales"]
     published = Snapshot(spark, str(tmp_path))
     for name in published.names():

@@ -52,7 +52,9 @@ def test_rows_are_exact_and_predictions_in_range(spark, tables, job):
     ],
     ids=["churn", "value", "forecast", "loss"],
 )
-def test_held_out_lines_do_not_inform_a_prediction(spark, awkward, tmp_path, job, held_out_after, changes):
+def test_held_out_lines_do_not_inform_a_prediction(
+    spark, awkward, tmp_path, job, held_out_after, changes
+):
     altered = made_up.awkward_tables()
     for line in altered["wh_fact"]:
         if line["order_date"] > held_out_after:
@@ -108,7 +110,9 @@ def test_customer_value_beats_repeating_the_last_year(spark, large_sample, tmp_p
     warehouse = Warehouse.open(spark, large_sample)
     states = customers.customer_states(warehouse, F.add_months(warehouse.last_order_date(), -12))
     saved = customers.expected_sales(Snapshot(spark, str(tmp_path)))
-    assert_same_rows(states.withColumn("predicted_sales", saved).select(predicted.columns), predicted)
+    assert_same_rows(
+        states.withColumn("predicted_sales", saved).select(predicted.columns), predicted
+    )
 
 
 def test_losses_are_predicted_better_than_by_discount_alone(spark, large_sample, tmp_path):
@@ -124,14 +128,14 @@ def test_losses_are_predicted_better_than_by_discount_alone(spark, large_sample,
     baseline = ((by_discount.fillna(training.lost.mean()) - scored.lost) ** 2).mean()
     assert ((scored.loss_probability - scored.lost) ** 2).mean() <= 0.85 * baseline
 
-    unsold = Warehouse.open(spark, large_sample).fact.drop("profit").join(predicted, "fact_key", "semi")
-    rescored = margins.score_lines(Snapshot(spark, str(tmp_path)), unsold)
+    held_out = Warehouse.open(spark, large_sample).fact.join(predicted, "fact_key", "left_semi")
+    rescored = margins.score_lines(Snapshot(spark, str(tmp_path)), held_out.drop("profit"))
     assert_same_rows(rescored.select("fact_key", "loss_probability"), predicted.drop("is_loss"))
 
 
 def test_the_forecast_holds_up_against_the_year_before(spark, large_sample):
     rows = as_pandas(forecast_monthly_sales(spark, large_sample))
-    errors = rows[["forecast_sales", "year_before_sales"]].sub(rows.actual_sales, axis=0).abs().sum()
+    errors = rows.filter(like="_sales").sub(rows.actual_sales, axis=0).abs().sum()
     assert errors.forecast_sales <= 1.15 * errors.year_before_sales
     assert not np.isclose(rows.forecast_sales, rows.year_before_sales).any()
 
@@ -142,7 +146,9 @@ def test_the_forecast_continues_a_trend_and_a_season(spark, tmp_path):
         made_up.fact_line(key, day, sales=(1_000 + 20 * key) * (2 if day.month == 11 else 1))
         for key, day in enumerate(days)
     ]
-    source = made_up.write_tables(tmp_path, {"wh_fact": lines, "wh_location": [made_up.location(1)]})
+    source = made_up.write_tables(
+        tmp_path, {"wh_fact": lines, "wh_location": [made_up.location(1)]}
+    )
     rows = as_pandas(forecast_monthly_sales(spark, source))
     assert list(rows.forecast_sales) == pytest.approx(list(rows.actual_sales), rel=0.15)
 
@@ -158,7 +164,8 @@ def test_offers_equal_scoring_the_whole_catalogue(spark, tables, monkeypatch):
     offered = defaultdict(list)
     for customer, rank, product, _, score in sorted(tuples(offers)):
         offered[customer].append(product)
-        assert rank == len(set(offered[customer])) and score == pytest.approx(scores[customer][product])
+        assert rank == len(set(offered[customer]))
+        assert score == pytest.approx(scores[customer][product])
     for customer, own in scores.items():
         best = sorted(own.values(), reverse=True)[:3]
         assert [own[product] for product in offered[customer]] == pytest.approx(best)

@@ -52,10 +52,11 @@ def test_hot_keys_are_found_from_a_part_of_the_rows(spark):
 
 @pytest.mark.parametrize(("threshold", "kept"), [("-1", range(40, 61)), ("1k", [40, 60])])
 def test_narrowing_keeps_every_key_of_the_batch(spark, threshold, kept):
+    history = spark.range(10_000)
     batch = small_table(spark, [(60,), (None,), (40,), (40,)], "id bigint")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert sorted(tuples(narrowed(spark.range(10_000), batch, "id"))) == [(key,) for key in kept]
-        assert narrowed(spark.range(10_000), batch.limit(0), "id").isEmpty()
+        assert sorted(key for (key,) in tuples(narrowed(history, batch, "id"))) == list(kept)
+        assert narrowed(history, batch.limit(0), "id").isEmpty()
 
 
 def test_positions_and_running_totals_continue_across_ranges(spark):
@@ -90,7 +91,9 @@ def test_ntiles_of_lists_of_every_length(spark):
 
 
 def test_gaps_are_filled_at_both_ends_and_between(spark):
-    rows = small_table(spark, [("a", 2, 7), ("a", 4, 8), (None, 5, 9)], "key string, step int, n int")
+    rows = small_table(
+        spark, [("a", 2, 7), ("a", 4, 8), (None, 5, 9)], "key string, step int, n int"
+    )
     filled = fill_gaps(rows, "key", "step", F.lit(1), F.lit(5), zeros=["n"])
     assert [n for *_, n in tuples(filled.orderBy("key", "step"))] == [0, 0, 0, 0, 9, 0, 7, 0, 8, 0]
 
@@ -103,7 +106,10 @@ def test_quartiles_of_short_long_and_constant_groups(spark):
     rows = [(name, value) for name, values in groups.items() for value in (*values, None)]
     table = small_table(spark, [*rows, (None, 1.0)], "name string, amount double")
 
-    found = {name: rest for name, *rest in tuples(quartiles(value_counts(table, "name", "amount"), "name"))}
+    found = {
+        name: rest
+        for name, *rest in tuples(quartiles(value_counts(table, "name", "amount"), "name"))
+    }
     assert found == {
         name: pytest.approx([len(values), *np.quantile(values, [0.25, 0.75])], abs=1e-12)
         for name, values in groups.items()

@@ -39,7 +39,10 @@ def test_no_report_funnels_or_multiplies_its_rows(spark, awkward, as_on_a_cluste
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
-        (reports.subcategory_rank, ["product_key sales profit", "product_key sub_category category"]),
+        (
+            reports.subcategory_rank,
+            ["product_key sales profit", "product_key sub_category category"],
+        ),
         (reports.delivery_time_by_mode, ["order_date ship_date ship_mode"]),
         (quality.dq_negative_profit, ["profit"]),
         (quality.dq_invalid_entries, ["order_date ship_date quantity"]),
@@ -54,7 +57,9 @@ def test_a_small_dimension_is_broadcast(spark, sample, plan_of):
     assert plan_of(reports.seasonal_sales(spark, sample)).count("BroadcastHashJoin") == 3
 
 
-def test_the_fact_is_totalled_before_it_meets_a_large_dimension(spark, sample, as_on_a_cluster, plan_of):
+def test_the_fact_is_totalled_before_it_meets_a_large_dimension(
+    spark, sample, as_on_a_cluster, plan_of
+):
     plan = plan_of(reports.subcategory_rank(spark, sample))
     assert re.search(r"HashAggregate\(keys=\[product_key#\w+\], functions=\[partial_sum", plan)
 
@@ -75,6 +80,8 @@ def test_a_year_of_the_fact_is_filtered_in_the_reader(spark, sample, plan_of):
         (reports.cohort_customers, ["cohort_month"]),
     ],
 )
-def test_a_sorted_report_comes_in_order_with_nulls_last(spark, awkward, as_on_a_cluster, job, order):
+def test_a_sorted_report_comes_in_order_with_nulls_last(
+    spark, awkward, as_on_a_cluster, job, order
+):
     keys = tuples(job(spark, awkward).selectExpr(*order))
     assert keys == sorted(keys, key=lambda row: [(value is None, value) for value in row])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.helpers import Stop, assert_matches_sql, assert_same_rows, query, records, stop_at_commit
+from tests.helpers import assert_matches_sql, assert_same_rows, query, records, stop_at_commit
 from tests.made_up import message
 from tillhouse.plans.refresh import append_fact
 from tillhouse.plans.sql import QUARANTINED_RECORDS, STAGED_RECORDS
@@ -26,7 +26,11 @@ from tillhouse.streaming.loads import (
     stream_fact_append,
     stream_product_upsert,
 )
-from tillhouse.streaming.monitors import stream_outlier_alerts, stream_quality_monitor
+from tillhouse.streaming.monitors import (
+    HOURLY_QUALITY,
+    stream_outlier_alerts,
+    stream_quality_monitor,
+)
 from tillhouse.streaming.runner import Pace
 from tillhouse.streaming.sales import stream_customer_activity, stream_daily_market_sales
 from tillhouse.warehouse.star import Warehouse
@@ -56,7 +60,7 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, tmp_path
     monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 2)
     # Each start commits once itself, so both stops fall on the second micro-batch.
     for commit, happens in ((3, False), (2, True)):
-        with stop_at_commit(commit, happens), pytest.raises(StreamingQueryException, match=Stop.__name__):
+        with stop_at_commit(commit, happens), pytest.raises(StreamingQueryException, match="Stop"):
             job(spark, awkward, str(tmp_path), FILE_BY_FILE)
     result = job(spark, awkward, str(tmp_path), FILE_BY_FILE)
     assert_matches_sql(result, awkward, STREAMS[job], ignore=KEYS)
@@ -74,7 +78,8 @@ def test_csv_files_stream_like_their_lines_in_a_table(spark, tmp_path):
     texts = [made_up.csv_record(made_up.order_line(row)) for row in range(4)]
     files = {"a.csv": [*texts, "cut short"], "b.csv": ["", '"open', texts[0]]}
     rows = [line for name, lines in files.items() for line in made_up.export_lines(lines, name)]
-    table, output = made_up.write_tables(tmp_path / "table", {"export_file": rows}), tmp_path / "out"
+    table = made_up.write_tables(tmp_path / "table", {"export_file": rows})
+    output = tmp_path / "output"
     (tmp_path / "export_csv").mkdir()
     for name, lines in files.items():
         (tmp_path / "export_csv" / name).write_text("\n".join(lines))
@@ -117,7 +122,9 @@ def test_an_earlier_message_withdraws_the_line_of_a_later_one(spark, tmp_path):
 
 def test_a_batch_load_skips_lines_that_the_stream_has_added(spark, tmp_path):
     lines = [made_up.order_line(1, order_id="F1"), made_up.order_line(2)]
-    source = made_up.write_tables(tmp_path / "source", {"order_feed": [message(1)], "order_lines": lines})
+    source = made_up.write_tables(
+        tmp_path / "source", {"order_feed": [message(1)], "order_lines": lines}
+    )
     warehouse = str(tmp_path / "warehouse")
     stream_fact_append(spark, source, warehouse)
     assert [row["order_id"] for row in records(append_fact(spark, source, warehouse))] == ["O2"]
@@ -125,7 +132,9 @@ def test_a_batch_load_skips_lines_that_the_stream_has_added(spark, tmp_path):
 
 
 def test_a_displaced_line_leaves_its_day_and_customer(spark, tmp_path):
-    source = made_up.write_tables(tmp_path / "source", {"order_feed": [message(2, minute=5, order_id="F")]})
+    source = made_up.write_tables(
+        tmp_path / "source", {"order_feed": [message(2, minute=5, order_id="F")]}
+    )
     earlier = message(1, order_id="F", customer_id="C2", order_date=date(2024, 2, 1))
     jobs = (stream_daily_market_sales, stream_customer_activity)
     for job in jobs:
@@ -138,12 +147,13 @@ def test_a_displaced_line_leaves_its_day_and_customer(spark, tmp_path):
 
 def test_product_keys_stay_as_more_messages_arrive(spark, awkward, tmp_path):
     source, output = shutil.copytree(awkward, tmp_path / "source"), str(tmp_path / "output")
-    first = stream_product_upsert(spark, source, output).select("product_id", "product_key").toArrow()
+    identity = ["product_id", "product_key"]
+    first = stream_product_upsert(spark, source, output).select(identity).toArrow()
     renamed = message(5000, minute=9999, product_id="P16", product_name="Renamed")
     made_up.write_file(source, "order_feed", [renamed, message(5001, product_id="P99")], part=9)
     second = stream_product_upsert(spark, source, output)
 
-    assert_same_rows(second.where("product_id <> 'P99'").select("product_id", "product_key"), first)
+    assert_same_rows(second.where("product_id <> 'P99'").select(identity), first)
     by_id = {row["product_id"]: row for row in records(second)}
     assert by_id["P16"]["product_name"] == "Renamed"
     assert by_id["P99"]["product_key"] > max(first["product_key"].to_pylist())
@@ -152,19 +162,22 @@ def test_product_keys_stay_as_more_messages_arrive(spark, awkward, tmp_path):
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
-    source, output = made_up.write_tables(tmp_path / "source", {"order_feed": [message(1)]}), tmp_path / "out"
+    source = made_up.write_tables(tmp_path / "source", {"order_feed": [message(1)]})
+    output = tmp_path / "output"
 
     def wait_for(messages: int) -> None:
         deadline = time.monotonic() + 60
         while time.monotonic() < deadline:
-            state = Snapshot(spark, str(output))
-            if state.has("hourly_quality") and state.read("hourly_quality").first().message_count == messages:
+            hours = records(HOURLY_QUALITY.read(Snapshot(spark, str(output))))
+            if [hour["message_count"] for hour in hours] == [messages]:
                 return
             time.sleep(0.2)
         pytest.fail(f"the stream did not count {messages} messages")
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_quality_monitor, spark, source, str(output), Pace("200 milliseconds"))
+        running = pool.submit(
+            stream_quality_monitor, spark, source, str(output), Pace("200 milliseconds")
+        )
         try:
             wait_for(1)
             made_up.write_file(tmp_path, "order_feed", [message(2)], part=1)

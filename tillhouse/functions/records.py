@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
-# A field is wholly quoted, with inner quotes doubled, or holds no quote at all. The possessive
-# quantifiers keep matching linear and off the stack, however long the field is.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_BARE_TEXT = r'[^",]*+'
+# A field is wholly quoted, with inner quotes doubled, or holds no quote at all. Groups repeat
+# possessively, which keeps matching linear and off the stack however long a record is.
+_QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
+_BARE_TEXT = r'[^",]*'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _FIELD_CONTENT = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
-_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 _LARGEST = {IntegerType(): 2**31 - 1, LongType(): 2**63 - 1}
 
 
@@ -66,7 +66,7 @@ def _typed_field(data_type: DataType) -> str:
 
 
 def _digits_up_to(limit: int) -> str:
-    """A pattern for 0 to ``limit``: fewer digits, a smaller digit after a common start, or itself."""
+    """A pattern for 0 to ``limit``: fewer digits, a smaller digit after equal ones, or itself."""
     text = str(limit)
     smaller = (
         f"{text[:at]}[0-{int(digit) - 1}][0-9]{{{len(text) - at - 1}}}"

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import or_zero
 from tillhouse.operators.frames import materialize, small_table
 from tillhouse.reports.segmentation import customer_measures
 from tillhouse.sources.store import Snapshot
@@ -33,11 +34,12 @@ def cluster_customers(
 def nearest_cluster(model: Snapshot) -> Column:
     """The cluster under a saved model, for rows with recency, order count and total sales."""
     point = _standardised(model.read(SCALING))
+
+    def distance(centre: list[float]) -> Column:
+        return sum((own - at) * (own - at) for own, at in zip(point, centre, strict=True))
+
     options = [
-        F.struct(
-            sum((own - at) * (own - at) for own, at in zip(point, centre, strict=True)).alias("distance"),
-            F.lit(cluster_id).alias("cluster_id"),
-        )
+        F.struct(distance(centre).alias("distance"), F.lit(cluster_id).alias("cluster_id"))
         for cluster_id, centre in model.read(CENTRES).collect()
     ]
     return F.array_min(F.array(*options))["cluster_id"]
@@ -68,7 +70,7 @@ def _fit_scaling(customers: DataFrame) -> DataFrame:
 def _standardised(scaling: DataFrame) -> list[Column]:
     moments = {row.coordinate: row for row in scaling.collect()}
     return [
-        (value - moments[name].mean) / moments[name].deviation if moments[name].deviation else F.lit(0.0)
+        or_zero((value - moments[name].mean) / moments[name].deviation)
         for name, value in _coordinates().items()
     ]
 
@@ -79,4 +81,6 @@ def _fit_centres(customers: DataFrame, point: list[Column], clusters: int) -> Da
         points = customers.select(array_to_vector(F.array(*point)).alias("features"))
         model = KMeans(k=clusters, seed=1, maxIter=100, tol=CONVERGED).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    return small_table(customers.sparkSession, list(enumerate(centres)), "cluster_id int, centre array<double>")
+    return small_table(
+        customers.sparkSession, list(enumerate(centres)), "cluster_id int, centre array<double>"
+    )

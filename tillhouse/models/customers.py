@@ -101,11 +101,13 @@ def churn_probability(model: Snapshot) -> Column:
 
 
 def train_value(states: DataFrame, churn: Column) -> DataFrame:
-    """The mean value of a line, and the factor that makes predicted and actual sales add up alike."""
+    """The mean value of a line, and the factor that equates total predicted and actual sales."""
     line_value = states.agg(F.try_divide(F.sum("lifetime_sales"), F.sum("lines"))).first()[0] or 0.0
     actual = F.greatest(F.sum("actual_sales").cast("double"), F.lit(0.0))
     factor = F.try_divide(actual, F.sum((1 - churn) * _yearly_sales(line_value)))
-    return states.agg(F.lit(line_value).alias("line_value"), F.coalesce(factor, F.lit(1.0)).alias("factor"))
+    return states.agg(
+        F.lit(line_value).alias("line_value"), F.coalesce(factor, F.lit(1.0)).alias("factor")
+    )
 
 
 def expected_sales(model: Snapshot) -> Column:
@@ -119,11 +121,12 @@ def _yearly_sales(line_value: float) -> Column:
     tenure, lines = F.col("tenure_days"), F.col("lines")
     observed_days = tenure + F.least(tenure, F.lit(365)) + PRIOR_DAYS
     yearly_lines = (lines + F.col("recent_lines") + 1) * 365 / observed_days
-    return yearly_lines * (F.col("lifetime_sales") + PRIOR_LINES * line_value) / (lines + PRIOR_LINES)
+    own_line_value = (F.col("lifetime_sales") + PRIOR_LINES * line_value) / (lines + PRIOR_LINES)
+    return yearly_lines * own_line_value
 
 
 def _training_and_test(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The states two years and one year before the last order. Training ends where the test begins."""
+    """The states two years and one year before the last order, so the two years do not overlap."""
     (last_order_date,) = warehouse.fact.agg(F.max("order_date")).first()
     cutoff = F.add_months(F.lit(last_order_date).cast("date"), -HORIZON_MONTHS)
     earlier = customer_states(warehouse, F.add_months(cutoff, -HORIZON_MONTHS))

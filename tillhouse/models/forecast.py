@@ -48,7 +48,9 @@ def with_forecast(series: DataFrame) -> DataFrame:
     same_season = Window.partitionBy(F.col("month") % 12)
     fitted = F.when(F.isnotnull("known"), F.col("trend"))
     prior = F.avg(fitted).over(same_season) * PRIOR_MARKET_MONTHS
-    ratio = F.try_divide(F.sum("known").over(same_season) + prior, F.sum(fitted).over(same_season) + prior)
+    ratio = F.try_divide(
+        F.sum("known").over(same_season) + prior, F.sum(fitted).over(same_season) + prior
+    )
     seasoned = trended.withColumn("season", F.when(ratio > 0, ratio).otherwise(1.0))
     level = _trend_line(F.col("known") / F.col("season"))
     return seasoned.withColumn("forecast", level * F.col("season")).drop("trend", "season")
@@ -67,6 +69,8 @@ def _monthly_series(warehouse: Warehouse) -> DataFrame:
     """Each market's sales in every month from its first to the ``last_month`` of any market."""
     lines = warehouse.fact.withColumn("month", month_index("order_date"))
     sales = {"sales": F.sum(or_zero("sales"))}
-    months = materialize(star_totals(lines, warehouse.attributes("market"), ["market", "month"], sales))
+    months = materialize(
+        star_totals(lines, warehouse.attributes("market"), ["market", "month"], sales)
+    )
     dated = months.withColumn("last_month", months.agg(F.max("month")).scalar())
     return fill_gaps(dated, "market", "month", F.col("month"), F.col("last_month"), zeros=["sales"])

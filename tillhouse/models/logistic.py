@@ -22,15 +22,19 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, weight: Column
 
     ``examples`` is read several times. Unless both outcomes occur there is only an intercept.
     """
+    values = F.array(*(F.col(name).cast("double") for name in features))
     rows = examples.select(
-        array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
+        array_to_vector(values).alias("features"),
         F.col(label).cast("double").alias("label"),
         weight.cast("double").alias("weight"),
     )
     seen = dict(rows.groupBy("label").sum("weight").collect())
     if len(seen) == 2:
         model = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-5).fit(rows)
-        terms = [(INTERCEPT, model.intercept), *zip(features, map(float, model.coefficients), strict=True)]
+        terms = [
+            (INTERCEPT, model.intercept),
+            *zip(features, map(float, model.coefficients), strict=True),
+        ]
     else:
         terms = [(INTERCEPT, math.log((seen.get(1.0, 0) + 1) / (seen.get(0.0, 0) + 1)))]
     return small_table(examples.sparkSession, terms, "feature string, coefficient double")

@@ -84,7 +84,8 @@ def train_loss_model(load: Load, lines: DataFrame, warehouse: Warehouse) -> None
     def coefficients() -> DataFrame:
         # Lines with like features are counted, so the iterations never pass over the fact.
         alike = (F.round(name, 2).alias(name) for name in LOSS_FEATURES)
-        cells = _with_features(load, lines, own_cost=F.col("cost")).groupBy("is_loss", *alike).count()
+        featured = _with_features(load, lines, own_cost=F.col("cost"))
+        cells = featured.groupBy("is_loss", *alike).count()
         return logistic.fit(materialize(cells), LOSS_FEATURES, "is_loss", weight=F.col("count"))
 
     load.write(LOSS_MODEL, coefficients)
@@ -113,7 +114,9 @@ def _product_costs(lines: DataFrame, warehouse: Warehouse, mean_cost: float) ->
     """Each product's cost sums, with the mean cost of its sub-category as the prior."""
     sums = lines.groupBy("product_key").agg(*named(_cost_sums()))
     shelf = F.struct("category", "sub_category").alias("shelf")
-    products = materialize(warehouse.product.select("product_key", shelf).join(sums, "product_key", "full"))
+    products = materialize(
+        warehouse.product.select("product_key", shelf).join(sums, "product_key", "full")
+    )
     shelves = products.groupBy("shelf").agg(*(F.sum(name).alias(name) for name in _cost_sums()))
     priors = shelves.select("shelf", _blended(mean_cost, PRODUCT_PRIOR_LINES).alias("prior_cost"))
     return lookup(products, {"shelf": priors}, "left").drop("shelf")
@@ -131,7 +134,9 @@ def _with_features(model: Snapshot, lines: DataFrame, own_cost: Column) -> DataF
     """Add the features. A training line's ``own_cost`` is left out of its product's mean."""
     means = model.read(LINE_MEANS).first()
     tables = {"product_key": model.read(PRODUCT_COSTS), "location_key": model.read(PLACE_COSTS)}
-    expected_cost = _blended(F.coalesce("prior_cost", F.lit(means.cost)), PRODUCT_PRIOR_LINES, own_cost)
+    expected_cost = _blended(
+        F.coalesce("prior_cost", F.lit(means.cost)), PRODUCT_PRIOR_LINES, own_cost
+    )
     discount = F.coalesce(F.col("discount").cast("double"), F.lit(means.discount))
     features = (
         expected_cost - (1 - discount),
@@ -139,4 +144,6 @@ def _with_features(model: Snapshot, lines: DataFrame, own_cost: Column) -> DataF
         discount,
         F.isnull("discount").cast("double"),
     )
-    return lookup(lines, tables, "left").withColumns(dict(zip(LOSS_FEATURES, features, strict=True)))
+    return lookup(lines, tables, "left").withColumns(
+        dict(zip(LOSS_FEATURES, features, strict=True))
+    )

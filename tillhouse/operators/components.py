@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that a seeded hash puts first."""
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"))
+    first = F.least(
+        *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab")
+    )
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return ends.groupBy("node").agg(F.min("first")["id"].alias("component"))
 
@@ -48,4 +50,4 @@ def _contracted(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     """The distinct edges that still join different representatives."""
     moved = lookup(edges, {end: representatives.toDF(end, f"_{end}") for end in "ab"})
     crossing = moved.where(F.col("_a") != F.col("_b"))
-    return crossing.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+    return crossing.select(F.least("_a", "_b"), F.greatest("_a", "_b")).toDF("a", "b").distinct()

@@ -118,7 +118,9 @@ def fill_gaps(
         }
     )
     steps = covered.withColumn("_step", F.explode(F.sequence("_first", "_last")))
-    values = {name: F.when(F.col("_step") == F.col(step), F.col(name)).otherwise(0) for name in zeros}
+    values = {
+        name: F.when(F.col("_step") == F.col(step), F.col(name)).otherwise(0) for name in zeros
+    }
     return steps.withColumns({**values, step: F.col("_step")}).select(rows.columns)
 
 

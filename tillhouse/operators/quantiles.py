@@ -66,7 +66,9 @@ def quartiles(counts: DataFrame, group: str) -> DataFrame:
 def with_fences(rows: DataFrame, factor: Decimal = FENCE_FACTOR) -> DataFrame:
     """Add the fences that lie ``factor`` interquartile ranges outside ``q1`` and ``q3``."""
     reach = (F.col("q3") - F.col("q1")) * F.lit(factor)
-    return rows.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+    return rows.withColumns(
+        {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
+    )
 
 
 def _covers(position: Column, start: Column, size: Column) -> Column:

@@ -32,7 +32,10 @@ SUMMARY_NAMES = {
 
 
 def build_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, match_region: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    match_region: bool = True,
 ) -> DataFrame:
     """Stage the flat table, write the dimensions and the fact, and return each table's size.
 
@@ -73,7 +76,9 @@ def build_fact_intended(
 
     The result also shows the ``market2`` and ``region`` of each line's place.
     """
-    warehouse = _build_unstaged(spark, source_dir, warehouse_dir, "fact-any-region", match_region=False)
+    warehouse = _build_unstaged(
+        spark, source_dir, warehouse_dir, "fact-any-region", match_region=False
+    )
     return with_natural_keys(warehouse.fact, warehouse, LOCATION.attributes)
 
 
@@ -98,7 +103,9 @@ def build_dim_customer(
     return _build_dimension(spark, source_dir, output_dir, CUSTOMER)
 
 
-def build_dim_date(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_dim_date(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the calendar from the first order to the last shipment."""
     lines = read_order_lines(spark, source_dir)
     load = _begin(spark, source_dir, output_dir, "calendar")
@@ -132,7 +139,9 @@ def _build_dimension(
 ) -> DataFrame:
     lines = read_order_lines(spark, source_dir)
     load = _begin(spark, source_dir, output_dir, dimension.name)
-    built = steps.merge_dimension(load, dimension, Warehouse.empty(spark).read(dimension.table), lines)
+    built = steps.merge_dimension(
+        load, dimension, Warehouse.empty(spark).read(dimension.table), lines
+    )
     steps.log_row_counts(load, load.tables)
     load.commit()
     return built.drop("change")
@@ -170,4 +179,6 @@ def _unaccounted_lines(load: Load, staged: DataFrame) -> list[str]:
     total, sizes = together(
         load.spark, staged.count, lambda: load.row_counts(["wh_fact", steps.REJECTED])
     )
-    return steps.unaccounted_lines(load, total, kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED])
+    return steps.unaccounted_lines(
+        load, total, kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED]
+    )

@@ -65,7 +65,9 @@ def publish_fact_by_year(
     return dashboards.yearly_control_totals(load.read(FACT_BY_YEAR))
 
 
-def star_extract(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_extract(
+    spark: SparkSession, warehouse_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the fact with all its dimensions as one wide table for reporting tools."""
     load, warehouse = derive_from(spark, warehouse_dir, output_dir, "extract")
     extract = load.write("star_extract", lambda: dashboards.wide_lines(warehouse))

@@ -16,7 +16,7 @@ from tillhouse.operators.joins import narrowed
 from tillhouse.plans import steps
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines
-from tillhouse.sources.schemas import LINE_KEY, WAREHOUSE_TABLES, WH_FACT
+from tillhouse.sources.schemas import LINE_KEY, LONG, TEXT, WAREHOUSE_TABLES, WH_FACT, columns
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import (
@@ -33,10 +33,14 @@ from tillhouse.warehouse.star import Warehouse, start_warehouse
 
 BATCH_LINES = "batch_lines"
 ALREADY_LOADED = "already_loaded"
+SUMMARY = columns(table_name=TEXT, rows_before=LONG, inserted=LONG, updated=LONG, rows_after=LONG)
 
 
 def refresh_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, match_region: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    match_region: bool = True,
 ) -> DataFrame:
     """Merge a batch into all five tables, and return how many rows of each it added and changed.
 
@@ -57,7 +61,9 @@ def refresh_warehouse(
     return summary
 
 
-def append_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def append_fact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge a batch into the dimensions, add its new lines to the fact, and return those lines.
 
     Lines are numbered within the batch, so a batch must carry whole orders. A line whose order
@@ -124,7 +130,9 @@ def _upsert(
     return merged
 
 
-def _load_batch(load: Load, standing: Warehouse, staged: DataFrame, match_region: bool) -> DataFrame:
+def _load_batch(
+    load: Load, standing: Warehouse, staged: DataFrame, match_region: bool
+) -> DataFrame:
     """Write the merged dimensions, then the lines that refer to them; return the inserted lines."""
     screened = steps.merge_batch(load, staged, standing, match_region)
 
@@ -168,11 +176,12 @@ def _summary(load: Load, standing: Warehouse) -> DataFrame:
     for dimension in DIMENSIONS:
         updated = load.read(dimension.table).where(F.col("change") == UPDATED)
         marks.append(updated.select(F.lit(dimension.table).alias("table_name"), "change"))
-    counts = union_all(marks).groupBy("table_name").agg(*map(F.count, ("before", "change", "after")))
+    counts = union_all(marks).groupBy("table_name").agg(
+        *map(F.count, ("before", "change", "after"))
+    )
     found = {name: sizes for name, *sizes in counts.collect()}
     rows = []
     for name in WAREHOUSE_TABLES:
         before, updated, after = found.get(name, (0, 0, 0))
         rows.append((name, before, after - before, updated, after))
-    schema = "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint"
-    return small_table(load.spark, rows, schema)
+    return small_table(load.spark, rows, SUMMARY)

@@ -180,7 +180,8 @@ _CHANGES = {
     "wh_product": f"SELECT change FROM ({MERGED_PRODUCTS})",
     "wh_customer": f"SELECT change FROM ({MERGED_CUSTOMERS})",
     "wh_date": f"SELECT if(is_new, 'inserted', 'unchanged') FROM ({EXTENDED_CALENDAR})",
-    "wh_fact": f"SELECT 'unchanged' FROM wh_fact UNION ALL SELECT 'inserted' FROM ({APPENDED_LINES})",
+    "wh_fact": f"""SELECT 'unchanged' FROM wh_fact
+        UNION ALL SELECT 'inserted' FROM ({APPENDED_LINES})""",
 }
 REFRESH_SUMMARY = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,

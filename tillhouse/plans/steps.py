@@ -74,7 +74,9 @@ def write_report(
         log.info("%s: %s", name, [row.asDict() for row in written.collect()])
 
 
-def merge_dimension(load: Load, dimension: Dimension, standing: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_dimension(
+    load: Load, dimension: Dimension, standing: DataFrame, lines: DataFrame
+) -> DataFrame:
     """Write a dimension with the lines merged in, and what the merge had to decide or leave out."""
     merge = DimensionMerge(dimension, standing, lines)
     merged = load.write(dimension.table, merge.merged)
@@ -132,7 +134,9 @@ def broken_constraints(load: Load, lines: DataFrame) -> list[str]:
     findings = union_all(
         [
             violations(integrity.unique_keys(tables), "surplus_rows", "table_name", "key_columns"),
-            violations(integrity.required_values(tables), "null_count", "table_name", "column_name"),
+            violations(
+                integrity.required_values(tables), "null_count", "table_name", "column_name"
+            ),
             violations(integrity.foreign_keys(lines, warehouse), "orphan_lines", "foreign_key"),
         ]
     )

@@ -11,7 +11,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, named, union_all
 from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.sources.schemas import AMOUNTS, PLACE
-from tillhouse.warehouse.dimensions import DIMENSIONS, LOCATION
+from tillhouse.warehouse.dimensions import DIMENSIONS
 
 
 def dimension_conflicts(lines: DataFrame) -> DataFrame:
@@ -19,9 +19,8 @@ def dimension_conflicts(lines: DataFrame) -> DataFrame:
     reports = []
     for dimension in DIMENSIONS:
         members = dimension.members(lines).where(F.col("variant_count") > 1)
-        key = PLACE if dimension is LOCATION else [F.col(*dimension.natural_key).alias("business_id")]
-        label = F.lit(dimension.name).alias("dimension")
-        reports.append(members.select(label, *key, "variant_count", "line_count"))
+        labelled = members.withColumn("dimension", F.lit(dimension.name))
+        reports.append(labelled.withColumnRenamed(f"{dimension.name}_id", "business_id"))
     return union_all(reports).select(
         "dimension", "business_id", *PLACE, "variant_count", "line_count"
     )
@@ -46,7 +45,10 @@ def reused_order_ids(lines: DataFrame) -> DataFrame:
     return (
         lookup(orders, {"order_id": reused}, "left_semi")
         .groupBy("order_id")
-        .agg(*(F.count_distinct(name).alias(name) for name in traits), F.count("*").alias("line_count"))
+        .agg(
+            *(F.count_distinct(name).alias(name) for name in traits),
+            F.count("*").alias("line_count"),
+        )
     )
 
 

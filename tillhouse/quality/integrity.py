@@ -59,7 +59,9 @@ def orphan_lines(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     Reports drop these lines without a word. They are found by looking up the few orphaned
     values in the fact, not the fact in the dimensions.
     """
-    orphans = materialize(_key_values(fact, warehouse).where("is_orphan").select("foreign_key", "value"))
+    orphans = materialize(
+        _key_values(fact, warehouse).where("is_orphan").select("foreign_key", "value")
+    )
     shown = ["fact_key", *LINE_KEY, "sales"]
     pointers = fact.unpivot(shown, list(FOREIGN_KEYS), "foreign_key", "value")
     found = lookup(pointers, {("foreign_key", "value"): orphans}, "left_semi")

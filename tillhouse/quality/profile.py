@@ -72,7 +72,9 @@ def dominant_values(
         F.sum("value_count").alias("value_count"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    estimates = merged.select("column_name", top.alias("key_value", "estimated_lines"), "value_count")
+    estimates = merged.select(
+        "column_name", top.alias("key_value", "estimated_lines"), "value_count"
+    )
     return estimates.where(F.col("estimated_lines") >= F.col("value_count") * 0.75 * share)
 
 

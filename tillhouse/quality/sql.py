@@ -98,7 +98,8 @@ OUTLIER_FLAGS = f"""
 
 DIMENSION_CONFLICTS = f"""
     SELECT dimension, business_id, {_PLACE}, variant_count, line_count FROM (
-        SELECT 'location' AS dimension, {_PLACE}, count(DISTINCT [market2, region]) AS variant_count,
+        SELECT 'location' AS dimension, {_PLACE},
+            count(DISTINCT [market2, region]) AS variant_count,
             count(*) AS line_count
         FROM order_lines WHERE {_HAS_PLACE} GROUP BY ALL
         UNION ALL BY NAME

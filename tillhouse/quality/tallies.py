@@ -11,7 +11,9 @@ from tillhouse.operators.frames import named, small_table
 from tillhouse.sources.schemas import TEXT, columns
 
 
-def count_each(rows: DataFrame, conditions: Mapping[str, Column], label: str, count: str) -> DataFrame:
+def count_each(
+    rows: DataFrame, conditions: Mapping[str, Column], label: str, count: str
+) -> DataFrame:
     """In one pass: per condition its name, the rows that meet it, and ``row_count``."""
     counts = {name: F.count_if(condition) for name, condition in conditions.items()}
     totals = rows.agg(F.count("*").alias("row_count"), *named(counts))
@@ -20,6 +22,8 @@ def count_each(rows: DataFrame, conditions: Mapping[str, Column], label: str, co
 
 def with_every_label(report: DataFrame, label: str, labels: list[str]) -> DataFrame:
     """Add the labels that ``report`` lacks, with 0 in their count columns and otherwise null."""
-    expected = small_table(report.sparkSession, [(name,) for name in labels], columns(**{label: TEXT}))
+    expected = small_table(
+        report.sparkSession, [(name,) for name in labels], columns(**{label: TEXT})
+    )
     counts = [name for name, data_type in report.dtypes if data_type == "bigint"]
     return expected.join(report, label, "left").fillna(0, counts)

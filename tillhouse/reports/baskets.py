@@ -42,7 +42,8 @@ def frequent_subcategory_sets(
     A basket holds each sub-category once, so its size is bounded by the range of goods and not
     by the lines of the order. The sets are mined with MLlib's parallel FP-growth.
     """
-    lines = lookup(warehouse.fact, warehouse.attributes("sub_category")).dropna(subset="sub_category")
+    shelved = warehouse.product.select("product_key", "sub_category").dropna()
+    lines = lookup(warehouse.fact, {"product_key": shelved})
     per_order = lines.groupBy("order_id").agg(F.collect_set("sub_category").alias("items"))
     baskets = materialize(per_order.select("items"))
     total = baskets.count()

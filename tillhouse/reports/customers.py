@@ -26,7 +26,9 @@ CHURN_MONTHS = 3
 
 def inactive_customers(warehouse: Warehouse, months: int = 12) -> DataFrame:
     """How many buying customers have not, and how many have, bought in the last ``months``."""
-    last_orders = warehouse.fact.groupBy("customer_key").agg(F.max("order_date").alias("last_order"))
+    last_orders = warehouse.fact.groupBy("customer_key").agg(
+        F.max("order_date").alias("last_order")
+    )
     is_active = F.col("last_order") >= F.add_months(warehouse.last_order_date(), -months)
     customers = of_known_customers(last_orders, warehouse).select(is_active.alias("is_active"))
     counts = {
@@ -37,7 +39,7 @@ def inactive_customers(warehouse: Warehouse, months: int = 12) -> DataFrame:
 
 
 def inactive_customer_details(warehouse: Warehouse) -> DataFrame:
-    """The customers silent for over 12 months, with their last day's and lifetime sales and profit."""
+    """The customers silent for over 12 months, with their last and lifetime sales and profit."""
     days = warehouse.fact.groupBy("customer_key", "order_date").agg(*named(money_sums()))
     per_customer = days.groupBy("customer_key").agg(
         F.max("order_date").alias("last_order_date"),
@@ -50,7 +52,9 @@ def inactive_customer_details(warehouse: Warehouse) -> DataFrame:
         return F.col("last_order_date") < F.add_months("today", -months)
 
     dated = in_total_types(per_customer).withColumn("today", warehouse.last_order_date())
-    inactive = of_known_customers(dated.where(silent_for(12)), warehouse, "customer_id", "customer_name")
+    inactive = of_known_customers(
+        dated.where(silent_for(12)), warehouse, "customer_id", "customer_name"
+    )
     return inactive.select(
         "customer_id",
         "customer_name",
@@ -87,19 +91,23 @@ def monthly_churn_intended(warehouse: Warehouse, quiet_months: int = CHURN_MONTH
 
     The last months of the data, for which that cannot be known yet, are left out.
     """
-    next_purchase = F.lead("month").over(Window.partitionBy("customer_key", "market").orderBy("month"))
+    next_purchase = F.lead("month").over(
+        Window.partitionBy("customer_key", "market").orderBy("month")
+    )
     returns = F.coalesce(next_purchase <= F.col("month") + quiet_months, F.lit(False))
     buyers = _monthly_buyers(warehouse, month_index("order_date")).withColumn("returns", returns)
     counts = buyers.groupBy("market", "month").agg(
-        F.count("*").alias("active_customers"), F.count_if(~F.col("returns")).alias("churned_customers")
+        F.count("*").alias("active_customers"),
+        F.count_if(~F.col("returns")).alias("churned_customers"),
     )
+    rate = percent(F.col("churned_customers"), F.col("active_customers"), digits=5)
     dated = counts.withColumn("today", warehouse.last_order_date())
     return dated.where(F.col("month") + quiet_months <= month_index("today")).select(
         "market",
         month_start(F.col("month")).alias("activity_month"),
         "active_customers",
         "churned_customers",
-        percent(F.col("churned_customers"), F.col("active_customers"), digits=5).alias("churn_rate"),
+        rate.alias("churn_rate"),
     )
 
 
@@ -138,7 +146,9 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
         zeros=["active_customers", "total_sales"],
     )
     # Every customer of a cohort is active in its first month.
-    sized = triangle.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
+    sized = triangle.withColumn(
+        "cohort_size", F.max("active_customers").over(Window.partitionBy("cohort"))
+    )
     return sized.select(
         month_start(F.col("cohort")).alias("cohort_month"),
         (F.col("month") - F.col("cohort")).alias("month_offset"),
@@ -177,7 +187,8 @@ def approx_active_customers(warehouse: Warehouse, precision: int = 14) -> DataFr
     """
     lines = lookup(warehouse.fact, warehouse.attributes("market"))
     months = lines.groupBy("market", month_index("order_date").alias("month")).agg(
-        F.count("*").alias("line_count"), F.hll_sketch_agg("customer_key", precision).alias("buyers")
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_key", precision).alias("buyers"),
     )
     trailing_year = Window.partitionBy("market").orderBy("month").rangeBetween(-11, 0)
     return months.select(

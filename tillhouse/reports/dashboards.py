@@ -61,14 +61,13 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
     cell = F.struct(*CUBE_AXES)
 
     def distinct(holder: str, name: str) -> DataFrame:
-        touched = lines.groupBy(holder).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
-        alike = touched.groupBy("cells").agg(F.count("*").alias(name))
-        groups = F.array_distinct(F.flatten(F.transform("cells", _subtotals)))
-        return alike.select(F.inline(groups), name)
+        cells = F.sort_array(F.collect_set(cell)).alias("cells")
+        alike = lines.groupBy(holder).agg(cells).groupBy("cells").count()
+        return alike.select(_subtotals(F.col("cells")), F.col("count").alias(name))
 
     sums = lines.groupBy(*CUBE_AXES).agg(F.count("*").alias("line_count"), *named(money_sums()))
     parts = (
-        sums.select(F.inline(_subtotals(cell)), "line_count", *money_sums()),
+        sums.select(_subtotals(F.array(cell)), "line_count", *money_sums()),
         distinct("order_id", "order_count"),
         distinct("customer_key", "customer_count"),
     )
@@ -86,8 +85,8 @@ def daily_country_trend(warehouse: Warehouse, trailing_days: int = 28) -> DataFr
     }
     measures = {"line_count": F.count("*"), "day_sales": F.sum(or_zero("sales"))}
     sold = star_totals(warehouse.fact, dimensions, ["country", "day"], measures)
-    bounds = calendar.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
-    every_day = fill_gaps(sold, "country", "day", bounds["first"], bounds["last"], list(measures))
+    bounds = calendar.agg(F.array(F.min("day"), F.max("day"))).scalar()
+    every_day = fill_gaps(sold, "country", "day", bounds[0], bounds[1], list(measures))
 
     series = lookup(every_day, {"day": calendar.select("day", "full_date", "is_weekend")})
     trailing = Window.partitionBy("country").orderBy("day").rangeBetween(1 - trailing_days, 0)
@@ -119,13 +118,15 @@ def yearly_control_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _subtotals(cell: Column) -> Column:
-    """The eight groups of the cube that a cell belongs to."""
+def _subtotals(cells: Column) -> Column:
+    """One row for each group of the cube that any of the cells belongs to."""
 
-    def group(rolled_up: int) -> Column:
-        axes = {
-            axis: F.when(F.lit(rolled_up & bit == 0), cell[axis]) for axis, bit in CUBE_AXES.items()
-        }
-        return F.struct(F.lit(rolled_up).alias("rolled_up"), *named(axes))
+    def groups(rolled_up: int) -> Column:
+        def group_of(cell: Column) -> Column:
+            kept = {axis: F.lit(rolled_up & bit == 0) for axis, bit in CUBE_AXES.items()}
+            axes = {axis: F.when(is_kept, cell[axis]) for axis, is_kept in kept.items()}
+            return F.struct(F.lit(rolled_up).alias("rolled_up"), *named(axes))
 
-    return F.array(*map(group, range(2 ** len(CUBE_AXES))))
+        return F.array_distinct(F.transform(cells, group_of))
+
+    return F.inline(F.concat(*map(groups, range(2 ** len(CUBE_AXES)))))

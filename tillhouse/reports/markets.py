@@ -9,13 +9,7 @@ from tillhouse.functions.amounts import PROFIT_TOTAL, percent
 from tillhouse.functions.dates import season
 from tillhouse.operators.frames import materialize, named
 from tillhouse.operators.joins import lookup, star_totals
-from tillhouse.reports.measures import (
-    in_total_types,
-    mean_parts,
-    money_sums,
-    sales_and_profit,
-    totals,
-)
+from tillhouse.reports.measures import in_total_types, mean_parts, money_sums, sales_and_profit
 from tillhouse.warehouse.star import Warehouse
 
 # The labels of a year whose profit grew faster than its sales, and of any other year.
@@ -34,14 +28,17 @@ def yoy_growth_by_market(warehouse: Warehouse) -> DataFrame:
     """
     years = _market_years(warehouse)
     for name in _MEASURES:
-        by_size = Window.partitionBy("market").orderBy(F.asc_nulls_last(f"total_{name}"), "selling_year")
+        by_size = Window.partitionBy("market").orderBy(
+            F.asc_nulls_last(f"total_{name}"), "selling_year"
+        )
         years = years.withColumn(f"base_{name}", F.lag(f"total_{name}").over(by_size))
     growth = {
         f"yoy_{name}_growth": percent(_gain(name), F.col(f"base_{name}")) for name in _MEASURES
     }
     comparable = years.dropna(subset=["base_sales", "base_profit"])
     label = F.coalesce(_profit_bin(), F.lit(OTHER_YEAR))
-    return comparable.select("market", "selling_year", *named(growth)).withColumn("profit_bin", label)
+    rates = comparable.select("market", "selling_year", *named(growth))
+    return rates.withColumn("profit_bin", label)
 
 
 def yoy_growth_intended(warehouse: Warehouse) -> DataFrame:
@@ -113,8 +110,9 @@ def top_products_by_market_year(warehouse: Warehouse, top: int = 10) -> DataFram
     shuffle too, so the names of a market and year never meet in one task.
     """
     sums = sales_and_profit(warehouse, "market", "order_year", "product_name")
-    best_first = Window.partitionBy("market", "order_year").orderBy(F.desc_nulls_first("total_profit"))
-    return sums.withColumn("profit_rnk", F.rank().over(best_first)).where(F.col("profit_rnk") <= top)
+    market_year = Window.partitionBy("market", "order_year")
+    rank = F.rank().over(market_year.orderBy(F.desc_nulls_first("total_profit")))
+    return sums.withColumn("profit_rnk", rank).where(F.col("profit_rnk") <= top)
 
 
 def seasonal_sales(warehouse: Warehouse) -> DataFrame:

@@ -138,13 +138,16 @@ def margin_moments(warehouse: Warehouse, *by: str) -> DataFrame:
     moments = {"line_count": F.count("*"), "covariance": F.covar_pop("discount", "margin")}
     for name in ("discount", "margin"):
         moments[f"avg_{name}"] = F.avg(name)
-        moments[f"{name}_variance"] = F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)
+        varies = F.min(name) < F.max(name)
+        moments[f"{name}_variance"] = F.when(varies, F.var_pop(name)).otherwise(0.0)
     return lines.groupBy(*by).agg(*named(moments))
 
 
 def product_sales_pareto(warehouse: Warehouse) -> DataFrame:
     """The products with positive sales, largest first, with cumulative share and ABC class."""
-    sales = warehouse.fact.groupBy("product_key").agg(F.sum("sales").cast(SALES_TOTAL).alias("total_sales"))
+    sales = warehouse.fact.groupBy("product_key").agg(
+        F.sum("sales").cast(SALES_TOTAL).alias("total_sales")
+    )
     selling = sales.where(F.col("total_sales") > 0).join(warehouse.product, "product_key")
     ranked = with_positions(
         selling.select("product_id", "total_sales"),
@@ -180,5 +183,7 @@ def _yearly_means(warehouse: Warehouse) -> DataFrame:
 
 def _trend(profit_change: Column, discount_change: Column, labels: Mapping[tuple, str]) -> Column:
     profit, discount = F.signum(profit_change), F.signum(discount_change)
-    cases = (F.when((profit == up) & (discount == more), text) for (up, more), text in labels.items())
+    cases = (
+        F.when((profit == up) & (discount == more), text) for (up, more), text in labels.items()
+    )
     return F.coalesce(*cases, F.lit(NO_TREND)).alias("yearly_profit_discount_trend")

@@ -61,7 +61,7 @@ def rfm_segment_share(warehouse: Warehouse) -> DataFrame:
 
 
 def rfm_segments_intended(warehouse: Warehouse) -> DataFrame:
-    """Each buying customer's scores and segment, with 5 for the most recent, frequent and spending."""
+    """Each buying customer's scores and segment, with 5 as the best score on all three measures."""
     scored = with_ntiles(customer_measures(warehouse), "customer_id", _worst_first())
     return scored.withColumn("rfm_segment", segment(*SCORES))
 
@@ -74,7 +74,9 @@ def approx_rfm_scores(warehouse: Warehouse, accuracy: int = 1_000) -> DataFrame:
     measures = materialize(customer_measures(warehouse))
     keys = {name: key.cast("double") for name, key in _worst_first().items()}
     quintiles = [0.2, 0.4, 0.6, 0.8]
-    borders = measures.agg(*(F.percentile_approx(key, quintiles, accuracy) for key in keys.values()))
+    borders = measures.agg(
+        *(F.percentile_approx(key, quintiles, accuracy) for key in keys.values())
+    )
     scores = {
         name: sum(((key > border).cast("int") for border in found or []), F.lit(1))
         for (name, key), found in zip(keys.items(), borders.first(), strict=True)
@@ -105,7 +107,8 @@ def rfm_segment_migration(warehouse: Warehouse, months: int = 12) -> DataFrame:
     customers = of_known_customers(measures, warehouse, "customer_id").drop("customer_key")
     scored = with_ntiles(customers, "customer_id", sort_keys, skip_nulls=True)
     segments = {
-        f"{period}_segment": segment(*(f"{period}_{score}" for score in SCORES)) for period in periods
+        f"{period}_segment": segment(*(f"{period}_{score}" for score in SCORES))
+        for period in periods
     }
     return scored.groupBy(*named(segments)).agg(F.count("*").alias("customer_count"))
 

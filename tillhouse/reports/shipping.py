@@ -22,7 +22,9 @@ def delivery_time_by_segment_region(staged: DataFrame) -> DataFrame:
     It reads staged lines because the warehouse does not keep the customer's segment.
     """
     timed = staged.where(F.isnotnull("delivery_time"))
-    lines = timed.unpivot(["ship_mode", "delivery_time"], ["segment", "region"], "breakdown", "group_value")
+    lines = timed.unpivot(
+        ["ship_mode", "delivery_time"], ["segment", "region"], "breakdown", "group_value"
+    )
     return lines.groupBy("breakdown", "ship_mode", "group_value").agg(
         F.count("*").alias("line_count"), _mean_days(F.sum("delivery_time"), F.count("*"))
     )
@@ -76,7 +78,9 @@ def _with_oldest_open_days(days: DataFrame) -> DataFrame:
     # The null age stands for the movement itself.
     with_movement = F.array_append(F.when(F.col("since") < F.col("until"), ages), F.lit(None))
     rows = stretches.withColumn("oldest_open_days", F.explode_outer(with_movement))
-    movement = {name: F.when(F.isnull("oldest_open_days"), F.col(name)) for name in ("lines", "sales")}
+    movement = {
+        name: F.when(F.isnull("oldest_open_days"), F.col(name)) for name in ("lines", "sales")
+    }
     return rows.withColumns({**movement, "day": F.date_add("day", or_zero("oldest_open_days"))})
 
 

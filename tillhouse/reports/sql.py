@@ -83,9 +83,11 @@ TOP_PRODUCTS_BY_MARKET_YEAR = f"""
 
 SEASONAL_SALES = f"""
     SELECT region, category,
-        if(month BETWEEN 1 AND 12, ['Winter', 'Spring', 'Summer', 'Fall'][month % 12 // 3 + 1], NULL)
+        if(month BETWEEN 1 AND 12,
+            ['Winter', 'Spring', 'Summer', 'Fall'][month % 12 // 3 + 1], NULL)
             AS season,
-        count(*) AS total_order_count, avg(sales) AS avg_total_sales, avg(profit) AS avg_total_profit
+        count(*) AS total_order_count, avg(sales) AS avg_total_sales,
+        avg(profit) AS avg_total_profit
     FROM {_PLACED_AND_STOCKED} JOIN wh_date ON date_key = order_date_key
     GROUP BY ALL
 """
@@ -137,7 +139,8 @@ def _discount_trend(profit: str, earlier: str, rose_as_discount_fell: str) -> st
             WHEN '-1 -1' THEN 'both dropped'
             ELSE 'unknown' END AS yearly_profit_discount_trend
     FROM means y
-    LEFT JOIN means b ON b.category IS NOT DISTINCT FROM y.category AND b.{earlier} + 1 = y.{earlier}
+    LEFT JOIN means b
+        ON b.category IS NOT DISTINCT FROM y.category AND b.{earlier} + 1 = y.{earlier}
     """
 
 
@@ -154,7 +157,8 @@ LINE_MARGINS = f"""(
 DISCOUNT_MARGIN_CORRELATION = f"""
     SELECT category, count(*) AS line_count, avg(discount) AS avg_discount,
         avg(margin) AS avg_margin,
-        if(least(count(DISTINCT discount), count(DISTINCT margin)) > 1, corr(discount, margin), NULL)
+        if(least(count(DISTINCT discount), count(DISTINCT margin)) > 1,
+            corr(discount, margin), NULL)
             AS correlation
     FROM {LINE_MARGINS} GROUP BY ALL
 """
@@ -242,7 +246,8 @@ INACTIVE_CUSTOMER_DETAILS = f"""
         last_order_date < {_TODAY} - to_months(24) AS inactive_24_months,
         (sum(sales) FILTER (order_date = last_order_date))::DECIMAL(28,4) AS last_sales,
         (sum(profit) FILTER (order_date = last_order_date))::DECIMAL(20,2) AS last_profit, {MONEY}
-    FROM (SELECT *, max(order_date) OVER (PARTITION BY customer_key) AS last_order_date FROM {_BOUGHT})
+    FROM (SELECT *, max(order_date) OVER (PARTITION BY customer_key) AS last_order_date
+        FROM {_BOUGHT})
     WHERE last_order_date < {_TODAY} - to_months(12)
     GROUP BY customer_id, customer_name, last_order_date
 """
@@ -323,7 +328,8 @@ REPEAT_PURCHASE_GAPS = f"""
         max(gap)::INTEGER AS longest_gap_days, ({_TODAY} - max(order_date))::INTEGER AS silent_days,
         {_TODAY} - max(order_date) > max(gap) AS is_overdue
     FROM (
-        SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+        SELECT *,
+            order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
         FROM (SELECT DISTINCT customer_id, order_date FROM {_BOUGHT}))
     GROUP BY customer_id HAVING count(*) > 1
 """

@@ -56,10 +56,14 @@ def numbered_lines(export: DataFrame, wanted: Column) -> DataFrame:
     if "line_no" in export.columns:
         return export.where(wanted)
     in_order = export.withColumn("read_order", F.monotonically_increasing_id())
-    kept = in_order.groupBy(*_SPLIT, F.when(wanted, F.struct("read_order", "raw_text")).alias("line"))
+    kept = in_order.groupBy(
+        *_SPLIT, F.when(wanted, F.struct("read_order", "raw_text")).alias("line")
+    )
     tallies = materialize(kept.agg(F.count("*").alias("size"), F.min("read_order").alias("first")))
 
-    splits = tallies.groupBy(*_SPLIT).agg(F.sum("size").alias("size"), F.min("first").alias("first"))
+    splits = tallies.groupBy(*_SPLIT).agg(
+        F.sum("size").alias("size"), F.min("first").alias("first")
+    )
     so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(*_SPLIT, (so_far - F.col("size") + 1 - F.col("first")).alias("shift"))
     found = lookup(tallies.where(F.isnotnull("line")), {_SPLIT: materialize(shifts)})

@@ -93,7 +93,7 @@ class Snapshot:
         return f"{self.root}/_commits/{version:08d}.json"
 
     def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so bisection spares listing a stream's long history."""
+        """Commits are numbered without gaps, so bisection spares listing all of them."""
 
         def is_missing(version: int) -> bool:
             return not self.files.exists(self._commit_file(version))

@@ -15,7 +15,9 @@ from tillhouse.warehouse import staging
 FILE_TALLY = Totals(
     "file_tally",
     by=["file_name"],
-    schema=columns(file_name=TEXT, accepted=LONG, rejected=LONG, skipped=LONG, accepted_quantity=LONG),
+    schema=columns(
+        file_name=TEXT, accepted=LONG, rejected=LONG, skipped=LONG, accepted_quantity=LONG
+    ),
 )
 
 

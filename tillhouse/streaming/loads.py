@@ -16,6 +16,7 @@ from tillhouse.session import together
 from tillhouse.sources.schemas import (
     AMOUNTS,
     DATES,
+    DESCRIPTIONS,
     LINE_KEY,
     LONG,
     ORDER_FEED,
@@ -42,15 +43,15 @@ REQUIRED_COLUMNS = (*DATES, "customer_id", "product_id", "product_name", *PLACE)
 INCOMPLETE_MESSAGES = "incomplete_messages"
 
 _NATURAL_KEYS = ("customer_id", "product_id", *PLACE)
-_STREAMED_SCHEMA = StructType([*WH_FACT, *(ORDER_FEED[name] for name in ("message_id", *_NATURAL_KEYS))])
-
-FEED_LINES = LineLog(
-    "feed_lines", tuple(name for name in ORDER_FEED.names if name not in (*LINE_KEY, *SENDING_ORDER))
+_STREAMED_SCHEMA = StructType(
+    [*WH_FACT, *(ORDER_FEED[name] for name in ("message_id", *_NATURAL_KEYS))]
 )
+
+FEED_LINES = LineLog("feed_lines", (*DATES, *DESCRIPTIONS, "quantity", *AMOUNTS))
 PRODUCT_VERSIONS = KeyedTable(
     "product_versions",
     key="product_id",
-    schema=StructType(list(WH_PRODUCT)).add("sent_at", TimestampType()).add("last_message_id", LONG),
+    schema=StructType([*WH_PRODUCT, *columns(sent_at=TimestampType(), last_message_id=LONG)]),
 )
 
 
@@ -77,7 +78,7 @@ def stream_fact_append(
         changes = FEED_LINES.advance(load, messages, loaded_keys)
         missing = F.array_join(null_columns(REQUIRED_COLUMNS), ",")
         first = changes.where(F.col("sign") > 0).drop("sign").withColumn("missing_columns", missing)
-        is_complete = F.col("missing_columns") == ""
+        is_complete = F.least(*map(F.isnotnull, REQUIRED_COLUMNS))
         displaced = changes.where(F.col("sign") < 0).select("message_id")
         added, *_ = together(
             spark,
@@ -132,7 +133,9 @@ def _append_lines(load: Load, lines: DataFrame, highest_key: int) -> DataFrame:
         load.append(dimension.table, merge.inserted)
 
     def new_days() -> DataFrame:
-        return missing_days(standing.calendar, Span.between(lines, F.least(*DATES), F.greatest(*DATES)))
+        return missing_days(
+            standing.calendar, Span.between(lines, F.least(*DATES), F.greatest(*DATES))
+        )
 
     def keyed_lines() -> DataFrame:
         keys = {}

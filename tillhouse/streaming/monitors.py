@@ -28,7 +28,9 @@ HOURLY_QUALITY = Totals(
     ),
 )
 SEEN_MESSAGES = "seen_messages"
-SEEN_SCHEMA = columns(message_id=LONG, window_start=TimestampType(), **dict.fromkeys(RULES, BooleanType()))
+SEEN_SCHEMA = columns(
+    message_id=LONG, window_start=TimestampType(), **dict.fromkeys(RULES, BooleanType())
+)
 FENCES = "profit_fences"
 ALERTS = "alerts"
 ALERT_SCHEMA = columns(
@@ -102,7 +104,9 @@ def profit_fences(warehouse: Warehouse) -> DataFrame:
     """The exact interquartile fences of the profit of a line, per sub-category name."""
     lines = lookup(warehouse.fact, warehouse.attributes("sub_category"))
     fences = with_fences(quartiles(value_counts(lines, "sub_category", "profit"), "sub_category"))
-    return fences.select("sub_category", F.col("lower_fence").cast(FENCE), F.col("upper_fence").cast(FENCE))
+    return fences.select(
+        "sub_category", F.col("lower_fence").cast(FENCE), F.col("upper_fence").cast(FENCE)
+    )
 
 
 def _append_unseen(

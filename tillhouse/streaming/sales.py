@@ -135,7 +135,7 @@ def _customer_history(warehouse: Warehouse) -> DataFrame:
 
 
 def _activity(log: DataFrame, history: DataFrame) -> DataFrame:
-    """The activity of the customers in ``log``; one whose lines were all displaced has 0 new ones."""
+    """The activity of the customers in ``log``; with all its lines displaced, one has 0 new."""
     days = (
         log.where(F.isnotnull("order_date"))
         .groupBy("customer_id", "order_date")

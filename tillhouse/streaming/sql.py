@@ -57,7 +57,8 @@ CUSTOMER_ACTIVITY = f"""
         SELECT customer_id, order_date, sales, true AS is_new FROM {_NOT_LOADED}
         WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
         UNION ALL
-        SELECT customer_id, order_date, sales, false FROM wh_fact JOIN wh_customer USING (customer_key))
+        SELECT customer_id, order_date, sales, false
+        FROM wh_fact JOIN wh_customer USING (customer_key))
     GROUP BY customer_id HAVING bool_or(is_new)
 """
 

@@ -40,7 +40,9 @@ class LineLog:
     def read(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read_or_empty(self.name, self.schema)
 
-    def advance(self, load: Load, messages: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    def advance(
+        self, load: Load, messages: DataFrame, loaded: DataFrame | None = None
+    ) -> DataFrame:
         """Append and return the changes that a batch makes, ignoring the ``loaded`` line keys."""
 
         def changes() -> DataFrame:

@@ -13,8 +13,11 @@ from tillhouse.sources.schemas import WH_DATE
 
 # The calendar stores English names in lower case, padded with blanks to this width.
 NAME_WIDTH = 9
-MONTH_NAMES = "january february march april may june july august september october november december"
+MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+)
 DAY_NAMES = "sunday monday tuesday wednesday thursday friday saturday"
+DAYS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,9 @@ class Span:
     def days(self, spark: SparkSession) -> DataFrame:
         """The calendar rows of the span. Four-digit years bound them at 3.7 million."""
         day = F.date_from_unix_date(F.col("id").cast("int"))
-        dates = spark.range(self.first, self.last + 1, numPartitions=1).select(day.alias("full_date"))
+        tasks = max(self.last - self.first, 0) // DAYS_PER_TASK + 1
+        numbers = spark.range(self.first, self.last + 1, numPartitions=tasks)
+        dates = numbers.select(day.alias("full_date"))
         weekday = F.dayofweek("full_date") - 1
         return dates.select(
             *named(
