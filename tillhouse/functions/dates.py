@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tillhouse.functions.logic import first_label
+
 # The months of each season, used for every region alike.
 SEASONS = {
     "Winter": (12, 1, 2),
@@ -47,4 +49,4 @@ def month_start(index: Column) -> Column:
 
 def season(month: Column) -> Column:
     """The season of a month number; null outside 1 to 12."""
-    return F.coalesce(*(F.when(month.isin(*months), name) for name, months in SEASONS.items()))
+    return first_label({name: month.isin(*months) for name, months in SEASONS.items()})

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import first_label
+
 # The customer segments, each with the score digits it takes (recency, frequency, spend).
 # The first match wins.
 SEGMENTS = (
@@ -25,4 +27,4 @@ SEGMENTS = (
 def segment(recency: str, frequency: str, spend: str) -> Column:
     """The segment for three columns of scores from 1 to 5; null if a score is."""
     digits = F.concat(*(F.col(score).cast("string") for score in (recency, frequency, spend)))
-    return F.coalesce(*(F.when(digits.rlike(pattern), name) for name, pattern in SEGMENTS))
+    return first_label({name: digits.rlike(pattern) for name, pattern in SEGMENTS})

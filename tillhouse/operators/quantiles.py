@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import materialize, named
 
 FENCE_FACTOR = Decimal("1.5")
@@ -48,7 +49,7 @@ def quartiles(counts: DataFrame, group: str) -> DataFrame:
         }
     )
     wanted = ranges.where(
-        F.greatest(*(_covers(at, F.col("_start"), F.col("_size")) for at in positions.values()))
+        any_of(_covers(at, F.col("_start"), F.col("_size")) for at in positions.values())
     )
 
     in_range = Window.partitionBy(group, "_range").orderBy("value")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import SALES_TOTAL, finite, or_zero
 from tillhouse.functions.dates import date_column
+from tillhouse.functions.logic import all_of, any_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, named, union_all
 from tillhouse.operators.joins import lookup, narrowed
@@ -32,14 +33,14 @@ def reused_order_ids(lines: DataFrame) -> DataFrame:
     Comparing each order's smallest and largest value finds the few such ids in one shuffle.
     Only their lines go through the much heavier distinct counts.
     """
-    has_place = F.least(*map(F.isnotnull, PLACE))
+    has_place = all_of(map(F.isnotnull, PLACE))
     traits = {
         "customer_count": F.col("customer_id"),
         "date_count": date_column(lines, "order_date"),
         "place_count": F.when(has_place, F.struct(*PLACE)),
     }
     orders = lines.where(F.isnotnull("order_id")).select("order_id", *named(traits))
-    varies = F.greatest(*(F.min(name) != F.max(name) for name in traits))
+    varies = any_of(F.min(name) != F.max(name) for name in traits)
     per_order = orders.groupBy("order_id").agg(varies.alias("varies"))
     reused = materialize(per_order.where("varies").select("order_id"))
     return (
@@ -69,7 +70,7 @@ def resent_order_drift(lines: DataFrame, fact: DataFrame) -> DataFrame:
     loaded = narrowed(fact, lines, "order_id")
     both = totals(loaded, "fact").join(totals(as_stored, "batch"), "order_id")
     pairs = [(f"fact_{name}", f"batch_{name}") for name in ("lines", "quantity", "sales")]
-    differs = F.greatest(*(F.col(loaded) != F.col(resent) for loaded, resent in pairs))
+    differs = any_of(F.col(loaded) != F.col(resent) for loaded, resent in pairs)
     return both.where(differs).select("order_id", *(name for pair in pairs for name in pair))
 
 

@@ -50,7 +50,7 @@ def foreign_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.sum(F.when(F.col("is_orphan"), F.col("lines"))).alias("orphan_lines"),
         F.count_if("is_orphan").alias("orphan_keys"),
     )
-    return with_every_label(report, "foreign_key", list(FOREIGN_KEYS))
+    return with_every_label(report, foreign_key=FOREIGN_KEYS)
 
 
 def orphan_lines(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -81,19 +81,19 @@ def derived_columns(fact: DataFrame) -> DataFrame:
 
 def unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each declared key of the given tables, the values that repeat and the surplus rows."""
-    reports = []
-    for name, table in tables.items():
-        for key in UNIQUE_KEYS[name]:
-            rows = F.coalesce(F.sum("count"), F.lit(0))
-            summary = {
-                "table_name": F.lit(name),
-                "key_columns": F.lit(",".join(key)),
-                "row_count": rows,
-                "repeated_keys": F.count_if(F.col("count") > 1),
-                "surplus_rows": rows - F.count("*"),
-            }
-            reports.append(table.groupBy(*key).count().agg(*named(summary)))
-    return union_all(reports)
+    checks = [(name, ",".join(key)) for name in tables for key in UNIQUE_KEYS[name]]
+    values = []
+    for name, key in checks:
+        labels = {"table_name": F.lit(name), "key_columns": F.lit(key)}
+        values.append(tables[name].groupBy(key.split(",")).count().select(*named(labels), "count"))
+    per_check = union_all(values).groupBy("table_name", "key_columns")
+    report = per_check.agg(
+        F.sum("count").alias("row_count"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        F.sum(F.col("count") - 1).alias("surplus_rows"),
+    )
+    names, keys = zip(*checks, strict=True)
+    return with_every_label(report, table_name=names, key_columns=keys)
 
 
 def required_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import finite
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named
 from tillhouse.operators.quantiles import FENCE_FACTOR, quartiles, value_counts, with_fences
 from tillhouse.quality.tallies import with_every_label
@@ -33,7 +34,7 @@ def iqr_fences(
         F.sum(F.when(low, F.col("count"))).alias("low_outliers"),
         F.sum(F.when(high, F.col("count"))).alias("high_outliers"),
     )
-    return with_every_label(report, "measure", list(measures))
+    return with_every_label(report, measure=measures)
 
 
 def flag_outliers(
@@ -46,7 +47,7 @@ def flag_outliers(
         low, high = _beyond(_measure(fence.measure), fence.lower_fence, fence.upper_fence)
         flags[f"{fence.measure}_outlier"] = F.coalesce(low | high, F.lit(False))
     flagged = lines.select("row_id", "order_id", *named(flags))
-    return flagged.withColumn("is_outlier", F.greatest(F.lit(False), *flags))
+    return flagged.withColumn("is_outlier", any_of(map(F.col, flags)))
 
 
 def approximate_fences(

@@ -29,7 +29,7 @@ def column_profile(lines: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_count"),
         F.max("count").alias("top_count"),
     )
-    complete = with_every_label(profile, "column_name", lines.columns)
+    complete = with_every_label(profile, column_name=lines.columns)
     return complete.withColumn("is_constant", F.col("distinct_count") <= 1)
 
 
@@ -40,7 +40,7 @@ def key_duplication(lines: DataFrame, keys: Sequence[str] = BUSINESS_KEYS) -> Da
         F.count("*").alias("distinct_count"),
         F.count_if(F.col("count") > 1).alias("repeated_keys"),
     )
-    return with_every_label(summary, "column_name", list(keys))
+    return with_every_label(summary, column_name=keys)
 
 
 def date_range(lines: DataFrame) -> DataFrame:

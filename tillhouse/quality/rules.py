@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import finite, or_zero, percent
 from tillhouse.functions.dates import date_column
+from tillhouse.functions.logic import any_of
 from tillhouse.quality.tallies import count_each
 from tillhouse.sources.schemas import DATES, PLACE
 
@@ -29,7 +30,7 @@ def invalid_entries(lines: DataFrame) -> DataFrame:
 
 def unreadable_dates(lines: DataFrame) -> DataFrame:
     """The lines with a date text that staging will turn into null."""
-    unreadable = F.greatest(*(_is_unreadable(lines, name) for name in DATES))
+    unreadable = any_of(_is_unreadable(lines, name) for name in DATES)
     return lines.where(unreadable).select("row_id", "order_id", *DATES)
 
 
@@ -47,19 +48,18 @@ def negative_profit(lines: DataFrame) -> DataFrame:
 
 def missing_required(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The lines that lack a value the warehouse requires, with the names of those columns."""
-    incomplete = lines.where(F.greatest(F.lit(False), *map(F.isnull, required)))
-    missing = null_columns(required)
+    incomplete = lines.where(any_of(map(F.isnull, required)))
     return incomplete.select(
         "row_id",
         "order_id",
-        F.array_join(missing, ",").alias("missing_columns"),
-        F.size(missing).alias("missing_count"),
+        null_columns(required).alias("missing_columns"),
+        sum(F.isnull(name).cast("int") for name in required).alias("missing_count"),
     )
 
 
 def null_columns(names: Sequence[str]) -> Column:
-    """Those of the names whose column is null in a row, in the order given."""
-    return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in names)))
+    """Those of the names whose column is null in a row, in the order given, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in names))
 
 
 def _is_unreadable(lines: DataFrame, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ def count_each(
     return totals.unpivot("row_count", list(conditions), label, count)
 
 
-def with_every_label(report: DataFrame, label: str, labels: list[str]) -> DataFrame:
-    """Add the labels that ``report`` lacks, with 0 in their count columns and otherwise null."""
-    expected = small_table(
-        report.sparkSession, [(name,) for name in labels], columns(**{label: TEXT})
-    )
+def with_every_label(report: DataFrame, **labels: Iterable[str]) -> DataFrame:
+    """Add the rows that ``report`` lacks, with 0 in their count columns and otherwise null.
+
+    Each keyword names a label column and gives its value in each expected row.
+    """
+    rows = list(zip(*labels.values(), strict=True))
+    expected = small_table(report.sparkSession, rows, columns(**dict.fromkeys(labels, TEXT)))
     counts = [name for name, data_type in report.dtypes if data_type == "bigint"]
-    return expected.join(report, label, "left").fillna(0, counts)
+    return expected.join(report, list(labels), "left").fillna(0, counts)

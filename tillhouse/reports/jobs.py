@@ -108,6 +108,11 @@ def rfm_segments_intended(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return segmentation.rfm_segments_intended(Warehouse.open(spark, warehouse_dir))
 
 
+def rfm_segment_summary_intended(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The size, share and mean measures of each segment, with 5 as the best score throughout."""
+    return segmentation.rfm_segment_summary_intended(Warehouse.open(spark, warehouse_dir))
+
+
 def rfm_segment_migration(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """How customers moved between segments over the last twelve months."""
     return segmentation.rfm_segment_migration(Warehouse.open(spark, warehouse_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import PROFIT_TOTAL, SALES_TOTAL, percent, rounded_ratio
+from tillhouse.functions.logic import first_label
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import lookup, star_totals
 from tillhouse.operators.ordering import with_positions
@@ -156,13 +157,13 @@ def product_sales_pareto(warehouse: Warehouse) -> DataFrame:
     )
     so_far, overall = F.col("running_total"), F.col("list_total")
     ahead = so_far - F.col("total_sales")
-    classes = (F.when(ahead * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items())
+    classes = {name: ahead * 100 < overall * limit for name, limit in ABC_LIMITS.items()}
     return ranked.select(
         "product_id",
         "total_sales",
         F.col("position").alias("sales_position"),
         percent(so_far, overall, places=4, digits=7).alias("cumulative_pct"),
-        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+        first_label(classes, default="C").alias("abc_class"),
     )
 
 
@@ -183,7 +184,5 @@ def _yearly_means(warehouse: Warehouse) -> DataFrame:
 
 def _trend(profit_change: Column, discount_change: Column, labels: Mapping[tuple, str]) -> Column:
     profit, discount = F.signum(profit_change), F.signum(discount_change)
-    cases = (
-        F.when((profit == up) & (discount == more), text) for (up, more), text in labels.items()
-    )
-    return F.coalesce(*cases, F.lit(NO_TREND)).alias("yearly_profit_discount_trend")
+    cases = {text: (profit == up) & (discount == more) for (up, more), text in labels.items()}
+    return first_label(cases, default=NO_TREND).alias("yearly_profit_discount_trend")

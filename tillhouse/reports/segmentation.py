@@ -36,28 +36,19 @@ def recency_quintile(warehouse: Warehouse) -> DataFrame:
 
 def rfm_segment_summary(warehouse: Warehouse) -> DataFrame:
     """The size of each segment and its mean recency, frequency and spend."""
-
-    def mean(name: str, digits: int) -> Column:
-        return rounded_ratio(F.sum(name), F.count(name), 2, digits)
-
-    return rfm_scores(warehouse).groupBy(segment(*SCORES).alias("rfm_segment")).agg(
+    segments = rfm_scores(warehouse).groupBy(segment(*SCORES).alias("rfm_segment"))
+    return segments.agg(
         F.count("*").alias("customer_count"),
-        mean("latest_order_date_diff", 12).alias("avg_delivery_timing"),
-        mean("number_of_orders", 20).alias("avg_order_count"),
-        mean("total_sales", 28).alias("avg_sales_amount"),
+        _mean("latest_order_date_diff", 12).alias("avg_delivery_timing"),
+        _mean("number_of_orders", 20).alias("avg_order_count"),
+        _mean("total_sales", 28).alias("avg_sales_amount"),
     )
 
 
 def rfm_segment_share(warehouse: Warehouse) -> DataFrame:
     """The percentage of the customers in each segment, largest first."""
     sizes = rfm_segment_summary(warehouse).select("rfm_segment", "customer_count")
-    everyone = sizes.agg(F.sum("customer_count")).scalar()
-    share = percent(F.col("customer_count"), F.col("everyone"), digits=5)
-    return (
-        sizes.withColumn("everyone", everyone)
-        .select("rfm_segment", share.alias("customer_percentage"))
-        .orderBy(F.desc("customer_percentage"))
-    )
+    return _with_share(sizes).drop("customer_count").orderBy(F.desc("customer_percentage"))
 
 
 def rfm_segments_intended(warehouse: Warehouse) -> DataFrame:
@@ -66,6 +57,18 @@ def rfm_segments_intended(warehouse: Warehouse) -> DataFrame:
     return scored.withColumn("rfm_segment", segment(*SCORES))
 
 
+def rfm_segment_summary_intended(warehouse: Warehouse) -> DataFrame:
+    """The size, share and mean measures of each segment of :func:`rfm_segments_intended`."""
+    segments = rfm_segments_intended(warehouse).groupBy("rfm_segment")
+    summary = segments.agg(
+        F.count("*").alias("customer_count"),
+        _mean("recency_days", 12).alias("avg_recency_days"),
+        _mean("order_count", 20).alias("avg_order_count"),
+        _mean("total_sales", 28).alias("avg_sales_amount"),
+    )
+    return _with_share(summary)
+
+
 def approx_rfm_scores(warehouse: Warehouse, accuracy: int = 1_000) -> DataFrame:
     """Scores by estimated quintile borders, which need no sort. Equal values score alike.
 
@@ -142,6 +145,20 @@ def _per_customer(warehouse: Warehouse, recency: str, **measures: Column) -> Dat
     return known.select("customer_id", days.alias(recency), *measures)
 
 
+def _mean(name: str, digits: int) -> Column:
+    return rounded_ratio(F.sum(name), F.count(name), 2, digits)
+
+
+def _with_share(segments: DataFrame) -> DataFrame:
+    """Add each segment's ``customer_percentage``. There are eleven segments at most."""
+    packed = segments.agg(
+        F.collect_list(F.struct("*")).alias("rows"), F.sum("customer_count").alias("everyone")
+    )
+    counted = packed.select(F.inline("rows"), "everyone")
+    share = percent(F.col("customer_count"), F.col("everyone"), digits=5)
+    return counted.select(*segments.columns, share.alias("customer_percentage"))
+
+
 def _worst_first() -> dict[str, Column]:
     keys = (-F.col("recency_days"), F.col("order_count"), F.col("total_sales"))
     return dict(zip(SCORES, keys, strict=True))

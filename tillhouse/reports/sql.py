@@ -231,6 +231,15 @@ def _segments_as_of(last_day: str) -> str:
 
 RFM_SEGMENTS_INTENDED = _segments_as_of(_TODAY)
 
+RFM_SEGMENT_SUMMARY_INTENDED = f"""
+    SELECT rfm_segment, count(*) AS customer_count,
+        {ratio("sum(recency_days)", "count(*)", 2, 12)} AS avg_recency_days,
+        {ratio("sum(order_count)", "count(*)", 2, 20)} AS avg_order_count,
+        {ratio("sum(total_sales)", "count(*)")} AS avg_sales_amount,
+        {percent("count(*)", "sum(count(*)) OVER ()", 2, 5)} AS customer_percentage
+    FROM ({RFM_SEGMENTS_INTENDED}) GROUP BY rfm_segment
+"""
+
 RFM_SEGMENT_MIGRATION = f"""
     SELECT earlier.rfm_segment AS from_segment, latest.rfm_segment AS to_segment,
         count(*) AS customer_count

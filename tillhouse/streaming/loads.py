@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tillhouse.functions.logic import all_of
 from tillhouse.operators.frames import last_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_positions
@@ -76,9 +77,9 @@ def stream_fact_append(
     def apply(messages: DataFrame, batch_id: int) -> None:
         nonlocal highest_key
         changes = FEED_LINES.advance(load, messages, loaded_keys)
-        missing = F.array_join(null_columns(REQUIRED_COLUMNS), ",")
+        missing = null_columns(REQUIRED_COLUMNS)
         first = changes.where(F.col("sign") > 0).drop("sign").withColumn("missing_columns", missing)
-        is_complete = F.least(*map(F.isnotnull, REQUIRED_COLUMNS))
+        is_complete = all_of(map(F.isnotnull, REQUIRED_COLUMNS))
         displaced = changes.where(F.col("sign") < 0).select("message_id")
         added, *_ = together(
             spark,

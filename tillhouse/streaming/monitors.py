@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StructType, TimestampType
 
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.operators.quantiles import quartiles, value_counts, with_fences
@@ -61,7 +62,7 @@ def stream_quality_monitor(
         HOURLY_QUALITY.add(load, union_all([delivered, broken]))
 
     tests = (
-        F.greatest(*map(F.isnull, KEY_COLUMNS)),
+        any_of(map(F.isnull, KEY_COLUMNS)),
         F.col("quantity") < 0,
         F.col("ship_date") < F.col("order_date"),
         F.col("profit") < 0,

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.amounts import or_zero
+from tillhouse.functions.logic import any_of
+from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.joins import narrowed
 from tillhouse.sources.schemas import INT, LINE_KEY, LONG, ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
@@ -58,7 +61,7 @@ class LineLog:
         arrived = messages.select(*LINE_KEY, message.alias("message"))
         logged = narrowed(log, messages, LINE_KEY).select(*LINE_KEY, message.alias("logged"))
         lines = (
-            arrived.unionByName(logged, allowMissingColumns=True)
+            union_all([arrived, logged])
             .groupBy(*LINE_KEY)
             .agg(F.min("message").alias("message"), F.min("logged").alias("logged"))
         )
@@ -108,9 +111,7 @@ class Totals:
     def add(self, load: Load, increments: DataFrame) -> None:
         """Add to the stored figures. A group whose figures all come to 0 disappears."""
         figures = [field for field in self.schema if field.name not in self.by]
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures]
-        in_use = F.greatest(*(F.col(field.name) != 0 for field in figures))
-        rows = self.read(load).unionByName(increments, allowMissingColumns=True).fillna(
-            0, [field.name for field in figures]
-        )
-        load.write(self.name, lambda: rows.groupBy(*self.by).agg(*sums).where(in_use))
+        sums = {field.name: or_zero(F.sum(field.name)).cast(field.dataType) for field in figures}
+        rows = union_all([self.read(load), increments])
+        totals = rows.groupBy(*self.by).agg(*named(sums))
+        load.write(self.name, lambda: totals.where(any_of(F.col(name) != 0 for name in sums)))

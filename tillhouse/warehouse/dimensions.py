@@ -92,10 +92,10 @@ class DimensionMerge:
 
     def merged(self) -> DataFrame:
         """The whole dimension after the merge, with the ``change`` that each row underwent."""
-        changed = self._with_change(INSERTED, UPDATED)
-        untouched = self.standing.join(changed, self.dimension.key, "left_anti")
+        updated = self._matched.where(F.col("change") == UPDATED)
+        untouched = self.standing.join(updated, self.dimension.key, "left_anti")
         untouched = untouched.select(*self.dimension.schema.names, F.lit(UNCHANGED).alias("change"))
-        return untouched.unionByName(changed)
+        return untouched.unionByName(self._with_change(INSERTED, UPDATED))
 
     def inserted(self) -> DataFrame:
         """Only the new members, for loads that leave known ones as they are."""

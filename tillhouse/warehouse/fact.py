@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import overflows
 from tillhouse.functions.dates import date_key
+from tillhouse.functions.logic import all_of, any_of, first_label, not_true
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import row_numbers
 from tillhouse.sources.schemas import AMOUNTS, DATES, LINE_KEY, PLACE, STAGING, WH_FACT
@@ -58,17 +59,17 @@ def screen(
             tables[name] = days.toDF(name, f"_{name}_known")
             known_dates[name] |= F.col(f"_{name}_known")
 
-    agrees = _all([F.col(name) == F.col(f"_{name}") for name in LOCATION.attributes])
-    faults = (
-        F.isnull("order_id"),
-        F.greatest(*map(F.isnull, PLACE)),
-        ~agrees if match_region else F.lit(False),
-        F.isnull("product_id") | F.col("_unnamed"),
-        F.isnull("customer_id"),
-        ~_all(list(known_dates.values())),
-        F.greatest(*(overflows(F.col(name), stored) for name, stored in AMOUNTS.items())),
-    )
-    reason = F.coalesce(*(F.when(fault, name) for name, fault in zip(REASONS, faults, strict=True)))
+    agrees = all_of(F.col(name) == F.col(f"_{name}") for name in LOCATION.attributes)
+    faults = {
+        "no_order": F.isnull("order_id"),
+        "no_place": any_of(map(F.isnull, PLACE)),
+        "place_mismatch": not_true(agrees) if match_region else F.lit(False),
+        "no_product": F.isnull("product_id") | F.col("_unnamed"),
+        "no_customer": F.isnull("customer_id"),
+        "no_date": not_true(all_of(known_dates.values())),
+        "bad_amount": any_of(overflows(F.col(name), stored) for name, stored in AMOUNTS.items()),
+    }
+    reason = first_label({name: faults[name] for name in REASONS})
     joined = lookup(staged, tables, "left")
     return joined.select(
         *(name for name in joined.columns if not name.startswith("_")), reason.alias("reason")
@@ -138,8 +139,3 @@ def with_natural_keys(
         *_DETAILS,
         *place_attributes,
     )
-
-
-def _all(conditions: list[Column]) -> Column:
-    """Whether all conditions are true; one that is null is not."""
-    return F.least(*(F.coalesce(condition, F.lit(False)) for condition in conditions))
