@@ -62,6 +62,13 @@ def test_an_upsert_keeps_old_keys_and_is_idempotent(
     assert_same_rows(again, merged.withColumn("change", F.lit("unchanged")))
 
 
+@pytest.mark.parametrize("job", [build.build_dim_customer, build.build_dim_date])
+def test_a_dimension_is_not_replaced_under_a_standing_fact(spark, tmp_path, job):
+    warehouse = made_up.write_tables(tmp_path, {"wh_fact": [fact_line(1)]})
+    with pytest.raises(ValueError, match="refers to the keys"):
+        job(spark, warehouse, warehouse)
+
+
 def test_rejected_lines_carry_the_first_reason_that_applies(spark, tmp_path):
     spoiled = {
         "no_order": {"order_id": None, "city": None},
@@ -173,6 +180,15 @@ def test_a_stopped_build_resumes_and_a_second_one_replaces_it(spark, awkward, tm
         ]
 
 
+def test_a_stopped_chain_from_the_export_only_finishes_its_report(spark, awkward, tmp_path):
+    with watch_writes(stop_at=build.SALES_REPORT), pytest.raises(Stop):
+        build.export_file_to_report(spark, awkward, str(tmp_path))
+    with watch_writes() as written:
+        report = build.export_file_to_report(spark, awkward, str(tmp_path))
+    assert written == [build.SALES_REPORT]
+    assert_matches_sql(report, awkward, sql.EXPORT_SALES_BY_MARKET_AND_CATEGORY)
+
+
 def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path):
     source = made_up.write_tables(tmp_path / "source", {"order_lines": [order_line(1)]})
     with stop_at_commit(), pytest.raises(Stop):

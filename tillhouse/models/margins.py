@@ -83,7 +83,7 @@ def train_loss_model(load: Load, lines: DataFrame, warehouse: Warehouse) -> None
 
     def coefficients() -> DataFrame:
         # Lines with like features are counted, so the iterations never pass over the fact.
-        alike = (F.round(name, 2).alias(name) for name in LOSS_FEATURES)
+        alike = ((F.rint(F.col(name) * 100) / 100).alias(name) for name in LOSS_FEATURES)
         featured = _with_features(load, lines, own_cost=F.col("cost"))
         cells = featured.groupBy("is_loss", *alike).count()
         return logistic.fit(materialize(cells), LOSS_FEATURES, "is_loss", weight=F.col("count"))

@@ -17,6 +17,8 @@ HOT_KEY_SIGHTINGS = 200
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 16
 MAX_SALTS = 4_096
+# Up to this much of a table per task is held in memory, which spares sorting the other side.
+HASHED_BYTES_PER_TASK = 8 * 2**20
 
 Key = str | tuple[str, ...]
 
@@ -56,8 +58,7 @@ def lookup(
         if is_small(table):
             rows = rows.join(F.broadcast(table), columns, how)
             continue
-        if is_small(table, parts=_shuffle_partitions(table)):
-            # Each task's share of the table fits in memory, so the rows need not be sorted.
+        if estimated_bytes(table) <= HASHED_BYTES_PER_TASK * _shuffle_partitions(table):
             table = table.hint("shuffle_hash")
         is_hot = hot_key_test(counted_on, key)
         if is_hot is None:

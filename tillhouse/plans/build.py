@@ -108,7 +108,7 @@ def build_dim_date(
 ) -> DataFrame:
     """Write and return the calendar from the first order to the last shipment."""
     lines = read_order_lines(spark, source_dir)
-    load = _begin(spark, source_dir, output_dir, "calendar")
+    load = _begin_without_fact(spark, source_dir, output_dir, "calendar")
     days = load.write("wh_date", lambda: Span.of(lines).days(spark))
     load.commit()
     return days
@@ -134,11 +134,24 @@ def _begin(spark: SparkSession, source_dir: str, output_dir: str | None, job: st
     return Load(spark, output_dir, job, Snapshot(spark, source_dir).folders("order_lines"))
 
 
+def _begin_without_fact(
+    spark: SparkSession, source_dir: str, output_dir: str | None, job: str
+) -> Load:
+    """A load that replaces one dimension, which no fact may be pointing to."""
+    load = _begin(spark, source_dir, output_dir, job)
+    if load.has("wh_fact"):
+        raise ValueError(
+            f"the fact in {load.root} refers to the keys of this dimension; "
+            "merge the batch into it, or rebuild the whole warehouse"
+        )
+    return load
+
+
 def _build_dimension(
     spark: SparkSession, source_dir: str, output_dir: str | None, dimension: Dimension
 ) -> DataFrame:
     lines = read_order_lines(spark, source_dir)
-    load = _begin(spark, source_dir, output_dir, dimension.name)
+    load = _begin_without_fact(spark, source_dir, output_dir, dimension.name)
     built = steps.merge_dimension(
         load, dimension, Warehouse.empty(spark).read(dimension.table), lines
     )

@@ -1,4 +1,4 @@
-"""Business reports. Each takes a :class:`~tillhouse.warehouse.star.Warehouse` and is lazy.
+"""Business reports. Each takes a :class:`~tillhouse.warehouse.star.Warehouse`.
 
 Sums are exact decimals that skip nulls. Ratios are rounded once, half away from zero, and are
 null for a zero divisor. In a ranking from the top, a null total comes first.

@@ -89,12 +89,15 @@ def daily_country_trend(warehouse: Warehouse, trailing_days: int = 28) -> DataFr
     every_day = fill_gaps(sold, "country", "day", bounds[0], bounds[1], list(measures))
 
     series = lookup(every_day, {"day": calendar.select("day", "full_date", "is_weekend")})
-    trailing = Window.partitionBy("country").orderBy("day").rangeBetween(1 - trailing_days, 0)
+    so_far = Window.partitionBy("country").orderBy("day")
+    # Spark adds up a sliding frame anew for each row, but a growing one only once.
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -trailing_days)
+    total = F.sum("day_sales")
     this_year = Window.partitionBy("country", F.year("full_date")).orderBy("day")
     sales = {
         "day_sales": F.col("day_sales"),
-        f"trailing_{trailing_days}d_sales": F.sum("day_sales").over(trailing),
-        "ytd_sales": F.sum("day_sales").over(this_year),
+        f"trailing_{trailing_days}d_sales": total.over(so_far) - or_zero(total.over(expired)),
+        "ytd_sales": total.over(this_year),
     }
     return series.select(
         "country",

@@ -99,7 +99,8 @@ def fact_lines(screened: DataFrame, staged: DataFrame, warehouse: Warehouse) ->
         *_DETAILS,
         F.isnull("reason").alias("is_loadable"),
     )
-    order = [F.asc_nulls_last(name) for name in LINE_ORDER]
+    # The other columns break ties, so that a retried task gives every line the same number.
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*LINE_ORDER, *of_an_order.columns])]
     numbered = row_numbers(of_an_order, "order_id", order, "line_num", counted_on=staged)
     keys = {**PRODUCT.keys(warehouse.product), **CUSTOMER.keys(warehouse.customer)}
     keyed = lookup(numbered.where("is_loadable"), keys, counted_on=staged)
