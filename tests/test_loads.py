@@ -198,7 +198,7 @@ def test_a_stopped_run_is_not_resumed_on_other_input(spark, tmp_path):
     assert column(staged, "row_id") == [1, 2]
 
 
-@pytest.mark.parametrize("table", ["wh_product", "batch_lines", "wh_fact"])
+@pytest.mark.parametrize("table", ["wh_product", "already_loaded", "wh_fact"])
 def test_a_stopped_refresh_shows_nothing_and_then_finishes(spark, awkward, tmp_path, table):
     with watch_writes(stop_at=table), pytest.raises(Stop):
         refresh.refresh_warehouse(spark, awkward, str(tmp_path))

@@ -14,7 +14,14 @@ from tillhouse.sources.inputs import export_paths, read_export, read_order_lines
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import CUSTOMER, LOCATION, PRODUCT, Dimension
-from tillhouse.warehouse.fact import fact_lines, rejected_lines, with_fact_keys, with_natural_keys
+from tillhouse.warehouse.fact import (
+    fact_lines,
+    loadable_lines,
+    order_members,
+    rejected_lines,
+    with_fact_keys,
+    with_natural_keys,
+)
 from tillhouse.warehouse.staging import stage
 from tillhouse.warehouse.star import STREAMED_FACT, WITHDRAWN_MESSAGES, Warehouse
 
@@ -44,17 +51,21 @@ def build_warehouse(
     """
     lines = read_order_lines(spark, source_dir)
     load = _begin(spark, source_dir, warehouse_dir, "build" if match_region else "build-any-region")
-    staged = steps.stage_lines(load, lines)
-    fact, _ = together(
+    staged, span = together(
+        spark, lambda: steps.stage_lines(load, lines), lambda: _build_dimensions(load, lines)
+    )
+    fact, in_dimensions, _ = together(
         spark,
-        lambda: _build_star(load, staged, match_region),
+        lambda: _build_fact(load, staged, span, match_region),
+        lambda: steps.broken_dimensions(load),
         lambda: steps.write_report(load, "date_range", date_range, staged),
     )
-    sizes, broken = together(
-        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_constraints(load, fact)
+    sizes, in_fact = together(
+        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_lines(load, fact)
     )
     parts = {"kept": sizes["wh_fact"], "rejected": sizes[steps.REJECTED]}
-    steps.commit_unless(load, broken + steps.unaccounted_lines(load, sizes[steps.STAGING], **parts))
+    unaccounted = steps.unaccounted_lines(load, sizes[steps.STAGING], **parts)
+    steps.commit_unless(load, in_dimensions + in_fact + unaccounted)
     summary = [(SUMMARY_NAMES[name], size) for name, size in sizes.items()]
     return small_table(spark, summary, "table_name string, row_count bigint")
 
@@ -171,14 +182,23 @@ def _build_unstaged(
     return Warehouse.at(load)
 
 
-def _build_star(load: Load, staged: DataFrame, match_region: bool = True) -> DataFrame:
-    """Write the four dimensions, the fact and the rejected lines, and return the fact."""
+def _build_star(load: Load, staged: DataFrame, match_region: bool = True) -> None:
+    _build_fact(load, staged, _build_dimensions(load, staged), match_region)
+
+
+def _build_dimensions(load: Load, lines: DataFrame) -> Span:
     # Lines streamed into an earlier build refer to keys that are about to be given out anew.
     load.drop(STREAMED_FACT, WITHDRAWN_MESSAGES)
-    screened = steps.merge_batch(load, staged, match_region=match_region)
+    return steps.merge_dimensions(load, lines, Warehouse.empty(load.spark))
+
+
+def _build_fact(load: Load, staged: DataFrame, span: Span, match_region: bool) -> DataFrame:
+    """Write the fact and the rejected lines, and return the fact."""
+    screened = steps.screen_batch(load, staged, span, match_region)
 
     def fact() -> DataFrame:
-        return with_fact_keys(fact_lines(screened, staged, Warehouse.at(load)), above=F.lit(0))
+        lines = loadable_lines(order_members(screened), counted_on=staged)
+        return with_fact_keys(fact_lines(lines, staged, Warehouse.at(load)), above=F.lit(0))
 
     written, _ = together(
         load.spark,

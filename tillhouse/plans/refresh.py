@@ -11,12 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import last_key, small_table, union_all
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.frames import last_key, materialize, small_table, union_all
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.plans import steps
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines
-from tillhouse.sources.schemas import LINE_KEY, LONG, TEXT, WAREHOUSE_TABLES, WH_FACT, columns
+from tillhouse.sources.schemas import LINE_KEY, LONG, TEXT, WAREHOUSE_TABLES, columns
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import (
@@ -27,11 +27,17 @@ from tillhouse.warehouse.dimensions import (
     UPDATED,
     Dimension,
 )
-from tillhouse.warehouse.fact import fact_lines, rejected_lines, with_fact_keys, with_natural_keys
+from tillhouse.warehouse.fact import (
+    fact_lines,
+    loadable_lines,
+    order_members,
+    rejected_lines,
+    with_fact_keys,
+    with_natural_keys,
+)
 from tillhouse.warehouse.staging import stage
 from tillhouse.warehouse.star import Warehouse, start_warehouse
 
-BATCH_LINES = "batch_lines"
 ALREADY_LOADED = "already_loaded"
 SUMMARY = columns(table_name=TEXT, rows_before=LONG, inserted=LONG, updated=LONG, rows_after=LONG)
 
@@ -50,14 +56,19 @@ def refresh_warehouse(
     staged = stage(read_order_lines(spark, source_dir))
     job = "refresh" if match_region else "refresh-any-region"
     load, standing = _begin(spark, source_dir, warehouse_dir, job, WAREHOUSE_TABLES)
-    inserted = _load_batch(load, standing, staged, match_region)
-    summary, broken, unaccounted = together(
+    span, loaded = _prepare(load, standing, staged)
+    inserted, in_dimensions = together(
+        spark,
+        lambda: _append_lines(load, standing, staged, span, loaded, match_region),
+        lambda: steps.broken_dimensions(load),
+    )
+    summary, in_fact, unaccounted = together(
         spark,
         lambda: _summary(load, standing),
-        lambda: steps.broken_constraints(load, inserted),
+        lambda: steps.broken_lines(load, inserted),
         lambda: _unaccounted_lines(load, staged, inserted),
     )
-    steps.commit_unless(load, broken + unaccounted)
+    steps.commit_unless(load, in_dimensions + in_fact + unaccounted)
     return summary
 
 
@@ -71,7 +82,8 @@ def append_fact(
     """
     staged = stage(read_order_lines(spark, source_dir))
     load, standing = _begin(spark, source_dir, warehouse_dir, "append", WAREHOUSE_TABLES)
-    inserted = _load_batch(load, standing, staged, match_region=True)
+    span, loaded = _prepare(load, standing, staged)
+    inserted = _append_lines(load, standing, staged, span, loaded, match_region=True)
     steps.commit_unless(load, _unaccounted_lines(load, staged, inserted))
     return with_natural_keys(inserted, Warehouse.at(load))
 
@@ -130,29 +142,50 @@ def _upsert(
     return merged
 
 
-def _load_batch(
-    load: Load, standing: Warehouse, staged: DataFrame, match_region: bool
-) -> DataFrame:
-    """Write the merged dimensions, then the lines that refer to them; return the inserted lines."""
-    screened = steps.merge_batch(load, staged, standing, match_region)
-
-    def insert() -> DataFrame:
-        batch = load.write(BATCH_LINES, lambda: fact_lines(screened, staged, Warehouse.at(load)))
-        held = load.write(ALREADY_LOADED, lambda: _held_keys(batch, standing.fact))
-        unseen = batch.join(held, list(LINE_KEY), "left_anti")
-        above = last_key(standing.fact, "fact_key")
-        return load.append("wh_fact", lambda: with_fact_keys(unseen, above).select(WH_FACT.names))
-
-    inserted, _ = together(
-        load.spark, insert, lambda: load.write(steps.REJECTED, lambda: rejected_lines(screened))
+def _prepare(load: Load, standing: Warehouse, staged: DataFrame) -> tuple[Span, DataFrame]:
+    """Write the merged dimensions; return the batch's days and the fact's keys for its orders."""
+
+    def loaded_keys() -> DataFrame:
+        history = narrowed(standing.fact.select(*LINE_KEY), staged, "order_id")
+        orders = {"order_id": staged.select("order_id").distinct()}
+        return materialize(lookup(history, orders, "left_semi").distinct())
+
+    span, loaded = together(
+        load.spark, lambda: steps.merge_dimensions(load, staged, standing), loaded_keys
     )
-    return inserted
+    return span, loaded
 
 
-def _held_keys(batch: DataFrame, fact: DataFrame) -> DataFrame:
-    """The line keys of the batch that the fact has already."""
-    loaded = narrowed(fact.select(*LINE_KEY), batch, LINE_KEY)
-    return batch.select(*LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
+def _append_lines(
+    load: Load,
+    standing: Warehouse,
+    staged: DataFrame,
+    span: Span,
+    loaded: DataFrame,
+    match_region: bool,
+) -> DataFrame:
+    """Append and return the lines whose key is not ``loaded``; record the others."""
+    screened = steps.screen_batch(load, staged, span, match_region, standing.calendar)
+    members = order_members(screened)
+
+    def new_lines() -> DataFrame:
+        numbered = loadable_lines(members, counted_on=staged)
+        unseen = numbered.join(loaded, list(LINE_KEY), "left_anti")
+        lines = fact_lines(unseen, staged, Warehouse.at(load))
+        return with_fact_keys(lines, above=last_key(standing.fact, "fact_key"))
+
+    def held_lines() -> DataFrame:
+        orders = {"order_id": loaded.select("order_id").distinct()}
+        resent = loadable_lines(materialize(lookup(members, orders, "left_semi", staged)))
+        return resent.select("row_id", *LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
+
+    inserted, *_ = together(
+        load.spark,
+        lambda: load.append("wh_fact", new_lines),
+        lambda: load.write(ALREADY_LOADED, held_lines),
+        lambda: load.write(steps.REJECTED, lambda: rejected_lines(screened)),
+    )
+    return inserted
 
 
 def _unaccounted_lines(load: Load, staged: DataFrame, inserted: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.quality import integrity, outliers, profile, rules
 from tillhouse.session import together
-from tillhouse.sources.schemas import WH_DATE
+from tillhouse.sources.schemas import WAREHOUSE_TABLES
 from tillhouse.sources.store import Load
 from tillhouse.warehouse import calendar, staging
 from tillhouse.warehouse.calendar import Span
@@ -92,55 +92,47 @@ def extend_calendar(load: Load, standing: DataFrame, span: Span) -> DataFrame:
     return load.write("wh_date", lambda: calendar.extended(standing, span))
 
 
-def merge_batch(
-    load: Load, staged: DataFrame, standing: Warehouse | None = None, match_region: bool = True
-) -> DataFrame:
-    """Write all four dimensions with the batch merged in, and return its lines screened.
-
-    Without a ``standing`` warehouse the dimensions are built from the batch alone.
-    """
-    before = standing or Warehouse.empty(load.spark)
+def merge_dimensions(load: Load, lines: DataFrame, standing: Warehouse) -> Span:
+    """Write all four dimensions with the lines merged in, and return the days that they span."""
 
     def add_days() -> Span:
-        span = Span.of(staged)
-        extend_calendar(load, before.calendar.select(WH_DATE.names), span)
+        span = Span.of(lines)
+        extend_calendar(load, standing.calendar, span)
         return span
 
     merges = (
-        partial(merge_dimension, load, dimension, before.read(dimension.table), staged)
+        partial(merge_dimension, load, dimension, standing.read(dimension.table), lines)
         for dimension in DIMENSIONS
     )
     span, *_ = together(load.spark, add_days, *merges)
-    return screen(
-        staged,
-        places=load.read(LOCATION.table, LOCATION.schema),
-        unnamed_products=load.read(UNNAMED_PRODUCTS),
-        span=span,
-        calendar=standing.calendar if standing else None,
-        match_region=match_region,
-    )
+    return span
 
 
-def broken_constraints(load: Load, lines: DataFrame) -> list[str]:
-    """The unique, not-null and foreign keys that the written dimensions or these lines break."""
+def screen_batch(
+    load: Load,
+    staged: DataFrame,
+    span: Span,
+    match_region: bool,
+    known_days: DataFrame | None = None,
+) -> DataFrame:
+    """The staged lines, screened against the dimensions that the load has written."""
+    places, unnamed = load.read(LOCATION.table, LOCATION.schema), load.read(UNNAMED_PRODUCTS)
+    return screen(staged, places, unnamed, span, known_days, match_region)
+
+
+def broken_dimensions(load: Load) -> list[str]:
+    """The unique and not-null keys that the written dimensions break."""
     warehouse = Warehouse.at(load)
-    tables = {name: warehouse.read(name) for name in (*(d.table for d in DIMENSIONS), "wh_date")}
-    tables["wh_fact"] = lines
-
-    def violations(report: DataFrame, count: str, *subject: str) -> DataFrame:
-        finding = F.format_string(f"{count} in %s: %d", F.concat_ws(".", *subject), count)
-        return report.where(F.col(count) > 0).select(finding.alias("finding"))
-
-    findings = union_all(
-        [
-            violations(integrity.unique_keys(tables), "surplus_rows", "table_name", "key_columns"),
-            violations(
-                integrity.required_values(tables), "null_count", "table_name", "column_name"
-            ),
-            violations(integrity.foreign_keys(lines, warehouse), "orphan_lines", "foreign_key"),
-        ]
+    tables = {name: warehouse.read(name) for name in WAREHOUSE_TABLES if name != "wh_fact"}
+    return _findings(*_key_violations(tables))
+
+
+def broken_lines(load: Load, lines: DataFrame) -> list[str]:
+    """The unique, not-null and foreign keys that these lines of the fact break."""
+    orphans = integrity.foreign_keys(lines, Warehouse.at(load))
+    return _findings(
+        *_key_violations({"wh_fact": lines}), _violations(orphans, "orphan_lines", "foreign_key")
     )
-    return sorted(row.finding for row in findings.collect())
 
 
 def unaccounted_lines(load: Load, total: int, **parts: int) -> list[str]:
@@ -163,3 +155,20 @@ def log_row_counts(load: Load, names: Iterable[str]) -> None:
     """Tell the log how many rows the named tables got, if anyone is listening."""
     if log.isEnabledFor(logging.INFO):
         log.info("%s wrote %s", load.job, load.row_counts(names))
+
+
+def _key_violations(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [
+        _violations(integrity.unique_keys(tables), "surplus_rows", "table_name", "key_columns"),
+        _violations(integrity.required_values(tables), "null_count", "table_name", "column_name"),
+    ]
+
+
+def _violations(report: DataFrame, count: str, *subject: str) -> DataFrame:
+    """One sentence for each constraint in the report whose ``count`` is not zero."""
+    finding = F.format_string(f"{count} in %s: %d", F.concat_ws(".", *subject), count)
+    return report.where(F.col(count) > 0).select(finding.alias("finding"))
+
+
+def _findings(*violations: DataFrame) -> list[str]:
+    return sorted(row.finding for row in union_all(violations).collect())

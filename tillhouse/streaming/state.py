@@ -52,7 +52,8 @@ class LineLog:
             found = self._changes(self.read(load), messages)
             if loaded is None:
                 return found
-            return found.join(narrowed(loaded, messages, LINE_KEY), list(LINE_KEY), "left_anti")
+            held = narrowed(loaded, messages, LINE_KEY).distinct()
+            return found.join(held, list(LINE_KEY), "left_anti")
 
         return load.append(self.name, changes)
 

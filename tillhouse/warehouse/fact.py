@@ -12,7 +12,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.logic import all_of, any_of, first_label, not_true
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import row_numbers
-from tillhouse.sources.schemas import AMOUNTS, DATES, LINE_KEY, PLACE, STAGING, WH_FACT
+from tillhouse.sources.schemas import AMOUNTS, DATES, INT, LINE_KEY, PLACE, STAGING, WH_FACT
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import CUSTOMER, LOCATION, PRODUCT
 from tillhouse.warehouse.star import Warehouse
@@ -81,13 +81,9 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select("reason", *STAGING.names)
 
 
-def fact_lines(screened: DataFrame, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The loadable lines in the shape of the fact, but for ``fact_key``.
-
-    Rejected lines use up a line number too, so that repairing one later shifts no other line.
-    ``warehouse`` holds the dimensions with the batch merged in.
-    """
-    of_an_order = screened.where(F.isnotnull("order_id")).select(
+def order_members(screened: DataFrame) -> DataFrame:
+    """The screened lines that belong to an order, cut down to what the fact needs of them."""
+    return screened.where(F.isnotnull("order_id")).select(
         "row_id",
         "order_id",
         "location_key",
@@ -99,11 +95,27 @@ def fact_lines(screened: DataFrame, staged: DataFrame, warehouse: Warehouse) ->
         *_DETAILS,
         F.isnull("reason").alias("is_loadable"),
     )
+
+
+def loadable_lines(members: DataFrame, counted_on: DataFrame | None = None) -> DataFrame:
+    """Those :func:`order_members` that have no fault, each with its ``line_num``.
+
+    Rejected lines use up a number too, so that loading one later collides with no other line.
+    ``counted_on`` may name a cheaper frame in which to find very large orders.
+    """
     # The other columns break ties, so that a retried task gives every line the same number.
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*LINE_ORDER, *of_an_order.columns])]
-    numbered = row_numbers(of_an_order, "order_id", order, "line_num", counted_on=staged)
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*LINE_ORDER, *members.columns])]
+    numbered = row_numbers(members, "order_id", order, "line_num", counted_on)
+    return numbered.where("is_loadable").withColumn("line_num", F.col("line_num").cast(INT))
+
+
+def fact_lines(lines: DataFrame, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Loadable lines in the shape of the fact, but for ``fact_key``.
+
+    ``warehouse`` holds the dimensions with the ``staged`` batch merged in.
+    """
     keys = {**PRODUCT.keys(warehouse.product), **CUSTOMER.keys(warehouse.customer)}
-    keyed = lookup(numbered.where("is_loadable"), keys, counted_on=staged)
+    keyed = lookup(lines, keys, counted_on=staged)
     return keyed.withColumns(date_keys()).select(
         *(F.col(field.name).cast(field.dataType) for field in WH_FACT if field.name != "fact_key")
     )
