@@ -48,6 +48,25 @@ def test_a_warehouse_is_built_reported_on_and_queried(run, tmp_path, caplog):
     assert "/delivery_time_by_mode/00000001-" in run("tables", reports, "--superseded")
 
 
+@pytest.mark.parametrize(
+    ("job", "shown"),
+    [
+        ("stream_outlier_alerts", "high"),
+        ("stream_customer_activity", "active"),
+        ("stream_product_upsert", "Product 2"),
+    ],
+)
+def test_a_stream_reads_a_warehouse_that_lies_elsewhere(run, tmp_path, job, shown):
+    standing = {
+        "wh_fact": [made_up.fact_line(1)],
+        "wh_customer": [made_up.customer(1)],
+        "wh_product": [made_up.product(1), made_up.product(2)],
+    }
+    warehouse = made_up.write_tables(tmp_path / "warehouse", standing)
+    made_up.write_file(tmp_path / "feed", "order_feed", [made_up.message(1, profit="50")], part=0)
+    assert shown in run("run", job, tmp_path / "feed", "--set", f"warehouse_dir={warehouse}")
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

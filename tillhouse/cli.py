@@ -118,7 +118,7 @@ def _job_and_options(
     options = {}
     for name, _, value in (option.partition("=") for option in arguments.options):
         try:
-            options[name] = json.loads(value)
+            options[name] = value if name.endswith("_dir") else json.loads(value)
         except ValueError:
             parser.error(f"--set {name} needs a number, true or false")
     if arguments.every:

@@ -28,19 +28,21 @@ def yoy_growth_intended(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return markets.yoy_growth_intended(Warehouse.open(spark, warehouse_dir))
 
 
-def country_contribution(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Each year's top five countries by share of both overall sales and overall profit."""
-    return markets.country_contribution(Warehouse.open(spark, warehouse_dir))
+def country_contribution(spark: SparkSession, warehouse_dir: str, top: int = 5) -> DataFrame:
+    """Each year's ``top`` countries by share of both overall sales and overall profit."""
+    return markets.country_contribution(Warehouse.open(spark, warehouse_dir), top)
 
 
-def top_country_subcategories(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Sub-categories ranked by profit within the three most profitable countries."""
-    return markets.top_country_subcategories(Warehouse.open(spark, warehouse_dir))
+def top_country_subcategories(spark: SparkSession, warehouse_dir: str, top: int = 3) -> DataFrame:
+    """Sub-categories ranked by profit within the ``top`` most profitable countries."""
+    return markets.top_country_subcategories(Warehouse.open(spark, warehouse_dir), top)
 
 
-def top_products_by_market_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The ten most profitable product names of each market and year."""
-    return markets.top_products_by_market_year(Warehouse.open(spark, warehouse_dir))
+def top_products_by_market_year(
+    spark: SparkSession, warehouse_dir: str, top: int = 10
+) -> DataFrame:
+    """The ``top`` most profitable product names of each market and year."""
+    return markets.top_products_by_market_year(Warehouse.open(spark, warehouse_dir), top)
 
 
 def seasonal_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -104,15 +104,21 @@ def stream_fact_append(
 
 
 def stream_product_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep each product's name and categories at those of its latest message, and return them.
 
-    A late message never overwrites a newer one, and a key never changes once it is given.
+    A late message never overwrites a newer one, and a key never changes once it is given. The
+    products start as those of the warehouse in ``warehouse_dir``, or else in ``source_dir``.
     """
     source = Snapshot(spark, source_dir)
     load = Load(spark, output_dir, "stream-products")
-    load.start_from(source, "wh_product", PRODUCT_VERSIONS.stored_schema, PRODUCT_VERSIONS.name)
+    standing = Snapshot(spark, warehouse_dir or source_dir)
+    load.start_from(standing, "wh_product", PRODUCT_VERSIONS.stored_schema, PRODUCT_VERSIONS.name)
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         load.append(

@@ -78,16 +78,22 @@ def stream_quality_monitor(
 
 
 def stream_outlier_alerts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Alert once on each message whose profit lies outside the fences of its sub-category.
 
-    The fences come from the warehouse when the stream first starts and are kept over restarts.
+    The fences are fixed when the stream first starts, from the warehouse in ``warehouse_dir`` or
+    else in ``source_dir``.
     """
     source = Snapshot(spark, source_dir)
     load = Load(spark, output_dir, "stream-alerts")
     if FENCES not in load.tables:
-        load.write(FENCES, lambda: profit_fences(Warehouse.at(source)))
+        warehouse = Warehouse.open(spark, warehouse_dir or source_dir)
+        load.write(FENCES, lambda: profit_fences(warehouse))
     fences = {"sub_category": load.read(FENCES)}
     profit = F.col("profit")
     side = F.when(profit < F.col("lower_fence"), "low").when(profit > F.col("upper_fence"), "high")

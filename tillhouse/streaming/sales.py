@@ -67,18 +67,23 @@ def stream_daily_market_sales(
 
 
 def stream_customer_activity(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep the recency, frequency and spend of the feed's buyers current, on top of their history.
 
     ``status`` tells ``new`` customers and those who ``returned`` after a year from ``active``
-    ones. The warehouse is taken as it was when the stream first started.
+    ones. The history is that of ``warehouse_dir``, or else ``source_dir``, at the first start.
     """
     source = Snapshot(spark, source_dir)
     load = Load(spark, output_dir, "stream-customers")
     if CUSTOMER_HISTORY not in load.tables:
-        load.write(CUSTOMER_HISTORY, lambda: _customer_history(Warehouse.at(source)))
-        start_warehouse(load, source, ["wh_fact"])
+        standing = Snapshot(spark, warehouse_dir or source_dir)
+        load.write(CUSTOMER_HISTORY, lambda: _customer_history(Warehouse.at(standing)))
+        start_warehouse(load, standing, ["wh_fact"])
     history = load.read(CUSTOMER_HISTORY)
     loaded_keys = Warehouse.at(load).fact.select(*LINE_KEY)
 
