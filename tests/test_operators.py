@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, settings, tuples, watch_writes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, small_table
 from tillhouse.operators.joins import HOT_KEY_ROWS, hot_key_test, lookup, narrowed
@@ -126,6 +126,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(sorted(nodes) for _, nodes in tuples(members)) == expected
 
 
+def test_a_giant_star_collapses_in_two_passes(spark):
+    star = spark.range(1, 20_000).select(F.col("id").alias("a"), F.lit(0).cast("bigint").alias("b"))
+    with watch_writes() as written:
+        sizes = connected_components(star).groupBy("component").count().select("count")
+    assert tuples(sizes) == [(20_000,)]
+    # The edges, two tables for each pass, and the labels.
+    assert len(written) <= 6
+
+
 @pytest.mark.parametrize(("min_baskets", "large"), [(3, 4), (3, 64), (1, 4)])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, large):
     chance = random.Random(4)

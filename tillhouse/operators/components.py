@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 
+# Under an unchanged order a star collapses in two passes; a new order breaks up long chains.
+PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (``a``, ``b``) with one node of their component.
@@ -23,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     contractions = []
-    for seed in count():
-        contractions.append(materialize(_representatives(remaining, seed)))
+    for done in count():
+        contractions.append(materialize(_representatives(remaining, done // PASSES_PER_ORDER)))
         remaining = materialize(_contracted(remaining, contractions[-1]))
         if remaining.isEmpty():
             break

@@ -27,7 +27,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large: int = LARGE_BASK
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large_baskets = materialize(sizes.where(F.col("size") > large))
-    in_large = lookup(members, {"basket": large_baskets})
+    in_large = materialize(lookup(members, {"basket": large_baskets}))
 
     items = materialize(_frequent_items(members, in_large, min_baskets))
     sized = lookup(members, {"basket": large_baskets}, "left")

@@ -176,8 +176,10 @@ def _append_lines(
 
     def held_lines() -> DataFrame:
         orders = {"order_id": loaded.select("order_id").distinct()}
-        resent = loadable_lines(materialize(lookup(members, orders, "left_semi", staged)))
-        return resent.select("row_id", *LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
+        resent = materialize(lookup(members, orders, "left_semi", counted_on=staged))
+        # Copies compress to almost nothing, so the size of that table would hide a giant order.
+        numbered = loadable_lines(resent, counted_on=lookup(staged, orders, "left_semi"))
+        return numbered.select("row_id", *LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
 
     inserted, *_ = together(
         load.spark,
