@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, settings, tuples, watch_writes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, small_table
-from tillhouse.operators.joins import HOT_KEY_ROWS, hot_key_test, lookup, narrowed
+from tillhouse.operators.history import narrowed
+from tillhouse.operators.joins import HOT_KEY_ROWS, hot_key_test, lookup
 from tillhouse.operators.ordering import fill_gaps, row_numbers, with_ntiles, with_positions
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.quantiles import quartiles, value_counts
@@ -50,13 +51,19 @@ def test_hot_keys_are_found_from_a_part_of_the_rows(spark):
         assert hot_key_test(rows, "id") is None
 
 
-@pytest.mark.parametrize(("threshold", "kept"), [("-1", range(40, 61)), ("1k", [40, 60])])
-def test_narrowing_keeps_every_key_of_the_batch(spark, threshold, kept):
+def test_narrowing_keeps_the_keys_of_a_small_batch_only(spark):
     history = spark.range(10_000)
-    batch = small_table(spark, [(60,), (None,), (40,), (40,)], "id bigint")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert sorted(key for (key,) in tuples(narrowed(history, batch, "id"))) == list(kept)
-        assert narrowed(history, batch.limit(0), "id").isEmpty()
+    batch = small_table(spark, [(60,), (None,), (40,), (40,)], "id int")
+    assert sorted(tuples(narrowed(history, batch, "id"))) == [(40,), (60,)]
+    assert narrowed(history, batch.limit(0), "id").isEmpty()
+
+
+def test_a_crowded_filter_loses_no_key_and_lets_few_others_through(spark, monkeypatch):
+    # As many keys per word as 30 million give the filter at its full size.
+    monkeypatch.setattr("tillhouse.operators.history.WORD_INDEX_BITS", 10)
+    kept = narrowed(spark.range(730_000), spark.range(0, 730_000, 100), "id")
+    counts = dict(tuples(kept.groupBy(F.col("id") % 100 == 0).count()))
+    assert counts[True] == 7_300 and counts[False] < 0.05 * 730_000
 
 
 def test_positions_and_running_totals_continue_across_ranges(spark):

@@ -90,23 +90,6 @@ def star_totals(
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def narrowed(history: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """A part of a long ``history`` that includes every row whose key occurs in ``batch``.
-
-    Nothing is shuffled. The batch's range of the first key column reaches the Parquet reader,
-    which skips the row groups outside it, and if the whole batch passes the size check its keys
-    are broadcast to filter the rest.
-    """
-    if is_small(history):
-        return history
-    columns = _columns(key)
-    lowest, highest = batch.agg(F.min(columns[0]), F.max(columns[0])).first()
-    in_range = history.where(F.col(columns[0]).between(lowest, highest))
-    if is_small(batch):
-        return in_range.join(F.broadcast(batch.select(columns)), columns, "left_semi")
-    return in_range
-
-
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import last_key, materialize, small_table, union_all
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.history import narrowed
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import steps
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines

@@ -10,7 +10,8 @@ from tillhouse.functions.dates import date_column
 from tillhouse.functions.logic import all_of, any_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, named, union_all
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.history import narrowed
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import AMOUNTS, PLACE
 from tillhouse.warehouse.dimensions import DIMENSIONS
 

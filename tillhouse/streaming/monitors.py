@@ -8,7 +8,8 @@ from pyspark.sql.types import BooleanType, DecimalType, StructType, TimestampTyp
 
 from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named, union_all
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.history import narrowed
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import quartiles, value_counts, with_fences
 from tillhouse.sources.schemas import AMOUNTS, DATES, INT, LINE_KEY, LONG, PLACE, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import PROFIT_TOTAL, SALES_TOTAL, or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.history import narrowed
 from tillhouse.reports.measures import of_known_customers
 from tillhouse.sources.schemas import DATE, LINE_KEY, LONG, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named, union_all
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.history import narrowed
 from tillhouse.sources.schemas import INT, LINE_KEY, LONG, ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
 
@@ -52,7 +52,7 @@ class LineLog:
             found = self._changes(self.read(load), messages)
             if loaded is None:
                 return found
-            held = narrowed(loaded, messages, LINE_KEY).distinct()
+            held = narrowed(loaded, messages, *LINE_KEY).distinct()
             return found.join(held, list(LINE_KEY), "left_anti")
 
         return load.append(self.name, changes)
@@ -60,7 +60,7 @@ class LineLog:
     def _changes(self, log: DataFrame, messages: DataFrame) -> DataFrame:
         message = F.struct(*SENDING_ORDER, *self.payload)
         arrived = messages.select(*LINE_KEY, message.alias("message"))
-        logged = narrowed(log, messages, LINE_KEY).select(*LINE_KEY, message.alias("logged"))
+        logged = narrowed(log, messages, *LINE_KEY).select(*LINE_KEY, message.alias("logged"))
         lines = (
             union_all([arrived, logged])
             .groupBy(*LINE_KEY)
