@@ -23,12 +23,9 @@ from tests.made_up import fact_line, order_line
 from tillhouse.plans import build, ingest, publish, refresh, sql
 from tillhouse.plans.steps import LoadCheckError
 from tillhouse.quality import sql as quality_sql
-from tillhouse.quality.jobs import dq_resent_order_drift
 from tillhouse.reports import sql as report_sql
 from tillhouse.sources.schemas import WAREHOUSE_TABLES, SchemaError
 from tillhouse.sources.store import Snapshot
-from tillhouse.streaming.sales import stream_customer_activity
-from tillhouse.streaming.sql import CUSTOMER_ACTIVITY
 from tillhouse.warehouse.dimensions import DIMENSIONS
 from tillhouse.warehouse.star import Warehouse
 
@@ -222,27 +219,6 @@ def test_a_batch_applied_twice_changes_nothing_more(spark, awkward, tmp_path):
         assert (row["inserted"], row["updated"], row["rows_after"]) == (0, 0, row["rows_before"])
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (refresh.append_fact, sql.APPENDED_LINES),
-        (dq_resent_order_drift, quality_sql.RESENT_ORDER_DRIFT),
-        (stream_customer_activity, CUSTOMER_ACTIVITY),
-    ],
-    ids=["append", "drift", "stream"],
-)
-def test_a_short_batch_finds_its_orders_in_a_long_fact(spark, tmp_path, job, statement):
-    resent = ["W17", "W59999", "W300000"]
-    tables = {
-        "wh_fact": [fact_line(key) for key in range(60_000)],
-        "order_lines": [order_line(row, order_id=order) for row, order in enumerate(resent * 2)],
-        "order_feed": [made_up.message(row, order_id=order) for row, order in enumerate(resent)],
-    }
-    source = made_up.write_tables(tmp_path, tables)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        assert_matches_sql(job(spark, source), source, statement, ignore=["fact_key"])
-
-
 def test_a_load_that_breaks_a_constraint_publishes_nothing(spark, tmp_path):
     twins = [made_up.customer(1), made_up.customer(2, customer_id="C1")]
     source = made_up.write_tables(

@@ -39,6 +39,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each frame, from one action. No column of a Parquet table is read."""
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in frames.items())
+    return dict(union_all(counts).collect())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table under ``spark.checkpoint.dir``, and read that.
 

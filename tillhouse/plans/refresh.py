@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import last_key, materialize, small_table, union_all
+from tillhouse.operators.frames import last_key, materialize, row_counts, small_table
 from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import steps
@@ -204,20 +204,16 @@ def _unaccounted_lines(load: Load, staged: DataFrame, inserted: DataFrame) -> li
 def _summary(load: Load, standing: Warehouse) -> DataFrame:
     """The five tables' sizes before and as written, and how many of their rows changed."""
     written = Warehouse.at(load)
-    marks = []
-    for name in WAREHOUSE_TABLES:
-        table = F.lit(name).alias("table_name")
-        marks.append(standing.read(name).select(table, F.lit(1).alias("before")))
-        marks.append(written.read(name).select(table, F.lit(1).alias("after")))
-    for dimension in DIMENSIONS:
-        updated = load.read(dimension.table).where(F.col("change") == UPDATED)
-        marks.append(updated.select(F.lit(dimension.table).alias("table_name"), "change"))
-    counts = union_all(marks).groupBy("table_name").agg(
-        *map(F.count, ("before", "change", "after"))
+    is_updated = F.col("change") == UPDATED
+    changed = {each.table: load.read(each.table).where(is_updated) for each in DIMENSIONS}
+    before, after, updated = together(
+        load.spark,
+        lambda: row_counts({name: standing.read(name) for name in WAREHOUSE_TABLES}),
+        lambda: row_counts({name: written.read(name) for name in WAREHOUSE_TABLES}),
+        lambda: row_counts(changed),
     )
-    found = {name: sizes for name, *sizes in counts.collect()}
-    rows = []
-    for name in WAREHOUSE_TABLES:
-        before, updated, after = found.get(name, (0, 0, 0))
-        rows.append((name, before, after - before, updated, after))
+    rows = [
+        (name, before[name], after[name] - before[name], updated.get(name, 0), after[name])
+        for name in WAREHOUSE_TABLES
+    ]
     return small_table(load.spark, rows, SUMMARY)

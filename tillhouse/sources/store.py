@@ -20,7 +20,6 @@ import uuid
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import __version__
-from tillhouse.operators.frames import small_table, union_all
+from tillhouse.operators.frames import row_counts, small_table, union_all
 from tillhouse.session import scratch_path
 from tillhouse.sources.files import Files
 
@@ -76,9 +75,7 @@ class Snapshot:
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows stored in each of the named tables."""
-        names = list(names)
-        tagged = union_all(self.read(name).select(F.lit(name).alias("name")) for name in names)
-        return {**dict.fromkeys(names, 0), **dict(tagged.groupBy("name").count().collect())}
+        return row_counts({name: self.read(name) for name in names})
 
     def superseded_folders(self) -> list[str]:
         """What earlier or stopped loads left behind; removable while nothing reads or loads."""
@@ -120,7 +117,7 @@ class Snapshot:
             self.spark.read.schema(schema).option("basePath", base).parquet(*partitions)
             for base, partitions in by_write.items()
         )
-        return reduce(DataFrame.unionByName, scans)
+        return union_all(scans)
 
 
 class Load(Snapshot):

@@ -147,7 +147,7 @@ def _append_lines(load: Load, lines: DataFrame, highest_key: int) -> DataFrame:
     def keyed_lines() -> DataFrame:
         keys = {}
         for dimension in DIMENSIONS:
-            keys |= dimension.keys(load.read(dimension.table, dimension.schema))
+            keys |= dimension.keys(load.read(dimension.table, dimension.schema), lines)
         derived = {**date_keys(), "delivery_time": F.datediff("ship_date", "order_date")}
         keyed = with_fact_keys(lookup(lines, keys).withColumns(derived), F.lit(highest_key))
         return keyed.select(_STREAMED_SCHEMA.names)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import last_key
+from tillhouse.operators.history import narrowed
 from tillhouse.operators.ordering import with_positions
 from tillhouse.sources.schemas import PLACE, WAREHOUSE_TABLES
 
@@ -45,9 +46,10 @@ class Dimension:
     def schema(self) -> StructType:
         return WAREHOUSE_TABLES[self.table]
 
-    def keys(self, table: DataFrame) -> dict[tuple[str, ...], DataFrame]:
-        """The surrogate keys of ``table`` as a lookup by natural key."""
-        return {self.natural_key: table.select(self.key, *self.natural_key)}
+    def keys(self, table: DataFrame, lines: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+        """The surrogate keys in ``table`` that the lines need, as a lookup by natural key."""
+        keys = table.select(self.key, *self.natural_key)
+        return {self.natural_key: narrowed(keys, lines, *self.natural_key)}
 
     def variants(self, lines: DataFrame) -> DataFrame:
         """Each combination of attributes that the lines give a key, with its ``count``."""
@@ -124,7 +126,8 @@ class DimensionMerge:
     @cached_property
     def _matched(self) -> DataFrame:
         dimension = self.dimension
-        before = self.standing.withColumn("before", F.struct(*dimension.attributes))
+        concerned = narrowed(self.standing, self.lines, *dimension.natural_key)
+        before = concerned.withColumn("before", F.struct(*dimension.attributes))
         matched = dimension.members(self.lines).join(
             before.drop(*dimension.attributes), list(dimension.natural_key), "left"
         )

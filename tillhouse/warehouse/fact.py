@@ -114,7 +114,7 @@ def fact_lines(lines: DataFrame, staged: DataFrame, warehouse: Warehouse) -> Dat
 
     ``warehouse`` holds the dimensions with the ``staged`` batch merged in.
     """
-    keys = {**PRODUCT.keys(warehouse.product), **CUSTOMER.keys(warehouse.customer)}
+    keys = PRODUCT.keys(warehouse.product, staged) | CUSTOMER.keys(warehouse.customer, staged)
     keyed = lookup(lines, keys, counted_on=staged)
     return keyed.withColumns(date_keys()).select(
         *(F.col(field.name).cast(field.dataType) for field in WH_FACT if field.name != "fact_key")
