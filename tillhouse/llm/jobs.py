@@ -6,16 +6,27 @@ list, the job gives counts and a digest of it, which can be compared between run
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import format_conversations, read_back
 from tillhouse.llm.corpus import fold, read_table
 from tillhouse.llm.decontamination import benchmark_overlap
 from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.llm.language_model import score_documents, train_language_model
+from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.mixing import describe_documents, mix_documents
+from tillhouse.llm.pii import find_personal_data
+from tillhouse.llm.pii_labelers import FINDERS
 from tillhouse.llm.quality import score_quality
+from tillhouse.llm.reply_trees import as_reply_chains
 from tillhouse.llm.simhash import near_duplicates
 from tillhouse.llm.substring_dedup import remove_repeats
 
+# The present shares are raised to these powers, which damps the largest sources most.
+MIX_TARGETS = {"source": 0.5, "lang": 0.7, "topic": 0.9}
+MIX_TOKEN_SHARE = 0.5
+
 # White space other than a single blank.
 _IRREGULAR_GAP = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -56,11 +67,86 @@ def simhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality, holding back the labels of a third to judge the model by."""
-    held_out = fold(3) == 1
-    trusted = read_table(spark, source_dir, "labels").where((F.col("quality") == 1) & ~held_out)
-    return score_quality(read_table(spark, source_dir, "documents"), trusted).select(
+    docs = read_table(spark, source_dir, "documents")
+    return score_quality(docs, trusted_documents(spark, source_dir)).select(
         "doc_id",
-        held_out.alias("held_out"),
+        _label_is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List each document's spans of personal data, and count the base spans by kind."""
+    found = find_personal_data(read_table(spark, source_dir, "documents"))
+    found = found.withColumn("base", F.filter("spans", lambda span: span["is_base"]))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(finder.kind) for finder in FINDERS if finder.is_base),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut the lines that repeat an earlier line of the corpus exactly or nearly."""
+    return dedup_lines(read_table(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a language model that is trained on nine tenths of them."""
+    docs, held_out = read_table(spark, source_dir, "documents"), fold(10) == 0
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Select half of the tokens, with sources, languages and topics evened out."""
+    described = describe_documents(read_table(spark, source_dir, "documents"))
+    return mix_documents(described, MIX_TARGETS, MIX_TOKEN_SHARE)
+
+
+def chat_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Format every conversation as one training text with its loss mask."""
+    return format_conversations(as_reply_chains(read_table(spark, source_dir, "conversations")))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format a log of conversations, read the result back, and give digests of what was read."""
+    read = read_back(format_conversations(as_reply_chains(conversations)))
+    turns = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids that ``labels`` marks as good, but for those held back to judge the model by."""
+    labels = read_table(spark, source_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~_label_is_held_out()).select("doc_id")
+
+
+def _label_is_held_out() -> Column:
+    return fold(3) == 1

@@ -12,6 +12,7 @@ import logging
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,10 @@ MIN_SPREAD = 0.02
 SCORE_BINS = 1_000
 STEPS = 500
 STEP_SIZE = 0.05
-WEIGHT_DECAY = 1e-4
+# Weight decay per trusted example, so that few examples are not learned by heart. The ranking
+# needs more, because an overfitted one makes the share of good documents look too small.
+RANKING_DECAY = 20.0
+RISK_DECAY = 0.5
 
 
 @dataclass(frozen=True)
@@ -112,11 +116,12 @@ def fit_quality_model(
     low, centre, high = np.quantile(good, [0.1, 0.5, 0.9], axis=0)
     model = QualityModel(centre, np.maximum(high - low, MIN_SPREAD), weights)
     positive, unlabelled = model.design(good), model.design(_examples(corpus, max_examples))
-    weights = _descend(weights, lambda at: _separation_gradient(at, positive, unlabelled))
+    separation = partial(_separation_gradient, positive=positive, unlabelled=unlabelled)
+    weights = _descend(weights, separation, RANKING_DECAY / len(good))
     ranking = replace(model, weights=weights).score()
     prior = _best_bin_prior(_counts_above(known, ranking), _counts_above(corpus, ranking))
-    weights = _descend(weights, lambda at: _risk_gradient(at, positive, unlabelled, prior))
-    return replace(model, weights=weights, prior=prior)
+    risk = partial(_risk_gradient, positive=positive, unlabelled=unlabelled, prior=prior)
+    return replace(model, weights=_descend(weights, risk, RISK_DECAY / len(good)), prior=prior)
 
 
 def _examples(features: DataFrame, most: int) -> np.ndarray:
@@ -173,11 +178,13 @@ def _risk_gradient(
     return negative_slope - positive_slope
 
 
-def _descend(weights: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Full-batch Adam with weight decay."""
+def _descend(
+    weights: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray], decay: float
+) -> np.ndarray:
+    """Full-batch Adam, with decay on all weights but the intercept."""
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        slope = gradient(weights) + WEIGHT_DECAY * weights
+        slope = gradient(weights) + decay * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
         weights = weights - STEP_SIZE * mean / (1 - 0.9**step) / scale
