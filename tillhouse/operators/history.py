@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import estimated_bytes, is_small
 
 # A history less than this many times the size of the batch's keys is cheaper to take whole.
@@ -16,30 +19,59 @@ MIN_SIZE_RATIO = 8
 # million keys it lets about 4% of the other rows through; with more it only gets less selective.
 WORD_INDEX_BITS = 22
 BITS_PER_KEY = 3
+# Text keys are grouped by this many characters after the part that all of them share.
+RANGE_CHARS = 4
+MAX_GROUPS = 10_000
+MAX_RANGES = 16
 
 
 def narrowed(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """A part of ``history`` that includes every row whose key occurs in ``batch``.
 
-    The batch's range of the first key column reaches the Parquet reader, which skips the row
-    groups outside it. A Bloom filter of the batch's keys removes most of the other rows.
+    The batch's ranges of the first key column reach the Parquet reader, which skips the row
+    groups outside them. A Bloom filter of the batch's keys removes most of the other rows.
     """
-    keys = batch.select(*(F.col(name).cast(history.schema[name].dataType) for name in key))
+    keys = _keys(history, batch, key)
     if is_small(history) or estimated_bytes(history) < MIN_SIZE_RATIO * estimated_bytes(keys):
         return history
-    lowest, highest = keys.agg(F.min(key[0]), F.max(key[0])).first()
-    in_range = history.where(F.col(key[0]).between(lowest, highest))
+    in_range = any_of(F.col(key[0]).between(*bounds) for bounds in key_ranges(keys, key[0]))
+    return history.where(in_range).join(*_bloom_filter(keys), "left_semi")
 
-    word, bits = _filter_position(key)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return in_range.join(F.broadcast(words), may_occur, "left_semi")
+
+def divided(rows: DataFrame, batch: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``batch``, and all the others, without a shuffle."""
+    words, may_occur = _bloom_filter(_keys(rows, batch, key))
+    return rows.join(words, may_occur, "left_semi"), rows.join(words, may_occur, "left_anti")
+
+
+def key_ranges(keys: DataFrame, name: str) -> list[tuple]:
+    """A few ranges that hold all values of a column, so that one old id does not widen a scan."""
+    bounds = (F.min(name), F.max(name))
+    lowest, highest = keys.agg(*bounds).first()
+    if not isinstance(lowest, str):
+        return [(lowest, highest)]
+    length = len(commonprefix([lowest, highest])) + RANGE_CHARS
+    groups = keys.dropna(subset=name).groupBy(F.left(name, F.lit(length))).agg(*bounds)
+    ranges = sorted(row[1:] for row in groups.limit(MAX_GROUPS + 1).collect())
+    if len(ranges) > MAX_GROUPS:
+        return [(lowest, highest)]
+    while len(ranges) > MAX_RANGES:
+        length -= 1
+        runs = (list(run) for _, run in groupby(ranges, key=lambda each: each[0][:length]))
+        ranges = [(run[0][0], run[-1][1]) for run in runs]
+    return ranges
 
 
-def _filter_position(key: Sequence[str]) -> tuple[Column, Column]:
-    """The word of the filter that a key falls in, and the bits that it sets there."""
-    digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+def _keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    return batch.select(*(F.col(name).cast(history.schema[name].dataType) for name in key))
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's words as a table to broadcast, and the condition to join it on."""
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, place) for place in places)
+    each_bit = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), each_bit)
     word = F.shiftrightunsigned(digest, 64 - WORD_INDEX_BITS)
-    return word, reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
