@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import estimated_bytes, materialize
+from tillhouse.operators.frames import estimated_bytes, is_small, materialize, union_all
+from tillhouse.operators.history import divided
 from tillhouse.operators.joins import lookup
 
 DOCUMENT_COLUMNS = {
@@ -55,9 +56,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return rows.fillna("", ["text"])
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join a work table with one row for some documents. The others are not shuffled."""
+    if is_small(findings):
+        return lookup(docs, {"doc_id": findings}, how)
+    likely, others = divided(docs, findings, "doc_id")
+    return union_all([likely.join(findings, "doc_id", how), others])
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``."""
-    return lookup(docs, {"doc_id": work_table(dropped.select("doc_id"))}, "left_anti")
+    return with_findings(docs, work_table(dropped.select("doc_id")), "left_anti")
 
 
 def fold(folds: int) -> Column:
