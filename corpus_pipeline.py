@@ -18,7 +18,7 @@ from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import describe_documents, mix_documents
 from tillhouse.llm.quality import score_quality
 from tillhouse.llm.simhash import near_duplicates
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.history import narrowed
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = documents(docs)
     mix = mix_documents(describe_documents(docs), MIX_TARGETS, MIX_TOKEN_SHARE)
     selected = work_table(mix.where("selected").select("doc_id", "topic", "probability"))
-    return lookup(docs, {"doc_id": selected})
+    return narrowed(docs, selected, "doc_id").join(selected, "doc_id")
 
 
 STAGES = [
