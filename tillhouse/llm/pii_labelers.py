@@ -81,6 +81,7 @@ class Finder:
 
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_NAME_PART = rf"(?!{_any_of(SALUTATIONS)}[ .])\p{{Lu}}\p{{Ll}}++"
 
 # Possessive loops and look-behinds change no match. They keep the search linear and off the stack.
 FINDERS = (
@@ -156,8 +157,7 @@ FINDERS = (
     ),
     Finder(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(SALUTATIONS)} )"
-        r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_PART}(?: {_NAME_PART}){{1,2}}",
         needs=r"\p{Ll} \p{Lu}",
         cues=rf"(?:{_any_of(SALUTATIONS)}\.?|name(?: is|:)|signed by)(?= $)",
         gazetteer=rf"(?:^| ){_any_of(GIVEN_NAMES)} ",
