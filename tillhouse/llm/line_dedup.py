@@ -16,8 +16,8 @@ from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
 
 PLACE = ("doc_id", "line_no")
-# Up to this many lines of a bucket are cheaper to compare than to index by their rare shingles.
-SMALL_BUCKET = 8
+# Testing a line's sketch against this many others is cheaper than indexing its rare shingles.
+SMALL_BUCKET = 1_000
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -76,13 +76,18 @@ def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> Da
     """(``node``, ``root``) for each distinct line that is linked to an earlier one.
 
     Every line is compared with the first of its bucket, which settles most buckets. After that
-    only lines of one bucket that still lie in different components need comparing.
+    only lines of one bucket that still lie in different components need comparing. Both times a
+    pair is made only if the lines' sketches allow that they are alike.
     """
     members = _shared_buckets(firsts)
     lines = _lines_at(corpus, work_table(members.select("place.*").distinct()))
+    sketches = likeness.sketches(lines.select("place.*", "line"), "line", PLACE)
+    sketches = work_table(sketches.select(F.struct(*PLACE).alias("place"), "sketch"))
+
     pivots = members.groupBy("bucket").agg(F.min("place").alias("pivot"))
     others = work_table(lookup(members, {"bucket": pivots}).where("place != pivot"))
-    roots = find_roots(_links(others.select("pivot", "place"), lines, likeness))
+    star = _with_both(others.select("pivot", "place").toDF("a", "b").distinct(), sketches)
+    roots = find_roots(_links(star, lines, likeness))
 
     placed = work_table(with_roots(others.drop("pivot"), "place", roots))
     mixed = placed.groupBy("bucket").agg(
@@ -91,8 +96,9 @@ def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> Da
     unsettled = work_table(lookup(placed, {"bucket": mixed.where("is_mixed")}))
     if unsettled.isEmpty():
         return roots
-    pairs = _pairs_across_components(work_table(_meeting_keys(unsettled, lines, likeness)))
-    return find_roots(roots.toDF("a", "b").unionByName(_links(pairs, lines, likeness)))
+    keyed = work_table(_meeting_keys(unsettled, lines, likeness).join(sketches, "place"))
+    links = _links(_pairs_across_components(keyed), lines, likeness)
+    return find_roots(roots.toDF("a", "b").unionByName(links))
 
 
 def _shared_buckets(firsts: DataFrame) -> DataFrame:
@@ -110,11 +116,16 @@ def _lines_at(corpus: DataFrame, places: DataFrame) -> DataFrame:
     return work_table(found.select(F.struct(*PLACE).alias("place"), "line"))
 
 
-def _links(pairs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of places whose lines are alike, as ``a`` and ``b``."""
-    distinct = work_table(pairs.toDF("a", "b").distinct())
-    both = lookup(distinct, {end: lines.toDF(end, f"line_{end}") for end in "ab"})
-    return likeness.verified(both, "line_a", "line_b")
+def _with_both(pairs: DataFrame, per_place: DataFrame) -> DataFrame:
+    """Add what a table (``place``, value) says of both ends, as ``of_a`` and ``of_b``."""
+    return lookup(pairs, {end: per_place.toDF(end, f"of_{end}") for end in "ab"})
+
+
+def _links(sketched: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """Of the pairs (``a``, ``b``) with their sketches, those whose lines are alike."""
+    possible = sketched.where(likeness.may_be_alike(F.col("of_a"), F.col("of_b")))
+    pairs = work_table(possible.select("a", "b").distinct())
+    return likeness.verified(_with_both(pairs, lines), "of_a", "of_b")
 
 
 def _meeting_keys(unsettled: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
@@ -126,11 +137,14 @@ def _meeting_keys(unsettled: DataFrame, lines: DataFrame, likeness: Likeness) ->
     """
     is_small = F.col("size") <= SMALL_BUCKET
     by_bucket = unsettled.where(is_small).select("bucket", "place", "root", F.lit(True))
-    crowded = unsettled.where(~is_small).select("place", "root").distinct().join(lines, "place")
-    sets = crowded.select("place", "root", likeness.shingles(F.col("line")).alias("all"))
-    shingles = work_table(
-        sets.select("place", "root", F.size("all").alias("size"), F.explode("all").alias("shingle"))
-    )
+    by_bucket = by_bucket.toDF("key", "place", "root", "indexed")
+    crowded = unsettled.where(~is_small).select("place", "root")
+    if crowded.isEmpty():
+        return by_bucket
+    crowded = crowded.distinct().join(lines, "place")
+    sets = crowded.withColumn("all", likeness.shingles(F.col("line")))
+    each = F.explode_outer("all").alias("shingle")
+    shingles = work_table(sets.select("place", "root", F.size("all").alias("size"), each))
     counted = lookup(shingles, {"shingle": shingles.groupBy("shingle").count()})
     rarer = F.row_number().over(Window.partitionBy("place").orderBy("count", "shingle")) - 1
     ranked = counted.withColumn("rest", (F.col("size") - rarer) / F.col("size") + 1e-9)
@@ -138,11 +152,11 @@ def _meeting_keys(unsettled: DataFrame, lines: DataFrame, likeness: Likeness) ->
     by_shingle = ranked.where(F.col("rest") >= threshold).select(
         F.xxhash64("shingle"), "place", "root", F.col("rest") >= 2 * threshold / (1 + threshold)
     )
-    return by_bucket.union(by_shingle).toDF("key", "place", "root", "indexed")
+    return by_bucket.union(by_shingle)
 
 
 def _pairs_across_components(keyed: DataFrame) -> DataFrame:
-    """The pairs of places that share a key but not a component.
+    """The pairs of places that share a key but not a component, with their sketches.
 
     The lines of a key's largest component meet only the other lines, never each other.
     """
@@ -152,8 +166,12 @@ def _pairs_across_components(keyed: DataFrame) -> DataFrame:
     )
     contested = lookup(keyed, {"key": work_table(largest.where("components > 1"))})
     in_main = F.col("root") == F.col("main")
-    asking = contested.select("key", in_main, "place", "root").toDF("key", "side", "a", "root_a")
     sides = F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True])))
-    indexed = contested.where("indexed").select("key", sides, "place", "root")
-    met = asking.join(indexed.toDF("key", "side", "b", "root_b"), ["key", "side"])
-    return met.where("root_a != root_b").select(F.least("a", "b"), F.greatest("a", "b"))
+    asking = contested.select("key", in_main, "place", "root", "sketch")
+    indexed = contested.where("indexed").select("key", sides, "place", "root", "sketch")
+    asking, indexed = (
+        rows.toDF("key", "side", end, f"root_{end}", f"of_{end}")
+        for end, rows in (("a", asking), ("b", indexed))
+    )
+    met = asking.join(indexed, ["key", "side"]).where("root_a != root_b")
+    return met.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 # Shingles are hashed this many to a row, which shares the cost of finding the row's group.
 SHINGLES_PER_ROW = 16
+SKETCH_WORDS = 16
+
 # In UTF-32 a shingle can be cut out without walking through the characters before it.
 _WIDTH = 4
+# Keeps rounding from rejecting a pair that lies exactly on the threshold.
+_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -28,22 +32,47 @@ class Likeness:
     rows: int = 3
 
     def shingles(self, line: Column) -> Column:
-        """The distinct shingles of a line. A line that is too short for one is its own."""
-        every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
-        is_short = F.length(line) < self.shingle_chars
-        return F.when(is_short, F.array(line)).otherwise(F.array_distinct(every))
+        """The 64-bit hashes of a line's distinct shingles. A line too short for one is its own."""
+        size = self.shingle_chars * _WIDTH
+
+        def hashes(wide: Column) -> Column:
+            places = F.sequence(F.lit(1), self._last_place(wide), F.lit(_WIDTH))
+            return F.transform(places, lambda place: F.xxhash64(F.substring(wide, place, size)))
+
+        # As the argument of a function, the line is encoded once and not for every shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
     def verified(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """The rows whose two lines reach the threshold, judged on all their shingles."""
-        sets = pairs.withColumns({name: self.shingles(F.col(name)) for name in (one, other)})
-        sizes = sets.select(
-            *(name for name in pairs.columns if name not in (one, other)),
-            (F.size(one) + F.size(other)).alias("_both"),
-            # Exploding keeps the filter below from being pushed down, which would shingle again.
-            F.explode(F.array(F.size(F.array_intersect(one, other)))).alias("_shared"),
-        )
-        jaccard = F.col("_shared") / (F.col("_both") - F.col("_shared"))
-        return sizes.where(jaccard >= self.threshold).drop("_both", "_shared")
+        sets = F.struct(*(self.shingles(F.col(name)).alias(name) for name in (one, other)))
+
+        def are_alike(both: Column) -> Column:
+            union = F.size(F.array_union(both[one], both[other]))
+            jaccard = (F.size(both[one]) + F.size(both[other])) / union - 1
+            return jaccard >= self.threshold - _SLACK
+
+        return pairs.where(F.exists(F.array(sets), are_alike)).drop(one, other)
+
+    def sketches(self, lines: DataFrame, line: str, key: Sequence[str]) -> DataFrame:
+        """For each ``key`` a ``sketch``: its number of shingles, and a bitmap that each one flips.
+
+        See Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with
+        bitwise operations" (Information Systems, 2020).
+        """
+        each = lines.select(*key, F.explode_outer(self.shingles(F.col(line))).alias("_hash"))
+        word = f"shiftright(_hash, 6) & {SKETCH_WORDS - 1}"
+        flips = (f"shiftleft(bigint(({word}) = {n}), int(_hash & 63))" for n in range(SKETCH_WORDS))
+        words = (F.expr(f"bit_xor({flip})") for flip in flips)
+        return each.groupBy(*key).agg(F.array(*words, F.count("*")).alias("sketch"))
+
+    def may_be_alike(self, one: Column, other: Column) -> Column:
+        """Whether two sketches leave it possible. It never fails for lines that are alike.
+
+        Shared shingles cancel out, so each differing bit stands for a shingle of one line only.
+        """
+        differing = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(SKETCH_WORDS))
+        allowed = (1 - self.threshold) / (1 + self.threshold) + _SLACK
+        return differing <= allowed * (one[SKETCH_WORDS] + other[SKETCH_WORDS])
 
     def band_keys(self, lines: DataFrame, line: str, key: Sequence[str]) -> DataFrame:
         """For each ``key``, which names one row, the ``buckets`` of its line: one hash per band.
@@ -54,7 +83,7 @@ class Likeness:
         """
         size = self.shingle_chars * _WIDTH
         wide = lines.select(*key, F.encode(line, "UTF-32").alias("_wide"))
-        wide = wide.withColumn("_last", F.greatest(F.length("_wide") - size + 1, F.lit(1)))
+        wide = wide.withColumn("_last", self._last_place(F.col("_wide")))
         every = F.sequence(F.lit(1), "_last", F.lit(SHINGLES_PER_ROW * _WIDTH))
         places = (F.least(F.col("_at") + n * _WIDTH, "_last") for n in range(SHINGLES_PER_ROW))
         shingles = (F.substring("_wide", place, size) for place in places)
@@ -67,3 +96,6 @@ class Likeness:
         minima = [F.expr(f"min(least({values}))") for values in permuted]
         buckets = (F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands))
         return hashed.groupBy(*key).agg(F.array(*buckets).alias("buckets"))
+
+    def _last_place(self, wide: Column) -> Column:
+        return F.greatest(F.length(wide) - self.shingle_chars * _WIDTH + 1, F.lit(1))
