@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -63,14 +64,17 @@ def stop_at_commit(number: int = 1, happens: bool = False) -> Iterator[None]:
 
 
 @contextmanager
-def watch_writes(stop_at: str | None = None) -> Iterator[list[str]]:
-    """Collect the tables that loads write. The write of ``stop_at`` ends before it is recorded."""
+def watch_writes(stop_at: str | None = None, after: int = 0) -> Iterator[list[str]]:
+    """Collect the tables that jobs write; a work table counts as ``work``.
+
+    The write of ``stop_at`` ends before it is recorded, once it has gone through ``after`` times.
+    """
     write, written = DataFrameWriter.parquet, []
 
     def watched(writer: DataFrameWriter, path: str, **options) -> None:
         write(writer, path, **options)
-        table = path.split("/")[-2]
-        if table == stop_at:
+        table = re.sub("(/[0-9]{8})?-[0-9a-f]{8,}$", "", path).rpartition("/")[2]
+        if table == stop_at and written.count(table) >= after:
             raise Stop
         written.append(table)
 
@@ -78,6 +82,24 @@ def watch_writes(stop_at: str | None = None) -> Iterator[list[str]]:
         yield written
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watch_plans() -> Iterator[list[str]]:
+    """Collect the physical plans of all tables that are written, work tables included."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield plans
+
+
 def query(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over views of the folder's Parquet tables."""
     with duckdb.connect() as connection:

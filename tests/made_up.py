@@ -14,12 +14,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillhouse.sources.schemas import DATES, EXPORT_FILE, ORDER_FEED, ORDER_LINES, WAREHOUSE_TABLES
+from tillhouse.sources.schemas import (
+    DATES,
+    EXPORT_FILE,
+    ORDER_FEED,
+    ORDER_LINES,
+    REPAIRED_LINES,
+    WAREHOUSE_TABLES,
+)
 
 SCHEMAS = {
     "order_lines": ORDER_LINES,
     "export_file": EXPORT_FILE,
     "order_feed": ORDER_FEED,
+    "repaired_lines": REPAIRED_LINES,
     **WAREHOUSE_TABLES,
 }
 PLACE = {
@@ -131,7 +139,7 @@ def write_file(folder: Path, name: str, rows: Sequence[Mapping], part: int) -> N
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write all eight tables, each as up to three files in the order given; the others empty."""
+    """Write all nine tables, each as up to three files in the order given; the others empty."""
     for name in SCHEMAS:
         rows = tables.get(name, [])
         size = max(-(-len(rows) // 3), 1)
@@ -141,7 +149,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All eight tables, full of nulls, ties, copies, orphans and keys with a third of the rows."""
+    """All nine tables, full of nulls, ties, copies, orphans and keys with a third of the rows."""
     chance = random.Random(seed)
     lines = _awkward_lines(chance, 500)
     days = (date(2021, 1, 20) + timedelta(days=offset) for offset in range(1130))
@@ -156,6 +164,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "wh_customer": [customer(key - 2, **_customer(key)) for key in range(33)],
         "wh_date": [calendar_day(day) for day in days if day.day != 13],
+        "repaired_lines": _awkward_repairs(chance),
     }
 
 
@@ -271,6 +280,13 @@ def _awkward_export(chance: random.Random) -> list[dict]:
     ]
 
 
+def _awkward_repairs(chance: random.Random) -> list[dict]:
+    lines = (line for line in _awkward_lines(chance, 200) if line["order_id"])
+    return [
+        {**line, "repair_id": line["row_id"], "line_num": line["row_id"] % 9 + 1} for line in lines
+    ]
+
+
 def _awkward_fact(chance: random.Random) -> list[dict]:
     lines, numbers = [], {}
     for key in range(600):

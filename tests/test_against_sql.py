@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_matches_sql
 from tillhouse.models import margins
 from tillhouse.models import sql as model_sql
-from tillhouse.plans import build, ingest, publish, refresh
+from tillhouse.plans import build, channels, ingest, publish, refresh, repairs, summary
 from tillhouse.plans import sql as load_sql
 from tillhouse.quality import jobs as quality
 from tillhouse.quality import sql as quality_sql
@@ -32,6 +32,11 @@ LOADS = {
     refresh.extend_dim_date: load_sql.EXTENDED_CALENDAR,
     refresh.append_fact: load_sql.APPENDED_LINES,
     refresh.refresh_warehouse: load_sql.REFRESH_SUMMARY,
+    channels.load_all_channels: load_sql.CHANNEL_TALLIES,
+    repairs.reload_rejected_lines: load_sql.RELOADED_LINES,
+    repairs.apply_resent_corrections: load_sql.CORRECTED_ORDERS,
+    summary.refresh_monthly_summary: load_sql.MONTHLY_SUMMARY,
+    publish.publish_star_schema: load_sql.DATA_DICTIONARY,
     publish.publish_fact_by_year: load_sql.YEARLY_CONTROL_TOTALS,
     publish.publish_reports: load_sql.REPORT_SIZES,
 }

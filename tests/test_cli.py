@@ -28,7 +28,7 @@ def test_every_job_is_listed_with_a_description(run):
     assert described.keys() == cli.all_jobs().keys()
 
 
-def test_a_warehouse_is_built_reported_on_and_queried(run, tmp_path, caplog):
+def test_a_warehouse_is_built_reported_on_and_queried(spark, run, tmp_path, caplog):
     lines = [
         made_up.order_line(1),
         made_up.order_line(2, sales=5.5),
@@ -38,14 +38,17 @@ def test_a_warehouse_is_built_reported_on_and_queried(run, tmp_path, caplog):
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
 
     assert "rejected" in run("run", "build_warehouse", source, "--output", warehouse)
-    assert "read 3 lines: {'kept': 2, 'rejected': 1}" in caplog.text
+    assert "read 3 lines: {'already_present': 0, 'rejected': 1, 'inserted': 2}" in caplog.text
     assert "15.5000" in run("sql", warehouse, "SELECT sum(sales) FROM wh_fact")
     assert "last 24 months" in run("run", "inactive_customers", warehouse, "--set", "months=24")
 
     for _ in range(2):
         assert not run("run", "delivery_time_by_mode", warehouse, "--output", reports, "--show", 0)
-    assert "/delivery_time_by_mode/00000002-" in run("tables", reports)
-    assert "/delivery_time_by_mode/00000001-" in run("tables", reports, "--superseded")
+    assert spark.read.parquet(str(reports / "delivery_time_by_mode")).count() == 1
+
+    run("run", "upsert_dim_customer", source, "--output", warehouse)
+    assert "/wh_customer/00000002-" in run("tables", warehouse)
+    assert "/wh_customer/00000001-" in run("tables", warehouse, "--superseded")
 
 
 @pytest.mark.parametrize(

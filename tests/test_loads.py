@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,13 +16,13 @@ from tests.helpers import (
     records,
     settings,
     stop_at_commit,
+    tuples,
     watch_writes,
 )
 from tests.made_up import fact_line, order_line
-from tillhouse.plans import build, ingest, publish, refresh, sql
+from tillhouse.plans import build, channels, ingest, refresh, repairs, sql, steps
 from tillhouse.plans.steps import LoadCheckError
 from tillhouse.quality import sql as quality_sql
-from tillhouse.reports import sql as report_sql
 from tillhouse.sources.schemas import WAREHOUSE_TABLES, SchemaError
 from tillhouse.sources.store import Snapshot
 from tillhouse.warehouse.dimensions import DIMENSIONS
@@ -139,6 +138,26 @@ def test_ingest_writes_its_reports(spark, awkward, tmp_path):
     assert written.read("iqr_fences").where("measure = 'quantity'").first().high_outliers > 0
 
 
+def test_ingest_counts_the_lines_that_break_each_rule(spark, tmp_path):
+    faults = [
+        {"quantity": -1},
+        *[{"ship_date": "2024-02-01"}] * 2,
+        *[{"order_date": "31/12/2024"}] * 3,
+        *[{"ship_date": "2025-02-30"}] * 4,
+        {"order_date": None},
+    ]
+    texts = [made_up.csv_record(order_line(row, **fault)) for row, fault in enumerate(faults)]
+    source = made_up.write_tables(tmp_path, {"export_file": made_up.export_lines(texts)})
+    ingest.ingest_export_file(spark, source, str(tmp_path / "output"))
+    report = Snapshot(spark, str(tmp_path / "output")).read("invalid_entries")
+    assert dict(tuples(report.select("rule", "violation_count"))) == {
+        "negative_quantity": 1,
+        "negative_delivery_time": 2,
+        "unreadable_order_date": 3,
+        "unreadable_ship_date": 4,
+    }
+
+
 def test_csv_files_load_like_their_lines_in_a_table(spark, tmp_path, as_on_a_cluster):
     texts = [
         made_up.csv_record(order_line(row))[: 40 if row % 7 == 0 else None] for row in range(90)
@@ -175,9 +194,7 @@ def test_a_stopped_build_resumes_and_a_second_one_replaces_it(spark, awkward, tm
     built = Snapshot(spark, folder)
     assert_matches_sql(built.read("date_range"), awkward, quality_sql.DATE_RANGE)
     for name, schema in WAREHOUSE_TABLES.items():
-        assert built.read(name).dtypes[: len(schema)] == [
-            (f.name, f.dataType.simpleString()) for f in schema
-        ]
+        assert spark.read.parquet(*built.folders(name)).schema == schema
 
 
 def test_a_stopped_chain_from_the_export_only_finishes_its_report(spark, awkward, tmp_path):
@@ -185,7 +202,7 @@ def test_a_stopped_chain_from_the_export_only_finishes_its_report(spark, awkward
         build.export_file_to_report(spark, awkward, str(tmp_path))
     with watch_writes() as written:
         report = build.export_file_to_report(spark, awkward, str(tmp_path))
-    assert written == [build.SALES_REPORT]
+    assert [table for table in written if table != "work"] == [build.SALES_REPORT]
     assert_matches_sql(report, awkward, sql.EXPORT_SALES_BY_MARKET_AND_CATEGORY)
 
 
@@ -229,37 +246,82 @@ def test_a_load_that_breaks_a_constraint_publishes_nothing(spark, tmp_path):
     assert Snapshot(spark, str(tmp_path / "warehouse")).names() == []
 
 
-def test_publishing_finishes_only_the_missing_reports(spark, awkward, tmp_path):
-    with watch_writes(stop_at="seasonal_sales"), pytest.raises(Stop):
-        publish.publish_reports(spark, awkward, str(tmp_path))
+def test_a_new_line_that_clashes_with_an_old_one_stops_the_load(spark, tmp_path, monkeypatch):
+    lines = [order_line(row, order_id="W1") for row in (1, 2)]
+    source = made_up.write_tables(tmp_path, {"wh_fact": [fact_line(1)], "order_lines": lines})
+    sound = steps.fact_lines
+    monkeypatch.setattr(steps, "fact_lines", lambda *a: sound(*a).withColumn("line_num", F.lit(1)))
+    with pytest.raises(LoadCheckError, match="wh_fact.order_id,line_num"):
+        refresh.refresh_warehouse(spark, source, str(tmp_path / "warehouse"))
+    assert Snapshot(spark, str(tmp_path / "warehouse")).names() == []
+
+
+def test_rejected_lines_outlast_later_batches_and_load_once_repaired(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    order = [order_line(1, order_id="O", city=None), order_line(2, order_id="O")]
+    first = made_up.write_tables(tmp_path / "first", {"order_lines": order})
+    repaired = [
+        order_line(0, order_id="O", line_num=1, repair_id=1, sales=1.0),
+        order_line(0, order_id="O", line_num=1, repair_id=2, sales=2.0),
+        order_line(0, order_id="X", line_num=4, repair_id=3),
+        order_line(0, order_id="X", line_num=4, repair_id=4, customer_id=None),
+    ]
+    second = made_up.write_tables(tmp_path / "second", {"repaired_lines": repaired})
+    refresh.append_fact(spark, first, warehouse)
+    with watch_writes(stop_at="wh_fact"), pytest.raises(Stop):
+        repairs.reload_rejected_lines(spark, second, warehouse)
+    reloaded = repairs.reload_rejected_lines(spark, second, warehouse)
+    assert tuples(reloaded.select("order_id", "line_num", "sales", "repair_id")) == [("O", 1, 2, 2)]
+    assert repairs.reload_rejected_lines(spark, second, warehouse).isEmpty()
+
+    written = Snapshot(spark, warehouse)
+    assert dict(tuples(written.read("wh_fact").select("fact_key", "line_num"))) == {1: 2, 2: 1}
+    assert sorted(tuples(written.read("rejected").select("source", "reason", "line_num"))) == [
+        ("order_lines", "no_place", 1),
+        ("repaired_lines", "no_customer", 4),
+    ]
+
+
+def test_no_new_member_adopts_an_orphaned_line(spark, tmp_path):
+    tables = {"wh_fact": [fact_line(1, customer_key=2)], "wh_customer": [made_up.customer(1)]}
+    tables["order_lines"] = [order_line(1, customer_id="Newcomer")]
+    refresh.append_fact(spark, made_up.write_tables(tmp_path, tables), str(tmp_path / "warehouse"))
+    customers = Warehouse.open(spark, str(tmp_path / "warehouse")).customer
+    assert column(customers, "customer_key") == [1, 3]
+
+
+def test_corrections_survive_a_stop_and_apply_only_once(spark, awkward, tmp_path):
+    folder = str(tmp_path / "ware house%")
+    with watch_writes(stop_at="wh_fact", after=1), pytest.raises(Stop):
+        repairs.apply_resent_corrections(spark, awkward, folder)
+    assert Snapshot(spark, folder).names() == []
+    lines = repairs.apply_resent_corrections(spark, awkward, folder)
+    assert_matches_sql(lines, awkward, sql.CORRECTED_ORDERS, ignore=["fact_key"])
+
+    before, after = Warehouse.open(spark, awkward).fact, Warehouse.open(spark, folder).fact
+    removed = Snapshot(spark, folder).read(repairs.REMOVED_LINES)
+    assert not removed.isEmpty()
+    assert_same_rows(before.exceptAll(after), removed, ignore=["load_id", "source"])
+    added = after.exceptAll(before)
+    assert column(added, "fact_key") == column(lines.where("replaced"), "fact_key")
+    again = repairs.apply_resent_corrections(spark, awkward, folder)
+    assert_same_rows(again, lines.where("NOT replaced"))
+    assert_same_rows(Warehouse.open(spark, folder).fact, after)
+
+
+def test_a_load_of_all_channels_resumes_between_two_of_them(spark, awkward, tmp_path):
+    with watch_writes(stop_at="wh_fact", after=1), pytest.raises(Stop):
+        channels.load_all_channels(spark, awkward, str(tmp_path))
+    assert Snapshot(spark, str(tmp_path)).names() == []
     with watch_writes() as written:
-        assert_matches_sql(
-            publish.publish_reports(spark, awkward, str(tmp_path)), awkward, sql.REPORT_SIZES
-        )
-    assert written == ["seasonal_sales"]
-    published = Snapshot(spark, str(tmp_path))
-    for name in published.names():
-        assert_matches_sql(published.read(name), awkward, getattr(report_sql, name.upper()))
-
-
-def test_one_year_is_reloaded_or_emptied_without_touching_the_others(spark, tmp_path):
-    def source(name: str, *years: int) -> str:
-        lines = [fact_line(key, date(year, 12, 31)) for key, year in enumerate(years)]
-        return made_up.write_tables(tmp_path / name, {"wh_fact": lines})
-
-    def reload(folder: str, year: int | None) -> dict[int, int]:
-        totals = publish.publish_fact_by_year(spark, folder, output, year)
-        return {row["order_year"]: row["line_count"] for row in records(totals)}
-
-    output, later = str(tmp_path / "output"), source("later", 2021, 2021, 2022, 2022, 2022)
-    with pytest.raises(ValueError, match="no published fact"):
-        reload(later, 2022)
-    assert reload(source("first", 2021, 2022, 2023), None) == {2021: 1, 2022: 1, 2023: 1}
-    first_folder = Snapshot(spark, output).folders(publish.FACT_BY_YEAR)[0]
-    assert reload(later, 2022) == {2021: 1, 2022: 3, 2023: 1}
-    assert reload(later, 2023) == {2021: 1, 2022: 3}
-
-    published = Snapshot(spark, output)
-    assert Path(first_folder).name == "order_year=2021"
-    assert first_folder in published.folders(publish.FACT_BY_YEAR)
-    assert published.read(publish.FACT_BY_YEAR).where("order_year = 2022").count() == 3
+        tallies = channels.load_all_channels(spark, awkward, str(tmp_path)).toArrow()
+    assert_matches_sql(tallies, awkward, sql.CHANNEL_TALLIES)
+    assert written.count("wh_fact") == 2
+
+    state, set_aside = Snapshot(spark, str(tmp_path)), Counter()
+    for name in ("rejected", "quarantined_records", "incomplete_messages"):
+        set_aside.update(column(state.read(name).where("reason IS NOT NULL"), "source"))
+    assert {row["source"]: row["rejected"] for row in records(tallies)} == {
+        **set_aside,
+        "all": set_aside.total(),
+    }

@@ -39,7 +39,7 @@ def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
         assert Snapshot(spark, str(tmp_path)).properties == {"number": number}
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+def test_a_load_on_an_outdated_state_is_refused(spark, tmp_path):
     first, second = (Load(spark, str(tmp_path), job) for job in ("first", "second"))
     first.commit(winner="first")
     with pytest.raises(FileExistsError, match="another run"):

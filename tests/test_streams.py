@@ -12,27 +12,36 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.helpers import assert_matches_sql, assert_same_rows, query, records, stop_at_commit
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    query,
+    records,
+    stop_at_commit,
+    tuples,
+)
 from tests.made_up import message
+from tillhouse.plans.feed import INCOMPLETE_MESSAGES
 from tillhouse.plans.refresh import append_fact
 from tillhouse.plans.sql import QUARANTINED_RECORDS, STAGED_RECORDS
 from tillhouse.quality import integrity
+from tillhouse.reports.jobs import top_products_by_market_year
 from tillhouse.sources.schemas import WAREHOUSE_TABLES
 from tillhouse.sources.store import Snapshot
 from tillhouse.streaming import runner, sql
 from tillhouse.streaming.ingest import stream_export_ingest
-from tillhouse.streaming.loads import (
-    INCOMPLETE_MESSAGES,
-    stream_fact_append,
-    stream_product_upsert,
-)
+from tillhouse.streaming.loads import stream_fact_append, stream_product_upsert
 from tillhouse.streaming.monitors import (
     HOURLY_QUALITY,
     stream_outlier_alerts,
     stream_quality_monitor,
 )
 from tillhouse.streaming.runner import Pace
-from tillhouse.streaming.sales import stream_customer_activity, stream_daily_market_sales
+from tillhouse.streaming.sales import (
+    CUSTOMER_DAYS,
+    stream_customer_activity,
+    stream_daily_market_sales,
+)
 from tillhouse.warehouse.star import Warehouse
 
 STREAMS = {
@@ -57,7 +66,7 @@ def test_final_state(spark, tables, job):
 
 @each_stream
 def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 2)
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 3)
     # Each start commits once itself, so both stops fall on the second micro-batch.
     for commit, happens in ((3, False), (2, True)):
         with stop_at_commit(commit, happens), pytest.raises(StreamingQueryException, match="Stop"):
@@ -116,6 +125,7 @@ def test_an_earlier_message_withdraws_the_line_of_a_later_one(spark, tmp_path):
     assert deliver(1, message(30, minute=30, **line)) == [30]
     assert deliver(2, message(20, minute=20, **line), message(40, minute=40, **line)) == [20]
     assert deliver(3, message(10, minute=10, **line, city=None)) == []
+    assert Snapshot(spark, warehouse).read("wh_fact").isEmpty()
     (set_aside,) = records(Snapshot(spark, warehouse).read(INCOMPLETE_MESSAGES))
     assert (set_aside["message_id"], set_aside["missing_columns"]) == (10, "city")
 
@@ -161,6 +171,43 @@ def test_product_keys_stay_as_more_messages_arrive(spark, awkward, tmp_path):
     assert all(by_id[row["product_id"]]["product_key"] == row["product_key"] for row in standing)
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["lines first", "products first"])
+def test_both_loading_streams_keep_one_product_dimension(spark, tmp_path, step):
+    feed = [
+        message(1, product_id="PA", product_name="Axe", city=None),
+        message(2, product_id="PD", product_name="Drill"),
+        message(3, minute=1, product_id="P1", product_name="Renamed", city=None),
+    ]
+    standing = {
+        "wh_fact": [made_up.fact_line(1)],
+        "wh_product": [made_up.product(1)],
+        "wh_location": [made_up.location(1)],
+    }
+    source = made_up.write_tables(tmp_path / "source", {"order_feed": feed, **standing})
+    warehouse = str(tmp_path / "warehouse")
+    for job in (stream_fact_append, stream_product_upsert)[::step]:
+        job(spark, source, warehouse)
+
+    products = tuples(Warehouse.open(spark, warehouse).product.select("product_key", "product_id"))
+    assert len(products) == 3 and sorted(dict(products).values()) == ["P1", "PA", "PD"]
+    best = records(top_products_by_market_year(spark, warehouse))
+    assert {row["product_name"] for row in best} == {"Renamed", "Drill"}
+
+
+def test_a_batch_adds_only_its_own_totals_for_a_customer_in_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 4)
+    source, output = made_up.write_tables(tmp_path / "source", {}), str(tmp_path / "output")
+    for part in range(10):
+        messages = [message(20 * part + number) for number in range(20)]
+        made_up.write_file(source, "order_feed", messages, part)
+    (activity,) = records(stream_customer_activity(spark, source, output, FILE_BY_FILE))
+
+    state = Snapshot(spark, output)
+    assert (activity["new_lines"], activity["total_sales"]) == (200, 2_000)
+    assert [row["lines"] for row in records(state.read(CUSTOMER_DAYS))] == [20] * 10
+    assert len(state.folders(CUSTOMER_DAYS)) == 3
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     source = made_up.write_tables(tmp_path / "source", {"order_feed": [message(1)]})
     output = tmp_path / "output"

@@ -1,3 +1,3 @@
 """A retail sales warehouse on Spark: loads, quality checks, reports, streams and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

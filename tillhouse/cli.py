@@ -13,14 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import build_session
-from tillhouse.sources.schemas import WAREHOUSE_TABLES
-from tillhouse.sources.store import Load, Snapshot
+from tillhouse.sources.published import Publication
+from tillhouse.sources.store import Snapshot
 from tillhouse.streaming.runner import Pace
-from tillhouse.warehouse.star import Warehouse
 
 # The modules that hold jobs: public functions whose first parameter is the session.
 JOB_MODULES = {
-    "Loads": ("plans.ingest", "plans.build", "plans.refresh", "plans.publish"),
+    "Loads": ("plans.ingest", "plans.build", "plans.refresh", "plans.channels", "plans.repairs"),
+    "Publishing": ("plans.publish", "plans.summary"),
     "Quality checks": ("quality.jobs",),
     "Reports": ("reports.jobs",),
     "Streams": ("streaming.ingest", "streaming.loads", "streaming.sales", "streaming.monitors"),
@@ -132,11 +132,10 @@ def _run(
     spark: SparkSession, job: Job, options: dict[str, Any], arguments: argparse.Namespace
 ) -> None:
     if writes_to := _output_parameter(job):
-        result = job(spark, arguments.source, **{**options, writes_to: arguments.output})
+        result = job(spark, arguments.source, **{writes_to: arguments.output, **options})
     elif arguments.output:
-        load = Load(spark, arguments.output, job.__name__)
-        result = load.write(job.__name__, lambda: job(spark, arguments.source, **options))
-        load.commit()
+        result = job(spark, arguments.source, **options)
+        result = Publication(spark, arguments.output).replace(job.__name__, result)
     else:
         result = job(spark, arguments.source, **options)
     if arguments.show:
@@ -152,8 +151,6 @@ def _list_tables(snapshot: Snapshot, arguments: argparse.Namespace) -> None:
 
 
 def _query(snapshot: Snapshot, arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse.at(snapshot)
     for name in snapshot.names():
-        table = warehouse.read(name) if name in WAREHOUSE_TABLES else snapshot.read(name)
-        table.createOrReplaceTempView(name)
+        snapshot.read(name).createOrReplaceTempView(name)
     snapshot.spark.sql(arguments.statement).show(arguments.show, truncate=40)

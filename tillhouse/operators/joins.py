@@ -32,13 +32,15 @@ def hot_key_test(rows: DataFrame, key: Key) -> Column | None:
     """
     if is_small(rows):
         return None
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(rows)
     fraction = min(HOT_KEY_SIGHTINGS / threshold, 1.0)
-    digest = F.xxhash64(*_columns(key))
-    sightings = rows.select(_columns(key)).sample(fraction, seed=0).groupBy(digest).count()
-    large = sightings.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    digests = [row[0] for row in large.limit(MAX_HOT_KEYS).collect()]
-    return digest.isin(digests) if digests else None
+    sightings = rows.select(_columns(key)).sample(fraction, seed=0).groupBy(_columns(key)).count()
+    return _largest(sightings, key, threshold * fraction)
+
+
+def hot_among(sizes: DataFrame, key: Key) -> Column | None:
+    """Like :func:`hot_key_test`, from a table that has the exact ``count`` of each key."""
+    return _largest(sizes, key, _hot_key_rows(sizes))
 
 
 def lookup(
@@ -90,6 +92,17 @@ def star_totals(
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
 
 
+def _largest(sizes: DataFrame, key: Key, above: float) -> Column | None:
+    digest = F.xxhash64(*_columns(key))
+    large = sizes.where(F.col("count") > above).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    digests = [row[0] for row in large.select(digest).collect()]
+    return digest.isin(digests) if digests else None
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, named, small_table
-from tillhouse.operators.joins import hot_key_test
+from tillhouse.operators.joins import hot_among, hot_key_test
 from tillhouse.sources.schemas import LONG, columns
 
 # monotonically_increasing_id keeps the partition above this many bits of row counter.
@@ -60,15 +60,15 @@ def row_numbers(
     key: str,
     order: Sequence[Column | str],
     name: str,
-    counted_on: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each ``key`` from 1. Rows that tie in ``order`` may swap numbers.
 
-    Ordinary keys take a window; the rows of hot keys are spread over ranges. ``counted_on`` may
-    name a cheaper frame to find those keys in.
+    Ordinary keys take a window; the rows of hot keys are spread over ranges. ``sizes`` may give
+    the ``count`` of each key, which spares looking for the hot ones.
     """
     in_window = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-    is_hot = hot_key_test(rows if counted_on is None else counted_on, key)
+    is_hot = hot_key_test(rows, key) if sizes is None else hot_among(sizes, key)
     if is_hot is None:
         return rows.withColumn(name, in_window)
     # Ordering by source partition last lets a range end inside a run of exact copies.

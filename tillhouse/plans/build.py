@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_table
 from tillhouse.plans import steps
+from tillhouse.plans.batches import load_batch
+from tillhouse.plans.feed import FIRST_MESSAGES, PRODUCT_MESSAGES
+from tillhouse.plans.steps import Batch
 from tillhouse.quality.profile import date_range
 from tillhouse.reports.markets import market_category_sales
 from tillhouse.session import together
 from tillhouse.sources.inputs import export_paths, read_export, read_order_lines
+from tillhouse.sources.schemas import WAREHOUSE_TABLES
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import CUSTOMER, LOCATION, PRODUCT, Dimension
-from tillhouse.warehouse.fact import (
-    fact_lines,
-    loadable_lines,
-    order_members,
-    rejected_lines,
-    with_fact_keys,
-    with_natural_keys,
-)
+from tillhouse.warehouse.fact import with_natural_keys
 from tillhouse.warehouse.staging import stage
-from tillhouse.warehouse.star import STREAMED_FACT, WITHDRAWN_MESSAGES, Warehouse
+from tillhouse.warehouse.star import Warehouse
 
 SALES_REPORT = "market_category_sales"
 # How the build's summary calls each table that it writes.
@@ -51,21 +47,16 @@ def build_warehouse(
     """
     lines = read_order_lines(spark, source_dir)
     load = _begin(spark, source_dir, warehouse_dir, "build" if match_region else "build-any-region")
-    staged, span = together(
-        spark, lambda: steps.stage_lines(load, lines), lambda: _build_dimensions(load, lines)
-    )
-    fact, in_dimensions, _ = together(
+    staged = steps.stage_lines(load, lines)
+    findings, _ = together(
         spark,
-        lambda: _build_fact(load, staged, span, match_region),
-        lambda: steps.broken_dimensions(load),
+        lambda: _build_star(load, "order_lines", staged, match_region),
         lambda: steps.write_report(load, "date_range", date_range, staged),
     )
-    sizes, in_fact = together(
-        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_lines(load, fact)
+    sizes, in_dimensions = together(
+        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_dimensions(load)
     )
-    parts = {"kept": sizes["wh_fact"], "rejected": sizes[steps.REJECTED]}
-    unaccounted = steps.unaccounted_lines(load, sizes[steps.STAGING], **parts)
-    steps.commit_unless(load, in_dimensions + in_fact + unaccounted)
+    steps.commit_unless(load, in_dimensions + findings)
     summary = [(SUMMARY_NAMES[name], size) for name, size in sizes.items()]
     return small_table(spark, summary, "table_name string, row_count bigint")
 
@@ -131,13 +122,9 @@ def export_file_to_report(
     """Go from the CSV export to a star schema and return its sales by market and category."""
     load = Load(spark, warehouse_dir, "export-to-report", export_paths(Snapshot(spark, source_dir)))
     staged = steps.stage_records(load, read_export(spark, source_dir))
-    together(spark, lambda: _build_star(load, staged), lambda: steps.profile_staging(load, staged))
-    report, unaccounted = together(
-        spark,
-        lambda: load.write(SALES_REPORT, lambda: market_category_sales(Warehouse.at(load))),
-        lambda: _unaccounted_lines(load, staged),
-    )
-    steps.commit_unless(load, unaccounted)
+    findings = _build_star(load, "export_file", staged)
+    report = load.write(SALES_REPORT, lambda: market_category_sales(Warehouse.at(load)))
+    steps.commit_unless(load, findings)
     return report
 
 
@@ -163,12 +150,10 @@ def _build_dimension(
 ) -> DataFrame:
     lines = read_order_lines(spark, source_dir)
     load = _begin_without_fact(spark, source_dir, output_dir, dimension.name)
-    built = steps.merge_dimension(
-        load, dimension, Warehouse.empty(spark).read(dimension.table), lines
-    )
+    built = steps.merge_dimension(load, dimension, Warehouse.empty(spark), lines)
     steps.log_row_counts(load, load.tables)
     load.commit()
-    return built.drop("change")
+    return built
 
 
 def _build_unstaged(
@@ -177,41 +162,15 @@ def _build_unstaged(
     """Build the star schema straight from the source, without keeping a staging table."""
     staged = stage(read_order_lines(spark, source_dir))
     load = _begin(spark, source_dir, warehouse_dir, job)
-    _build_star(load, staged, match_region)
-    steps.commit_unless(load, _unaccounted_lines(load, staged))
+    steps.commit_unless(load, _build_star(load, "order_lines", staged, match_region))
     return Warehouse.at(load)
 
 
-def _build_star(load: Load, staged: DataFrame, match_region: bool = True) -> None:
-    _build_fact(load, staged, _build_dimensions(load, staged), match_region)
-
-
-def _build_dimensions(load: Load, lines: DataFrame) -> Span:
-    # Lines streamed into an earlier build refer to keys that are about to be given out anew.
-    load.drop(STREAMED_FACT, WITHDRAWN_MESSAGES)
-    return steps.merge_dimensions(load, lines, Warehouse.empty(load.spark))
-
-
-def _build_fact(load: Load, staged: DataFrame, span: Span, match_region: bool) -> DataFrame:
-    """Write the fact and the rejected lines, and return the fact."""
-    screened = steps.screen_batch(load, staged, span, match_region)
-
-    def fact() -> DataFrame:
-        lines = loadable_lines(order_members(screened), counted_on=staged)
-        return with_fact_keys(fact_lines(lines, staged, Warehouse.at(load)), above=F.lit(0))
-
-    written, _ = together(
-        load.spark,
-        lambda: load.write("wh_fact", fact),
-        lambda: load.write(steps.REJECTED, lambda: rejected_lines(screened)),
-    )
-    return written
-
-
-def _unaccounted_lines(load: Load, staged: DataFrame) -> list[str]:
-    total, sizes = together(
-        load.spark, staged.count, lambda: load.row_counts(["wh_fact", steps.REJECTED])
-    )
-    return steps.unaccounted_lines(
-        load, total, kept=sizes["wh_fact"], rejected=sizes[steps.REJECTED]
-    )
+def _build_star(load: Load, source: str, staged: DataFrame, match_region: bool = True) -> list[str]:
+    """Load the lines into an emptied warehouse, and return what the checks found."""
+    # What earlier loads recorded refers to lines and keys that are about to be given out anew.
+    load.drop(steps.REJECTED, FIRST_MESSAGES, PRODUCT_MESSAGES)
+    load.properties.pop(steps.FACT_KEYS, None)
+    for name, schema in WAREHOUSE_TABLES.items():
+        load.empty(name, schema)
+    return load_batch(load, Batch(source, load.input_id, staged), match_region).findings

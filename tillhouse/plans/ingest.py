@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import steps
 from tillhouse.sources.inputs import export_paths, read_export, read_order_lines
 from tillhouse.sources.store import Load, Snapshot
-from tillhouse.warehouse.staging import quarantined_records
+from tillhouse.warehouse.staging import Records
 
 
 def ingest_export_file(
@@ -20,7 +20,6 @@ def ingest_export_file(
     """
     load = Load(spark, output_dir, "ingest", export_paths(Snapshot(spark, source_dir)))
     staged = steps.stage_records(load, read_export(spark, source_dir))
-    steps.profile_staging(load, staged)
     steps.log_row_counts(load, [steps.STAGING, steps.QUARANTINE])
     load.commit()
     return staged
@@ -32,7 +31,7 @@ def quarantine_export_lines(
     """Write and return the export's faulty records, with position and reason, for the sender."""
     load = Load(spark, output_dir, "quarantine", export_paths(Snapshot(spark, source_dir)))
     export = read_export(spark, source_dir)
-    faulty = load.write(steps.QUARANTINE, lambda: quarantined_records(export))
+    faulty = load.write(steps.QUARANTINE, lambda: Records.of(export, parse=False).faulty())
     load.commit()
     return faulty
 

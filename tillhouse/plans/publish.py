@@ -1,17 +1,36 @@
-"""Handing the warehouse to its readers: the standard reports, the fact by year, a wide extract."""
+"""Handing the warehouse to its readers, as plain Parquet tables at fixed places."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import small_table
+from tillhouse.operators.frames import row_counts, small_table
+from tillhouse.plans.steps import LoadCheckError
+from tillhouse.quality.integrity import FOREIGN_KEYS
 from tillhouse.reports import customers, dashboards, markets, products, segmentation, shipping
 from tillhouse.session import together
-from tillhouse.warehouse.star import derive_from
+from tillhouse.sources.published import Publication
+from tillhouse.sources.schemas import BOOLEAN, LONG, TEXT, WAREHOUSE_TABLES, columns
+from tillhouse.sources.store import Snapshot, fingerprint
+from tillhouse.warehouse.layout import YEAR, by_year
+from tillhouse.warehouse.star import Warehouse, warehouse_folders
 
 FACT_BY_YEAR = "fact_by_year"
+STAR_EXTRACT = "star_extract"
+DATA_DICTIONARY = "data_dictionary"
+DICTIONARY_COLUMNS = columns(
+    table_name=TEXT,
+    column_name=TEXT,
+    data_type=TEXT,
+    is_primary_key=BOOLEAN,
+    refers_to=TEXT,
+    row_count=LONG,
+    null_count=LONG,
+)
 STANDARD_REPORTS = (
     markets.yoy_growth_by_market,
     products.subcategory_rank,
@@ -37,14 +56,38 @@ def publish_reports(
 
     A restart computes only the missing reports, unless the warehouse has changed meanwhile.
     """
-    load, warehouse = derive_from(spark, warehouse_dir, output_dir, "reports")
+    output, warehouse = _begin(spark, warehouse_dir, output_dir)
     reports = {report.__name__: partial(report, warehouse) for report in STANDARD_REPORTS}
-    together(spark, *(partial(load.write, name, rows) for name, rows in reports.items()))
-    sizes = load.row_counts(reports)
-    load.commit()
+    written = together(spark, *(partial(output.ensure, *report) for report in reports.items()))
+    sizes = row_counts(dict(zip(reports, written, strict=True)))
     return small_table(spark, list(sizes.items()), "report string, row_count bigint")
 
 
+def publish_star_schema(
+    spark: SparkSession, warehouse_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the five tables for reporting tools, and write and return a dictionary of their columns.
+
+    The fact gets one subfolder per ``order_year``. Types and counts are read from the copies, and
+    a copy with another number of rows than its table is an error. A restart copies only what is
+    missing, unless the warehouse has changed meanwhile.
+    """
+    output, warehouse = _begin(spark, warehouse_dir, output_dir)
+    given = {name: warehouse.read(name) for name in WAREHOUSE_TABLES}
+
+    def publish(name: str) -> list[tuple]:
+        if name == "wh_fact":
+            return _describe(name, output.ensure(name, lambda: by_year(given[name]), YEAR))
+        return _describe(name, output.ensure(name, lambda: given[name]))
+
+    sizes, *described = together(
+        spark, lambda: row_counts(given), *(partial(publish, name) for name in given)
+    )
+    dictionary = small_table(spark, sum(described, []), DICTIONARY_COLUMNS)
+    _require_sizes(dictionary, sizes)
+    return output.replace(DATA_DICTIONARY, dictionary.coalesce(1))
+
+
 def publish_fact_by_year(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
@@ -53,23 +96,47 @@ def publish_fact_by_year(
     With ``year``, only that year of an earlier publication is replaced, or emptied if the fact
     no longer has lines in it.
     """
-    job = "fact-by-year" if year is None else f"fact-of-{year}"
-    load, warehouse = derive_from(spark, warehouse_dir, output_dir, job)
+    output, warehouse = _begin(spark, warehouse_dir, output_dir)
     if year is None:
-        load.write(FACT_BY_YEAR, lambda: warehouse.lines, partition_by="order_year")
-    elif FACT_BY_YEAR in load.tables:
-        load.replace_partition(FACT_BY_YEAR, year, lambda: warehouse.lines_of(year))
+        output.replace(FACT_BY_YEAR, by_year(warehouse.fact), YEAR)
+    elif output.has(FACT_BY_YEAR):
+        lines = by_year(warehouse.lines_of(year)).drop(YEAR)
+        output.replace(f"{FACT_BY_YEAR}/{YEAR}={year:d}", lines)
     else:
-        raise ValueError(f"{load.root} has no published fact in which to reload {year}")
-    load.commit()
-    return dashboards.yearly_control_totals(load.read(FACT_BY_YEAR))
+        raise ValueError(f"{output.root} has no published fact in which to reload {year}")
+    stored = spark.read.schema(warehouse.lines.schema).parquet(f"{output.root}/{FACT_BY_YEAR}")
+    return dashboards.yearly_control_totals(stored)
 
 
 def star_extract(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the fact with all its dimensions as one wide table for reporting tools."""
-    load, warehouse = derive_from(spark, warehouse_dir, output_dir, "extract")
-    extract = load.write("star_extract", lambda: dashboards.wide_lines(warehouse))
-    load.commit()
-    return extract
+    output, warehouse = _begin(spark, warehouse_dir, output_dir)
+    return output.replace(STAR_EXTRACT, dashboards.wide_lines(warehouse))
+
+
+def _begin(
+    spark: SparkSession, warehouse_dir: str, output_dir: str | None
+) -> tuple[Publication, Warehouse]:
+    state = Snapshot(spark, warehouse_dir)
+    source_id = fingerprint(spark, warehouse_folders(state))
+    return Publication(spark, output_dir, source_id), Warehouse.at(state)
+
+
+def _describe(name: str, published: DataFrame) -> list[tuple]:
+    """The dictionary's rows for one table."""
+    table = published.drop(YEAR)
+    targets = FOREIGN_KEYS if name == "wh_fact" else {}
+    size, *filled = table.agg(F.count("*"), *map(F.count, table.columns)).first()
+    rows = []
+    for at, (column, data_type) in enumerate(table.dtypes):
+        target = ".".join(targets[column]) if column in targets else None
+        rows.append((name, column, data_type, at == 0, target, size, size - filled[at]))
+    return rows
+
+
+def _require_sizes(dictionary: DataFrame, sizes: Mapping[str, int]) -> None:
+    published = dict(dictionary.select("table_name", "row_count").collect())
+    if published != sizes:
+        raise LoadCheckError(f"the tables have {sizes} rows, but their copies {published}")

@@ -6,40 +6,32 @@ yet starts from the one in ``source_dir``, whose files are referred to and never
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import last_key, materialize, row_counts, small_table
-from tillhouse.operators.history import narrowed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import row_counts, small_table, union_all
 from tillhouse.plans import steps
+from tillhouse.plans.batches import NEW, load_batch
+from tillhouse.plans.steps import Batch
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines
-from tillhouse.sources.schemas import LINE_KEY, LONG, TEXT, WAREHOUSE_TABLES, columns
-from tillhouse.sources.store import Load, Snapshot
+from tillhouse.sources.schemas import LONG, TEXT, WAREHOUSE_TABLES, columns
+from tillhouse.sources.store import Load
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import (
     CUSTOMER,
-    DIMENSIONS,
+    INSERTED,
     LOCATION,
     PRODUCT,
+    UNCHANGED,
     UPDATED,
     Dimension,
 )
-from tillhouse.warehouse.fact import (
-    fact_lines,
-    loadable_lines,
-    order_members,
-    rejected_lines,
-    with_fact_keys,
-    with_natural_keys,
-)
+from tillhouse.warehouse.fact import with_natural_keys
 from tillhouse.warehouse.staging import stage
-from tillhouse.warehouse.star import Warehouse, start_warehouse
+from tillhouse.warehouse.star import Warehouse
 
-ALREADY_LOADED = "already_loaded"
+SOURCE = "order_lines"
 SUMMARY = columns(table_name=TEXT, rows_before=LONG, inserted=LONG, updated=LONG, rows_after=LONG)
 
 
@@ -51,26 +43,32 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Merge a batch into all five tables, and return how many rows of each it added and changed.
 
-    Nothing is published unless the keys of the dimensions and of the new lines hold and every
-    line of the batch is inserted, already loaded or set aside with a reason.
+    Nothing is published unless the dimensions' keys hold, the new lines clash neither with each
+    other nor with old ones, every table has grown by what was inserted, and every line of the
+    batch is inserted, already loaded or set aside with a reason.
     """
     staged = stage(read_order_lines(spark, source_dir))
     job = "refresh" if match_region else "refresh-any-region"
-    load, standing = _begin(spark, source_dir, warehouse_dir, job, WAREHOUSE_TABLES)
-    span, loaded = _prepare(load, standing, staged)
-    inserted, in_dimensions = together(
+    load, standing = steps.begin_merge(spark, source_dir, warehouse_dir, job, SOURCE)
+    outcome, before = together(
         spark,
-        lambda: _append_lines(load, standing, staged, span, loaded, match_region),
-        lambda: steps.broken_dimensions(load),
+        lambda: load_batch(load, Batch(SOURCE, load.input_id, staged), match_region),
+        lambda: row_counts({name: standing.read(name) for name in WAREHOUSE_TABLES}),
     )
-    summary, in_fact, unaccounted = together(
+    changes, after, findings = together(
         spark,
-        lambda: _summary(load, standing),
-        lambda: steps.broken_lines(load, inserted),
-        lambda: _unaccounted_lines(load, staged, inserted),
+        lambda: _dimension_changes(load) | {("wh_fact", INSERTED): outcome.counts[NEW]},
+        lambda: load.row_counts(WAREHOUSE_TABLES),
+        lambda: steps.broken_dimensions(load) + outcome.findings,
     )
-    steps.commit_unless(load, in_dimensions + in_fact + unaccounted)
-    return summary
+    summary = []
+    for name in WAREHOUSE_TABLES:
+        inserted, updated = (changes.get((name, change), 0) for change in (INSERTED, UPDATED))
+        summary.append((name, before[name], inserted, updated, after[name]))
+        if after[name] != before[name] + inserted:
+            findings.append(f"{name} has {after[name]} rows, not {before[name]} + {inserted}")
+    steps.commit_unless(load, findings)
+    return small_table(spark, summary, SUMMARY)
 
 
 def append_fact(
@@ -82,11 +80,10 @@ def append_fact(
     and number the fact holds is ignored even if its values differ.
     """
     staged = stage(read_order_lines(spark, source_dir))
-    load, standing = _begin(spark, source_dir, warehouse_dir, "append", WAREHOUSE_TABLES)
-    span, loaded = _prepare(load, standing, staged)
-    inserted = _append_lines(load, standing, staged, span, loaded, match_region=True)
-    steps.commit_unless(load, _unaccounted_lines(load, staged, inserted))
-    return with_natural_keys(inserted, Warehouse.at(load))
+    load, _ = steps.begin_merge(spark, source_dir, warehouse_dir, "append", SOURCE)
+    outcome = load_batch(load, Batch(SOURCE, load.input_id, staged))
+    steps.commit_unless(load, outcome.findings)
+    return with_natural_keys(outcome.inserted, Warehouse.at(load))
 
 
 def upsert_dim_location(
@@ -115,105 +112,34 @@ def extend_dim_date(
 ) -> DataFrame:
     """Add the days that a batch needs to the calendar and return it, marking the new ones."""
     lines = read_order_lines(spark, source_dir)
-    load, standing = _begin(spark, source_dir, warehouse_dir, "extend-calendar", ["wh_date"])
+    job = "extend-calendar"
+    load, standing = steps.begin_merge(spark, source_dir, warehouse_dir, job, SOURCE, ["wh_date"])
     days = steps.extend_calendar(load, standing.calendar, Span.of(lines))
     load.commit()
-    return days
-
-
-def _begin(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, job: str, tables: Iterable[str]
-) -> tuple[Load, Warehouse]:
-    """A load on the warehouse, and the named tables as they stand before it."""
-    source = Snapshot(spark, source_dir)
-    load = Load(spark, warehouse_dir, job, source.folders("order_lines"))
-    start_warehouse(load, source, tables)
-    return load, Warehouse.at(load.frozen())
+    marked = days.join(load.read(steps.changes_of("wh_date")), "date_key", "left")
+    return marked.select(*days.columns, F.isnotnull("change").alias("is_new"))
 
 
 def _upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, dimension: Dimension
 ) -> DataFrame:
-    lines = read_order_lines(spark, source_dir)
+    """The merged dimension, with the ``change`` that each member underwent."""
+    lines, table = read_order_lines(spark, source_dir), dimension.table
     job = f"upsert-{dimension.name}"
-    load, standing = _begin(spark, source_dir, warehouse_dir, job, [dimension.table])
-    merged = steps.merge_dimension(load, dimension, standing.read(dimension.table), lines)
+    load, standing = steps.begin_merge(spark, source_dir, warehouse_dir, job, SOURCE, [table])
+    merged = steps.merge_dimension(load, dimension, standing, lines)
     steps.log_row_counts(load, load.tables)
     load.commit()
-    return merged
-
-
-def _prepare(load: Load, standing: Warehouse, staged: DataFrame) -> tuple[Span, DataFrame]:
-    """Write the merged dimensions; return the batch's days and the fact's keys for its orders."""
-
-    def loaded_keys() -> DataFrame:
-        history = narrowed(standing.fact.select(*LINE_KEY), staged, "order_id")
-        orders = {"order_id": staged.select("order_id").distinct()}
-        return materialize(lookup(history, orders, "left_semi").distinct())
-
-    span, loaded = together(
-        load.spark, lambda: steps.merge_dimensions(load, staged, standing), loaded_keys
-    )
-    return span, loaded
+    marked = merged.join(load.read(steps.changes_of(table)), list(dimension.natural_key), "left")
+    return marked.select(*merged.columns, "change").fillna(UNCHANGED, ["change"])
 
 
-def _append_lines(
-    load: Load,
-    standing: Warehouse,
-    staged: DataFrame,
-    span: Span,
-    loaded: DataFrame,
-    match_region: bool,
-) -> DataFrame:
-    """Append and return the lines whose key is not ``loaded``; record the others."""
-    screened = steps.screen_batch(load, staged, span, match_region, standing.calendar)
-    members = order_members(screened)
-
-    def new_lines() -> DataFrame:
-        numbered = loadable_lines(members, counted_on=staged)
-        unseen = numbered.join(loaded, list(LINE_KEY), "left_anti")
-        lines = fact_lines(unseen, staged, Warehouse.at(load))
-        return with_fact_keys(lines, above=last_key(standing.fact, "fact_key"))
-
-    def held_lines() -> DataFrame:
-        orders = {"order_id": loaded.select("order_id").distinct()}
-        resent = materialize(lookup(members, orders, "left_semi", counted_on=staged))
-        # Copies compress to almost nothing, so the size of that table would hide a giant order.
-        numbered = loadable_lines(resent, counted_on=lookup(staged, orders, "left_semi"))
-        return numbered.select("row_id", *LINE_KEY).join(loaded, list(LINE_KEY), "left_semi")
-
-    inserted, *_ = together(
-        load.spark,
-        lambda: load.append("wh_fact", new_lines),
-        lambda: load.write(ALREADY_LOADED, held_lines),
-        lambda: load.write(steps.REJECTED, lambda: rejected_lines(screened)),
-    )
-    return inserted
-
-
-def _unaccounted_lines(load: Load, staged: DataFrame, inserted: DataFrame) -> list[str]:
-    total, added, others = together(
-        load.spark,
-        staged.count,
-        inserted.count,
-        lambda: load.row_counts([ALREADY_LOADED, steps.REJECTED]),
-    )
-    return steps.unaccounted_lines(load, total, inserted=added, **others)
-
-
-def _summary(load: Load, standing: Warehouse) -> DataFrame:
-    """The five tables' sizes before and as written, and how many of their rows changed."""
-    written = Warehouse.at(load)
-    is_updated = F.col("change") == UPDATED
-    changed = {each.table: load.read(each.table).where(is_updated) for each in DIMENSIONS}
-    before, after, updated = together(
-        load.spark,
-        lambda: row_counts({name: standing.read(name) for name in WAREHOUSE_TABLES}),
-        lambda: row_counts({name: written.read(name) for name in WAREHOUSE_TABLES}),
-        lambda: row_counts(changed),
-    )
-    rows = [
-        (name, before[name], after[name] - before[name], updated.get(name, 0), after[name])
+def _dimension_changes(load: Load) -> dict[tuple[str, str], int]:
+    """How many members the load has inserted and updated, by table and change."""
+    changes = union_all(
+        load.read(steps.changes_of(name)).select(F.lit(name).alias("name"), "change")
         for name in WAREHOUSE_TABLES
-    ]
-    return small_table(load.spark, rows, SUMMARY)
+        if name != "wh_fact"
+    )
+    counts = changes.groupBy("name", "change").count().collect()
+    return {(name, change): count for name, change, count in counts}

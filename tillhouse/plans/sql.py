@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillhouse.functions.sql import as_printed, day, day_key, finite
 from tillhouse.reports import sql as reports
-from tillhouse.sources.schemas import AMOUNTS, DESCRIPTIONS, ORDER_LINES
+from tillhouse.sources.schemas import AMOUNTS, DESCRIPTIONS, ORDER_LINES, WAREHOUSE_TABLES
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _NUMBER_TYPES = {"row_id": "BIGINT", "quantity": "INTEGER", **dict.fromkeys(AMOUNTS, "DOUBLE")}
@@ -41,10 +41,10 @@ QUARANTINED_RECORDS = f"""
 """
 
 
-def _staged(source: str) -> str:
+def _staged(source: str, keep: str = "") -> str:
     return f"""
         SELECT *, (ship_date - order_date)::INTEGER AS delivery_time FROM (
-            SELECT row_id, order_id, {day("order_date")} AS order_date,
+            SELECT {keep} row_id, order_id, {day("order_date")} AS order_date,
                 {day("ship_date")} AS ship_date, {", ".join(DESCRIPTIONS)}, quantity,
                 {", ".join(f"{finite(name)} AS {name}" for name in AMOUNTS)}
             FROM {source})
@@ -52,15 +52,31 @@ def _staged(source: str) -> str:
 
 
 STAGED_LINES = _staged("order_lines")
-STAGED_RECORDS = _staged(f"""(
+_ACCEPTED = f"""(
     SELECT * REPLACE ({", ".join(f"try_cast({n} AS {t}) AS {n}" for n, t in _NUMBER_TYPES.items())})
-    FROM ({JUDGED_RECORDS}) WHERE verdict = 'accepted')""")
+    FROM ({JUDGED_RECORDS}) WHERE verdict = 'accepted')"""
+STAGED_RECORDS = _staged(_ACCEPTED)
 
+_LINE_NUMBER = """row_number() OVER (
+    PARTITION BY order_id ORDER BY product_id, quantity, profit, sales, row_id)"""
 
-def _batch(staged: str = STAGED_LINES, standing: bool = False, match_region: bool = True) -> str:
-    """Common table expressions for a batch: its dimension members and the fate of each line."""
+
+def _batch(
+    staged: str = STAGED_LINES,
+    standing: bool = False,
+    match_region: bool = True,
+    line_number: str = _LINE_NUMBER,
+    after: str | None = None,
+) -> str:
+    """Common table expressions for a batch: its dimension members and the fate of each line.
+
+    The batch may be loaded into the ``standing`` warehouse, and ``after`` another such batch.
+    """
     products = "SELECT product_id FROM products"
     days = "SELECT full_date FROM days"
+    if after:
+        products += f" UNION ({after} {products})"
+        days += f" UNION ({after} {days})"
     if standing:
         products += " UNION SELECT product_id FROM wh_product"
         days += " UNION SELECT full_date FROM wh_date"
@@ -87,8 +103,7 @@ def _batch(staged: str = STAGED_LINES, standing: bool = False, match_region: boo
         FROM staged
     ), fates AS (
         SELECT s.* REPLACE (p.market2 AS market2, p.region AS region),
-            row_number() OVER (PARTITION BY order_id
-                ORDER BY product_id, quantity, profit, sales, row_id)::INTEGER AS line_num,
+            {line_number}::INTEGER AS line_num,
             CASE WHEN order_id IS NULL THEN 'no_order'
                 WHEN p.city IS NULL THEN 'no_place'
                 WHEN ({agrees}) IS NOT TRUE THEN 'place_mismatch'
@@ -191,6 +206,129 @@ REFRESH_SUMMARY = " UNION ALL ".join(
     for table, changes in _CHANGES.items()
 )
 
+_LATEST_REPAIRS = _staged(
+    """(SELECT *, repair_id AS row_id, line_num AS kept_free FROM repaired_lines
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_num ORDER BY repair_id DESC) = 1)""",
+    keep="kept_free,",
+)
+RELOADED_LINES = f"""{_batch(_LATEST_REPAIRS, standing=True, line_number="kept_free")}
+    SELECT kept.* EXCLUDE (market2, region), row_id AS repair_id
+    FROM kept JOIN fates USING (order_id, line_num) ANTI JOIN wh_fact USING (order_id, line_num)
+"""
+
+_ORDER_TOTALS = "order_id, (count(*), coalesce(sum(quantity), 0), coalesce(sum({}), 0)) AS totals"
+CORRECTED_ORDERS = f"""{_batch(standing=True)},
+    drifting AS (
+        SELECT order_id, is_sound
+        FROM (SELECT {_ORDER_TOTALS.format("sales")} FROM wh_fact GROUP BY order_id) loaded
+        JOIN (SELECT {_ORDER_TOTALS.format(_STORED["sales"])},
+                bool_and(outcome = 'fact_dataset') AS is_sound
+            FROM fates GROUP BY order_id) resent USING (order_id)
+        WHERE loaded.totals <> resent.totals
+    )
+    SELECT kept.* EXCLUDE (market2, region), true AS replaced
+    FROM kept JOIN drifting USING (order_id) WHERE is_sound
+    UNION ALL BY NAME
+    SELECT wh_fact.* EXCLUDE (fact_key, location_key, product_key, customer_key),
+        market, country, state, city, product_id, customer_id, false AS replaced
+    FROM wh_fact JOIN drifting USING (order_id)
+    LEFT JOIN wh_location USING (location_key)
+    LEFT JOIN wh_product USING (product_key)
+    LEFT JOIN wh_customer USING (customer_key)
+    WHERE NOT is_sound
+"""
+
+
+def _channel(name: str, lines: str, *earlier: str) -> str:
+    """A common table expression with the ``fate`` of each line, given the earlier channels."""
+    held = "".join(
+        f" UNION SELECT order_id, line_num FROM {each} WHERE fate = 'inserted'" for each in earlier
+    )
+    return f"""{name} AS (
+        SELECT l.order_id, l.line_num, customer_id, product_id, sales, profit,
+            [market, country, state, city] AS place,
+            CASE WHEN h.order_id IS NOT NULL THEN 'already_present'
+                WHEN is_sound THEN 'inserted' ELSE 'rejected' END AS fate
+        FROM ({lines}) l LEFT JOIN (SELECT DISTINCT order_id, line_num FROM wh_fact {held}) h
+            ON h.order_id = l.order_id AND h.line_num = l.line_num)"""
+
+
+_JUDGED = f"""
+    SELECT * REPLACE ({_STORED["sales"]} AS sales, {_STORED["profit"]} AS profit),
+        outcome = 'fact_dataset' AS is_sound
+    FROM fates"""
+_EXPORT_BATCH = _batch(
+    _staged(_ACCEPTED, keep="file_name, line_no,"),
+    standing=True,
+    line_number=_LINE_NUMBER.replace("row_id", "row_id, file_name, line_no"),
+    after=BATCH,
+)
+_FEED_BATCH = """
+    SELECT *, order_date IS NOT NULL AND ship_date IS NOT NULL AND customer_id || product_id
+        || product_name || market || country || state || city IS NOT NULL AS is_sound
+    FROM order_feed
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_num ORDER BY sent_at, message_id) = 1"""
+CHANNEL_TALLIES = f"""
+    WITH {_channel("flat", _batch(standing=True) + _JUDGED)},
+    {_channel("exported", _EXPORT_BATCH + _JUDGED, "flat")},
+    {_channel("fed", _FEED_BATCH, "flat", "exported")},
+    every_row AS (
+        SELECT 'order_lines' AS source, * FROM flat
+        UNION ALL BY NAME SELECT 'export_file' AS source, * FROM exported
+        UNION ALL BY NAME SELECT 'order_feed' AS source, * FROM fed
+        UNION ALL BY NAME
+        SELECT 'export_file' AS source, if(verdict = 'skipped', 'skipped', 'rejected') AS fate
+        FROM ({JUDGED_RECORDS}) WHERE verdict <> 'accepted'
+        UNION ALL BY NAME
+        SELECT 'order_feed' AS source, 'skipped' AS fate FROM order_feed
+        QUALIFY row_number() OVER (PARTITION BY order_id, line_num) > 1
+    ), inserted AS (
+        SELECT *, fate = 'inserted' AS is_new FROM every_row
+    )
+    SELECT name AS source, count(fate) AS input_rows,
+        count(*) FILTER (fate = 'skipped') AS skipped,
+        count(*) FILTER (fate = 'already_present') AS already_present,
+        count(*) FILTER (is_new) AS inserted, count(*) FILTER (fate = 'rejected') AS rejected,
+        coalesce(sum(sales) FILTER (is_new), 0)::DECIMAL(28,4) AS inserted_sales,
+        coalesce(sum(profit) FILTER (is_new), 0)::DECIMAL(20,2) AS inserted_profit,
+        count(DISTINCT customer_id)
+            FILTER (is_new AND customer_id NOT IN (SELECT customer_id FROM wh_customer))
+            AS new_customers,
+        count(DISTINCT product_id)
+            FILTER (is_new AND product_id NOT IN (SELECT product_id FROM wh_product))
+            AS new_products,
+        count(DISTINCT place) FILTER (is_new AND place NOT IN (
+            SELECT [market, country, state, city] FROM wh_location)) AS new_places
+    FROM (VALUES ('order_lines'), ('export_file'), ('order_feed'), ('all')) names(name)
+    LEFT JOIN inserted ON name IN (inserted.source, 'all')
+    GROUP BY name
+"""
+
+MONTHLY_SUMMARY = f"""
+    SELECT date_trunc('month', order_date)::DATE AS order_month, market, country,
+        count(*) AS line_count, count(is_new) AS new_lines,
+        count(DISTINCT order_id) AS order_count, {reports.MONEY},
+        sum(count(is_new)) OVER (PARTITION BY order_month) > 0 AS refreshed
+    FROM (FROM wh_fact LEFT JOIN wh_location USING (location_key)
+        UNION ALL BY NAME SELECT *, true AS is_new FROM ({APPENDED_LINES}))
+    GROUP BY order_month, market, country
+"""
+
+DATA_DICTIONARY = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+        lower(typeof(min({column}))).replace('varchar', 'string').replace('integer', 'int')
+            AS data_type,
+        {column == schema.names[0]} AS is_primary_key,
+        CASE WHEN is_primary_key THEN NULL
+            WHEN column_name LIKE '%date_key' THEN 'wh_date.date_key'
+            WHEN column_name LIKE '%key' THEN 'wh_' || column_name[:-5] || '.' || column_name
+        END AS refers_to,
+        count(*) AS row_count, count(*) - count({column}) AS null_count
+    FROM {table}"""
+    for table, schema in WAREHOUSE_TABLES.items()
+    for column in schema.names
+)
+
 YEARLY_CONTROL_TOTALS = f"""
     SELECT year(order_date)::INTEGER AS order_year, count(*) AS line_count,
         count(DISTINCT order_id) AS order_count, min(order_date) AS first_order_date,

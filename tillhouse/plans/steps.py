@@ -1,24 +1,35 @@
-"""The steps that the ingest, the full build and the incremental load have in common."""
+"""The steps that the ingest, the full build and the incremental loads have in common."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.amounts import or_zero
+from tillhouse.operators.frames import named, union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.quality import integrity, outliers, profile, rules
 from tillhouse.session import together
-from tillhouse.sources.schemas import WAREHOUSE_TABLES
-from tillhouse.sources.store import Load
-from tillhouse.warehouse import calendar, staging
-from tillhouse.warehouse.calendar import Span
-from tillhouse.warehouse.dimensions import DIMENSIONS, LOCATION, PRODUCT, Dimension, DimensionMerge
-from tillhouse.warehouse.fact import screen
-from tillhouse.warehouse.star import Warehouse
+from tillhouse.sources.schemas import LINE_KEY, WAREHOUSE_TABLES
+from tillhouse.sources.store import Load, Snapshot
+from tillhouse.warehouse import staging
+from tillhouse.warehouse.calendar import Span, missing_days
+from tillhouse.warehouse.dimensions import (
+    DIMENSIONS,
+    INSERTED,
+    LOCATION,
+    PRODUCT,
+    Dimension,
+    DimensionMerge,
+)
+from tillhouse.warehouse.fact import fact_lines
+from tillhouse.warehouse.layout import add_lines
+from tillhouse.warehouse.star import Warehouse, start_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +38,46 @@ QUARANTINE = "quarantine"
 REJECTED = "rejected"
 UNNAMED_PRODUCTS = "unnamed_products"
 LOCATION_CONFLICTS = "location_conflicts"
+# The property of a commit in which last_keys are kept.
+FACT_KEYS = "fact_keys"
 
 
 class LoadCheckError(RuntimeError):
     """The tables of a load break a constraint. None of them has been published."""
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Staged lines of one ``source``. Loading the same ``load_id`` again records nothing twice.
+
+    Lines that have a ``line_num`` keep it. Others are numbered within the batch, so it must carry
+    whole orders; ``ties`` names further columns that decide between lines alike in all else.
+    """
+
+    source: str
+    load_id: str
+    lines: DataFrame
+    ties: Sequence[str] = ()
+
+
+def begin_merge(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    job: str,
+    batch_table: str,
+    tables: Iterable[str] = WAREHOUSE_TABLES,
+) -> tuple[Load, Warehouse]:
+    """A load of a source's ``batch_table`` into a warehouse, and that warehouse as it stands.
+
+    A table that ``warehouse_dir`` does not hold yet starts from the one in ``source_dir``.
+    """
+    source = Snapshot(spark, source_dir)
+    load = Load(spark, warehouse_dir, job, source.folders(batch_table))
+    start_warehouse(load, source, tables)
+    return load, Warehouse.at(load.frozen())
+
+
 def stage_lines(load: Load, lines: DataFrame) -> DataFrame:
     """Write the staging table and the lines whose dates could not be read."""
     staged, _ = together(
@@ -44,25 +89,26 @@ def stage_lines(load: Load, lines: DataFrame) -> DataFrame:
 
 
 def stage_records(load: Load, export: DataFrame) -> DataFrame:
-    """Write the export's accepted records to staging and the faulty ones to the quarantine."""
-    staged, _ = together(
+    """Write the export's sound records to staging and the faulty ones to the quarantine.
+
+    The cleaning reports are written and logged too: nulls, invalid entries, losses and outliers.
+    """
+    records = staging.Records.of(export)
+    staged = staging.stage(records.accepted())
+    reports = (
+        ("null_counts", profile.null_counts, staged),
+        # Only a date that is still text can be seen to be unreadable.
+        ("invalid_entries", rules.invalid_entries, records.accepted()),
+        ("negative_profit", rules.negative_profit, staged),
+        ("iqr_fences", outliers.iqr_fences, staged),
+    )
+    written, *_ = together(
         load.spark,
-        lambda: load.write(STAGING, lambda: staging.accepted_lines(export)),
-        lambda: load.write(QUARANTINE, lambda: staging.quarantined_records(export)),
+        lambda: load.write(STAGING, lambda: staged),
+        lambda: load.write(QUARANTINE, records.faulty),
+        *(partial(write_report, load, *report) for report in reports),
     )
-    return staged
-
-
-def profile_staging(load: Load, staged: DataFrame) -> None:
-    """Write and log the cleaning reports: nulls, invalid entries, losses and outliers."""
-    reports = {
-        "null_counts": profile.null_counts,
-        "invalid_entries": rules.invalid_entries,
-        "negative_profit": rules.negative_profit,
-        "iqr_fences": outliers.iqr_fences,
-    }
-    steps = (partial(write_report, load, name, report, staged) for name, report in reports.items())
-    together(load.spark, *steps)
+    return written
 
 
 def write_report(
@@ -74,64 +120,112 @@ def write_report(
         log.info("%s: %s", name, [row.asDict() for row in written.collect()])
 
 
+def last_keys(load: Load) -> dict[str, int]:
+    """The highest ``fact_key`` ever given, and a bound on each key that points to no member.
+
+    New members are numbered beyond that bound, so that none adopts an orphaned line. The fact is
+    scanned for this once; from then on the commits carry the figures.
+    """
+    warehouse = Warehouse.at(load.frozen())
+    if FACT_KEYS not in load.properties:
+        names = ("fact_key", *(dimension.key for dimension in DIMENSIONS))
+        highest = warehouse.fact.agg(*(or_zero(F.max(name)).alias(name) for name in names))
+        load.properties[FACT_KEYS] = highest.first().asDict()
+    return dict(load.properties[FACT_KEYS])
+
+
+def changes_of(table: str) -> str:
+    """The side table that lists what the latest merge did to a dimension."""
+    return f"{table.removeprefix('wh_')}_changes"
+
+
 def merge_dimension(
-    load: Load, dimension: Dimension, standing: DataFrame, lines: DataFrame
+    load: Load, dimension: Dimension, standing: Warehouse, lines: DataFrame, used_key: int = 0
 ) -> DataFrame:
-    """Write a dimension with the lines merged in, and what the merge had to decide or leave out."""
-    merge = DimensionMerge(dimension, standing, lines)
-    merged = load.write(dimension.table, merge.merged)
+    """Write a dimension with the lines merged in, and what the merge changed or had to decide."""
+    merge = DimensionMerge(dimension, standing.read(dimension.table), lines, used_key)
+    tables = {dimension.table: merge.merged, changes_of(dimension.table): merge.changes}
     if dimension is LOCATION:
-        load.write(LOCATION_CONFLICTS, merge.conflicts)
+        tables[LOCATION_CONFLICTS] = merge.conflicts
     if dimension is PRODUCT:
-        load.write(UNNAMED_PRODUCTS, merge.left_out)
-    return merged
+        tables[UNNAMED_PRODUCTS] = merge.left_out
+    for name, rows in tables.items():
+        load.write(name, rows)
+    return load.read(dimension.table)
 
 
 def extend_calendar(load: Load, standing: DataFrame, span: Span) -> DataFrame:
-    """Write the calendar with the days of the span added."""
-    return load.write("wh_date", lambda: calendar.extended(standing, span))
+    """Write the calendar with the missing days of the span added, and the list of those."""
+    added = missing_days(standing, span)
+    changes = added.select("date_key", F.lit(INSERTED).alias("change"))
+    days, _ = together(
+        load.spark,
+        lambda: load.write("wh_date", lambda: standing.unionByName(added)),
+        lambda: load.write(changes_of("wh_date"), lambda: changes),
+    )
+    return days
+
 
+def add_members(
+    load: Load, lines: DataFrame, span: Span, described_by: DataFrame | None = None
+) -> None:
+    """Add the unknown members of ``lines`` and the missing days of ``span``, and change no others.
 
-def merge_dimensions(load: Load, lines: DataFrame, standing: Warehouse) -> Span:
-    """Write all four dimensions with the lines merged in, and return the days that they span."""
+    A member's attributes are taken from the lines ``described_by``, if given.
+    """
+    standing, used = Warehouse.at(load.frozen()), last_keys(load)
 
-    def add_days() -> Span:
-        span = Span.of(lines)
-        extend_calendar(load, standing.calendar, span)
-        return span
+    def new_members(dimension: Dimension) -> DataFrame:
+        source = lines
+        if described_by is not None:
+            needed = {dimension.natural_key: lines.select(*dimension.natural_key).distinct()}
+            source = lookup(described_by, needed, "left_semi")
+        known = standing.read(dimension.table)
+        return DimensionMerge(dimension, known, source, used[dimension.key]).inserted()
 
-    merges = (
-        partial(merge_dimension, load, dimension, standing.read(dimension.table), lines)
-        for dimension in DIMENSIONS
+    together(
+        load.spark,
+        lambda: load.append("wh_date", lambda: missing_days(standing.calendar, span)),
+        *(partial(load.append, each.table, partial(new_members, each)) for each in DIMENSIONS),
     )
-    span, *_ = together(load.spark, add_days, *merges)
-    return span
 
 
-def screen_batch(
-    load: Load,
-    staged: DataFrame,
-    span: Span,
-    match_region: bool,
-    known_days: DataFrame | None = None,
-) -> DataFrame:
-    """The staged lines, screened against the dimensions that the load has written."""
-    places, unnamed = load.read(LOCATION.table, LOCATION.schema), load.read(UNNAMED_PRODUCTS)
-    return screen(staged, places, unnamed, span, known_days, match_region)
+def insert_lines(load: Load, lines: DataFrame) -> DataFrame:
+    """Add lines with a ``position`` to the fact under the next keys, and return them as written."""
+    used, warehouse = last_keys(load), Warehouse.at(load.frozen())
+    written = add_lines(load, lambda: fact_lines(lines, warehouse, used["fact_key"]))
+    load.properties[FACT_KEYS] = {**used, "fact_key": used["fact_key"] + written.count()}
+    return written
+
+
+def with_origin(rows: DataFrame, batch: Batch) -> DataFrame:
+    """``rows`` behind the ``load_id`` and ``source`` of their batch."""
+    origin = {"load_id": F.lit(batch.load_id), "source": F.lit(batch.source)}
+    return rows.select(*named(origin), "*")
+
+
+def set_aside(load: Load, name: str, batch: Batch, rows: DataFrame) -> DataFrame:
+    """Add a batch's rows to those of earlier loads, unless it has been loaded before."""
+    marked = with_origin(rows, batch)
+    earlier = load.read_or_empty(name, marked.schema).where(F.col("load_id") == batch.load_id)
+    return load.append(name, lambda: marked) if earlier.isEmpty() else marked
 
 
 def broken_dimensions(load: Load) -> list[str]:
     """The unique and not-null keys that the written dimensions break."""
     warehouse = Warehouse.at(load)
     tables = {name: warehouse.read(name) for name in WAREHOUSE_TABLES if name != "wh_fact"}
-    return _findings(*_key_violations(tables))
+    return _findings(_repeated_keys(tables), _missing_values(tables))
 
 
-def broken_lines(load: Load, lines: DataFrame) -> list[str]:
-    """The unique, not-null and foreign keys that these lines of the fact break."""
-    orphans = integrity.foreign_keys(lines, Warehouse.at(load))
+def broken_lines(load: Load, new: DataFrame, old: DataFrame) -> list[str]:
+    """The keys that ``new`` lines break, alone or with the ``old`` lines of the same orders."""
+    keys = union_all(lines.select("fact_key", *LINE_KEY) for lines in (new, old))
+    orphans = integrity.foreign_keys(new, Warehouse.at(load.frozen()))
     return _findings(
-        *_key_violations({"wh_fact": lines}), _violations(orphans, "orphan_lines", "foreign_key")
+        _repeated_keys({"wh_fact": keys}),
+        _missing_values({"wh_fact": new}),
+        _violations(orphans, "orphan_lines", "foreign_key"),
     )
 
 
@@ -143,11 +237,16 @@ def unaccounted_lines(load: Load, total: int, **parts: int) -> list[str]:
     return [f"{total} lines were read, but {parts} add up to {sum(parts.values())}"]
 
 
-def commit_unless(load: Load, findings: list[str]) -> None:
-    """Publish the load, or abandon it and raise if its checks found anything."""
+def abandon_if(load: Load, findings: list[str]) -> None:
+    """Give the load up and raise if its checks found anything."""
     if findings:
         load.abandon()
         raise LoadCheckError("; ".join(findings))
+
+
+def commit_unless(load: Load, findings: list[str]) -> None:
+    """Publish the load, or abandon it and raise if its checks found anything."""
+    abandon_if(load, findings)
     load.commit()
 
 
@@ -157,11 +256,12 @@ def log_row_counts(load: Load, names: Iterable[str]) -> None:
         log.info("%s wrote %s", load.job, load.row_counts(names))
 
 
-def _key_violations(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    return [
-        _violations(integrity.unique_keys(tables), "surplus_rows", "table_name", "key_columns"),
-        _violations(integrity.required_values(tables), "null_count", "table_name", "column_name"),
-    ]
+def _repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    return _violations(integrity.unique_keys(tables), "surplus_rows", "table_name", "key_columns")
+
+
+def _missing_values(tables: dict[str, DataFrame]) -> DataFrame:
+    return _violations(integrity.required_values(tables), "null_count", "table_name", "column_name")
 
 
 def _violations(report: DataFrame, count: str, *subject: str) -> DataFrame:

@@ -26,11 +26,8 @@ CHURN_MONTHS = 3
 
 def inactive_customers(warehouse: Warehouse, months: int = 12) -> DataFrame:
     """How many buying customers have not, and how many have, bought in the last ``months``."""
-    last_orders = warehouse.fact.groupBy("customer_key").agg(
-        F.max("order_date").alias("last_order")
-    )
-    is_active = F.col("last_order") >= F.add_months(warehouse.last_order_date(), -months)
-    customers = of_known_customers(last_orders, warehouse).select(is_active.alias("is_active"))
+    is_active = (F.col("last_order_date") >= F.add_months("today", -months)).alias("is_active")
+    customers = of_known_customers(warehouse.customer_totals(), warehouse).select(is_active)
     counts = {
         INACTIVE_LABEL.format(months=months): F.count_if(~F.col("is_active")),
         ACTIVE_LABEL.format(months=months): F.count_if("is_active"),

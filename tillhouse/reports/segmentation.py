@@ -118,33 +118,26 @@ def rfm_segment_migration(warehouse: Warehouse, months: int = 12) -> DataFrame:
 
 def customer_measures(warehouse: Warehouse) -> DataFrame:
     """Each buying customer's ``recency_days``, distinct ``order_count`` and ``total_sales``."""
-    return _per_customer(
-        warehouse,
-        "recency_days",
-        order_count=F.count_distinct("order_id"),
-        total_sales=or_zero(F.sum("sales")).cast(SALES_TOTAL),
+    per_key = warehouse.fact.groupBy("customer_key").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("order_count"),
+        or_zero(F.sum("sales")).cast(SALES_TOTAL).alias("total_sales"),
     )
+    per_key = materialize(per_key)
+    days = F.datediff(per_key.agg(F.max("last_order_date")).scalar(), "last_order_date")
+    known = of_known_customers(per_key, warehouse, "customer_id")
+    return known.select("customer_id", days.alias("recency_days"), "order_count", "total_sales")
 
 
 def _line_measures(warehouse: Warehouse) -> DataFrame:
-    return _per_customer(
-        warehouse,
-        "latest_order_date_diff",
-        number_of_orders=F.count("*"),
-        total_sales=F.sum("sales").cast(SALES_TOTAL),
+    return of_known_customers(warehouse.customer_totals(), warehouse, "customer_id").select(
+        "customer_id",
+        F.datediff("today", "last_order_date").alias("latest_order_date_diff"),
+        F.col("line_count").alias("number_of_orders"),
+        "total_sales",
     )
 
 
-def _per_customer(warehouse: Warehouse, recency: str, **measures: Column) -> DataFrame:
-    """``customer_id``, the days since its last order under the name ``recency``, and measures."""
-    per_key = warehouse.fact.groupBy("customer_key").agg(
-        F.max("order_date").alias("last_order_date"), *named(measures)
-    )
-    days = F.datediff(warehouse.last_order_date(), "last_order_date")
-    known = of_known_customers(per_key, warehouse, "customer_id")
-    return known.select("customer_id", days.alias(recency), *measures)
-
-
 def _mean(name: str, digits: int) -> Column:
     return rounded_ratio(F.sum(name), F.count(name), 2, digits)
 

@@ -19,6 +19,9 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def without_scheme(self, path: str) -> str:
+        return self._path(path).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -32,6 +35,9 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def signature(self, path: str) -> list[int]:
         """File count, bytes and modification time, which change when the content does."""
         summary = self._system.getContentSummary(self._path(path))
@@ -46,7 +52,7 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content: Any) -> None:
-        """Make a new file appear whole or not at all; raises if the path is taken."""
+        """Make a new file appear whole or not at all; raises if the path is seen to be taken."""
         folder = path.rpartition("/")[0]
         draft = self._path(f"{folder}/.{uuid.uuid4().hex}")
         stream = self._system.create(draft)

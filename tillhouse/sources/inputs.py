@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.schemas import EXPORT_FILE, ORDER_FEED, ORDER_LINES, require_schema
+from tillhouse.sources.schemas import (
+    EXPORT_FILE,
+    ORDER_FEED,
+    ORDER_LINES,
+    REPAIRED_LINES,
+    require_schema,
+)
 from tillhouse.sources.store import Snapshot
 
 CSV_FOLDER = "export_csv"
@@ -26,6 +32,11 @@ def read_order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return require_schema(Snapshot(spark, source_dir).read("order_feed"), ORDER_FEED)
 
 
+def read_repaired_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The repairs that were handed in for lines which earlier loads rejected."""
+    return require_schema(Snapshot(spark, source_dir).read("repaired_lines"), REPAIRED_LINES)
+
+
 def export_paths(source: Snapshot) -> list[str]:
     """Where the export lies: in the table ``export_file`` or else as files in ``export_csv``."""
     if source.has("export_file"):
@@ -47,25 +58,25 @@ def as_export_lines(text_files: DataFrame) -> DataFrame:
     return text_files.select(*origin, "value").toDF(*_SPLIT, "raw_text")
 
 
-def numbered_lines(export: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` lines of the export with their ``line_no``, counted from 1 in each file.
-
-    Text files carry no line numbers. One scan keeps the wanted lines and only counts the others
-    per split, so a file is neither sorted nor moved, however large it is.
-    """
+def with_read_order(export: DataFrame) -> DataFrame:
+    """Lines of text files with the order in which they were read, which only a scan can tell."""
     if "line_no" in export.columns:
-        return export.where(wanted)
-    in_order = export.withColumn("read_order", F.monotonically_increasing_id())
-    kept = in_order.groupBy(
-        *_SPLIT, F.when(wanted, F.struct("read_order", "raw_text")).alias("line")
-    )
-    tallies = materialize(kept.agg(F.count("*").alias("size"), F.min("read_order").alias("first")))
+        return export
+    return export.withColumn("read_order", F.monotonically_increasing_id())
+
 
-    splits = tallies.groupBy(*_SPLIT).agg(
-        F.sum("size").alias("size"), F.min("first").alias("first")
+def with_line_no(some: DataFrame, written: DataFrame) -> DataFrame:
+    """``some`` rows of a ``written`` :func:`with_read_order` table, with their ``line_no`` from 1.
+
+    Text files carry no line numbers. Only the number of lines in each split is needed to work them
+    out, so a file is neither sorted nor moved, however large it is.
+    """
+    if "line_no" in some.columns:
+        return some
+    splits = written.groupBy(*_SPLIT).agg(
+        F.count("*").alias("size"), F.min("read_order").alias("first")
     )
     so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(*_SPLIT, (so_far - F.col("size") + 1 - F.col("first")).alias("shift"))
-    found = lookup(tallies.where(F.isnotnull("line")), {_SPLIT: materialize(shifts)})
-    line_no = F.col("line.read_order") + F.col("shift")
-    return found.select("file_name", line_no.alias("line_no"), "line.raw_text")
+    shifted = lookup(some, {_SPLIT: materialize(shifts)})
+    return shifted.withColumn("line_no", F.col("read_order") + F.col("shift"))

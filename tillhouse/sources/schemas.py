@@ -47,6 +47,8 @@ def require_schema(rows: DataFrame, expected: StructType) -> DataFrame:
 PLACE = ("market", "country", "state", "city")
 LINE_KEY = ("order_id", "line_num")
 DATES = ("order_date", "ship_date")
+# Messages of the feed were sent in this order, whatever the order of their arrival.
+SENDING_ORDER = ("sent_at", "message_id")
 # The types in which the warehouse stores the four amounts of a line.
 AMOUNTS = {
     "sales": DecimalType(18, 4),
@@ -104,6 +106,15 @@ ORDER_FEED = columns(
     quantity=INT,
     **AMOUNTS,
 )
+REPAIRED_LINES = columns(
+    repair_id=LONG,
+    order_id=TEXT,
+    line_num=INT,
+    **dict.fromkeys(DATES, TEXT),
+    **dict.fromkeys(DESCRIPTIONS, TEXT),
+    quantity=INT,
+    **dict.fromkeys(AMOUNTS, DOUBLE),
+)
 
 WH_LOCATION = columns(
     location_key=LONG, market=TEXT, market2=TEXT, country=TEXT, state=TEXT, region=TEXT, city=TEXT

@@ -2,12 +2,14 @@
 
 Overwriting a Parquet folder in place leaves half a table if the job stops. A load therefore
 writes every table to a new subfolder and ends by adding one small commit file that names the
-current folders. Readers follow the latest commit, and nothing is ever deleted or rewritten::
+current folders. A table is exactly the rows in its folders, and nothing is ever deleted::
 
     root/wh_fact/00000002-1f0c93ab/      written by the second load
     root/_commits/00000002.json          the folders of each table after that load
     root/_steps/<load>/wh_fact.json      lets a stopped load skip what it has finished
     root/order_lines.parquet             a plain table, read if no commit has that name
+
+Tables for outside readers are written by :mod:`tillhouse.sources.published` instead.
 """
 
 from __future__ import annotations
@@ -18,16 +20,14 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import __version__
-from tillhouse.operators.frames import row_counts, small_table, union_all
+from tillhouse.operators.frames import row_counts, small_table
 from tillhouse.session import scratch_path
 from tillhouse.sources.files import Files
 
@@ -36,6 +36,12 @@ log = logging.getLogger(__name__)
 Rows = Callable[[], DataFrame]
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short name for the present content of these files and folders."""
+    signatures = [[path, *Files(spark, path).signature(path)] for path in paths]
+    return hashlib.sha256(json.dumps(signatures).encode()).hexdigest()[:16]
+
+
 class Snapshot:
     """The tables of a folder as of its latest commit. Later loads do not affect it."""
 
@@ -64,14 +70,18 @@ class Snapshot:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table, with the given columns or else all that it has."""
-        if name in self.tables:
-            return self._scan(self.tables[name], schema)
+        if schema is None and name in self.tables:
+            schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.scan(self.folders(name), schema)
+
+    def scan(self, folders: Collection[str], schema: StructType | None) -> DataFrame:
+        """The rows in some of a table's folders."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.folders(name))
+        return reader.parquet(*folders) if folders else small_table(self.spark, [], schema)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table that counts as empty until it is first written."""
-        return self.read(name, schema) if self.has(name) else small_table(self.spark, [], schema)
+        return self.scan(self.folders(name) if self.has(name) else [], schema)
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows stored in each of the named tables."""
@@ -103,70 +113,57 @@ class Snapshot:
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _scan(self, table: dict[str, Any], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(table["schema"])
-        folders = [self._locate(folder) for folder in table["folders"]]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        if not table.get("partition_by"):
-            return self.spark.read.schema(schema).parquet(*folders)
-        by_write = defaultdict(list)
-        for folder in folders:
-            by_write[folder.rpartition("/")[0]].append(folder)
-        scans = (
-            self.spark.read.schema(schema).option("basePath", base).parquet(*partitions)
-            for base, partitions in by_write.items()
-        )
-        return union_all(scans)
-
 
 class Load(Snapshot):
     """One run of a job. It sees its own writes; others see them after :meth:`commit`.
 
-    Tables are given as functions, so that a step which a stopped run of the same job on the
+    Tables are given as functions, so that a step which a stopped run of the same ``job`` on the
     same ``inputs`` has finished is not computed again. Without a ``root`` the load writes to a
-    new folder under ``spark.checkpoint.dir``. A folder takes one writer at a time.
+    new folder under ``spark.checkpoint.dir``. The caller sees to it that a folder has one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, job: str, inputs: Iterable[str] = ()):
         super().__init__(spark, root or scratch_path(spark, job))
         self.job = job
-        signatures = [[path, *Files(spark, path).signature(path)] for path in inputs]
-        self._identity = hashlib.sha256(json.dumps([__version__, signatures]).encode()).hexdigest()
+        self.input_id = fingerprint(spark, inputs)
 
     def write(self, name: str, rows: Rows, partition_by: str | None = None) -> DataFrame:
-        """Replace a table and return it as written."""
+        """Replace a table and return it as written.
+
+        The column ``partition_by`` names a subfolder for each row, and is not part of the table.
+        """
         self.tables[name] = self._step(name, name, rows, partition_by)
         return self.read(name)
 
-    def append(self, name: str, rows: Rows) -> DataFrame:
-        """Add rows to a table, leaving its files as they are, and return the added rows."""
-        added = self._step(name, name, rows)
-        table = self.tables.get(name, {**added, "folders": [], "settled": 0})
-        self.tables[name] = {**table, "folders": table["folders"] + added["folders"]}
-        return self._scan(added)
-
-    def replace_partition(self, name: str, value: int, rows: Rows) -> None:
-        """Replace the rows of one value of a partitioned table; no rows empties that partition."""
-        table = self.tables[name]
-        column = table["partition_by"]
-        written = self._step(name, name, lambda: rows().where(F.col(column) == value), column)
-        kept = [folder for folder in table["folders"] if not folder.endswith(f"/{column}={value}")]
-        self.tables[name] = {**table, "folders": kept + written["folders"]}
-
-    def start_from(self, source: Snapshot, name: str, schema: StructType, rename: str = "") -> None:
+    def append(
+        self,
+        name: str,
+        rows: Rows,
+        partition_by: str | None = None,
+        instead_of: Collection[str] = (),
+    ) -> DataFrame:
+        """Add rows to a table, ``instead_of`` those in some of its folders, and return them."""
+        added = self._step(name, f"{name}-rewritten" if instead_of else name, rows, partition_by)
+        table = self.tables.get(name, {**added, "folders": []})
+        kept = [folder for folder in table["folders"] if self._locate(folder) not in instead_of]
+        self.tables[name] = {**added, "folders": kept + added["folders"]}
+        folders = [self._locate(folder) for folder in added["folders"]]
+        return self.scan(folders, StructType.fromJson(added["schema"]))
+
+    def start_from(self, source: Snapshot, name: str, schema: StructType) -> None:
         """Unless a commit here has the table, take it from this folder or else from ``source``.
 
         Its files are referred to where they lie, not copied.
         """
-        if (rename or name) not in self.tables:
+        if name not in self.tables:
             folders = (self if self.has(name) else source).folders(name)
             inside = [folder.removeprefix(f"{self.root}/") for folder in folders]
-            self.tables[rename or name] = _table(inside, schema)
+            self.tables[name] = {"folders": inside, "schema": schema.jsonValue()}
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Start an empty table unless a commit here has one of that name."""
-        self.tables.setdefault(name, _table([], schema))
+    def empty(self, name: str, schema: StructType) -> None:
+        """Start a table anew, without rows."""
+        self.tables[name] = {"folders": [], "schema": schema.jsonValue()}
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the next commit."""
@@ -179,15 +176,6 @@ class Load(Snapshot):
         snapshot.tables = dict(self.tables)
         return snapshot
 
-    def compact(self, name: str, appends: int) -> None:
-        """Rewrite a table's recent appends as one folder once there are that many of them."""
-        table = self.tables[name]
-        settled, recent = table["folders"][: table["settled"]], table["folders"][table["settled"] :]
-        if len(recent) >= appends:
-            rows = self._scan({**table, "folders": recent})
-            folders = settled + self._step(name, f"{name}-compacted", lambda: rows)["folders"]
-            self.tables[name] = {**table, "folders": folders, "settled": len(folders)}
-
     def commit(self, **properties: Any) -> None:
         """Publish everything written so far. The load may then go on to a further commit."""
         self.properties = {**self.properties, **properties}
@@ -198,27 +186,22 @@ class Load(Snapshot):
 
     def abandon(self) -> None:
         """Give up what was written since the last commit, so that no restart picks it up."""
-        self.tables = Snapshot(self.spark, self.root).tables
+        committed = Snapshot(self.spark, self.root)
+        self.tables, self.properties = committed.tables, committed.properties
         self.commit()
 
-    def _step(self, name: str, step: str, rows: Rows, partition_by: str | None = None) -> dict:
-        run = f"{self.version + 1:08d}-{self.job}-{self._identity[:12]}"
+    def _step(self, name: str, step: str, rows: Rows, partition_by: str | None) -> dict:
+        run = f"{self.version + 1:08d}-{self.job}-{__version__}-{self.input_id}"
         receipt = f"{self.root}/_steps/{run}/{step}.json"
         if self.files.exists(receipt):
             log.info("%s keeps %s from a stopped run", self.job, name)
             return self.files.read_json(receipt)
         frame = rows()
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folders = [folder := f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"]
         frame.write.parquet(self._locate(folder), partitionBy=partition_by)
         if partition_by:
-            partitions = [f"{folder}/{part}" for part in self.files.names(self._locate(folder))]
-            written = {**_table(partitions, frame.schema), "partition_by": partition_by}
-        else:
-            written = _table([folder], frame.schema)
+            folders = [f"{folder}/{part}" for part in self.files.names(self._locate(folder))]
+            frame = frame.drop(partition_by)
+        written = {"folders": folders, "schema": frame.schema.jsonValue()}
         self.files.create_json(receipt, written)
         return written
-
-
-def _table(folders: list[str], schema: StructType) -> dict[str, Any]:
-    """A commit's entry for one table. The first ``settled`` folders are never compacted."""
-    return {"folders": folders, "schema": schema.jsonValue(), "settled": len(folders)}

@@ -28,11 +28,12 @@ def stream_export_ingest(
     load = Load(spark, output_dir, "stream-export")
 
     def apply(lines: DataFrame, batch_id: int) -> None:
+        records = staging.Records.of(lines)
         together(
             spark,
-            lambda: load.append(STAGING, lambda: staging.accepted_lines(lines)),
-            lambda: load.append(QUARANTINE, lambda: staging.quarantined_records(lines)),
-            lambda: FILE_TALLY.add(load, staging.file_tally(lines)),
+            lambda: load.append(STAGING, lambda: staging.stage(records.accepted())),
+            lambda: load.append(QUARANTINE, records.faulty),
+            lambda: FILE_TALLY.add(load, records.file_tally()),
         )
 
     run_stream(read_export_lines(Snapshot(spark, source_dir), pace), load, apply, pace)

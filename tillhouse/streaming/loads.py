@@ -2,58 +2,34 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.logic import all_of
-from tillhouse.operators.frames import last_key
+from tillhouse.operators.frames import materialize
+from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import with_positions
-from tillhouse.quality.rules import null_columns
+from tillhouse.plans import steps
+from tillhouse.plans.feed import PRODUCT_MESSAGES, lines_from_messages, load_messages
+from tillhouse.plans.steps import Batch
 from tillhouse.session import together
 from tillhouse.sources.schemas import (
     AMOUNTS,
     DATES,
-    DESCRIPTIONS,
     LINE_KEY,
-    LONG,
     ORDER_FEED,
     PLACE,
-    WH_FACT,
-    WH_PRODUCT,
-    columns,
+    SENDING_ORDER,
+    WAREHOUSE_TABLES,
 )
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.streaming.runner import Pace, read_feed, run_stream
-from tillhouse.streaming.state import SENDING_ORDER, KeyedTable, LineLog
-from tillhouse.warehouse.calendar import Span, missing_days
-from tillhouse.warehouse.dimensions import DIMENSIONS, PRODUCT, Dimension, DimensionMerge
-from tillhouse.warehouse.fact import date_keys, with_fact_keys
-from tillhouse.warehouse.star import (
-    STREAMED_FACT,
-    WITHDRAWN_MESSAGES,
-    Warehouse,
-    start_warehouse,
-    streamed_lines,
-)
-
-REQUIRED_COLUMNS = (*DATES, "customer_id", "product_id", "product_name", *PLACE)
-INCOMPLETE_MESSAGES = "incomplete_messages"
+from tillhouse.warehouse.dimensions import DIMENSIONS, PRODUCT, DimensionMerge
+from tillhouse.warehouse.fact import date_keys
+from tillhouse.warehouse.star import Warehouse, start_warehouse
 
 _NATURAL_KEYS = ("customer_id", "product_id", *PLACE)
-_STREAMED_SCHEMA = StructType(
-    [*WH_FACT, *(ORDER_FEED[name] for name in ("message_id", *_NATURAL_KEYS))]
-)
-
-FEED_LINES = LineLog("feed_lines", (*DATES, *DESCRIPTIONS, "quantity", *AMOUNTS))
-PRODUCT_VERSIONS = KeyedTable(
-    "product_versions",
-    key="product_id",
-    schema=StructType([*WH_PRODUCT, *columns(sent_at=TimestampType(), last_message_id=LONG)]),
-)
+_LATEST_SCHEMA = StructType([ORDER_FEED[name] for name in ("product_id", *SENDING_ORDER)])
 
 
 def stream_fact_append(
@@ -62,35 +38,21 @@ def stream_fact_append(
     """Add each order line of the feed to the fact once, and return the lines added so far.
 
     The message that was sent first counts. If it arrives after a later one has been loaded, that
-    one is withdrawn. Unknown customers, products, places and days are added to the dimensions,
-    and incomplete messages are set aside. A table that ``warehouse_dir`` does not hold yet starts
-    from the one in ``source_dir``.
+    one's line is taken out. Unknown customers, products, places and days are added to the
+    dimensions, and incomplete messages are set aside. A table that ``warehouse_dir`` does not hold
+    yet starts from the one in ``source_dir``.
     """
     source = Snapshot(spark, source_dir)
     load = Load(spark, warehouse_dir, "stream-fact")
     start_warehouse(load, source)
-    load.declare(STREAMED_FACT, _STREAMED_SCHEMA)
-    load.declare(WITHDRAWN_MESSAGES, columns(message_id=LONG))
-    loaded_keys = load.read("wh_fact", WH_FACT).select(*LINE_KEY)
-    (highest_key,) = Warehouse.at(load).fact.agg(F.max("fact_key")).first()
 
     def apply(messages: DataFrame, batch_id: int) -> None:
-        nonlocal highest_key
-        changes = FEED_LINES.advance(load, messages, loaded_keys)
-        missing = null_columns(REQUIRED_COLUMNS)
-        first = changes.where(F.col("sign") > 0).drop("sign").withColumn("missing_columns", missing)
-        is_complete = all_of(map(F.isnotnull, REQUIRED_COLUMNS))
-        displaced = changes.where(F.col("sign") < 0).select("message_id")
-        added, *_ = together(
-            spark,
-            lambda: _append_lines(load, first.where(is_complete), highest_key or 0),
-            lambda: load.append(INCOMPLETE_MESSAGES, lambda: first.where(~is_complete)),
-            lambda: load.append(WITHDRAWN_MESSAGES, lambda: displaced),
-        )
-        highest_key = added.agg(F.max("fact_key")).first()[0] or highest_key
-
-    run_stream(read_feed(source, FEED_LINES.feed_columns, pace), load, apply, pace)
-    return streamed_lines(load).select(
+        outcome = load_messages(load, Batch("order_feed", f"stream-{batch_id}", messages))
+        steps.abandon_if(load, outcome.findings)
+
+    run_stream(read_feed(source, ORDER_FEED.names, pace), load, apply, pace)
+    added = lookup(lines_from_messages(load), Warehouse.at(load).attributes(*_NATURAL_KEYS))
+    return added.select(
         *LINE_KEY,
         "message_id",
         *_NATURAL_KEYS,
@@ -104,72 +66,44 @@ def stream_fact_append(
 
 
 def stream_product_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(),
-    warehouse_dir: str | None = None,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each product's name and categories at those of its latest message, and return them.
 
-    A late message never overwrites a newer one, and a key never changes once it is given. The
-    products start as those of the warehouse in ``warehouse_dir``, or else in ``source_dir``.
+    The messages are merged into ``wh_product`` itself, so reports see a new name at once and new
+    products draw their keys where all loads do. A late message never overwrites a newer one. A
+    table that ``warehouse_dir`` does not hold yet starts from the one in ``source_dir``.
     """
     source = Snapshot(spark, source_dir)
-    load = Load(spark, output_dir, "stream-products")
-    standing = Snapshot(spark, warehouse_dir or source_dir)
-    load.start_from(standing, "wh_product", PRODUCT_VERSIONS.stored_schema, PRODUCT_VERSIONS.name)
-
-    def apply(messages: DataFrame, batch_id: int) -> None:
-        load.append(
-            PRODUCT_VERSIONS.name,
-            lambda: PRODUCT_VERSIONS.versions(_newer_products(load, messages), batch_id),
-        )
-
-    feed = read_feed(source, ("product_id", *SENDING_ORDER, *PRODUCT.attributes), pace)
-    run_stream(feed.dropna(subset=["product_id", "product_name"]), load, apply, pace)
-    return PRODUCT_VERSIONS.current(load).drop("segment", "sent_at")
-
-
-def _append_lines(load: Load, lines: DataFrame, highest_key: int) -> DataFrame:
-    """Add what the lines refer to to the dimensions, then the lines; return them as written."""
-    standing = Warehouse.at(load.frozen())
-
-    def add_members(dimension: Dimension) -> None:
-        merge = DimensionMerge(dimension, standing.read(dimension.table), lines)
-        load.append(dimension.table, merge.inserted)
-
-    def new_days() -> DataFrame:
-        return missing_days(
-            standing.calendar, Span.between(lines, F.least(*DATES), F.greatest(*DATES))
-        )
-
-    def keyed_lines() -> DataFrame:
-        keys = {}
-        for dimension in DIMENSIONS:
-            keys |= dimension.keys(load.read(dimension.table, dimension.schema), lines)
-        derived = {**date_keys(), "delivery_time": F.datediff("ship_date", "order_date")}
-        keyed = with_fact_keys(lookup(lines, keys).withColumns(derived), F.lit(highest_key))
-        return keyed.select(_STREAMED_SCHEMA.names)
-
-    members = (partial(add_members, dimension) for dimension in DIMENSIONS)
-    together(load.spark, lambda: load.append("wh_date", new_days), *members)
-    return load.append(STREAMED_FACT, keyed_lines)
-
-
-def _newer_products(load: Load, messages: DataFrame) -> DataFrame:
-    """The products whose latest message of the batch is newer than what is stored, with keys."""
-    newest = F.max(F.struct(*SENDING_ORDER, *PRODUCT.attributes))
-    latest = messages.groupBy("product_id").agg(newest.alias("message"))
-    stored = PRODUCT_VERSIONS.current(load, among=messages)
-    is_newer = F.isnull("last_message_id") | (
-        F.struct("message.sent_at", "message.message_id")
-        > F.struct("sent_at", F.col("last_message_id").alias("message_id"))
-    )
-    changed = latest.join(stored, "product_id", "left").where(is_newer).select(
-        "product_key", "product_id", "segment", "message.*", F.isnull("product_key").alias("is_new")
-    )
-    new_key = last_key(load.read(PRODUCT_VERSIONS.name), "product_key") + F.col("position")
-    return with_positions(changed, within="is_new").withColumns(
-        {"product_key": F.coalesce("product_key", new_key), "last_message_id": F.col("message_id")}
-    )
+    load = Load(spark, warehouse_dir, "stream-products")
+    start_warehouse(load, source, [PRODUCT.table, *filter(source.has, WAREHOUSE_TABLES)])
+    feed = read_feed(source, (*_LATEST_SCHEMA.names, *PRODUCT.attributes), pace)
+    named = feed.dropna(subset=["product_id", "product_name"])
+    run_stream(named, load, lambda messages, _: _merge_products(load, messages), pace)
+
+    latest = load.read_or_empty(PRODUCT_MESSAGES, _LATEST_SCHEMA)
+    products = Warehouse.at(load).product.drop("segment")
+    last_message_id = F.col("message_id").alias("last_message_id")
+    return products.join(latest, "product_id", "left").select(*products.columns, last_message_id)
+
+
+def _merge_products(load: Load, messages: DataFrame) -> None:
+    """Apply each product's latest message, unless a later one has been applied before."""
+    known = load.read_or_empty(PRODUCT_MESSAGES, _LATEST_SCHEMA)
+    newest = F.max(F.struct(*SENDING_ORDER, *PRODUCT.attributes)).alias("newest")
+    arrived = messages.groupBy("product_id").agg(newest).select("product_id", "newest.*")
+    sent = F.struct(*SENDING_ORDER)
+    before = narrowed(known, messages, "product_id").select("product_id", sent.alias("before"))
+    is_newer = F.isnull("before") | (sent > F.col("before"))
+    newer = materialize(arrived.join(before, "product_id", "left").where(is_newer).drop("before"))
+
+    def update_dimension() -> None:
+        used_key = load.properties.get(steps.FACT_KEYS, {}).get(PRODUCT.key, 0)
+        merge = DimensionMerge(PRODUCT, Warehouse.at(load).product, newer, used_key)
+        if not merge.changes().isEmpty():
+            load.write(PRODUCT.table, merge.merged)
+
+    def latest() -> DataFrame:
+        return known.join(newer, "product_id", "left_anti").unionByName(newer.select(known.columns))
+
+    together(load.spark, update_dimension, lambda: load.write(PRODUCT_MESSAGES, latest))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -13,9 +15,12 @@ from tillhouse.operators.frames import short_lived_work
 from tillhouse.sources.inputs import as_export_lines, export_paths
 from tillhouse.sources.schemas import EXPORT_FILE, ORDER_FEED
 from tillhouse.sources.store import Load, Snapshot
+from tillhouse.warehouse.layout import add_lines
 
-# A table's appends are rewritten as one folder when there are this many.
-APPENDS_PER_COMPACTION = 50
+# After this many micro-batches, the small folders that they added to a table are rewritten as one.
+# So the number of folders follows the size of a table, not the age of the stream.
+BATCHES_PER_MERGE = 50
+SMALL_FOLDER_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -64,9 +69,9 @@ def run_stream(
         if batch_id > load.properties.get(progress, -1):
             with short_lived_work(load.spark):
                 apply(batch, batch_id)
-            for name in list(load.tables):
-                load.compact(name, APPENDS_PER_COMPACTION)
             load.commit(**{progress: batch_id})
+            if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+                _merge_small_folders(load)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -81,6 +86,19 @@ def run_stream(
         query.stop()
 
 
+def _merge_small_folders(load: Load) -> None:
+    def is_small(name: str, folder: str) -> bool:
+        is_own = folder.startswith(f"{load.root}/{name}/")
+        return is_own and load.files.size(folder) < SMALL_FOLDER_BYTES
+
+    for name in list(load.tables):
+        small = list(takewhile(partial(is_small, name), reversed(load.folders(name))))
+        if len(small) > 1:
+            add = partial(add_lines, load) if name == "wh_fact" else partial(load.append, name)
+            add(partial(load.scan, small, load.read(name).schema), instead_of=small)
+    load.commit()
+
+
 def _read_table(source: Snapshot, name: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a plain table of the source folder."""
     (path,) = source.folders(name)

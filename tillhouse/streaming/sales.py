@@ -12,7 +12,7 @@ from tillhouse.reports.measures import of_known_customers
 from tillhouse.sources.schemas import DATE, LINE_KEY, LONG, TEXT, columns
 from tillhouse.sources.store import Load, Snapshot
 from tillhouse.streaming.runner import Pace, read_feed, run_stream
-from tillhouse.streaming.state import KeyedTable, LineLog, Totals
+from tillhouse.streaming.state import LineLog, Totals
 from tillhouse.warehouse.star import Warehouse, start_warehouse
 
 # A customer has come back if it had been silent for more than this many months.
@@ -33,18 +33,9 @@ DAILY_SALES = Totals(
 )
 CUSTOMER_LINES = LineLog("customer_lines", ("customer_id", "order_date", "sales"))
 CUSTOMER_HISTORY = "customer_history"
-ACTIVITY = KeyedTable(
-    "customer_activity",
-    key="customer_id",
-    schema=columns(
-        customer_id=TEXT,
-        new_lines=LONG,
-        line_count=LONG,
-        last_order_date=DATE,
-        total_sales=SALES_TOTAL,
-        status=TEXT,
-    ),
-)
+# What each micro-batch has added to, or taken from, each customer's purchases on a day.
+CUSTOMER_DAYS = "customer_days"
+CUSTOMER_DAYS_SCHEMA = columns(customer_id=TEXT, order_date=DATE, lines=LONG, sales=SALES_TOTAL)
 
 
 def stream_daily_market_sales(
@@ -77,6 +68,7 @@ def stream_customer_activity(
 
     ``status`` tells ``new`` customers and those who ``returned`` after a year from ``active``
     ones. The history is that of ``warehouse_dir``, or else ``source_dir``, at the first start.
+    A micro-batch only adds its own totals per customer and day; earlier lines are not read again.
     """
     source = Snapshot(spark, source_dir)
     load = Load(spark, output_dir, "stream-customers")
@@ -89,17 +81,40 @@ def stream_customer_activity(
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         changes = CUSTOMER_LINES.advance(load, messages, loaded_keys)
+        day = ["customer_id", "order_date"]
+        days = changes.dropna(subset=day).groupBy(day)
+        sales = F.sum(F.col("sign") * F.col("sales")).cast(SALES_TOTAL).alias("sales")
+        load.append(CUSTOMER_DAYS, lambda: days.agg(F.sum("sign").alias("lines"), sales))
 
-        def recounted() -> DataFrame:
-            log = narrowed(CUSTOMER_LINES.read(load), changes, "customer_id")
-            activity = _activity(log, narrowed(history, changes, "customer_id"))
-            touched = changes.select("customer_id").distinct()
-            return ACTIVITY.versions(activity.join(touched, "customer_id"), batch_id)
+    run_stream(read_feed(source, CUSTOMER_LINES.feed_columns, pace), load, apply, pace)
+    return customer_activity(load)
 
-        load.append(ACTIVITY.name, recounted)
 
-    run_stream(read_feed(source, CUSTOMER_LINES.feed_columns, pace), load, apply, pace)
-    return ACTIVITY.current(load).where(F.col("new_lines") > 0)
+def customer_activity(state: Snapshot) -> DataFrame:
+    """The figures of :func:`stream_customer_activity` from its folder, also while it runs."""
+    totals = state.read_or_empty(CUSTOMER_DAYS, CUSTOMER_DAYS_SCHEMA)
+    days = totals.groupBy("customer_id", "order_date").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales")
+    )
+    recent = days.where("lines > 0").groupBy("customer_id").agg(
+        F.sum("lines").alias("new_lines"),
+        F.min("order_date").alias("first_new_date"),
+        F.max("order_date").alias("last_new_date"),
+        F.sum("sales").alias("new_sales"),
+    )
+    status = (
+        F.when(F.isnull("old_lines"), "new")
+        .when(F.col("last_old_date") < F.add_months("first_new_date", -RETURN_MONTHS), "returned")
+        .otherwise("active")
+    )
+    return recent.join(state.read(CUSTOMER_HISTORY), "customer_id", "left").select(
+        "customer_id",
+        "new_lines",
+        (F.col("new_lines") + or_zero("old_lines")).alias("line_count"),
+        F.greatest("last_new_date", "last_old_date").alias("last_order_date"),
+        (or_zero("new_sales") + or_zero("old_sales")).cast(SALES_TOTAL).alias("total_sales"),
+        status.alias("status"),
+    )
 
 
 def _daily_increments(changes: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -137,32 +152,3 @@ def _customer_history(warehouse: Warehouse) -> DataFrame:
         F.sum("sales").alias("old_sales"),
     )
     return of_known_customers(per_key, warehouse, "customer_id").drop("customer_key")
-
-
-def _activity(log: DataFrame, history: DataFrame) -> DataFrame:
-    """The activity of the customers in ``log``; with all its lines displaced, one has 0 new."""
-    days = (
-        log.where(F.isnotnull("order_date"))
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum("sign").alias("lines"), F.sum(F.col("sign") * F.col("sales")).alias("sales"))
-    )
-    bought_on = F.when(F.col("lines") > 0, F.col("order_date"))
-    recent = days.groupBy("customer_id").agg(
-        F.sum("lines").alias("new_lines"),
-        F.min(bought_on).alias("first_new_date"),
-        F.max(bought_on).alias("last_new_date"),
-        F.sum("sales").alias("new_sales"),
-    )
-    status = (
-        F.when(F.isnull("old_lines"), "new")
-        .when(F.col("last_old_date") < F.add_months("first_new_date", -RETURN_MONTHS), "returned")
-        .otherwise("active")
-    )
-    return recent.join(history, "customer_id", "left").select(
-        "customer_id",
-        "new_lines",
-        (F.col("new_lines") + or_zero("old_lines")).alias("line_count"),
-        F.greatest("last_new_date", "last_old_date").alias("last_order_date"),
-        (or_zero("new_sales") + or_zero("old_sales")).cast(SALES_TOTAL).alias("total_sales"),
-        status.alias("status"),
-    )

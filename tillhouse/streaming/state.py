@@ -1,4 +1,4 @@
-"""The three kinds of state table that the streams keep. Only totals are ever rewritten."""
+"""The state behind running figures: which message counts for a line, and additive totals."""
 
 from __future__ import annotations
 
@@ -13,12 +13,9 @@ from tillhouse.functions.amounts import or_zero
 from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.history import narrowed
-from tillhouse.sources.schemas import INT, LINE_KEY, LONG, ORDER_FEED
+from tillhouse.sources.schemas import INT, LINE_KEY, ORDER_FEED, SENDING_ORDER
 from tillhouse.sources.store import Load, Snapshot
 
-# Of the messages for one order line, the first in this order counts.
-SENDING_ORDER = ("sent_at", "message_id")
-
 
 @dataclass(frozen=True)
 class LineLog:
@@ -72,32 +69,6 @@ class LineLog:
         return signed.select(*LINE_KEY, "message.*", "sign")
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """One current row per ``key``, kept by appending new versions; the latest batch's wins."""
-
-    name: str
-    key: str
-    schema: StructType
-
-    @property
-    def stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("batch_id", LONG)
-
-    def current(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, those whose key does not occur in it may be missing."""
-        versions = snapshot.read_or_empty(self.name, self.stored_schema)
-        if among is not None:
-            versions = narrowed(versions, among, self.key)
-        # Rows that the table started from have no batch id.
-        latest = F.max_by(F.struct(*self.schema.names), F.coalesce("batch_id", F.lit(-1)))
-        return versions.groupBy(self.key).agg(latest.alias("row")).select("row.*")
-
-    def versions(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``rows``, one per key, in the form in which they are appended."""
-        return rows.select(*self.schema.names, F.lit(batch_id).cast(LONG).alias("batch_id"))
-
-
 @dataclass(frozen=True)
 class Totals:
     """Additive figures per group. The groups are hours, days or files, so the table stays small."""

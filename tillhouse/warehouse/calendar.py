@@ -38,6 +38,10 @@ class Span:
         first, last = rows.agg(F.unix_date(F.min(start)), F.unix_date(F.max(end))).first()
         return cls(0, -1) if first is None or last is None else cls(first, last)
 
+    def within(self, other: Span) -> Span:
+        """The days that both spans hold."""
+        return Span(max(self.first, other.first), min(self.last, other.last))
+
     def holds(self, day: Column) -> Column:
         return F.unix_date(day).between(self.first, self.last)
 
@@ -72,11 +76,5 @@ def missing_days(standing: DataFrame, span: Span) -> DataFrame:
     return absent.select(WH_DATE.names)
 
 
-def extended(standing: DataFrame, span: Span) -> DataFrame:
-    """The standing calendar as it is plus the span's missing days, told apart by ``is_new``."""
-    added = missing_days(standing, span).withColumn("is_new", F.lit(True))
-    return standing.select(*WH_DATE.names, F.lit(False).alias("is_new")).unionByName(added)
-
-
 def _padded_name(names: str, index: Column) -> Column:
     return F.rpad(F.split(F.lit(names), " ")[index], NAME_WIDTH, " ")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import last_key
+from tillhouse.operators.frames import is_small, last_key, materialize
 from tillhouse.operators.history import narrowed
 from tillhouse.operators.ordering import with_positions
 from tillhouse.sources.schemas import PLACE, WAREHOUSE_TABLES
@@ -84,24 +84,32 @@ class DimensionMerge:
     """A batch of lines matched against a standing dimension.
 
     Known members keep their key and take the batch's attributes. New ones are numbered on from
-    the largest key. The match is computed once, when the first result is asked for.
+    the largest key, or from ``used_key`` if a fact line points beyond that. The match is computed
+    once, when the first result is asked for.
     """
 
-    def __init__(self, dimension: Dimension, standing: DataFrame, lines: DataFrame):
+    def __init__(
+        self, dimension: Dimension, standing: DataFrame, lines: DataFrame, used_key: int = 0
+    ):
         self.dimension = dimension
         self.standing = standing
         self.lines = lines
+        self.used_key = used_key
 
     def merged(self) -> DataFrame:
-        """The whole dimension after the merge, with the ``change`` that each row underwent."""
+        """The whole dimension after the merge."""
         updated = self._matched.where(F.col("change") == UPDATED)
         untouched = self.standing.join(updated, self.dimension.key, "left_anti")
-        untouched = untouched.select(*self.dimension.schema.names, F.lit(UNCHANGED).alias("change"))
-        return untouched.unionByName(self._with_change(INSERTED, UPDATED))
+        return untouched.unionByName(self._members(INSERTED, UPDATED))
 
     def inserted(self) -> DataFrame:
         """Only the new members, for loads that leave known ones as they are."""
-        return self._with_change(INSERTED).drop("change")
+        return self._members(INSERTED)
+
+    def changes(self) -> DataFrame:
+        """The natural keys of the members that are inserted or updated, with that ``change``."""
+        changed = self._matched.where(F.col("change").isin(INSERTED, UPDATED))
+        return changed.select(*self.dimension.natural_key, "change")
 
     def conflicts(self) -> DataFrame:
         """The members on whose attributes the batch disagrees, with those that won."""
@@ -115,20 +123,22 @@ class DimensionMerge:
         incomplete = self._matched.where((F.col("change") == _INCOMPLETE) & unknown)
         return incomplete.select(*self.dimension.natural_key, "line_count")
 
-    def _with_change(self, *changes: str) -> DataFrame:
+    def _members(self, *changes: str) -> DataFrame:
         key = self.dimension.key
-        new_key = last_key(self.standing, key) + F.col("position")
+        new_key = F.greatest(last_key(self.standing, key), F.lit(self.used_key)) + F.col("position")
         rows = self._matched.where(F.col("change").isin(*changes))
-        return rows.withColumn(key, F.coalesce(key, new_key)).select(
-            *self.dimension.schema.names, "change"
-        )
+        return rows.withColumn(key, F.coalesce(key, new_key)).select(self.dimension.schema.names)
 
     @cached_property
     def _matched(self) -> DataFrame:
         dimension = self.dimension
-        concerned = narrowed(self.standing, self.lines, *dimension.natural_key)
+        members = dimension.members(self.lines)
+        if not is_small(self.standing):
+            # Narrowing the dimension reads its keys again, which should not mean the whole batch.
+            members = materialize(members)
+        concerned = narrowed(self.standing, members, *dimension.natural_key)
         before = concerned.withColumn("before", F.struct(*dimension.attributes))
-        matched = dimension.members(self.lines).join(
+        matched = members.join(
             before.drop(*dimension.attributes), list(dimension.natural_key), "left"
         )
         matched = matched.withColumn("change", self._change()).drop("before")

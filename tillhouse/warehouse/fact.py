@@ -12,9 +12,18 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.logic import all_of, any_of, first_label, not_true
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import row_numbers
-from tillhouse.sources.schemas import AMOUNTS, DATES, INT, LINE_KEY, PLACE, STAGING, WH_FACT
+from tillhouse.sources.schemas import (
+    AMOUNTS,
+    DATES,
+    DESCRIPTIONS,
+    INT,
+    LINE_KEY,
+    PLACE,
+    STAGING,
+    WH_FACT,
+)
 from tillhouse.warehouse.calendar import Span
-from tillhouse.warehouse.dimensions import CUSTOMER, LOCATION, PRODUCT
+from tillhouse.warehouse.dimensions import DIMENSIONS, LOCATION
 from tillhouse.warehouse.star import Warehouse
 
 # Why a line cannot be loaded. The first reason that applies is recorded.
@@ -76,49 +85,54 @@ def screen(
     )
 
 
-def rejected_lines(screened: DataFrame) -> DataFrame:
-    """The staged lines that cannot be loaded, with the reason."""
-    return screened.where(F.isnotnull("reason")).select("reason", *STAGING.names)
+def slimmed(screened: DataFrame) -> DataFrame:
+    """Blank the descriptions that only a rejected line still needs, so they are not shuffled."""
+    needed = (*_DETAILS, "product_id", "customer_id")
+    spare = (name for name in DESCRIPTIONS if name not in needed)
+    is_rejected = F.isnotnull("reason")
+    return screened.withColumns({name: F.when(is_rejected, F.col(name)) for name in spare})
 
 
-def order_members(screened: DataFrame) -> DataFrame:
-    """The screened lines that belong to an order, cut down to what the fact needs of them."""
-    return screened.where(F.isnotnull("order_id")).select(
-        "row_id",
-        "order_id",
-        "location_key",
-        "product_id",
-        "customer_id",
-        "quantity",
-        *DATES,
-        *AMOUNTS,
-        *_DETAILS,
-        F.isnull("reason").alias("is_loadable"),
+def order_sizes(staged: DataFrame) -> DataFrame:
+    """Per ``order_id`` the ``count`` of lines, the first ``order_date`` and last ``ship_date``."""
+    return staged.groupBy("order_id").agg(
+        F.count("*").alias("count"),
+        F.min("order_date").alias("order_date"),
+        F.max("ship_date").alias("ship_date"),
     )
 
 
-def loadable_lines(members: DataFrame, counted_on: DataFrame | None = None) -> DataFrame:
-    """Those :func:`order_members` that have no fault, each with its ``line_num``.
+def with_line_numbers(lines: DataFrame, sizes: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Give each line its ``line_num`` unless it has one. ``sizes`` has each order's ``count``.
 
     Rejected lines use up a number too, so that loading one later collides with no other line.
-    ``counted_on`` may name a cheaper frame in which to find very large orders.
     """
+    if "line_num" in lines.columns:
+        return lines
     # The other columns break ties, so that a retried task gives every line the same number.
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*LINE_ORDER, *members.columns])]
-    numbered = row_numbers(members, "order_id", order, "line_num", counted_on)
-    return numbered.where("is_loadable").withColumn("line_num", F.col("line_num").cast(INT))
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*LINE_ORDER, *ties, *lines.columns])]
+    numbered = row_numbers(lines, "order_id", order, "line_num", sizes)
+    return numbered.withColumn("line_num", F.col("line_num").cast(INT))
+
 
+def as_rejected(lines: DataFrame) -> DataFrame:
+    """Numbered lines as they are set aside: the reason, the number kept free, and all values."""
+    line_num = F.when(F.isnotnull("order_id"), F.col("line_num")).alias("line_num")
+    return lines.select("reason", line_num, *STAGING.names)
 
-def fact_lines(lines: DataFrame, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Loadable lines in the shape of the fact, but for ``fact_key``.
 
-    ``warehouse`` holds the dimensions with the ``staged`` batch merged in.
+def fact_lines(lines: DataFrame, warehouse: Warehouse, last_key: int) -> DataFrame:
+    """Loadable lines as rows of the fact. ``warehouse`` has all the members that they refer to.
+
+    Each line has a ``position`` from 1, so its ``fact_key`` follows ``last_key`` without a gap.
     """
-    keys = PRODUCT.keys(warehouse.product, staged) | CUSTOMER.keys(warehouse.customer, staged)
-    keyed = lookup(lines, keys, counted_on=staged)
-    return keyed.withColumns(date_keys()).select(
-        *(F.col(field.name).cast(field.dataType) for field in WH_FACT if field.name != "fact_key")
-    )
+    keys = {}
+    for dimension in DIMENSIONS:
+        if dimension.key not in lines.columns:
+            keys |= dimension.keys(warehouse.read(dimension.table), lines)
+    derived = {**date_keys(), "fact_key": F.col("position") + last_key}
+    keyed = lookup(lines, keys).withColumns(derived)
+    return keyed.select(*(F.col(field.name).cast(field.dataType) for field in WH_FACT))
 
 
 def date_keys() -> dict[str, Column]:
@@ -126,21 +140,12 @@ def date_keys() -> dict[str, Column]:
     return {f"{name}_key": date_key(name) for name in DATES}
 
 
-def with_fact_keys(lines: DataFrame, above: Column) -> DataFrame:
-    """Put a unique ``fact_key`` greater than ``above`` in front of each line.
-
-    Each task draws from a block of its own, which leaves gaps but needs no pass over the lines.
-    A retried task has the same lines and the same block, so keys stay unique.
-    """
-    return lines.select((above + 1 + F.monotonically_increasing_id()).alias("fact_key"), "*")
-
-
 def with_natural_keys(
-    fact: DataFrame, warehouse: Warehouse, place_attributes: Sequence[str] = ()
+    fact: DataFrame, warehouse: Warehouse, place_attributes: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Fact rows with the places, products and customers that their surrogate keys stand for."""
     natural = (*PLACE, "product_id", "customer_id")
-    resolved = lookup(fact, warehouse.attributes(*natural, *place_attributes))
+    resolved = lookup(fact, warehouse.attributes(*natural, *place_attributes), how)
     return resolved.select(
         "fact_key",
         *LINE_KEY,

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import finite, or_zero
 from tillhouse.functions.dates import date_column
 from tillhouse.functions.records import field_value, record_fault, split_record
-from tillhouse.sources.inputs import numbered_lines
+from tillhouse.operators.frames import materialize
+from tillhouse.sources.inputs import with_line_no, with_read_order
 from tillhouse.sources.schemas import AMOUNTS, DATES, EXPORTER_COLUMNS, ORDER_LINES, STAGING, TEXT
 
 ACCEPTED, SKIPPED = "accepted", "skipped"
 HEADER_START = "row_id,"
+POSITION = ("file_name", "line_no")
 
 # The exporter's own columns are dropped, so any text will do in them.
 _FIELD_TYPES = {
     field.name: TEXT if field.name in EXPORTER_COLUMNS else field.dataType for field in ORDER_LINES
 }
+_KEPT_FIELDS = [name for name in ORDER_LINES.names if name not in EXPORTER_COLUMNS]
 
 
-def stage(lines: DataFrame) -> DataFrame:
+def stage(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Repair the flat table without dropping a line.
 
     Dates become dates or null, NaN and infinite amounts become null, ``delivery_time`` is added
-    and the exporter's own columns go. Text is left exactly as it is.
+    and the exporter's own columns go, like all others but those to ``keep``. Text is left
+    exactly as it is.
     """
     typed = lines.withColumns(
         {
@@ -33,34 +40,52 @@ def stage(lines: DataFrame) -> DataFrame:
         }
     )
     return typed.withColumn("delivery_time", F.datediff("ship_date", "order_date")).select(
-        STAGING.names
+        *STAGING.names, *keep
     )
 
 
-def accepted_lines(export: DataFrame) -> DataFrame:
-    """The sound records among the lines of the CSV export, as staging rows."""
-    records = export.where(_verdict() == ACCEPTED)
-    split = records.select(split_record(F.col("raw_text")).alias("fields"))
-    return stage(split.select(*(_value(F.col("fields"), name) for name in _FIELD_TYPES)))
-
-
-def quarantined_records(export: DataFrame) -> DataFrame:
-    """The faulty records among the lines of the CSV export, with their position and reason."""
-    faulty = numbered_lines(export, ~_verdict().isin(ACCEPTED, SKIPPED))
-    return faulty.select("file_name", "line_no", _verdict().alias("reason"), "raw_text")
-
-
-def file_tally(export: DataFrame) -> DataFrame:
-    """Per file, how many records were accepted, rejected and skipped, and the units accepted."""
-    verdict = F.col("verdict")
-    quantity = F.when(verdict == ACCEPTED, _value(split_record(F.col("raw_text")), "quantity"))
-    per_file = export.withColumn("verdict", _verdict()).groupBy("file_name")
-    return per_file.agg(
-        F.count_if(verdict == ACCEPTED).alias("accepted"),
-        F.count_if(~verdict.isin(ACCEPTED, SKIPPED)).alias("rejected"),
-        F.count_if(verdict == SKIPPED).alias("skipped"),
-        F.sum(or_zero(quantity)).alias("accepted_quantity"),
-    )
+@dataclass(frozen=True)
+class Records:
+    """The lines of the CSV export, each validated and parsed once, however many outputs follow."""
+
+    judged: DataFrame
+
+    @classmethod
+    def of(cls, export: DataFrame, parse: bool = True) -> Records:
+        """Without ``parse``, only :meth:`faulty` and :meth:`skipped` can be asked for."""
+        lines = with_read_order(export).withColumn("verdict", _verdict())
+        is_accepted, text = F.col("verdict") == ACCEPTED, F.col("raw_text")
+        fields = F.when(is_accepted, split_record(text))
+        split = lines.withColumns({"fields": fields, "raw_text": F.when(~is_accepted, text)})
+        values = (_value(F.col("fields"), name) for name in _KEPT_FIELDS if parse)
+        return cls(materialize(split.select(*lines.columns, *values)))
+
+    def accepted(self, with_position: bool = False) -> DataFrame:
+        """The sound records like rows of the flat table, with their dates still as text."""
+        sound = self.judged.where(F.col("verdict") == ACCEPTED)
+        if with_position:
+            return with_line_no(sound, self.judged).select(*_KEPT_FIELDS, *POSITION)
+        return sound.select(_KEPT_FIELDS)
+
+    def skipped(self) -> DataFrame:
+        """The headers and empty lines."""
+        return self.judged.where(F.col("verdict") == SKIPPED)
+
+    def faulty(self) -> DataFrame:
+        """The records that cannot be loaded, with their position and reason."""
+        faulty = self.judged.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
+        reason = F.col("verdict").alias("reason")
+        return with_line_no(faulty, self.judged).select(*POSITION, reason, "raw_text")
+
+    def file_tally(self) -> DataFrame:
+        """Per file, the records accepted, rejected and skipped, and the units accepted."""
+        verdict = F.col("verdict")
+        return self.judged.groupBy("file_name").agg(
+            F.count_if(verdict == ACCEPTED).alias("accepted"),
+            F.count_if(~verdict.isin(ACCEPTED, SKIPPED)).alias("rejected"),
+            F.count_if(verdict == SKIPPED).alias("skipped"),
+            F.sum(or_zero("quantity")).alias("accepted_quantity"),
+        )
 
 
 def _verdict() -> Column:

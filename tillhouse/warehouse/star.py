@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import small_table
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.amounts import SALES_TOTAL
+from tillhouse.functions.logic import any_of
+from tillhouse.operators.frames import materialize, small_table
 from tillhouse.sources.schemas import WAREHOUSE_TABLES, WH_FACT
 from tillhouse.sources.store import Load, Snapshot
-
-# A stream adds its lines to the first table. If an earlier version of a line turns up later,
-# the id of the message that it displaces goes to the second.
-STREAMED_FACT = "streamed_fact"
-WITHDRAWN_MESSAGES = "withdrawn_messages"
+from tillhouse.warehouse.layout import folders_of
 
 
 class Warehouse:
@@ -25,8 +23,10 @@ class Warehouse:
     ``read`` returns the table of a given name, so ``Warehouse(spark.table)`` works on a catalog.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], snapshot: Snapshot | None = None):
         self.read = read
+        self._snapshot = snapshot
+        self._once = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -40,15 +40,8 @@ class Warehouse:
 
     @classmethod
     def at(cls, snapshot: Snapshot) -> Warehouse:
-        """The warehouse in a snapshot, with the lines that a stream has added to the fact."""
-
-        def read(name: str) -> DataFrame:
-            table = snapshot.read(name, WAREHOUSE_TABLES[name])
-            if name == "wh_fact" and STREAMED_FACT in snapshot.tables:
-                return table.unionByName(streamed_lines(snapshot).select(WH_FACT.names))
-            return table
-
-        return cls(read)
+        """The warehouse in a snapshot."""
+        return cls(lambda name: snapshot.read(name, WAREHOUSE_TABLES[name]), snapshot)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -75,10 +68,38 @@ class Warehouse:
         """The fact with the ``order_year`` of each line."""
         return self.fact.withColumn("order_year", F.year("order_date"))
 
-    def lines_of(self, year: int) -> DataFrame:
-        """The lines of one order year. The filter is on the date, so it reaches the reader."""
-        first, last = (F.make_date(*map(F.lit, (year, *day))) for day in ((1, 1), (12, 31)))
-        return self.lines.where(F.col("order_date").between(first, last))
+    def lines_of(self, *years: int) -> DataFrame:
+        """The lines of some order years.
+
+        Of a fact that is stored by year, only their folders are opened. For any other, the filter
+        is on the date, so it reaches the reader.
+        """
+        stored = self._snapshot
+        fact = stored.scan(folders_of(stored, years), WH_FACT) if stored else self.fact
+
+        def day(*parts: int) -> Column:
+            return F.make_date(*map(F.lit, parts))
+
+        within = (F.col("order_date").between(day(year, 1, 1), day(year, 12, 31)) for year in years)
+        return fact.where(any_of(within))
+
+    def customer_totals(self) -> DataFrame:
+        """Each customer key's ``last_order_date``, ``line_count`` and ``total_sales``.
+
+        ``today`` is the last order date of all. All reports on this state share the one scan.
+        """
+        with self._once:
+            totals = self._customer_totals
+        return totals.withColumn("today", totals.agg(F.max("last_order_date")).scalar())
+
+    @cached_property
+    def _customer_totals(self) -> DataFrame:
+        totals = self.fact.groupBy("customer_key").agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count("*").alias("line_count"),
+            F.sum("sales").cast(SALES_TOTAL).alias("total_sales"),
+        )
+        return materialize(totals)
 
     def last_order_date(self) -> Column:
         """The day up to which the warehouse has orders, as a scalar subquery."""
@@ -95,26 +116,21 @@ class Warehouse:
         return tables
 
 
-def streamed_lines(snapshot: Snapshot) -> DataFrame:
-    """The lines that a stream has added to the fact and not withdrawn."""
-    withdrawn = {"message_id": snapshot.read(WITHDRAWN_MESSAGES)}
-    return lookup(snapshot.read(STREAMED_FACT), withdrawn, "left_anti")
-
-
 def start_warehouse(load: Load, source: Snapshot, names: Iterable[str] = WAREHOUSE_TABLES) -> None:
     """Take the named tables that the load's folder does not hold yet from ``source``."""
     for name in names:
-        if name == "wh_fact" and not load.has(name) and STREAMED_FACT in source.tables:
-            for streamed in (STREAMED_FACT, WITHDRAWN_MESSAGES):
-                load.start_from(source, streamed, source.read(streamed).schema)
         load.start_from(source, name, WAREHOUSE_TABLES[name])
 
 
+def warehouse_folders(state: Snapshot) -> list[str]:
+    """Where the tables of the star schema lie."""
+    names = filter(state.has, WAREHOUSE_TABLES)
+    return [folder for name in names for folder in state.folders(name)]
+
+
 def derive_from(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None, job: str
 ) -> tuple[Load, Warehouse]:
     """One state of the warehouse, and a load that resumes only while that state is current."""
     state = Snapshot(spark, warehouse_dir)
-    names = filter(state.has, (*WAREHOUSE_TABLES, STREAMED_FACT, WITHDRAWN_MESSAGES))
-    inputs = [folder for name in names for folder in state.folders(name)]
-    return Load(spark, output_dir, job, inputs), Warehouse.at(state)
+    return Load(spark, output_dir, job, warehouse_folders(state)), Warehouse.at(state)
