@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import assert_matches_sql, assert_same_rows, query, records, tuples
-from tillhouse.models import clusters, customers, margins, recommend, sql
+from tillhouse.models import clusters, customers, forecast, margins, recommend, sql
 from tillhouse.models.forecast import forecast_monthly_sales
 from tillhouse.reports.segmentation import customer_measures
 from tillhouse.sources.store import Snapshot
@@ -115,6 +115,53 @@ def test_customer_value_beats_repeating_the_last_year(spark, large_sample, tmp_p
     )
 
 
+def test_two_years_of_history_are_enough_to_learn_from(spark, large_sample, tmp_path):
+    warehouse = Warehouse.open(spark, large_sample)
+    warehouse.lines_of(2022, 2023).write.parquet(f"{tmp_path}/wh_fact.parquet")
+    warehouse.customer.write.parquet(f"{tmp_path}/wh_customer.parquet")
+    churn = as_pandas(customers.predict_customer_churn(spark, str(tmp_path)))
+    assert churn.churn_probability.nunique() > 100
+    assert ((churn.churn_probability - churn.churned) ** 2).mean() < churn.churned.var(ddof=0)
+
+    models = str(tmp_path / "models")
+    value = as_pandas(customers.predict_customer_value(spark, str(tmp_path), models))
+    assert Snapshot(spark, models).read(customers.VALUE_MODEL).first().is_trained
+    assert value.predicted_sales.sum() == pytest.approx(value.actual_sales.sum(), rel=0.35)
+
+
+def test_a_model_with_nothing_to_learn_from_says_so(spark, tmp_path, caplog):
+    lines = [made_up.fact_line(1, date(2022, 5, 20)), made_up.fact_line(2, date(2023, 6, 1))]
+    tables = {"wh_fact": lines, "wh_customer": [made_up.customer(1)]}
+    source, models = made_up.write_tables(tmp_path, tables), str(tmp_path / "models")
+    assert customers.predict_customer_value(spark, source, models).count() == 1
+    assert "untrained" in caplog.text
+    for name in (customers.CHURN_MODEL, customers.VALUE_MODEL):
+        assert not Snapshot(spark, models).read(name).first().is_trained
+
+
+def test_lines_are_scored_on_the_rounded_features_they_were_trained_on(spark, tmp_path):
+    earlier = [("0", "5"), ("0.5", "-5")] * 5
+    lines = [
+        made_up.fact_line(key, date(2022, 1, 1), discount=discount, profit=profit)
+        for key, (discount, profit) in enumerate(earlier)
+    ]
+    lines += [made_up.fact_line(key, discount=f"0.{key}") for key in (10, 49, 51)]
+    source = made_up.write_tables(tmp_path, {"wh_fact": lines})
+    scored = margins.predict_loss_lines(spark, source, feature_step=0.5)
+    chance = dict(tuples(scored.select("fact_key", "loss_probability")))
+    assert chance[10] < 0.5 < chance[49] == chance[51]
+
+
+def test_a_trend_counts_for_more_with_every_month_of_history(spark):
+    series = spark.range(2, 31).selectExpr("id AS market", "explode(sequence(1, id + 1)) AS month")
+    known = F.when(F.col("month") <= F.col("market"), 100.0 + F.col("month"))
+    lines = series.withColumn("line", forecast._trend_line(known)).where("month > market")
+    rise = tuples(lines.selectExpr("market", "(line - 100) / ((market + 1) / 2) - 1"))
+    shares = [share for _, share in sorted(rise)]
+    assert all(0 < step < 0.1 for step in np.diff(shares))
+    assert dict(rise)[forecast.HALF_TREND_MONTHS] == pytest.approx(0.5)
+
+
 def test_losses_are_predicted_better_than_by_discount_alone(spark, large_sample, tmp_path):
     predicted = margins.predict_loss_lines(spark, large_sample, str(tmp_path))
     statement = """

@@ -3,6 +3,10 @@
 Both models learn from how the customers' state at one day relates to the twelve months after it,
 and are then applied to their state twelve months later. The jobs hold the warehouse's last year
 back and return it next to the predictions, so that accuracy can be read off the result.
+
+With less than two years left to learn from, the first half predicts the second. The features are
+measured against the horizon, so what is learned on a shorter one carries over to a year. With
+less than two months, a warning is logged and the saved model has ``is_trained`` false.
 """
 
 from __future__ import annotations
@@ -52,17 +56,17 @@ def predict_customer_value(
     return test.select("customer_id", "prior_sales", "actual_sales", predicted)
 
 
-def customer_states(warehouse: Warehouse, day: Column) -> DataFrame:
-    """What is known on ``day`` of each customer that has bought by then, and its next year.
+def customer_states(warehouse: Warehouse, day: Column, months: int = HORIZON_MONTHS) -> DataFrame:
+    """What is known on ``day`` of each customer that has bought by then, and its next ``months``.
 
-    ``churned`` and ``actual_sales`` describe that year; no other column depends on it.
+    ``churned`` and ``actual_sales`` describe those months; no other column depends on them.
     """
     ordered = F.col("order_date")
     is_past = ordered <= F.col("day")
-    is_recent = is_past & (ordered > F.add_months("day", -HORIZON_MONTHS))
+    is_recent = is_past & (ordered > F.add_months("day", -months))
     days = (
         warehouse.fact.withColumn("day", day)
-        .where(ordered <= F.add_months("day", HORIZON_MONTHS))
+        .where(ordered <= F.add_months("day", months))
         .groupBy("customer_key", "day", "order_date")
         .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
     )
@@ -85,9 +89,10 @@ def customer_states(warehouse: Warehouse, day: Column) -> DataFrame:
     )
     active_days = F.col("tenure_days") - F.col("recency_days")
     rate = (F.col("purchase_days") + 1) / (active_days + PRIOR_DAYS)
-    features = (F.log1p("recent_days"), F.log(rate), F.log1p(rate * F.col("recency_days")))
+    years = F.lit(months / 12)
+    features = (F.log1p("recent_days"), F.log(rate * years), F.log1p(rate * F.col("recency_days")))
     known = of_known_customers(states.where(F.col("lines") > 0), warehouse, "customer_id")
-    return known.withColumns(dict(zip(CHURN_FEATURES, features, strict=True)))
+    return known.withColumns(dict(zip(CHURN_FEATURES, features, strict=True), horizon_years=years))
 
 
 def train_churn(states: DataFrame) -> DataFrame:
@@ -101,33 +106,42 @@ def churn_probability(model: Snapshot) -> Column:
 
 
 def train_value(states: DataFrame, churn: Column) -> DataFrame:
-    """The mean value of a line, and the factor that equates total predicted and actual sales."""
+    """The mean value of a line, and the factor that equates total predicted and actual sales.
+
+    Over less than a year that factor is partly the season, so it is shrunk toward 1 accordingly.
+    """
     line_value = states.agg(F.try_divide(F.sum("lifetime_sales"), F.sum("lines"))).first()[0] or 0.0
     actual = F.greatest(F.sum("actual_sales").cast("double"), F.lit(0.0))
-    factor = F.try_divide(actual, F.sum((1 - churn) * _yearly_sales(line_value)))
+    ratio = F.try_divide(actual, F.sum((1 - churn) * _run_rate(line_value)))
+    factor = F.pow(ratio, F.max("horizon_years"))
     return states.agg(
-        F.lit(line_value).alias("line_value"), F.coalesce(factor, F.lit(1.0)).alias("factor")
+        F.lit(line_value).alias("line_value"),
+        F.coalesce(factor, F.lit(1.0)).alias("factor"),
+        F.isnotnull(factor).alias("is_trained"),
     )
 
 
 def expected_sales(model: Snapshot) -> Column:
-    """The saved spending model's prediction: the chance of staying times the yearly run rate."""
-    line_value, factor = model.read(VALUE_MODEL).first()
-    return factor * (1 - churn_probability(model)) * _yearly_sales(line_value)
+    """The saved spending model's prediction: the chance of staying times the run rate."""
+    line_value, factor, _ = model.read(VALUE_MODEL).first()
+    return factor * (1 - churn_probability(model)) * _run_rate(line_value)
 
 
-def _yearly_sales(line_value: float) -> Column:
-    """Lines per year, the last year counting double, times the customer's value of a line."""
-    tenure, lines = F.col("tenure_days"), F.col("lines")
-    observed_days = tenure + F.least(tenure, F.lit(365)) + PRIOR_DAYS
-    yearly_lines = (lines + F.col("recent_lines") + 1) * 365 / observed_days
+def _run_rate(line_value: float) -> Column:
+    """Lines over the horizon, the recent ones counting double, times the value of a line."""
+    tenure, lines, horizon = F.col("tenure_days"), F.col("lines"), F.col("horizon_years") * 365
+    observed_days = tenure + F.least(tenure, horizon) + PRIOR_DAYS
+    expected_lines = (lines + F.col("recent_lines") + 1) * horizon / observed_days
     own_line_value = (F.col("lifetime_sales") + PRIOR_LINES * line_value) / (lines + PRIOR_LINES)
-    return yearly_lines * own_line_value
+    return expected_lines * own_line_value
 
 
 def _training_and_test(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The states two years and one year before the last order, so the two years do not overlap."""
-    (last_order_date,) = warehouse.fact.agg(F.max("order_date")).first()
-    cutoff = F.add_months(F.lit(last_order_date).cast("date"), -HORIZON_MONTHS)
-    earlier = customer_states(warehouse, F.add_months(cutoff, -HORIZON_MONTHS))
-    return materialize(earlier), customer_states(warehouse, cutoff)
+    """The states whose horizon ends a year before the last order, and those of that day."""
+    cutoff = F.add_months(F.max("order_date"), -HORIZON_MONTHS)
+    known = F.round(F.months_between(cutoff, F.min("order_date"))).cast("int")
+    day, known_months = warehouse.fact.agg(cutoff, known).first()
+    months = min(max(known_months or 0, 0) // 2, HORIZON_MONTHS)
+    today = F.lit(day).cast("date")
+    earlier = customer_states(warehouse, F.add_months(today, -months), months)
+    return materialize(earlier.where(F.lit(months > 0))), customer_states(warehouse, today)

@@ -13,8 +13,9 @@ from tillhouse.operators.ordering import fill_gaps
 from tillhouse.warehouse.star import Warehouse
 
 TEST_MONTHS = 12
-# A trend is fitted only to a full year or more; over less it would be the season in disguise.
-MIN_TREND_MONTHS = 12
+# Over a short history a slope is the season in disguise, so it is shrunk: to half over this many
+# months, and to 89% over twice as many.
+HALF_TREND_MONTHS = 12
 # Each month's seasonal factor is blended with this many market-months of no season at all.
 PRIOR_MARKET_MONTHS = 1
 
@@ -57,10 +58,11 @@ def with_forecast(series: DataFrame) -> DataFrame:
 
 
 def _trend_line(values: Column) -> Column:
-    """A market's least-squares line through ``values``, never below 0; null without any."""
+    """A market's ridge regression line through ``values``, never below 0; null without any."""
     market, month = Window.partitionBy("market"), F.col("month")
-    enough = F.count(values).over(market) >= MIN_TREND_MONTHS
-    slope = F.when(enough, F.regr_slope(values, month).over(market)).otherwise(0.0)
+    ridge = HALF_TREND_MONTHS * (HALF_TREND_MONTHS**2 - 1) / 12
+    spread = F.regr_sxx(values, month).over(market) + ridge
+    slope = F.regr_sxy(values, month).over(market) / spread
     line = F.avg(values).over(market) + slope * (month - F.regr_avgx(values, month).over(market))
     return F.when(line < 0, 0.0).otherwise(line)
 

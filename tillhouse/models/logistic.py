@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_table
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 # Just enough of a penalty to keep the coefficients finite when the classes can be separated.
 RIDGE = 1e-4
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
-    """The (``feature``, ``coefficient``) rows that predict the boolean ``label``.
+    """The (``feature``, ``coefficient``, ``is_trained``) rows that predict the boolean ``label``.
 
-    ``examples`` is read several times. Unless both outcomes occur there is only an intercept.
+    ``examples`` is read several times. Unless both outcomes occur nothing can be learned: a
+    warning is logged, and the model is a lone intercept that is marked as not trained.
     """
     values = F.array(*(F.col(name).cast("double") for name in features))
     rows = examples.select(
@@ -29,20 +33,23 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, weight: Column
         weight.cast("double").alias("weight"),
     )
     seen = dict(rows.groupBy("label").sum("weight").collect())
-    if len(seen) == 2:
+    is_trained = len(seen) == 2
+    if is_trained:
         model = LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-5).fit(rows)
         terms = [
             (INTERCEPT, model.intercept),
             *zip(features, map(float, model.coefficients), strict=True),
         ]
     else:
+        log.warning("the model of %s is untrained: its examples lack one outcome or both", label)
         terms = [(INTERCEPT, math.log((seen.get(1.0, 0) + 1) / (seen.get(0.0, 0) + 1)))]
-    return small_table(examples.sparkSession, terms, "feature string, coefficient double")
+    schema = "feature string, coefficient double, is_trained boolean"
+    return small_table(examples.sparkSession, [(*term, is_trained) for term in terms], schema)
 
 
 def probability(coefficients: DataFrame) -> Column:
     """The predicted probability for rows that have the model's features as columns."""
-    terms = dict(coefficients.collect())
+    terms = dict(coefficients.select("feature", "coefficient").collect())
     intercept = F.lit(terms.pop(INTERCEPT))
     log_odds = sum((F.col(name) * value for name, value in terms.items()), intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -22,8 +22,6 @@ LOSS_FEATURES = ("shortfall", "place_cost", "discount_or_mean", "lacks_discount"
 # A product's or country's own mean cost is blended with this many lines of its prior.
 PRODUCT_PRIOR_LINES = 2
 PLACE_PRIOR_LINES = 500
-# Costs are limited to this many list prices, so that one absurd profit cannot mark a product.
-MAX_COST = 3.0
 FLAT_SLOPE = 1e-9
 
 
@@ -48,20 +46,33 @@ def fit_discount_margin(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def predict_loss_lines(
-    spark: SparkSession, warehouse_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    model_dir: str | None = None,
+    feature_step: float = 0.01,
+    max_cost: float = 3.0,
 ) -> DataFrame:
-    """Learn from the earlier years which lines lose money, save that, and score the latest year."""
-    load, warehouse = derive_from(spark, warehouse_dir, model_dir, "loss-model")
+    """Learn from the earlier years which lines lose money, save that, and score the latest year.
+
+    Features are rounded to multiples of ``feature_step``, in training and scoring alike, so that
+    the fit runs on counts of like lines. A line's cost counts as at most ``max_cost`` list prices,
+    so that one absurd profit cannot mark a product.
+    """
+    job = f"loss-model-{feature_step}-{max_cost}"
+    load, warehouse = derive_from(spark, warehouse_dir, model_dir, job)
     lines = warehouse.fact.where((F.col("sales") > 0) & F.isnotnull("profit"))
     lines = lines.withColumn("is_loss", F.col("profit") < 0)
     (new_year,) = lines.agg(F.trunc(F.max("order_date"), "year")).first()
-    train_loss_model(load, lines.where(F.col("order_date") < F.lit(new_year)), warehouse)
+    earlier = lines.where(F.col("order_date") < F.lit(new_year))
+    train_loss_model(load, earlier, warehouse, feature_step, max_cost)
     load.commit()
     scored = score_lines(load, lines.where(F.col("order_date") >= F.lit(new_year)))
     return scored.select("fact_key", "is_loss", "loss_probability")
 
 
-def train_loss_model(load: Load, lines: DataFrame, warehouse: Warehouse) -> None:
+def train_loss_model(
+    load: Load, lines: DataFrame, warehouse: Warehouse, feature_step: float, max_cost: float
+) -> None:
     """Write a model of ``is_loss``: what products cost, and how a shortfall turns into a loss.
 
     A line's cost as a share of its list price follows from its margin and discount. A line loses
@@ -70,11 +81,12 @@ def train_loss_model(load: Load, lines: DataFrame, warehouse: Warehouse) -> None
     """
     kept = 1 - F.col("discount").cast("double")
     cost = (1 - F.col("profit").cast("double") / F.col("sales").cast("double")) * kept
-    limited = F.least(F.greatest(cost, F.lit(0.0)), F.lit(MAX_COST))
+    limited = F.least(F.greatest(cost, F.lit(0.0)), F.lit(float(max_cost)))
     lines = lines.withColumn("cost", F.when(kept > 0, limited))
 
     means = (or_zero(F.avg(name)).cast("double").alias(name) for name in ("cost", "discount"))
-    mean_cost = load.write(LINE_MEANS, lambda: lines.agg(*means)).first().cost
+    step = F.lit(float(feature_step)).alias("feature_step")
+    mean_cost = load.write(LINE_MEANS, lambda: lines.agg(*means, step)).first().cost
     together(
         load.spark,
         lambda: load.write(PRODUCT_COSTS, lambda: _product_costs(lines, warehouse, mean_cost)),
@@ -83,9 +95,8 @@ def train_loss_model(load: Load, lines: DataFrame, warehouse: Warehouse) -> None
 
     def coefficients() -> DataFrame:
         # Lines with like features are counted, so the iterations never pass over the fact.
-        alike = ((F.rint(F.col(name) * 100) / 100).alias(name) for name in LOSS_FEATURES)
         featured = _with_features(load, lines, own_cost=F.col("cost"))
-        cells = featured.groupBy("is_loss", *alike).count()
+        cells = featured.groupBy("is_loss", *LOSS_FEATURES).count()
         return logistic.fit(materialize(cells), LOSS_FEATURES, "is_loss", weight=F.col("count"))
 
     load.write(LOSS_MODEL, coefficients)
@@ -144,6 +155,5 @@ def _with_features(model: Snapshot, lines: DataFrame, own_cost: Column) -> DataF
         discount,
         F.isnull("discount").cast("double"),
     )
-    return lookup(lines, tables, "left").withColumns(
-        dict(zip(LOSS_FEATURES, features, strict=True))
-    )
+    rounded = (F.rint(value / means.feature_step) * means.feature_step for value in features)
+    return lookup(lines, tables, "left").withColumns(dict(zip(LOSS_FEATURES, rounded, strict=True)))
