@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
@@ -11,10 +12,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, settings, tuples, watch_writes
+from tests.helpers import assert_same_rows, settings, tuples, watch_plans, watch_writes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import materialize, small_table
-from tillhouse.operators.history import narrowed
+from tillhouse.operators.history import divided, key_ranges, narrowed
 from tillhouse.operators.joins import HOT_KEY_ROWS, hot_key_test, lookup
 from tillhouse.operators.ordering import fill_gaps, row_numbers, with_ntiles, with_positions
 from tillhouse.operators.pairs import frequent_pairs
@@ -58,6 +59,21 @@ def test_narrowing_keeps_the_keys_of_a_small_batch_only(spark):
     assert narrowed(history, batch.limit(0), "id").isEmpty()
 
 
+def test_one_old_id_gets_a_range_of_its_own(spark):
+    ids = [f"SO-2024-{number:06d}" for number in range(0, 90_000, 450)] + ["SO-2019-000007", None]
+    ranges = key_ranges(small_table(spark, [(each,) for each in ids], "id string"), "id")
+    assert ranges == [("SO-2019-000007", "SO-2019-000007"), ("SO-2024-000000", "SO-2024-089550")]
+    scattered = key_ranges(spark.range(500).selectExpr("string(id) AS id"), "id")
+    assert len(scattered) == 10
+    assert all(any(low <= str(n) <= high for low, high in scattered) for n in range(500))
+
+
+def test_divided_rows_are_all_there_once(spark):
+    likely, others = divided(spark.range(1_000), spark.range(0, 1_000, 100), "id")
+    assert sorted(tuples(likely) + tuples(others)) == tuples(spark.range(1_000))
+    assert others.where("id % 100 = 0").isEmpty()
+
+
 def test_a_crowded_filter_loses_no_key_and_lets_few_others_through(spark, monkeypatch):
     # As many keys per word as 30 million give the filter at its full size.
     monkeypatch.setattr("tillhouse.operators.history.WORD_INDEX_BITS", 10)
@@ -156,6 +172,20 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, large):
     assert sorted(tuples(found)) == sorted(expected)
 
 
+def test_hundreds_of_large_baskets_are_paired_as_two_numbers(spark):
+    chance = random.Random(5)
+    names = [f"product {number}" for number in range(1_500)]
+    baskets = [sorted(chance.sample(names, 70)) for _ in range(200)]
+    rows = [(f"order {at}", item) for at, items in enumerate(baskets) for item in items]
+    with watch_plans() as plans:
+        found = frequent_pairs(small_table(spark, rows, "basket string, item string"), 3)
+
+    pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(*pair, count) for pair, count in pairs.items() if count >= 3]
+    assert sorted(tuples(found.select("item_a", "item_b", "shared"))) == sorted(expected)
+    assert re.search(r"Exchange hashpartitioning\(a#\d+L, b#\d+L, ", "".join(plans))
+
+
 def test_giant_baskets_count_without_their_billions_of_pairs(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     small = small_table(spark, [(2, 5), (2, 77_777)], "basket bigint, item bigint")

@@ -4,14 +4,18 @@ Listing every pair of a basket is quadratic in its size. A pair that shares k ba
 found without the k - 1 largest baskets of either item (the prefix filter of Chaudhuri, Ganti
 and Kaushik, ICDE 2006). Those memberships are held back, so a giant basket proposes no pairs,
 and are afterwards looked up for the pairs that the other baskets proposed.
+
+Many large baskets still propose many pairs, so a pair is kept cheap: it is two numbers, and
+everything else about its items is attached to the few pairs that qualify.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize, union_all
+from tillhouse.functions.logic import not_true
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.joins import lookup
 
 LARGE_BASKET = 64
@@ -26,60 +30,73 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large: int = LARGE_BASK
     than ``large`` items are held back; that size does not change the result.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > large))
-    in_large = materialize(lookup(members, {"basket": large_baskets}))
+    large_baskets = materialize(
+        sizes.where(F.col("size") > large).withColumn("number", F.monotonically_increasing_id())
+    )
+    in_large = materialize(lookup(members, {"basket": large_baskets}).drop("basket"))
 
     items = materialize(_frequent_items(members, in_large, min_baskets))
     sized = lookup(members, {"basket": large_baskets}, "left")
     proposing = lookup(sized, {"item": items}, counted_on=members)
-    proposing = proposing.where(~F.array_contains("held_back", F.col("basket")))
+    proposing = proposing.where(not_true(F.array_contains("held_back", F.col("number"))))
     proposed = _pairs_in_blocks(proposing, large).groupBy("a", "b").count()
 
-    at_most = F.col("count") + F.size(F.array_union("a.held_back", "b.held_back"))
+    at_most = F.col("count") + F.col("a") % min_baskets + F.col("b") % min_baskets
     candidates = materialize(proposed.where(at_most >= min_baskets))
-    totals = union_all([candidates, _held_back_matches(candidates, in_large)]).groupBy(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
+    totals = candidates.union(_held_back_matches(candidates, items, in_large)).groupBy("a", "b")
+    frequent = totals.agg(F.sum("count").alias("shared")).where(F.col("shared") >= min_baskets)
+
+    described = items.select("code", F.struct("item", "baskets"))
+    ends = {end: described.toDF(end, f"of_{end}") for end in "ab"}
+    first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    return lookup(frequent, ends, counted_on=candidates).select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+        "shared",
     )
-    return totals.agg(F.sum("count").alias("shared")).where(F.col("shared") >= min_baskets)
 
 
 def _frequent_items(members: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
-    """The items in enough baskets, each with the fewer than ``min_baskets`` that it holds back."""
+    """The items in enough baskets, each with the fewer than ``min_baskets`` that it holds back.
+
+    An item's ``code`` is unique, and modulo ``min_baskets`` tells how many those are.
+    """
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "number")
     # Spark applies a limit on a row number before the shuffle too, so a hot item stays small.
     held_back = (
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("item")
-        .agg(F.collect_list("basket").alias("held_back"))
+        .agg(F.collect_list("number").alias("held_back"))
     )
     frequent = counts.where(F.col("baskets") >= min_baskets).join(held_back, "item", "left")
-    return frequent.withColumn("held_back", F.coalesce("held_back", F.array()))
+    filled = frequent.withColumn("held_back", F.coalesce("held_back", F.array()))
+    code = F.monotonically_increasing_id() * min_baskets + F.size("held_back")
+    return filled.withColumn("code", code)
 
 
 def _pairs_in_blocks(proposing: DataFrame, large: int) -> DataFrame:
     """Pair up what is left of each basket. A large one is joined block by block, in many tasks."""
     blocks = F.least(F.ceil(F.coalesce("size", F.lit(1)) / large), F.lit(MAX_BLOCKS))
-    item = F.struct("item", "baskets", "held_back")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    own_block = F.pmod(F.xxhash64("item"), blocks)
-    left = proposing.select("basket", every_block.alias("block"), item.alias("a"))
-    right = proposing.select("basket", own_block.alias("block"), item.alias("b"))
-    return left.join(right, ["basket", "block"]).where(F.col("a.item") < F.col("b.item"))
+    own_block = F.pmod(F.xxhash64("code"), blocks)
+    left = proposing.select("basket", every_block.alias("block"), F.col("code").alias("a"))
+    right = proposing.select("basket", own_block.alias("block"), F.col("code").alias("b"))
+    return left.join(right, ["basket", "block"]).where("a < b")
 
 
-def _held_back_matches(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+def _held_back_matches(candidates: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
     """One row for each basket that one item of a pair held back and the other is in as well."""
-
-    def probes(baskets: Column, item: str) -> DataFrame:
-        return candidates.select("a", "b", F.explode(baskets).alias("basket"), F.col(item))
-
-    of_a = probes(F.col("a.held_back"), "b.item")
-    only_of_b = probes(F.array_except("b.held_back", "a.held_back"), "a.item")
-    memberships = {("basket", "item"): in_large.select("basket", "item")}
-    found = lookup(of_a.unionByName(only_of_b), memberships, "left_semi")
+    holders = items.where(F.size("held_back") > 0)
+    # Both items are in a large basket if they share one, and then both hold something back.
+    held = {end: holders.select("code", "held_back").toDF(end, f"held_{end}") for end in "ab"}
+    pairs = lookup(candidates, held)
+    numbers = F.posexplode(F.array_union("held_a", "held_b")).alias("at", "number")
+    other = F.when(F.col("at") < F.size("held_a"), F.col("b")).otherwise(F.col("a"))
+    probes = pairs.select("*", numbers).select("a", "b", "number", other.alias("code"))
+    memberships = materialize(lookup(in_large, {"item": holders}).select("number", "code"))
+    found = lookup(probes, {("number", "code"): memberships}, "left_semi")
     return found.select("a", "b", F.lit(1).alias("count"))
