@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples, watch_plans
 from tillhouse.cli import find_jobs
 from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
@@ -17,18 +17,11 @@ REPORTS = find_jobs(["reports.jobs"])
 NUMBERED_BY_RANGE = re.compile("rfm_|recency_|product_sales_pareto")
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(result) -> str:
-        result.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_funnels_or_multiplies_its_rows(spark, awkward, as_on_a_cluster, plan_of, name):
-    plan = plan_of(REPORTS[name](spark, awkward))
+def test_no_report_funnels_or_multiplies_its_rows(spark, awkward, as_on_a_cluster, name):
+    with watch_plans() as steps:
+        steps.append(plan_of(REPORTS[name](spark, awkward)))
+    plan = "\n".join(steps)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert NUMBERED_BY_RANGE.match(name) or "Broadcast" not in plan
     # Only the partial results of an aggregate without groups may meet in one task.
@@ -48,23 +41,21 @@ def test_no_report_funnels_or_multiplies_its_rows(spark, awkward, as_on_a_cluste
         (quality.dq_invalid_entries, ["order_date ship_date quantity"]),
     ],
 )
-def test_each_table_is_scanned_once_for_the_columns_needed(spark, sample, plan_of, job, columns):
+def test_each_table_is_scanned_once_for_the_columns_needed(spark, sample, job, columns):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(job(spark, sample)))
     assert [" ".join(re.findall(r"(\w+)#", scan)) for scan in scans] == columns
 
 
-def test_a_small_dimension_is_broadcast(spark, sample, plan_of):
+def test_a_small_dimension_is_broadcast(spark, sample):
     assert plan_of(reports.seasonal_sales(spark, sample)).count("BroadcastHashJoin") == 3
 
 
-def test_the_fact_is_totalled_before_it_meets_a_large_dimension(
-    spark, sample, as_on_a_cluster, plan_of
-):
+def test_the_fact_is_totalled_before_it_meets_a_large_dimension(spark, sample, as_on_a_cluster):
     plan = plan_of(reports.subcategory_rank(spark, sample))
     assert re.search(r"HashAggregate\(keys=\[product_key#\w+\], functions=\[partial_sum", plan)
 
 
-def test_a_year_of_the_fact_is_filtered_in_the_reader(spark, sample, plan_of):
+def test_a_year_of_the_fact_is_filtered_in_the_reader(spark, sample):
     plan = plan_of(Warehouse.open(spark, sample).lines_of(2021))
     assert "GreaterThanOrEqual(order_date,2021-01-01)" in plan
 

@@ -6,8 +6,6 @@ run them on a second engine, over views named like the tables, and compare the r
 
 from __future__ import annotations
 
-from tillhouse.functions.segments import SEGMENTS
-
 
 def day(text: str) -> str:
     """The real ``yyyy-MM-dd`` day that a text starts with, or null."""
@@ -44,5 +42,16 @@ def percent(part: str, whole: str, places: int = 2, digits: int = 28) -> str:
 
 def segment(digits: str) -> str:
     """The customer segment for a text of three score digits."""
-    cases = (f"WHEN {digits} SIMILAR TO '{pattern}' THEN '{name}'" for name, pattern in SEGMENTS)
-    return f"CASE {' '.join(cases)} END"
+    r, f, m = (f"({digits})[{at}]::INTEGER" for at in (1, 2, 3))
+    return f"""CASE
+        WHEN {r} >= 4 AND {f} >= 4 AND {m} >= 4 THEN 'Champions'
+        WHEN {r} >= 3 AND {f} >= 4 AND {m} >= 3 THEN 'Loyal Customers'
+        WHEN {r} >= 4 AND {f} IN (2, 3) AND {m} >= 3 THEN 'Potential Loyalists'
+        WHEN {r} >= 4 AND {f} <= 2 THEN 'New Customers'
+        WHEN {r} >= 4 AND {f} <= 3 AND {m} <= 3 THEN 'Promising'
+        WHEN {r} <= 2 AND {f} >= 4 AND {m} >= 4 THEN 'Cannot Lose Them'
+        WHEN {r} <= 2 AND {f} >= 3 AND {m} >= 3 THEN 'At Risk'
+        WHEN {f} <= 2 AND {m} >= 4 THEN 'Big Spenders'
+        WHEN {digits} = '333' THEN 'Need Attention'
+        WHEN {r} <= 3 AND {f} <= 2 AND {m} <= 3 THEN 'About to Sleep'
+        WHEN {digits} IS NOT NULL THEN 'Others' END"""
