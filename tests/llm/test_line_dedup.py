@@ -55,11 +55,11 @@ def test_the_first_of_equal_and_alike_lines_stays(spark):
     assert not re.search("Python|Arrow|Pandas", "".join([*plans, plan_of(found)]))
 
 
-@pytest.mark.parametrize("small_bucket", [3, 1_000])
+@pytest.mark.parametrize("few_outsiders", [3, 1_000])
 def test_variants_of_a_template_are_linked_as_by_all_pairs(
-    spark, as_on_a_cluster, monkeypatch, small_bucket
+    spark, as_on_a_cluster, monkeypatch, few_outsiders
 ):
-    monkeypatch.setattr(line_dedup, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(line_dedup, "FEW_OUTSIDERS", few_outsiders)
     chance = random.Random(7)
     variants = [made_up.words(chance, 24)]
     for _ in range(120):

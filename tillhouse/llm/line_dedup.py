@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup
 
 PLACE = ("doc_id", "line_no")
 # Testing a line's sketch against this many others is cheaper than indexing its rare shingles.
-SMALL_BUCKET = 1_000
+FEW_OUTSIDERS = 1_000
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -75,38 +75,46 @@ def _distinct_lines(corpus: DataFrame, likeness: Likeness) -> DataFrame:
 def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> DataFrame:
     """(``node``, ``root``) for each distinct line that is linked to an earlier one.
 
-    Every line is compared with the first of its bucket, which settles most buckets. After that
-    only lines of one bucket that still lie in different components need comparing. Both times a
-    pair is made only if the lines' sketches allow that they are alike.
+    Every line is compared with one pivot in each of its buckets, which settles most of them. After
+    that only lines of one bucket that still lie in different components need comparing. Both times
+    a pair is made only if the lines' sketches allow that they are alike.
     """
     members = _shared_buckets(firsts)
     lines = _lines_at(corpus, work_table(members.select("place.*").distinct()))
-    sketches = likeness.sketches(lines.select("place.*", "line"), "line", PLACE)
+    sketches = likeness.sketches(lines.select("place.*", "line").repartition(*PLACE), "line", PLACE)
     sketches = work_table(sketches.select(F.struct(*PLACE).alias("place"), "sketch"))
 
-    pivots = members.groupBy("bucket").agg(F.min("place").alias("pivot"))
+    # The most typical line of a bucket is alike to the most others. Ties are drawn per bucket.
+    drawn = F.max(F.struct("company", F.xxhash64("bucket", "place"), "place"))["place"]
+    pivots = members.groupBy("bucket").agg(drawn.alias("pivot"))
     others = work_table(lookup(members, {"bucket": pivots}).where("place != pivot"))
-    star = _with_both(others.select("pivot", "place").toDF("a", "b").distinct(), sketches)
-    roots = find_roots(_links(star, lines, likeness))
+    star = others.select(F.least("pivot", "place"), F.greatest("pivot", "place")).toDF("a", "b")
+    roots = find_roots(_links(_with_both(star.distinct(), sketches), lines, likeness))
 
-    placed = work_table(with_roots(others.drop("pivot"), "place", roots))
-    mixed = placed.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("root") != F.max("root")).alias("is_mixed")
-    )
-    unsettled = work_table(lookup(placed, {"bucket": mixed.where("is_mixed")}))
+    placed = with_roots(others, "place", roots)
+    placed = placed.selectExpr("bucket AS key", "place", "root", "true AS indexed", "0L AS rank")
+    unsettled = _contested(work_table(placed))
     if unsettled.isEmpty():
         return roots
-    keyed = work_table(_meeting_keys(unsettled, lines, likeness).join(sketches, "place"))
-    links = _links(_pairs_across_components(keyed), lines, likeness)
-    return find_roots(roots.toDF("a", "b").unionByName(links))
+    is_crowded = F.col("outsiders") > FEW_OUTSIDERS
+    if not unsettled.where(is_crowded).isEmpty():
+        crowded = unsettled.where(is_crowded).select("place", "root").distinct()
+        by_shingle = _contested(_rare_shingles(crowded.join(lines, "place"), likeness))
+        unsettled = unsettled.where(~is_crowded).unionByName(by_shingle)
+    pairs = _pairs_across_components(unsettled.join(sketches, "place"), likeness.bands)
+    return find_roots(roots.toDF("a", "b").unionByName(_links(pairs, lines, likeness)))
 
 
 def _shared_buckets(firsts: DataFrame) -> DataFrame:
-    """(``bucket``, ``place``) for the buckets that hold more than one line."""
+    """(``bucket``, ``place``) for the buckets that hold more than one line.
+
+    A line's ``company`` is the total size of its buckets.
+    """
     filed = firsts.select("place", F.explode("buckets").alias("bucket"))
-    shared = work_table(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    likely = narrowed(filed, shared, "bucket")
-    return work_table(lookup(likely, {"bucket": shared}, counted_on=filed))
+    shared = work_table(filed.groupBy("bucket").count().where("count > 1"))
+    members = lookup(narrowed(filed, shared, "bucket"), {"bucket": shared}, counted_on=filed)
+    company = F.sum("count").over(Window.partitionBy("place.doc_id", "place.line_no"))
+    return work_table(members.select("bucket", "place", company.alias("company")))
 
 
 def _lines_at(corpus: DataFrame, places: DataFrame) -> DataFrame:
@@ -128,50 +136,64 @@ def _links(sketched: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFra
     return likeness.verified(_with_both(pairs, lines), "of_a", "of_b")
 
 
-def _meeting_keys(unsettled: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Keys such that two alike lines of a bucket share one, and one of them is ``indexed`` by it.
+def _contested(keyed: DataFrame) -> DataFrame:
+    """The rows (``key``, ``place``, ``root``, ``indexed``) of the keys that may yet give a link.
+
+    Adds the root of the key's largest component as ``main``, and the number of ``outsiders``.
+    """
+    components = keyed.groupBy("key", "root").agg(
+        F.count("*").alias("size"), F.bool_or("indexed").alias("indexed")
+    )
+    keys = components.groupBy("key").agg(
+        F.max(F.struct("size", "root"))["root"].alias("main"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.bool_or("indexed").alias("indexed"),
+    )
+    open_keys = keys.where("outsiders > 0 AND indexed").drop("indexed")
+    return work_table(lookup(keyed, {"key": open_keys}))
+
+
+def _rare_shingles(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """Keys to replace a bucket in which many lines are unlike, such as variants of one template.
 
-    A small bucket is such a key itself. Lines of a crowded bucket, often variants of one template,
-    use their rarest shingles instead. Two alike lines must share one of those, by the prefix
-    filter of Xiao et al., "Efficient similarity joins for near duplicate detection" (WWW 2008).
+    Two alike lines share one of their rarest shingles, and the shorter one is ``indexed`` by it.
+    That is the prefix filter of Xiao et al., "Efficient similarity joins for near duplicate
+    detection" (WWW 2008).
     """
-    is_small = F.col("size") <= SMALL_BUCKET
-    by_bucket = unsettled.where(is_small).select("bucket", "place", "root", F.lit(True))
-    by_bucket = by_bucket.toDF("key", "place", "root", "indexed")
-    crowded = unsettled.where(~is_small).select("place", "root")
-    if crowded.isEmpty():
-        return by_bucket
-    crowded = crowded.distinct().join(lines, "place")
-    sets = crowded.withColumn("all", likeness.shingles(F.col("line")))
-    each = F.explode_outer("all").alias("shingle")
+    sets = lines.withColumn("all", likeness.shingles(F.col("line")))
+    each = F.explode_outer("all").alias("key")
     shingles = work_table(sets.select("place", "root", F.size("all").alias("size"), each))
-    counted = lookup(shingles, {"shingle": shingles.groupBy("shingle").count()})
-    rarer = F.row_number().over(Window.partitionBy("place").orderBy("count", "shingle")) - 1
+    counted = lookup(shingles, {"key": shingles.groupBy("key").count()})
+    rarer = F.row_number().over(Window.partitionBy("place").orderBy("count", "key")) - 1
     ranked = counted.withColumn("rest", (F.col("size") - rarer) / F.col("size") + 1e-9)
     threshold = likeness.threshold
-    by_shingle = ranked.where(F.col("rest") >= threshold).select(
-        F.xxhash64("shingle"), "place", "root", F.col("rest") >= 2 * threshold / (1 + threshold)
-    )
-    return by_bucket.union(by_shingle)
+    indexed = (F.col("rest") >= 2 * threshold / (1 + threshold)).alias("indexed")
+    prefixes = ranked.where((F.col("rest") >= threshold) & (F.col("count") > 1))
+    rank = F.col("count").alias("rank")
+    return work_table(prefixes.select("key", "place", "root", indexed, rank))
 
 
-def _pairs_across_components(keyed: DataFrame) -> DataFrame:
+def _pairs_across_components(contested: DataFrame, remembered: int) -> DataFrame:
     """The pairs of places that share a key but not a component, with their sketches.
 
-    The lines of a key's largest component meet only the other lines, never each other.
+    The lines of a key's main component meet only the outsiders, never each other. Each line
+    carries its first few keys by ``rank``, and a pair that has met under one is not made again.
     """
-    sizes = keyed.groupBy("key", "root").count()
-    largest = sizes.groupBy("key").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("components")
-    )
-    contested = lookup(keyed, {"key": work_table(largest.where("components > 1"))})
-    in_main = F.col("root") == F.col("main")
-    sides = F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True])))
-    asking = contested.select("key", in_main, "place", "root", "sketch")
-    indexed = contested.where("indexed").select("key", sides, "place", "root", "sketch")
-    asking, indexed = (
-        rows.toDF("key", "side", end, f"root_{end}", f"of_{end}")
-        for end, rows in (("a", asking), ("b", indexed))
-    )
-    met = asking.join(indexed, ["key", "side"]).where("root_a != root_b")
-    return met.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    in_order = Window.partitionBy("place").orderBy("rank", "key")
+    leading = F.when(F.row_number().over(in_order) <= remembered, F.col("key"))
+    earlier = F.collect_list("leading").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = work_table(contested.withColumn("leading", leading).withColumn("earlier", earlier))
+
+    def side(end: str, lines: DataFrame, number: Column) -> DataFrame:
+        own = lines.select("key", number, "place", "root", "sketch", "earlier", "indexed")
+        details = (f"{name}_{end}" for name in ("root", "of", "met", "indexed"))
+        return own.toDF("key", "side", end, *details)
+
+    # Outsiders ask on side 0, where all answer; the others on side 1, where only outsiders do.
+    in_main = (F.col("root") == F.col("main")).cast("int")
+    asking = side("a", rows, in_main)
+    asked = side("b", rows.where("indexed"), F.explode(F.sequence(F.lit(0), 1 - in_main)))
+    # Two indexed outsiders would each find the other.
+    met = asking.join(asked, ["key", "side"]).where("side = 1 OR NOT indexed_a OR a < b")
+    new = met.where("NOT arrays_overlap(met_a, met_b) AND root_a != root_b")
+    return new.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # Shingles are hashed this many to a row, which shares the cost of finding the row's group.
 SHINGLES_PER_ROW = 16
-SKETCH_WORDS = 16
+# A sketch has at least two bits per shingle, so it is as telling for long lines as for short ones.
+SHINGLES_PER_SKETCH_WORD = 32
 
 # In UTF-32 a shingle can be cut out without walking through the characters before it.
 _WIDTH = 4
@@ -59,20 +60,39 @@ class Likeness:
         See Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with
         bitwise operations" (Information Systems, 2020).
         """
-        each = lines.select(*key, F.explode_outer(self.shingles(F.col(line))).alias("_hash"))
-        word = f"shiftright(_hash, 6) & {SKETCH_WORDS - 1}"
-        flips = (f"shiftleft(bigint(({word}) = {n}), int(_hash & 63))" for n in range(SKETCH_WORDS))
-        words = (F.expr(f"bit_xor({flip})") for flip in flips)
-        return each.groupBy(*key).agg(F.array(*words, F.count("*")).alias("sketch"))
+        sets = lines.select(*key, self.shingles(F.col(line)).alias("_set"))
+        width = F.pow(2, F.ceil(F.log2(F.ceil(F.size("_set") / SHINGLES_PER_SKETCH_WORD))))
+        sets = sets.withColumns({"_size": F.size("_set"), "_top": width.cast("bigint") - 1})
+        # Flipping a bit of every word twice changes nothing, but leaves no word without a row.
+        every_word = F.sequence(F.lit(0), "_top")
+        flips = sets.withColumn("_all", F.concat("_set", every_word, every_word))
+        flips = flips.select(*key, "_size", "_top", F.explode_outer("_all").alias("_hash"))
+        words = flips.groupBy(*key, "_size", F.expr("_hash & _top AS _word")).agg(
+            F.expr("bit_xor(shiftleft(1L, int(shiftrightunsigned(_hash, 58)))) AS _bits")
+        )
+        bitmap = F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"].alias("bitmap")
+        sketch = F.struct(F.max("_size").alias("size"), bitmap)
+        return words.groupBy(*key).agg(sketch.alias("sketch"))
 
     def may_be_alike(self, one: Column, other: Column) -> Column:
         """Whether two sketches leave it possible. It never fails for lines that are alike.
 
-        Shared shingles cancel out, so each differing bit stands for a shingle of one line only.
+        Shared shingles cancel out, so each differing bit stands for a shingle of one line only. A
+        bitmap of twice the other's width is folded onto itself.
         """
-        differing = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(SKETCH_WORDS))
-        allowed = (1 - self.threshold) / (1 + self.threshold) + _SLACK
-        return differing <= allowed * (one[SKETCH_WORDS] + other[SKETCH_WORDS])
+        sizes, (a, b) = (one["size"], other["size"]), (one["bitmap"], other["bitmap"])
+        width = F.least(F.size(a), F.size(b))
+
+        def folded(bitmap: Column) -> Column:
+            halves = (F.slice(bitmap, start, width) for start in (F.lit(1), width + 1))
+            both = F.zip_with(*halves, lambda low, high: low.bitwiseXOR(high))
+            return F.when(F.size(bitmap) == width, bitmap).otherwise(both)
+
+        per_word = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        differing = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
+        allowed = ((1 - self.threshold) / (1 + self.threshold) + _SLACK) * sum(sizes)
+        similar_size = F.least(*sizes) >= (self.threshold - _SLACK) * F.greatest(*sizes)
+        return similar_size & ((F.size(a) + F.size(b) > 3 * width) | (differing <= allowed))
 
     def band_keys(self, lines: DataFrame, line: str, key: Sequence[str]) -> DataFrame:
         """For each ``key``, which names one row, the ``buckets`` of its line: one hash per band.
