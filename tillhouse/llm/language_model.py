@@ -165,8 +165,9 @@ def _score(
     divided by that symbol's mass.
     """
     vocabulary = Vocabulary(**fields.value)
+    is_known = vocabulary.counts > 0
     # Rank -1, a rare token, reads the zero at the end.
-    log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)
+    log_counts = np.append(np.log10(vocabulary.counts + SMOOTHING) * is_known, 0)
     for part in slices(batches, LOOKUP_BYTES):
         words = Words.split(part["text"], LOWER_CASE)
         ranks = vocabulary.ranks(words)
@@ -179,7 +180,7 @@ def _score(
             {
                 "doc_id": part["doc_id"],
                 "n_tokens": n_tokens,
-                "n_frequent": words.counts - n_rare + (vocabulary.counts[0] > 0),
+                "n_frequent": words.counts - n_rare + is_known[0],
                 "log_counts": of_words + log_counts[0],
                 "log_shares": np.add.reduceat(shares, running_starts(n_tokens)[:-1]) / np.log(10),
                 "rare": nest(words.strings.filter(ranks < 0), rare_in, len(part)),
