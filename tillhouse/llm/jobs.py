@@ -150,3 +150,17 @@ def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _label_is_held_out() -> Column:
     return fold(3) == 1
+
+
+JOBS = (
+    exact_dedup,
+    substring_dedup,
+    line_dedup,
+    simhash_dedup,
+    decontamination,
+    personal_data,
+    quality_scores,
+    language_model_scores,
+    source_mix,
+    chat_format,
+)
