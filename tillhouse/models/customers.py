@@ -25,8 +25,8 @@ HORIZON_MONTHS = 12
 CHURN_MODEL = "churn_model"
 VALUE_MODEL = "value_model"
 CHURN_FEATURES = ("recent_purchases", "purchase_rate", "missed_purchases")
-# A customer's own rates are blended with this many days of no purchase and lines of average
-# value, so that one large order of a newcomer is not taken for its habit.
+# A customer's own rates are blended with this many days of no purchase per year of the horizon and
+# lines of average value, so that one large order of a newcomer is not taken for its habit.
 PRIOR_DAYS = 180
 PRIOR_LINES = 20
 
@@ -88,8 +88,8 @@ def customer_states(warehouse: Warehouse, day: Column, months: int = HORIZON_MON
         F.bool_and(is_past).alias("churned"),
     )
     active_days = F.col("tenure_days") - F.col("recency_days")
-    rate = (F.col("purchase_days") + 1) / (active_days + PRIOR_DAYS)
     years = F.lit(months / 12)
+    rate = (F.col("purchase_days") + 1) / (active_days + PRIOR_DAYS * years)
     features = (F.log1p("recent_days"), F.log(rate * years), F.log1p(rate * F.col("recency_days")))
     known = of_known_customers(states.where(F.col("lines") > 0), warehouse, "customer_id")
     return known.withColumns(dict(zip(CHURN_FEATURES, features, strict=True), horizon_years=years))
@@ -129,9 +129,9 @@ def expected_sales(model: Snapshot) -> Column:
 
 def _run_rate(line_value: float) -> Column:
     """Lines over the horizon, the recent ones counting double, times the value of a line."""
-    tenure, lines, horizon = F.col("tenure_days"), F.col("lines"), F.col("horizon_years") * 365
-    observed_days = tenure + F.least(tenure, horizon) + PRIOR_DAYS
-    expected_lines = (lines + F.col("recent_lines") + 1) * horizon / observed_days
+    tenure, lines, years = F.col("tenure_days"), F.col("lines"), F.col("horizon_years")
+    observed_days = tenure + F.least(tenure, 365 * years) + PRIOR_DAYS * years
+    expected_lines = (lines + F.col("recent_lines") + 1) * 365 * years / observed_days
     own_line_value = (F.col("lifetime_sales") + PRIOR_LINES * line_value) / (lines + PRIOR_LINES)
     return expected_lines * own_line_value
 
