@@ -44,7 +44,7 @@ def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
     """
     standing, last_keys = Warehouse.at(load.frozen()), steps.last_keys(load)
 
-    def survey() -> tuple[DataFrame, Span, DataFrame]:
+    def orders_and_days() -> tuple[DataFrame, Span, DataFrame]:
         orders = materialize(fact.order_sizes(batch.lines))
         span = Span.of(orders)
         _, old = together(
@@ -58,7 +58,7 @@ def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
         partial(steps.merge_dimension, load, each, standing, batch.lines, last_keys[each.key])
         for each in DIMENSIONS
     )
-    (orders, span, old), *_ = together(load.spark, survey, *merges)
+    (orders, span, old), *_ = together(load.spark, orders_and_days, *merges)
 
     places, unnamed = load.read(LOCATION.table), load.read(steps.UNNAMED_PRODUCTS)
     screened = fact.screen(batch.lines, places, unnamed, span, standing.calendar, match_region)
@@ -88,7 +88,7 @@ def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
 def old_line_keys(standing: Warehouse, orders: DataFrame) -> DataFrame:
     """Both keys of every line that the fact holds of ``orders``, which has one row per order."""
     history = standing.fact.select("fact_key", *LINE_KEY)
-    if not history.inputFiles():
+    if history.isEmpty():
         return history
     wanted = {"order_id": orders.select("order_id")}
     return materialize(lookup(narrowed(history, orders, "order_id"), wanted, "left_semi"))
