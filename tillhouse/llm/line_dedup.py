@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import texts, work_table
 from tillhouse.llm.minhash import Likeness
 from tillhouse.llm.union_find import find_roots, with_roots
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
 
@@ -37,9 +38,11 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     corpus = texts(docs)
     firsts = work_table(_distinct_lines(corpus, likeness))
-    followers = _near_copies(corpus, firsts, likeness).select(F.col("node").alias("place"))
-    staying = lookup(firsts.select("place"), {"place": followers}, "left_anti").select("place.*")
-    chosen = staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("chosen"))
+    followers = _near_copies(corpus, firsts, likeness).select("node.*").toDF("doc_id", "follower")
+    # Lists do not shrink by partial aggregation, so their items are brought together first.
+    numbers = union_all([firsts.select("place.*"), followers]).repartition("doc_id")
+    staying = F.array_except(F.collect_list("line_no"), F.collect_list("follower"))
+    chosen = numbers.groupBy("doc_id").agg(staying.alias("chosen")).where("size(chosen) > 0")
 
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     split = corpus.join(chosen, "doc_id", "left").select("doc_id", "chosen", lines.alias("lines"))
@@ -80,8 +83,11 @@ def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> Da
     a pair is made only if the lines' sketches allow that they are alike.
     """
     members = _shared_buckets(firsts)
-    lines = _lines_at(corpus, work_table(members.select("place.*").distinct()))
-    sketches = likeness.sketches(lines.select("place.*", "line").repartition(*PLACE), "line", PLACE)
+    places = members.select("place.*", "count").groupBy(*PLACE).agg(F.max("count").alias("largest"))
+    found = _lines_at(corpus, work_table(places))
+    lines = found.select(F.struct(*PLACE).alias("place"), "line")
+    # Where buckets hold just two lines, sketching both would cost more than comparing them.
+    sketches = likeness.sketches(found.where("largest > 2").repartition(*PLACE), "line", PLACE)
     sketches = work_table(sketches.select(F.struct(*PLACE).alias("place"), "sketch"))
 
     # The most typical line of a bucket is alike to the most others. Ties are drawn per bucket.
@@ -89,9 +95,9 @@ def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> Da
     pivots = members.groupBy("bucket").agg(drawn.alias("pivot"))
     others = work_table(lookup(members, {"bucket": pivots}).where("place != pivot"))
     star = others.select(F.least("pivot", "place"), F.greatest("pivot", "place")).toDF("a", "b")
-    roots = find_roots(_links(_with_both(star.distinct(), sketches), lines, likeness))
+    roots = find_roots(_links(_with_both(star.distinct(), sketches, "left"), lines, likeness))
 
-    placed = with_roots(others, "place", roots)
+    placed = with_roots(others.where("count > 2"), "place", roots)
     placed = placed.selectExpr("bucket AS key", "place", "root", "true AS indexed", "0L AS rank")
     unsettled = _contested(work_table(placed))
     if unsettled.isEmpty():
@@ -106,7 +112,7 @@ def _near_copies(corpus: DataFrame, firsts: DataFrame, likeness: Likeness) -> Da
 
 
 def _shared_buckets(firsts: DataFrame) -> DataFrame:
-    """(``bucket``, ``place``) for the buckets that hold more than one line.
+    """(``bucket``, its ``count``, ``place``) for the buckets that hold more than one line.
 
     A line's ``company`` is the total size of its buckets.
     """
@@ -114,24 +120,24 @@ def _shared_buckets(firsts: DataFrame) -> DataFrame:
     shared = work_table(filed.groupBy("bucket").count().where("count > 1"))
     members = lookup(narrowed(filed, shared, "bucket"), {"bucket": shared}, counted_on=filed)
     company = F.sum("count").over(Window.partitionBy("place.doc_id", "place.line_no"))
-    return work_table(members.select("bucket", "place", company.alias("company")))
+    return work_table(members.select("bucket", "count", "place", company.alias("company")))
 
 
 def _lines_at(corpus: DataFrame, places: DataFrame) -> DataFrame:
-    """(``place``, ``line``) for the given places. Few other lines are shuffled."""
+    """Add the ``line`` to each of the given places. Few other lines are shuffled."""
     holders = narrowed(corpus, places, "doc_id")
-    found = narrowed(_lines(holders), places, *PLACE).join(places, list(PLACE))
-    return work_table(found.select(F.struct(*PLACE).alias("place"), "line"))
+    return work_table(narrowed(_lines(holders), places, *PLACE).join(places, list(PLACE)))
 
 
-def _with_both(pairs: DataFrame, per_place: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, per_place: DataFrame, how: str = "inner") -> DataFrame:
     """Add what a table (``place``, value) says of both ends, as ``of_a`` and ``of_b``."""
-    return lookup(pairs, {end: per_place.toDF(end, f"of_{end}") for end in "ab"})
+    return lookup(pairs, {end: per_place.toDF(end, f"of_{end}") for end in "ab"}, how)
 
 
 def _links(sketched: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Of the pairs (``a``, ``b``) with their sketches, those whose lines are alike."""
-    possible = sketched.where(likeness.may_be_alike(F.col("of_a"), F.col("of_b")))
+    """Of the pairs (``a``, ``b``) with their sketches, if any, those whose lines are alike."""
+    allowed = likeness.may_be_alike(F.col("of_a"), F.col("of_b"))
+    possible = sketched.where(F.isnull("of_a") | F.isnull("of_b") | allowed)
     pairs = work_table(possible.select("a", "b").distinct())
     return likeness.verified(_with_both(pairs, lines), "of_a", "of_b")
 
@@ -160,17 +166,17 @@ def _rare_shingles(lines: DataFrame, likeness: Likeness) -> DataFrame:
     That is the prefix filter of Xiao et al., "Efficient similarity joins for near duplicate
     detection" (WWW 2008).
     """
-    sets = lines.withColumn("all", likeness.shingles(F.col("line")))
-    each = F.explode_outer("all").alias("key")
-    shingles = work_table(sets.select("place", "root", F.size("all").alias("size"), each))
-    counted = lookup(shingles, {"key": shingles.groupBy("key").count()})
-    rarer = F.row_number().over(Window.partitionBy("place").orderBy("count", "key")) - 1
+    sets = lines.withColumn("shingles", likeness.shingles(F.col("line")))
+    each = F.explode_outer("shingles").alias("shingle")
+    shingles = work_table(sets.select("place", "root", F.size("shingles").alias("size"), each))
+    counted = lookup(shingles, {"shingle": shingles.groupBy("shingle").count()})
+    rarer = F.row_number().over(Window.partitionBy("place").orderBy("count", "shingle")) - 1
     ranked = counted.withColumn("rest", (F.col("size") - rarer) / F.col("size") + 1e-9)
     threshold = likeness.threshold
     indexed = (F.col("rest") >= 2 * threshold / (1 + threshold)).alias("indexed")
     prefixes = ranked.where((F.col("rest") >= threshold) & (F.col("count") > 1))
-    rank = F.col("count").alias("rank")
-    return work_table(prefixes.select("key", "place", "root", indexed, rank))
+    keys = prefixes.withColumnsRenamed({"shingle": "key", "count": "rank"})
+    return work_table(keys.select("key", "place", "root", indexed, "rank"))
 
 
 def _pairs_across_components(contested: DataFrame, remembered: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shingles are hashed this many to a row, which shares the cost of finding the row's group.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
 # A sketch has at least two bits per shingle, so it is as telling for long lines as for short ones.
 SHINGLES_PER_SKETCH_WORD = 32
 
