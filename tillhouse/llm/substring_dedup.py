@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import SPANS, merge_spans, or_empty, texts, work_table
+from tillhouse.llm.corpus import SPANS, merge_spans, or_empty, texts, with_findings, work_table
 from tillhouse.llm.words import BASES, Words, as_mask, expand, runs, slices, unnest
 from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     matches, still_open = found.where(F.isnull("high")), found.where(F.isnotnull("high"))
     settled = _held_by_several(still_open, "high", "low").where("doc_id > source")
     repeats = merge_spans(matches.unionByName(settled.select(matches.columns)))
-    marked = lookup(corpus, {"doc_id": work_table(repeats)}, "left").select(
+    marked = with_findings(corpus, work_table(repeats)).select(
         "doc_id", "text", F.coalesce("covered", F.lit(0)).alias("covered"), or_empty("spans")
     )
     return marked.mapInArrow(
