@@ -45,14 +45,12 @@ class Likeness:
 
     def verified(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
         """The rows whose two lines reach the threshold, judged on all their shingles."""
-        sets = F.struct(*(self.shingles(F.col(name)).alias(name) for name in (one, other)))
-
-        def are_alike(both: Column) -> Column:
-            union = F.size(F.array_union(both[one], both[other]))
-            jaccard = (F.size(both[one]) + F.size(both[other])) / union - 1
-            return jaccard >= self.threshold - _SLACK
-
-        return pairs.where(F.exists(F.array(sets), are_alike)).drop(one, other)
+        sets = pairs.withColumns({name: self.shingles(F.col(name)) for name in (one, other)})
+        jaccard = (F.size(one) + F.size(other)) / F.size(F.array_union(one, other)) - 1
+        # A plain filter would be pushed below the sets, and build them again for every use.
+        judged = sets.withColumn("_jaccard", F.explode(F.array(jaccard)))
+        alike = judged.where(F.col("_jaccard") >= self.threshold - _SLACK)
+        return alike.drop(one, other, "_jaccard")
 
     def sketches(self, lines: DataFrame, line: str, key: Sequence[str]) -> DataFrame:
         """For each ``key`` a ``sketch``: its number of shingles, and a bitmap that each one flips.
