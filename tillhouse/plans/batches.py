@@ -36,11 +36,14 @@ class Outcome:
     findings: list[str]
 
 
-def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
+def load_batch(
+    load: Load, batch: Batch, match_region: bool = True, check_dimensions: bool = False
+) -> Outcome:
     """Merge a batch into the dimensions, add its new lines, and record all the others.
 
     The batch is screened, numbered and matched against the fact once. The three outputs and their
-    counts are all taken from that one table.
+    counts are all taken from that one table. The new lines' keys are always checked; with
+    ``check_dimensions`` those of the whole dimensions are too, while the lines are numbered.
     """
     standing, last_keys = Warehouse.at(load.frozen()), steps.last_keys(load)
 
@@ -66,7 +69,11 @@ def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
     held = old.select(*LINE_KEY, F.lit(True).alias("is_held")).distinct()
     fate = F.when(F.col("is_held"), HELD).when(F.isnotnull("reason"), REJECTED).otherwise(NEW)
     matched = lookup(numbered, {LINE_KEY: held}, "left", counted_on=old)
-    judged = with_positions(matched.withColumn("fate", fate), within="fate")
+    judged, in_dimensions = together(
+        load.spark,
+        lambda: with_positions(matched.withColumn("fate", fate), within="fate"),
+        lambda: steps.broken_dimensions(load) if check_dimensions else [],
+    )
     lines = {name: judged.where(F.col("fate") == name) for name in (HELD, REJECTED, NEW)}
 
     written = together(
@@ -82,7 +89,8 @@ def load_batch(load: Load, batch: Batch, match_region: bool = True) -> Outcome:
         lambda: orders.agg(F.sum("count")).first()[0] or 0,
         lambda: steps.broken_lines(load, inserted, old),
     )
-    return Outcome(inserted, counts, broken + steps.unaccounted_lines(load, total, **counts))
+    unaccounted = steps.unaccounted_lines(load, total, **counts)
+    return Outcome(inserted, counts, in_dimensions + broken + unaccounted)
 
 
 def old_line_keys(standing: Warehouse, orders: DataFrame) -> DataFrame:

@@ -47,16 +47,19 @@ def build_warehouse(
     """
     lines = read_order_lines(spark, source_dir)
     load = _begin(spark, source_dir, warehouse_dir, "build" if match_region else "build-any-region")
-    staged = steps.stage_lines(load, lines)
-    findings, _ = together(
-        spark,
-        lambda: _build_star(load, "order_lines", staged, match_region),
-        lambda: steps.write_report(load, "date_range", date_range, staged),
-    )
-    sizes, in_dimensions = together(
-        spark, lambda: load.row_counts(SUMMARY_NAMES), lambda: steps.broken_dimensions(load)
+
+    def write_staging() -> None:
+        steps.write_report(load, "date_range", date_range, steps.stage_lines(load, lines))
+
+    # Staging only retypes columns, so the star is built from the source and need not wait for it.
+    _empty_star(load)
+    batch = Batch("order_lines", load.input_id, stage(lines))
+    outcome, _ = together(
+        spark, lambda: load_batch(load, batch, match_region, check_dimensions=True), write_staging
     )
-    steps.commit_unless(load, in_dimensions + findings)
+    sizes = load.row_counts(SUMMARY_NAMES)
+    unstaged = steps.unaccounted_lines(load, sizes[steps.STAGING], **outcome.counts)
+    steps.commit_unless(load, outcome.findings + unstaged)
     summary = [(SUMMARY_NAMES[name], size) for name, size in sizes.items()]
     return small_table(spark, summary, "table_name string, row_count bigint")
 
@@ -168,9 +171,13 @@ def _build_unstaged(
 
 def _build_star(load: Load, source: str, staged: DataFrame, match_region: bool = True) -> list[str]:
     """Load the lines into an emptied warehouse, and return what the checks found."""
+    _empty_star(load)
+    return load_batch(load, Batch(source, load.input_id, staged), match_region).findings
+
+
+def _empty_star(load: Load) -> None:
     # What earlier loads recorded refers to lines and keys that are about to be given out anew.
     load.drop(steps.REJECTED, FIRST_MESSAGES, PRODUCT_MESSAGES)
     load.properties.pop(steps.FACT_KEYS, None)
     for name, schema in WAREHOUSE_TABLES.items():
         load.empty(name, schema)
-    return load_batch(load, Batch(source, load.input_id, staged), match_region).findings

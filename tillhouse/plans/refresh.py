@@ -50,18 +50,18 @@ def refresh_warehouse(
     staged = stage(read_order_lines(spark, source_dir))
     job = "refresh" if match_region else "refresh-any-region"
     load, standing = steps.begin_merge(spark, source_dir, warehouse_dir, job, SOURCE)
+    batch = Batch(SOURCE, load.input_id, staged)
     outcome, before = together(
         spark,
-        lambda: load_batch(load, Batch(SOURCE, load.input_id, staged), match_region),
+        lambda: load_batch(load, batch, match_region, check_dimensions=True),
         lambda: row_counts({name: standing.read(name) for name in WAREHOUSE_TABLES}),
     )
-    changes, after, findings = together(
+    changes, after = together(
         spark,
         lambda: _dimension_changes(load) | {("wh_fact", INSERTED): outcome.counts[NEW]},
         lambda: load.row_counts(WAREHOUSE_TABLES),
-        lambda: steps.broken_dimensions(load) + outcome.findings,
     )
-    summary = []
+    summary, findings = [], list(outcome.findings)
     for name in WAREHOUSE_TABLES:
         inserted, updated = (changes.get((name, change), 0) for change in (INSERTED, UPDATED))
         summary.append((name, before[name], inserted, updated, after[name]))

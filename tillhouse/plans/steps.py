@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.quality import integrity, outliers, profile, rules
 from tillhouse.session import together
 from tillhouse.sources.schemas import LINE_KEY, WAREHOUSE_TABLES
-from tillhouse.sources.store import Load, Snapshot
+from tillhouse.sources.store import Load, Rows, Snapshot
 from tillhouse.warehouse import staging
 from tillhouse.warehouse.calendar import Span, missing_days
 from tillhouse.warehouse.dimensions import (
@@ -149,9 +149,8 @@ def merge_dimension(
         tables[LOCATION_CONFLICTS] = merge.conflicts
     if dimension is PRODUCT:
         tables[UNNAMED_PRODUCTS] = merge.left_out
-    for name, rows in tables.items():
-        load.write(name, rows)
-    return load.read(dimension.table)
+    merged, *_ = together(load.spark, *(partial(load.write, *table) for table in tables.items()))
+    return merged
 
 
 def extend_calendar(load: Load, standing: DataFrame, span: Span) -> DataFrame:
@@ -215,17 +214,18 @@ def broken_dimensions(load: Load) -> list[str]:
     """The unique and not-null keys that the written dimensions break."""
     warehouse = Warehouse.at(load)
     tables = {name: warehouse.read(name) for name in WAREHOUSE_TABLES if name != "wh_fact"}
-    return _findings(_repeated_keys(tables), _missing_values(tables))
+    return _findings(load, lambda: _repeated_keys(tables), lambda: _missing_values(tables))
 
 
 def broken_lines(load: Load, new: DataFrame, old: DataFrame) -> list[str]:
     """The keys that ``new`` lines break, alone or with the ``old`` lines of the same orders."""
     keys = union_all(lines.select("fact_key", *LINE_KEY) for lines in (new, old))
-    orphans = integrity.foreign_keys(new, Warehouse.at(load.frozen()))
+    warehouse = Warehouse.at(load.frozen())
     return _findings(
-        _repeated_keys({"wh_fact": keys}),
-        _missing_values({"wh_fact": new}),
-        _violations(orphans, "orphan_lines", "foreign_key"),
+        load,
+        lambda: _repeated_keys({"wh_fact": keys}),
+        lambda: _missing_values({"wh_fact": new}),
+        lambda: _violations(integrity.foreign_keys(new, warehouse), "orphan_lines", "foreign_key"),
     )
 
 
@@ -270,5 +270,6 @@ def _violations(report: DataFrame, count: str, *subject: str) -> DataFrame:
     return report.where(F.col(count) > 0).select(finding.alias("finding"))
 
 
-def _findings(*violations: DataFrame) -> list[str]:
-    return sorted(row.finding for row in union_all(violations).collect())
+def _findings(load: Load, *checks: Rows) -> list[str]:
+    found = together(load.spark, *(lambda check=check: check().collect() for check in checks))
+    return sorted(row.finding for rows in found for row in rows)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,7 @@ class DimensionMerge:
         self.standing = standing
         self.lines = lines
         self.used_key = used_key
+        self._once = Lock()
 
     def merged(self) -> DataFrame:
         """The whole dimension after the merge."""
@@ -129,8 +131,13 @@ class DimensionMerge:
         rows = self._matched.where(F.col("change").isin(*changes))
         return rows.withColumn(key, F.coalesce(key, new_key)).select(self.dimension.schema.names)
 
-    @cached_property
+    @property
     def _matched(self) -> DataFrame:
+        with self._once:
+            return self._match
+
+    @cached_property
+    def _match(self) -> DataFrame:
         dimension = self.dimension
         members = dimension.members(self.lines)
         if not is_small(self.standing):
