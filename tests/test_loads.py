@@ -290,6 +290,32 @@ def test_no_new_member_adopts_an_orphaned_line(spark, tmp_path):
     assert column(customers, "customer_key") == [1, 3]
 
 
+def test_a_rejected_line_is_listed_until_the_fact_holds_it(spark, tmp_path):
+    lines = [
+        order_line(1, order_id="MENDED", city=None),
+        order_line(2, order_id="OPEN", city=None),
+        order_line(3, order_id=None),
+    ]
+    repaired = [
+        order_line(0, order_id="MENDED", line_num=1, repair_id=7),
+        order_line(0, order_id="OPEN", line_num=1, repair_id=8, customer_id=None),
+    ]
+    feed = [made_up.message(4), made_up.message(5, city=None)]
+    tables = {"order_lines": lines, "repaired_lines": repaired, "order_feed": feed}
+    source, warehouse = made_up.write_tables(tmp_path / "source", tables), str(tmp_path / "out")
+    assert records(repairs.unrepaired_lines(spark, source)) == []
+
+    channels.load_all_channels(spark, source, warehouse)
+    assert column(repairs.unrepaired_lines(spark, warehouse), "record_id") == [1, 2, 3, 5]
+    repairs.reload_rejected_lines(spark, source, warehouse)
+    assert sorted(tuples(repairs.unrepaired_lines(spark, warehouse).drop("load_id"))) == [
+        ("order_feed", 5, "F5", 1, "missing_value"),
+        ("order_lines", 2, "OPEN", 1, "no_place"),
+        ("order_lines", 3, None, None, "no_order"),
+        ("repaired_lines", 8, "OPEN", 1, "no_customer"),
+    ]
+
+
 def test_corrections_survive_a_stop_and_apply_only_once(spark, awkward, tmp_path):
     folder = str(tmp_path / "ware house%")
     with watch_writes(stop_at="wh_fact", after=1), pytest.raises(Stop):

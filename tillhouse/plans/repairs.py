@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize, row_counts
+from tillhouse.operators.frames import materialize, row_counts, union_all
 from tillhouse.operators.history import narrowed
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_positions
 from tillhouse.plans import steps
 from tillhouse.plans.batches import load_batch
+from tillhouse.plans.feed import INCOMPLETE_MESSAGES
 from tillhouse.plans.steps import Batch
 from tillhouse.quality.conflicts import resent_order_drift
 from tillhouse.session import together
 from tillhouse.sources.inputs import read_order_lines, read_repaired_lines
-from tillhouse.sources.schemas import DATES, LINE_KEY, PLACE, WH_FACT
+from tillhouse.sources.schemas import DATES, INT, LINE_KEY, LONG, PLACE, TEXT, WH_FACT, columns
+from tillhouse.sources.store import Snapshot
 from tillhouse.warehouse import fact
 from tillhouse.warehouse.calendar import Span
 from tillhouse.warehouse.dimensions import LOCATION, PRODUCT
@@ -27,6 +29,34 @@ REMOVED_LINES = "removed_lines"
 UNAPPLIED_CORRECTIONS = "unapplied_corrections"
 # Why a sound line of a correction was not applied.
 FAULTY_ORDER = "faulty_order"
+REJECTION = columns(
+    source=TEXT,
+    load_id=TEXT,
+    reason=TEXT,
+    order_id=TEXT,
+    line_num=INT,
+    row_id=LONG,
+    message_id=LONG,
+)
+
+
+def unrepaired_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the rejected lines of all loads that the fact still lacks, for their senders to repair.
+
+    There is one row per rejection, so a line whose repair has failed too appears again. Its
+    ``record_id`` is the id of the row, message or repair in its ``source``. A line without an order
+    cannot be matched with any later one, and stays listed.
+    """
+    stored = Snapshot(spark, warehouse_dir)
+    tables = (steps.REJECTED, INCOMPLETE_MESSAGES)
+    rejections = union_all(stored.read_or_empty(name, REJECTION) for name in tables)
+    # Lines without an order bypass the join, where they would all meet in one task.
+    numbered = rejections.where(F.isnotnull("order_id"))
+    held = narrowed(Warehouse.at(stored).fact.select(*LINE_KEY), numbered, *LINE_KEY)
+    lacking = numbered.join(held, list(LINE_KEY), "left_anti")
+    still_open = lacking.unionByName(rejections.where(F.isnull("order_id")))
+    record_id = F.coalesce("row_id", "message_id").alias("record_id")
+    return still_open.select("source", "load_id", record_id, *LINE_KEY, "reason")
 
 
 def reload_rejected_lines(
