@@ -100,6 +100,26 @@ def watch_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def watch_reads(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plans of everything that is counted or collected, with whole paths."""
+    frame = type(spark.range(0))
+    collect, plans = frame.collect, []
+
+    def collected(rows: DataFrame) -> list:
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    def counted(rows: DataFrame) -> int:
+        return collected(rows.groupBy().count())[0][0]
+
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}),
+        patch.multiple(frame, collect=collected, count=counted),
+    ):
+        yield plans
+
+
 def query(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over views of the folder's Parquet tables."""
     with duckdb.connect() as connection:

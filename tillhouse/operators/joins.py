@@ -48,11 +48,13 @@ def lookup(
     tables: Mapping[Key, DataFrame],
     how: str = "inner",
     counted_on: DataFrame | None = None,
+    sizes: Mapping[Key, DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to tables that each have one row per value of their key.
 
     A table that passes the size check is broadcast. Any other is joined by a shuffle in which
-    hot keys are salted. ``counted_on`` may name a cheaper frame to find those keys in.
+    hot keys are salted. ``counted_on`` may name a cheaper frame to find those keys in. For a key
+    in ``sizes``, a table with the ``count`` of each value, no rows are read to find them.
     """
     counted_on = rows if counted_on is None else counted_on
     for key, table in tables.items():
@@ -62,7 +64,8 @@ def lookup(
             continue
         if estimated_bytes(table) <= HASHED_BYTES_PER_TASK * _shuffle_partitions(table):
             table = table.hint("shuffle_hash")
-        is_hot = hot_key_test(counted_on, key)
+        is_counted = sizes is not None and key in sizes
+        is_hot = hot_among(sizes[key], key) if is_counted else hot_key_test(counted_on, key)
         if is_hot is None:
             rows = rows.join(table, columns, how)
         else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, row_counts
 from tillhouse.operators.history import narrowed
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import DEFAULT_HOT_KEY_ROWS, lookup
 from tillhouse.operators.ordering import with_positions
 from tillhouse.plans import steps
 from tillhouse.plans.steps import Batch
@@ -25,13 +25,19 @@ from tillhouse.warehouse.star import Warehouse
 ALREADY_LOADED = "already_loaded"
 # What becomes of a line. The first that applies counts.
 HELD, REJECTED, NEW = "already_present", "rejected", "inserted"
+# So many lines of an order make no difference to whether it is hot.
+FIRST_LINES = DEFAULT_HOT_KEY_ROWS // 100
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """The lines that a batch has added to the fact, the count of each fate, and what went wrong."""
+    """The lines that a batch has added to the fact, the count of each fate, and what went wrong.
+
+    ``total`` is the number of lines in the batch, counted before any was judged.
+    """
 
     inserted: DataFrame
+    total: int
     counts: dict[str, int]
     findings: list[str]
 
@@ -57,11 +63,12 @@ def load_batch(
         )
         return orders, span, old
 
-    merges = (
+    merge_steps = (
         partial(steps.merge_dimension, load, each, standing, batch.lines, last_keys[each.key])
         for each in DIMENSIONS
     )
-    (orders, span, old), *_ = together(load.spark, orders_and_days, *merges)
+    (orders, span, old), *merged = together(load.spark, orders_and_days, *merge_steps)
+    merges = [merge for _, merge in merged]
 
     places, unnamed = load.read(LOCATION.table), load.read(steps.UNNAMED_PRODUCTS)
     screened = fact.screen(batch.lines, places, unnamed, span, standing.calendar, match_region)
@@ -76,21 +83,20 @@ def load_batch(
     )
     lines = {name: judged.where(F.col("fate") == name) for name in (HELD, REJECTED, NEW)}
 
-    written = together(
+    present, rejected, (inserted, inserted_count) = together(
         load.spark,
         lambda: load.write(ALREADY_LOADED, lambda: lines[HELD].select("row_id", *LINE_KEY)),
         lambda: steps.set_aside(load, steps.REJECTED, batch, fact.as_rejected(lines[REJECTED])),
-        lambda: steps.insert_lines(load, lines[NEW]),
+        lambda: steps.insert_lines(load, lines[NEW], merges),
     )
-    inserted = written[-1]
     counts, total, broken = together(
         load.spark,
-        lambda: row_counts(dict(zip(lines, written, strict=True))),
+        lambda: row_counts({HELD: present, REJECTED: rejected}) | {NEW: inserted_count},
         lambda: orders.agg(F.sum("count")).first()[0] or 0,
         lambda: steps.broken_lines(load, inserted, old),
     )
     unaccounted = steps.unaccounted_lines(load, total, **counts)
-    return Outcome(inserted, counts, in_dimensions + broken + unaccounted)
+    return Outcome(inserted, total, counts, in_dimensions + broken + unaccounted)
 
 
 def old_line_keys(standing: Warehouse, orders: DataFrame) -> DataFrame:
@@ -99,4 +105,8 @@ def old_line_keys(standing: Warehouse, orders: DataFrame) -> DataFrame:
     if history.isEmpty():
         return history
     wanted = {"order_id": orders.select("order_id")}
-    return materialize(lookup(narrowed(history, orders, "order_id"), wanted, "left_semi"))
+    concerned = narrowed(history, orders, "order_id")
+    # An order has each number once, so a hot one shows in its later lines. The reader skips the
+    # row groups without any.
+    later_lines = concerned.where(~F.col("line_num").between(1, FIRST_LINES))
+    return materialize(lookup(concerned, wanted, "left_semi", counted_on=later_lines))

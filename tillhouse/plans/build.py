@@ -153,7 +153,7 @@ def _build_dimension(
 ) -> DataFrame:
     lines = read_order_lines(spark, source_dir)
     load = _begin_without_fact(spark, source_dir, output_dir, dimension.name)
-    built = steps.merge_dimension(load, dimension, Warehouse.empty(spark), lines)
+    built, _ = steps.merge_dimension(load, dimension, Warehouse.empty(spark), lines)
     steps.log_row_counts(load, load.tables)
     load.commit()
     return built

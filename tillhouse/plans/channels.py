@@ -64,8 +64,8 @@ def load_all_channels(
         # Each channel writes the same tables, so each keeps its own receipts.
         load.job = f"channel-{source}"
         batch = Batch(source, fingerprint(spark, paths[source]), rows)
-        outcome, skipped = load_channel(load, batch)
-        total, inserted[source] = rows.count(), outcome.inserted
+        outcome, total, skipped = load_channel(load, batch)
+        inserted[source] = outcome.inserted
         findings += outcome.findings
         findings += steps.unaccounted_lines(load, total, skipped=skipped, **outcome.counts)
         tallies.append((source, total, skipped, *map(outcome.counts.get, (HELD, NEW, REJECTED))))
@@ -81,22 +81,24 @@ def load_all_channels(
     )
 
 
-def _load_flat_table(load: Load, raw: Batch) -> tuple[Outcome, int]:
-    return load_batch(load, Batch(raw.source, raw.load_id, staging.stage(raw.lines))), 0
+def _load_flat_table(load: Load, raw: Batch) -> tuple[Outcome, int, int]:
+    outcome = load_batch(load, Batch(raw.source, raw.load_id, staging.stage(raw.lines)))
+    # Staging drops no line, so the batch has counted the source's rows already.
+    return outcome, outcome.total, 0
 
 
-def _load_export(load: Load, raw: Batch) -> tuple[Outcome, int]:
+def _load_export(load: Load, raw: Batch) -> tuple[Outcome, int, int]:
     records = staging.Records.of(raw.lines)
     lines = staging.stage(records.accepted(with_position=True), keep=staging.POSITION)
     outcome = load_batch(load, Batch(raw.source, raw.load_id, lines, ties=staging.POSITION))
     faulty = steps.set_aside(load, QUARANTINED_RECORDS, raw, records.faulty())
     outcome.counts[REJECTED] += faulty.count()
-    return outcome, records.skipped().count()
+    return outcome, raw.lines.count(), records.skipped().count()
 
 
-def _load_feed(load: Load, raw: Batch) -> tuple[Outcome, int]:
-    outcome = load_messages(load, raw)
-    return outcome, raw.lines.count() - sum(outcome.counts.values())
+def _load_feed(load: Load, raw: Batch) -> tuple[Outcome, int, int]:
+    outcome, total = load_messages(load, raw), raw.lines.count()
+    return outcome, total, total - sum(outcome.counts.values())
 
 
 def _inserted_figures(inserted: Mapping[str, DataFrame], before: Warehouse) -> DataFrame:

@@ -50,9 +50,9 @@ def load_messages(load: Load, batch: Batch) -> Outcome:
     span = Span.between(lines[NEW], F.least(*DATES), F.greatest(*DATES))
     reason = F.lit("missing_value").alias("reason")
     set_aside = incomplete.select(reason, "missing_columns", *ORDER_FEED.names)
-    steps.add_members(load, lines[NEW], span)
+    merges = steps.add_members(load, lines[NEW], span)
     remove_lines(load, displaced)
-    inserted = steps.insert_lines(load, lines[NEW])
+    inserted, inserted_count = steps.insert_lines(load, lines[NEW], merges)
 
     def log_entries() -> DataFrame:
         loaded = lines[NEW].join(inserted.select("fact_key", *LINE_KEY), list(LINE_KEY))
@@ -60,13 +60,14 @@ def load_messages(load: Load, batch: Batch) -> Outcome:
 
     counts, broken, *_ = together(
         load.spark,
-        lambda: row_counts({**lines, NEW: inserted}),
+        lambda: row_counts({HELD: lines[HELD], REJECTED: lines[REJECTED]}) | {NEW: inserted_count},
         lambda: steps.broken_lines(load, inserted, old.join(displaced, "fact_key", "left_anti")),
         lambda: load.append(FIRST_MESSAGES, log_entries),
         lambda: load.append(INCOMPLETE_MESSAGES, lambda: steps.with_origin(set_aside, batch)),
     )
-    unaccounted = steps.unaccounted_lines(load, firsts.count(), **counts)
-    return Outcome(inserted, counts, broken + unaccounted)
+    total = firsts.count()
+    unaccounted = steps.unaccounted_lines(load, total, **counts)
+    return Outcome(inserted, total, counts, broken + unaccounted)
 
 
 def lines_from_messages(snapshot: Snapshot) -> DataFrame:

@@ -127,7 +127,7 @@ def _upsert(
     lines, table = read_order_lines(spark, source_dir), dimension.table
     job = f"upsert-{dimension.name}"
     load, standing = steps.begin_merge(spark, source_dir, warehouse_dir, job, SOURCE, [table])
-    merged = steps.merge_dimension(load, dimension, standing, lines)
+    merged, _ = steps.merge_dimension(load, dimension, standing, lines)
     steps.log_row_counts(load, load.tables)
     load.commit()
     marked = merged.join(load.read(steps.changes_of(table)), list(dimension.natural_key), "left")

@@ -107,7 +107,7 @@ def apply_resent_corrections(
         lambda: load.append(REMOVED_LINES, lambda: steps.with_origin(removed, batch)),
         lambda: remove_lines(load, removed),
     )
-    inserted = steps.insert_lines(load, sound)
+    inserted, _ = steps.insert_lines(load, sound)
 
     corrected = Warehouse.at(load)
     held = materialize(_of_orders(corrected.fact, orders))

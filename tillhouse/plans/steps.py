@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import or_zero
+from tillhouse.functions.logic import any_of
 from tillhouse.operators.frames import named, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.quality import integrity, outliers, profile, rules
@@ -141,8 +142,11 @@ def changes_of(table: str) -> str:
 
 def merge_dimension(
     load: Load, dimension: Dimension, standing: Warehouse, lines: DataFrame, used_key: int = 0
-) -> DataFrame:
-    """Write a dimension with the lines merged in, and what the merge changed or had to decide."""
+) -> tuple[DataFrame, DimensionMerge]:
+    """Write a dimension with the lines merged in, and what the merge changed or had to decide.
+
+    Returns the dimension as written, and the merge.
+    """
     merge = DimensionMerge(dimension, standing.read(dimension.table), lines, used_key)
     tables = {dimension.table: merge.merged, changes_of(dimension.table): merge.changes}
     if dimension is LOCATION:
@@ -150,7 +154,7 @@ def merge_dimension(
     if dimension is PRODUCT:
         tables[UNNAMED_PRODUCTS] = merge.left_out
     merged, *_ = together(load.spark, *(partial(load.write, *table) for table in tables.items()))
-    return merged
+    return merged, merge
 
 
 def extend_calendar(load: Load, standing: DataFrame, span: Span) -> DataFrame:
@@ -167,34 +171,49 @@ def extend_calendar(load: Load, standing: DataFrame, span: Span) -> DataFrame:
 
 def add_members(
     load: Load, lines: DataFrame, span: Span, described_by: DataFrame | None = None
-) -> None:
+) -> list[DimensionMerge]:
     """Add the unknown members of ``lines`` and the missing days of ``span``, and change no others.
 
-    A member's attributes are taken from the lines ``described_by``, if given.
+    A member's attributes are taken from the lines ``described_by``, if given. Returns the merges.
     """
     standing, used = Warehouse.at(load.frozen()), last_keys(load)
 
-    def new_members(dimension: Dimension) -> DataFrame:
+    def add_new(dimension: Dimension) -> DimensionMerge:
         source = lines
         if described_by is not None:
             needed = {dimension.natural_key: lines.select(*dimension.natural_key).distinct()}
             source = lookup(described_by, needed, "left_semi")
         known = standing.read(dimension.table)
-        return DimensionMerge(dimension, known, source, used[dimension.key]).inserted()
+        merge = DimensionMerge(dimension, known, source, used[dimension.key])
+        load.append(dimension.table, merge.inserted)
+        return merge
 
-    together(
+    _, *merges = together(
         load.spark,
         lambda: load.append("wh_date", lambda: missing_days(standing.calendar, span)),
-        *(partial(load.append, each.table, partial(new_members, each)) for each in DIMENSIONS),
+        *(partial(add_new, each) for each in DIMENSIONS),
     )
+    return merges
+
 
+def insert_lines(
+    load: Load, lines: DataFrame, merges: Sequence[DimensionMerge] = ()
+) -> tuple[DataFrame, int]:
+    """Add lines with a ``position`` to the fact under the next keys.
 
-def insert_lines(load: Load, lines: DataFrame) -> DataFrame:
-    """Add lines with a ``position`` to the fact under the next keys, and return them as written."""
+    Returns them as written, and their number as read back. The ``merges`` of the lines' batch have
+    counted the lines of each member, which spares looking for hot ones.
+    """
     used, warehouse = last_keys(load), Warehouse.at(load.frozen())
-    written = add_lines(load, lambda: fact_lines(lines, warehouse, used["fact_key"]))
-    load.properties[FACT_KEYS] = {**used, "fact_key": used["fact_key"] + written.count()}
-    return written
+
+    def keyed() -> DataFrame:
+        sizes = {merge.dimension.natural_key: merge.sizes() for merge in merges}
+        return fact_lines(lines, warehouse, used["fact_key"], sizes)
+
+    written = add_lines(load, keyed)
+    count = written.count()
+    load.properties[FACT_KEYS] = {**used, "fact_key": used["fact_key"] + count}
+    return written, count
 
 
 def with_origin(rows: DataFrame, batch: Batch) -> DataFrame:
@@ -261,7 +280,12 @@ def _repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _missing_values(tables: dict[str, DataFrame]) -> DataFrame:
-    return _violations(integrity.required_values(tables), "null_count", "table_name", "column_name")
+    # The filter reaches the Parquet reader, which skips every row group that has no such null.
+    faulty = {
+        name: table.where(any_of(map(F.isnull, integrity.NOT_NULL[name])))
+        for name, table in tables.items()
+    }
+    return _violations(integrity.required_values(faulty), "null_count", "table_name", "column_name")
 
 
 def _violations(report: DataFrame, count: str, *subject: str) -> DataFrame:

@@ -125,6 +125,10 @@ class DimensionMerge:
         incomplete = self._matched.where((F.col("change") == _INCOMPLETE) & unknown)
         return incomplete.select(*self.dimension.natural_key, "line_count")
 
+    def sizes(self) -> DataFrame:
+        """Each natural key of the batch with the ``count`` of its lines."""
+        return self._matched.select(*self.dimension.natural_key, F.col("line_count").alias("count"))
+
     def _members(self, *changes: str) -> DataFrame:
         key = self.dimension.key
         new_key = F.greatest(last_key(self.standing, key), F.lit(self.used_key)) + F.col("position")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import overflows
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.logic import all_of, any_of, first_label, not_true
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Key, lookup
 from tillhouse.operators.ordering import row_numbers
 from tillhouse.sources.schemas import (
     AMOUNTS,
@@ -121,17 +121,23 @@ def as_rejected(lines: DataFrame) -> DataFrame:
     return lines.select("reason", line_num, *STAGING.names)
 
 
-def fact_lines(lines: DataFrame, warehouse: Warehouse, last_key: int) -> DataFrame:
+def fact_lines(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    last_key: int,
+    sizes: Mapping[Key, DataFrame] | None = None,
+) -> DataFrame:
     """Loadable lines as rows of the fact. ``warehouse`` has all the members that they refer to.
 
     Each line has a ``position`` from 1, so its ``fact_key`` follows ``last_key`` without a gap.
+    ``sizes`` may give, by natural key, each member's ``count`` of lines in the batch.
     """
     keys = {}
     for dimension in DIMENSIONS:
         if dimension.key not in lines.columns:
             keys |= dimension.keys(warehouse.read(dimension.table), lines)
     derived = {**date_keys(), "fact_key": F.col("position") + last_key}
-    keyed = lookup(lines, keys).withColumns(derived)
+    keyed = lookup(lines, keys, sizes=sizes).withColumns(derived)
     return keyed.select(*(F.col(field.name).cast(field.dataType) for field in WH_FACT))
 
 
