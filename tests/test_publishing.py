@@ -16,10 +16,11 @@ from tests.helpers import (
     plan_of,
     records,
     tuples,
+    watch_reads,
     watch_writes,
 )
 from tests.made_up import fact_line, order_line
-from tillhouse.plans import publish, repairs, sql, summary
+from tillhouse.plans import publish, refresh, repairs, sql, summary
 from tillhouse.reports import sql as report_sql
 from tillhouse.sources.schemas import WAREHOUSE_TABLES
 from tillhouse.sources.store import Snapshot
@@ -124,3 +125,28 @@ def test_the_summary_follows_loads_and_opens_only_their_years(spark, tmp_path):
         (date(2021, 12, 1), None, None, 1, 1, 10, 2),
         (date(2024, 3, 1), "North", "Avalon", 2, 2, 17, 4),
     ]
+
+
+def test_the_fact_is_searched_only_for_the_months_of_other_loads(spark, tmp_path):
+    old = [fact_line(1, date(2024, 1, 9)), fact_line(2), fact_line(3, order_date=None)]
+    batch = [order_line(1), order_line(1), order_line(2, order_id=None)]
+    source = made_up.write_tables(tmp_path / "source", {"wh_fact": old, "order_lines": batch})
+    folder = str(tmp_path / "warehouse")
+    shown = ("order_month", "market", "line_count", "new_lines", "refreshed")
+    expected = [
+        (date(2023, 6, 1), None, 1, 0, False),
+        (date(2024, 1, 1), None, 1, 0, False),
+        (date(2024, 3, 1), "North", 2, 2, True),
+    ]
+    with watch_reads(spark) as reads:
+        refreshed = summary.refresh_monthly_summary(spark, source, folder)
+    assert sorted(tuples(refreshed.select(*shown))) == expected
+    assert not [plan for plan in reads if "trunc(" in plan and "/order_year=20" in plan]
+    assert not [file for file in refreshed.inputFiles() if "/wh_fact" in file]
+
+    late = [order_line(3, order_date="2024-02-27")]
+    other = made_up.write_tables(tmp_path / "other", {"order_lines": late})
+    refresh.append_fact(spark, other, folder)
+    again = summary.refresh_monthly_summary(spark, source, folder)
+    caught_up = (date(2024, 2, 1), "North", 1, 0, False)
+    assert sorted(tuples(again.select(*shown))) == sorted([*expected, caught_up])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import PROFIT_TOTAL, SALES_TOTAL, or_zero
-from tillhouse.operators.frames import named, union_all
+from tillhouse.operators.frames import materialize, named, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import steps
 from tillhouse.plans.batches import NEW, load_batch
@@ -55,14 +57,16 @@ def refresh_monthly_summary(
 
     before, last_key = set(load.folders("wh_fact")), steps.last_keys(load)["fact_key"]
     outcome = load_batch(load, Batch("order_lines", load.input_id, staged))
+    loaded = set(load.folders("wh_fact")) - before
     if outcome.counts[NEW]:
-        years = sorted(map(year_of, set(load.folders("wh_fact")) - before))
+        years = sorted(map(year_of, loaded))
         keys = [last_key + 1, last_key + outcome.counts[NEW]]
         load.properties["summary_batch"] = {"keys": keys, "years": years}
-    _summarise_changes(load)
+    new_lines = materialize(_new_lines(Warehouse.at(load), **load.properties["summary_batch"]))
+    _summarise_changes(load, loaded, new_lines)
     steps.commit_unless(load, outcome.findings)
     summary = Publication(spark, load.root).replace(MONTHLY_SUMMARY, load.read(MONTHLY_TOTALS))
-    return _with_new_lines(summary, Warehouse.at(load), **load.properties["summary_batch"])
+    return _with_new_lines(summary, new_lines)
 
 
 def monthly_totals(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -77,13 +81,24 @@ def _located(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return located.withColumn("order_month", F.trunc("order_date", "month"))
 
 
-def _summarise_changes(load: Load) -> None:
-    """Redo the months of the fact's new folders, and the whole years of those that have gone."""
+def _summarise_changes(
+    load: Load, loaded: Collection[str] = (), new_lines: DataFrame | None = None
+) -> None:
+    """Redo the months of the fact's new folders, and the whole years of those that have gone.
+
+    Two kinds of folder are not read to find their months: those of a year that is new to the
+    summary, and those just ``loaded``, whose lines ``new_lines`` has counted by month.
+    """
     current, summarised = set(load.folders("wh_fact")), set(load.properties.get("summarised", []))
+    new_years = set(map(year_of, current)) - {None, *map(year_of, summarised)}
+    whole_years = new_years | {year_of(folder) for folder in summarised - current}
+    unseen = current.difference(summarised, loaded)
+    added = load.scan(sorted(each for each in unseen if year_of(each) not in new_years), WH_FACT)
+    days = added.select("order_date")
+    if loaded:
+        days = days.union(new_lines.select("order_month"))
     month, year = F.trunc("order_date", "month"), F.year("order_date")
-    added = load.scan(sorted(current - summarised), WH_FACT)
-    months = dict(added.select(F.unix_date(month), year).distinct().collect())
-    whole_years = {year_of(folder) for folder in summarised - current}
+    months = dict(days.select(F.unix_date(month), year).distinct().collect())
 
     def is_stale(day: str) -> Column:
         return F.unix_date(F.trunc(day, "month")).isin(list(months)) | F.year(day).isin(whole_years)
@@ -95,12 +110,15 @@ def _summarise_changes(load: Load) -> None:
     load.properties["summarised"] = sorted(current)
 
 
-def _with_new_lines(
-    summary: DataFrame, warehouse: Warehouse, keys: list[int], years: list[int]
-) -> DataFrame:
+def _new_lines(warehouse: Warehouse, keys: list[int], years: list[int]) -> DataFrame:
+    """By month and place, the number of ``new_lines`` in a batch's range of fact keys."""
     batch = _located(warehouse.lines_of(*years).where(F.col("fact_key").between(*keys)), warehouse)
-    groups = union_all([summary, batch.select(*GROUP, F.lit(1).alias("is_new"))]).groupBy(*GROUP)
+    return batch.groupBy(*GROUP).agg(F.count("*").alias("new_lines"))
+
+
+def _with_new_lines(summary: DataFrame, new_lines: DataFrame) -> DataFrame:
+    groups = union_all([summary, new_lines]).groupBy(*GROUP)
     figures = [F.max(name).alias(name) for name in SUMMARY.names if name not in GROUP]
-    counted = groups.agg(figures[0], or_zero(F.sum("is_new")).alias("new_lines"), *figures[1:])
+    counted = groups.agg(figures[0], or_zero(F.sum("new_lines")).alias("new_lines"), *figures[1:])
     in_month = F.sum("new_lines").over(Window.partitionBy("order_month"))
     return counted.withColumn("refreshed", in_month > 0)
