@@ -7,9 +7,10 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings
+from tests.helpers import settings, watch_plans
 from tests.llm.made_up import ascii_lower, by_id, untidy_table, with_odd_texts
 from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.operators.frames import small_table
 
 SAME_START = [f"the same first sixteen bytes, {end}" for end in "abab"]
 TEXTS = with_odd_texts(*["Copy", "COPY", "copy "] * 20, "École", "école", "ÉCOLE", *SAME_START)
@@ -42,3 +43,22 @@ def test_groups_are_whole_across_ranges_and_batches(spark, short_batches, keep,
 def test_texts_with_the_same_hash_stay_apart(spark, short_batches, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: (F.hash(*columns) % 1).cast("bigint"))
     assert by_id(exact_duplicates(untidy_table(spark, TEXTS))) == expected(min)
+
+
+def test_a_sound_text_is_lowered_in_one_pass(spark):
+    with watch_plans() as plans:
+        exact_duplicates(spark.range(3).selectExpr("id AS doc_id", "concat('Éa', id) AS text"))
+    assert "rangepartitioning" in plans[0]
+    assert plans[0].count("regexp_extract_all(") == 1
+    assert plans[0].index("regexp_extract_all(") < plans[0].index("ELSE")
+
+
+def test_only_a_to_z_change_even_in_broken_text(spark):
+    # The bytes that are not UTF-8 are made up for the test.
+    broken = [b"\xc3\x89A\xffZ", b"\xc3\x89a\xfez", b"\xc3\x89Q\xe2\x82"]
+    texts = [None, b"", b"@AZ[`az{", "@AZ[ İ \u212a ΟΔΟΣ ẞ".encode(), *broken]
+    docs = small_table(spark, list(enumerate(texts)), "doc_id bigint, text binary")
+    found = by_id(exact_duplicates(docs))
+    assert [found[key]["text_sha256"] for key in range(len(texts))] == [
+        hashlib.sha256((text or b"").lower()).hexdigest() for text in texts
+    ]

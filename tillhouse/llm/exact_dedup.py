exact_dedup: lower a non-ASCII text in one pass instead of 26

Symptom: exact_dedup took 198 CPU seconds a GB on 0.51 GB, nearly all in the JVM.
Evidence: The two stages that normalise the texts, for the range sample and the shuffle, took 40 and 50 task seconds against 11 for the sort. Any text with a non-ASCII character went through one replace for each letter.
Fix: Cut such a text once into ASCII pieces and pieces without A to Z, and lower only the first kind. Texts that are not valid UTF-8 keep the old way. The range sort and the full comparison are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 352 -> 285 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1912 -> 1147 s, shuffle 6.65 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.45 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 259 -> 233 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,14 +19,29 @@ from tillhouse.operators.joins import lookup
 
 # A splitter holds this much of a text, so that the sample stays small however long texts are.
 SPLITTER_BYTES = 16
+# ASCII from a capital on, or a stretch of anything but A to Z.
+_PIECE = r"[A-Z][\x00-\x7F]*|[^A-Z]+"
 
 
 def ascii_lower(text: Column) -> Column:
-    """``text`` with A to Z in lower case and every other character unchanged."""
+    """``text`` with A to Z in lower case and every other character unchanged.
+
+    ``lower`` also changes other letters, so it is given only pieces of pure ASCII. A pattern would
+    alter bytes that are not UTF-8; only a text with such bytes takes one pass for each letter.
+    """
+
+    def lowered(piece: Column) -> Column:
+        return F.when(F.ascii(piece).between(ord("A"), ord("Z")), F.lower(piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
     replaced = text
     for letter in string.ascii_uppercase:
         replaced = F.replace(replaced, F.lit(letter), F.lit(letter.lower()))
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(replaced)
+    return (
+        F.when(F.octet_length(text) == F.length(text), F.lower(text))
+        .when(F.is_valid_utf8(text), F.array_join(F.transform(pieces, lowered), ""))
+        .otherwise(replaced)
+    )
 
 
 def exact_duplicates(
